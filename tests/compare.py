@@ -1,7 +1,11 @@
 """Comparing a Spark result with the same result in DuckDB SQL."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,6 +59,22 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(df), sql_rows(sql, data_dir))
 
 
+def check_all(subtests, check: Callable[..., None], cases: dict[str, tuple]) -> None:
+    """Run ``check`` on each case as a subtest. Small Spark jobs mostly wait, so several run at once."""
+    assert cases
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(check, *arguments) for name, arguments in cases.items()}
+    for name, outcome in outcomes.items():
+        with subtests.test(name):
+            outcome.result()
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def utc(text: str) -> datetime:
     """A clock time as ``rows_of`` gives it."""
     return datetime.fromisoformat(text)

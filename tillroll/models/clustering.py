@@ -32,7 +32,7 @@ def add_clusters(rows: DataFrame, point: Column, k: int, starts: int = 3, seed:
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("_vector"), "n_rows")
     )
-    if points.isEmpty():
+    if len(points.head(2)) < 2:
         return rows.withColumn("cluster", F.lit(0))
 
     def run(start: int) -> KMeansModel:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.holdout import HOLDOUT_DAYS, holdout_cutoff
-from tillroll.operators.cleaning import drop_missing
+from tillroll.operators.cleaning import dated, drop_missing
 from tillroll.operators.joins import lookup
 from tillroll.operators.products import usual_labels
 from tillroll.operators.ranking import count_rows, running_totals, top_per_group
@@ -48,7 +48,8 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def backtest_recommendations(lines: DataFrame, k: int = 10, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Recommend from all but the last ``holdout_days`` of the clean lines, which are left for judging."""
-    sales = materialize(drop_missing(lines, ["product_id", "date"]).select("user_id", "product_id", "date", "category_level1"))
+    sales = dated(drop_missing(lines, ["product_id"]))
+    sales = materialize(sales.select("user_id", "product_id", "date", "category_level1"))
     return recommend(sales.where(F.col("date") <= holdout_cutoff(sales, holdout_days)), k)
 
 

@@ -4,8 +4,8 @@ The model is trained one horizon back in time, where the outcome is already know
 buyers as they stand at the cutoff.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +33,9 @@ def predict_repeat_purchase(days: DataFrame, cutoff: Column, horizon: int = HOLD
         # With one outcome or none there is nothing to tell apart, and the rule of succession is all that is left.
         probability = F.lit((n_returned + 1) / (n_examples + 2))
     else:
-        examples = training.withColumn("label", F.col("bought_again").cast("double"))
-        buyers = LogisticRegression(regParam=_REGULARISATION).fit(examples).transform(buyers)
-        probability = vector_to_array("probability")[1]
+        label = F.col("bought_again").cast("double")
+        examples = training.withColumns({"label": label, "features": array_to_vector("features")})
+        probability = _probability(LogisticRegression(regParam=_REGULARISATION).fit(examples))
     return buyers.select("user_id", "bought_again", probability.alias("probability"))
 
 
@@ -45,6 +45,12 @@ def backtest_repeat_purchase(lines: DataFrame, horizon: int = HOLDOUT_DAYS) -> D
     return predict_repeat_purchase(days, holdout_cutoff(days, horizon), horizon)
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as a plain expression. Its ``transform`` would ship the session, which cannot always be done."""
+    terms = (F.col("features")[slot] * float(weight) for slot, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _buyers_at(days: DataFrame, cutoff: Column, horizon: int) -> DataFrame:
     """Each buyer's ``features`` as of ``cutoff``, and whether they bought again within the horizon."""
     age = F.datediff(cutoff, "date")
@@ -60,5 +66,5 @@ def _buyers_at(days: DataFrame, cutoff: Column, horizon: int) -> DataFrame:
         days.groupBy("user_id")
         .agg(F.bool_or(age.between(-horizon, -1)).alias("bought_again"), *(habits[name].alias(name) for name in habits))
         .where(F.col("n_days") > 0)
-        .select("user_id", "bought_again", array_to_vector(features).alias("features"))
+        .select("user_id", "bought_again", features.alias("features"))
     )

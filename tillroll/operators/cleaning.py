@@ -110,6 +110,9 @@ def clean_lines(raw: DataFrame, within: Sequence[str] = (), keep: Sequence[str]
     )
 
 
-def dated(lines: DataFrame) -> DataFrame:
-    """Keep the clean lines whose time was readable."""
-    return lines.where(F.col("date").isNotNull())
+def dated(lines: DataFrame, column: str = "date") -> DataFrame:
+    """Keep the lines whose time was readable, judging by a ``column`` derived from it.
+
+    Exploding a null drops the row. A plain filter would be pushed below the parsing, and parse each time twice.
+    """
+    return lines.withColumn(column, F.explode(F.when(F.isnotnull(column), F.array(column))))

@@ -6,7 +6,7 @@ Any number of deliveries is handled in one pass, with the result of taking them
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import clean_lines, drop_missing
+from tillroll.operators.cleaning import clean_lines, dated
 from tillroll.operators.ranking import top_per_group
 from tillroll.schema import LINE_KEY
 
@@ -39,7 +39,7 @@ def restatements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy(*LINE_KEY).orderBy(F.asc_nulls_first("since"))
     spans = (
-        drop_missing(versions, ["year_month"])
+        dated(versions, "year_month")
         .withColumns({"until": F.lead("since").over(history), "is_new": F.row_number().over(history) == 1})
         .groupBy("year_month", "since", "until", "is_new")
         .agg(F.count("*").alias("n_rows"), F.sum("total_amount").alias("amount"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import drop_missing
+from tillroll.operators.cleaning import dated, drop_missing
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import count_rows
 from tillroll.schema import LABELS, UNKNOWN
@@ -19,7 +19,7 @@ def price_periods(lines: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("product_id").orderBy("date")
     by_period = Window.partitionBy("product_id").orderBy("valid_from")
     return (
-        drop_missing(lines, ["product_id", "date"])
+        dated(drop_missing(lines, ["product_id"]))
         .groupBy("product_id", "date")
         .agg(F.max("price").alias("price"), F.count("*").alias("n_rows"))
         .withColumn("changed", ~F.col("price").eqNullSafe(F.lag("price").over(by_day)))

@@ -22,7 +22,7 @@ def line_totals(lines: DataFrame, *group: Column | str, **extras: Column) -> Dat
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Sum the revenue of each month, in month order. Lines without a time are left out."""
-    return line_totals(drop_missing(lines, ["year_month"]), "year_month").drop("n_rows").orderBy("year_month")
+    return line_totals(dated(lines, "year_month"), "year_month").drop("n_rows").orderBy("year_month")
 
 
 def order_totals(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Shopping sessions: a buyer's purchases with no long pause between them."""
+"""Shopping sessions: a buyer's purchases with no pause of more than a given gap between them.
+
+Sessions are found per day and then joined across midnight. No window ever sees single purchases, only spans of
+time, of which the calendar allows a buyer few however much they buy.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,28 +11,39 @@ from tillroll.functions.times import period_number
 
 SESSION_GAP_SECONDS = 30 * 60
 
+_COLUMNS = ("user_id", "session_start", "session_end", "n_orders", "n_products")
 
-def sessionize(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Return one row per session; a pause of more than ``gap_seconds`` starts a new one.
 
-    Time is cut into slots as long as the gap, so no session can end inside a slot. Sessions are found among
-    a buyer's slots, of which the calendar allows few however much the buyer purchases.
-    """
+def daily_sessions(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Return the sessions within each ``date``, with their first and last time and distinct orders and products."""
+    # A slot is as long as the gap, so no session can end inside one.
+    slot = ["user_id", "date", "slot"]
     slotted = purchases.withColumn("slot", period_number(F.col("event_time"), gap_seconds))
-    by_slot = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_seconds("first_time") - F.unix_seconds(F.lag("last_time").over(by_slot))
-    slots = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-        .withColumn("opens", F.coalesce(pause > gap_seconds, F.lit(True)))
-        .withColumn("session_start", F.max(F.when(F.col("opens"), F.col("first_time"))).over(by_slot))
-    )
-    return (
-        slotted.join(slots, ["user_id", "slot"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("event_time").alias("session_end"),
-            F.count_distinct("order_id").alias("n_orders"),
-            F.count_distinct("product_id").alias("n_products"),
-        )
+    spans = slotted.groupBy(*slot).agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
+    return _summarise(slotted.join(_chain(spans, ["user_id", "date"], gap_seconds), slot), "date")
+
+
+def join_across_days(pieces: DataFrame, purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Turn the ``daily_sessions`` of ``purchases`` into whole sessions, counting again only those that cross days."""
+    spans = pieces.withColumnsRenamed({"session_start": "since", "session_end": "until"})
+    is_whole = F.count("*").over(Window.partitionBy("user_id", "session_start")) == 1
+    chained = _chain(spans, ["user_id"], gap_seconds).withColumn("is_whole", is_whole)
+    crossing = purchases.join(chained.where(~F.col("is_whole")), ["user_id", "date"])
+    recounted = _summarise(crossing.where(F.col("event_time").between(F.col("since"), F.col("until"))))
+    return chained.where("is_whole").select(*_COLUMNS).unionByName(recounted)
+
+
+def _chain(spans: DataFrame, group: list[str], gap_seconds: int) -> DataFrame:
+    """Give each span from ``since`` to ``until`` the ``session_start`` of the unbroken run that it belongs to."""
+    in_order = Window.partitionBy(*group).orderBy("since")
+    pause = F.unix_seconds("since") - F.unix_seconds(F.lag("until").over(in_order))
+    opened = spans.withColumn("opens", F.coalesce(pause > gap_seconds, F.lit(True)))
+    return opened.withColumn("session_start", F.max(F.when(F.col("opens"), F.col("since"))).over(in_order))
+
+
+def _summarise(purchases: DataFrame, *extra_keys: str) -> DataFrame:
+    return purchases.groupBy("user_id", "session_start", *extra_keys).agg(
+        F.max("event_time").alias("session_end"),
+        F.count_distinct("order_id").alias("n_orders"),
+        F.count_distinct("product_id").alias("n_products"),
     )

@@ -22,6 +22,10 @@ class VerificationError(RuntimeError):
     """A stored dataset does not hold what was written to it."""
 
 
+class UnfinishedRewriteError(RuntimeError):
+    """Partitions of a dataset may be missing because a rewrite is under way, or was stopped halfway."""
+
+
 class PartitionedTable:
     """A Parquet dataset that one writer at a time keeps up to date, touching only the partitions it must.
 
@@ -59,6 +63,8 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the table in its declared column order. Other folders than those named are not even listed."""
+        if staging.unpublished_copies(self.spark, self._staging_area):
+            raise UnfinishedRewriteError(f"{self.path} is being rewritten. If its writer has stopped, call recover().")
         folders = self.folders()
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         if not wanted:
@@ -163,12 +169,13 @@ class PartitionedTable:
             replaced = dict(winners.groupBy(self._partition()).agg(F.count("_stored_rank")).collect())
             dirty = {partition for partition, n_replaced in replaced.items() if n_replaced}
             in_dirty = self._folder_name().isin([partition or _NULL_FOLDER for partition in dirty])
+            if replaced.keys() - dirty:
+                self._append(winners.where(~in_dirty))
+            # The rewrite comes last: it removes files from which a lost part of the cache would be recomputed.
             if dirty:
                 changes = winners.where(in_dirty).select(*self.schema.names)
                 kept = join_on_key(self.read(dirty), changes.select(*key), key, "left_anti")
                 staging.publish_through_copy(kept.union(changes), self._staging_area, self._replace_partitions)
-            if replaced.keys() - dirty:
-                self._append(winners.where(~in_dirty))
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a large one over many tasks."""

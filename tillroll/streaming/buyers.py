@@ -3,18 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import utc_date
 from tillroll.operators.cleaning import add_time_columns, clean_lines, dated
 from tillroll.operators.customers import buyer_totals, rfm_from_totals
-from tillroll.operators.joins import join_on_key, lookup
-from tillroll.operators.sessions import SESSION_GAP_SECONDS, sessionize
+from tillroll.operators.joins import join_on_key
+from tillroll.operators.sessions import SESSION_GAP_SECONDS, daily_sessions, join_across_days
 from tillroll.schema import LINE_KEY
 from tillroll.streaming.job import TableJob
 from tillroll.workspace import cached
 
 _HISTORY_BATCH = -1
 _ORDER_KEY = ["user_id", "order_id"]
-_SESSION_KEY = ["user_id", "session_start"]
 
 
 def _batch(batch_id: int) -> Column:
@@ -118,8 +116,8 @@ class UserRfm(TableJob):
 class UserSessions(TableJob):
     """Keep each buyer's shopping sessions; a late purchase can extend a session or join two.
 
-    A batch rebuilds, for each of its buyers, only the stretch of time around the new purchases. A session that
-    loses its start to an earlier purchase stays in the table as a row without an end, which readers skip.
+    Sessions are stored cut at midnight and joined up when they are read. So a batch rebuilds only the days of
+    its own purchases, even for a shared account whose one session never ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
@@ -128,50 +126,17 @@ class UserSessions(TableJob):
         self.purchases = self.table(
             "purchases", "user_id string, event_time timestamp, order_id string, product_id string, date date", "date"
         )
-        self.sessions = self.table(
-            "sessions",
+        self.pieces = self.table(
+            "daily_sessions",
             "user_id string, session_start timestamp, session_end timestamp, n_orders bigint, n_products bigint, "
-            "batch_id bigint, date date",
+            "date date",
             "date",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = self.purchases.schema.names
-        self.sessions.recover()
-        with cached(dated(add_time_columns(batch)).select(*columns).distinct()) as arriving:
-            self.purchases.append_new(arriving, columns)
-            stored = self.result()
-            with cached(self._stretches(arriving, stored)) as stretches:
-                rebuilt = sessionize(_within(self._purchases_around(stretches), "event_time", stretches), self.gap_seconds)
-                previous = _within(stored, "session_start", stretches).select(*_SESSION_KEY)
-                rows = rebuilt.join(previous, _SESSION_KEY, "full").withColumns(
-                    {"batch_id": _batch(batch_id), "date": utc_date(F.col("session_start"))}
-                )
-                self.sessions.upsert(rows, _SESSION_KEY, -F.col("batch_id"))
+        days = self.purchases.append_new(dated(add_time_columns(batch)).select(*columns).distinct(), columns)
+        self.pieces.refresh(daily_sessions(self.purchases.read(days), self.gap_seconds))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where(F.isnotnull("session_end")).drop("batch_id", "date")
-
-    def _stretches(self, arriving: DataFrame, sessions: DataFrame) -> DataFrame:
-        """Per buyer, the time from ``since`` to ``until`` that spans the new purchases and the sessions they touch."""
-        new = arriving.groupBy("user_id").agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
-        pause_before = F.unix_seconds("since") - F.unix_seconds("session_end")
-        pause_after = F.unix_seconds("session_start") - F.unix_seconds("until")
-        touched = sessions.join(new, "user_id").where(F.greatest(pause_before, pause_after) <= self.gap_seconds)
-        return (
-            new.union(touched.select("user_id", "session_start", "session_end"))
-            .groupBy("user_id")
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-
-    def _purchases_around(self, stretches: DataFrame) -> DataFrame:
-        """The stored purchases of the days that any stretch covers."""
-        spans = stretches.select(*(utc_date(F.col(edge)).alias(edge) for edge in ("since", "until"))).distinct()
-        days = spans.select(F.explode(F.sequence("since", "until")).alias("date"))
-        return self.purchases.read(self.purchases.partitions_of(days))
-
-
-def _within(rows: DataFrame, time: str, stretches: DataFrame) -> DataFrame:
-    """The rows whose ``time`` lies in their buyer's stretch."""
-    inside = lookup(rows, stretches, ["user_id"], "inner").where(F.col(time).between(F.col("since"), F.col("until")))
-    return inside.select(*rows.columns)
+        return join_across_days(self.pieces.read(), self.purchases.read(), self.gap_seconds)

@@ -50,6 +50,10 @@ class TableJob(StreamJob):
     holds it at no cost in memory, and a batch only opens the partitions that its rows belong to.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._tables: list[PartitionedTable] = []
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a crash Spark repeats the batch, so doing it twice must equal doing it once."""
@@ -57,6 +61,12 @@ class TableJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        for table in self._tables:
+            table.recover()
+        return super().start(stream, every)
+
     def table(self, name: str, schema: str, *partition_by: str) -> PartitionedTable:
         """Declare one of the job's tables."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self._tables.append(PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self._tables[-1]

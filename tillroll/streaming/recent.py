@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_event_time
+from tillroll.operators.cleaning import dated
 from tillroll.schema import RAW_COLUMNS, RAW_KEY, RAW_SCHEMA
 from tillroll.session import setting, shuffle_partitions
 from tillroll.sources.feed import accepted_messages, replay_in_arrival_order, stream_feed
@@ -35,7 +36,7 @@ class RecentDedup(StreamJob):
         return (
             accepted_messages(stream)
             .select("message_id", *RAW_COLUMNS, clock.alias("clock"))
-            .where(F.isnotnull("clock"))
+            .transform(dated, "clock")
             .withWatermark("clock", f"{self.horizon_seconds} seconds")
             .dropDuplicates(["clock", *RAW_KEY])
             .drop("clock")
