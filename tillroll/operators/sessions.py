@@ -25,7 +25,7 @@ def daily_sessions(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
 def join_across_days(pieces: DataFrame, purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Turn the ``daily_sessions`` of ``purchases`` into whole sessions, counting again only those that cross days."""
-    spans = pieces.withColumnsRenamed({"session_start": "since", "session_end": "until"})
+    spans = pieces.withColumns({"since": F.col("session_start"), "until": F.col("session_end")})
     is_whole = F.count("*").over(Window.partitionBy("user_id", "session_start")) == 1
     chained = _chain(spans, ["user_id"], gap_seconds).withColumn("is_whole", is_whole)
     crossing = purchases.join(chained.where(~F.col("is_whole")), ["user_id", "date"])
