@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from tests import shop
 from tests.compare import assert_same_rows, rows_of
 from tests.shop import line
-from tillroll.models.encoding import FeatureModel, NoCleanLinesError, correlations, drift, index_labels
+from tillroll.models.encoding import FeatureModel, NoCleanLinesError, correlations, drift
 from tillroll.plans.inputs import clean_history
 from tillroll.schema import FEATURES
 from tillroll.workspace import materialize
@@ -49,12 +49,12 @@ def test_fitting_needs_a_line(spark):
 
 
 def test_a_saved_model_encodes_unseen_labels_without_refitting(spark, tmp_path):
-    history = lines_with(spark, {"brand": "b", "price": 1.0}, {"brand": "b", "price": 2.0}, {"brand": "a", "price": 3.0})
+    history = lines_with(spark, *({"brand": brand, "price": float(n)} for n, brand in enumerate("bba", start=1)))
     FeatureModel.fit(history).save(str(tmp_path))
     model = FeatureModel.load(spark, str(tmp_path))
 
     labels = shop.columns(spark, brand=["a", "b", "new", None])
-    assert dict(rows_of(index_labels(labels, model.dictionary, ["brand"]))) == {"b": 0, "a": 1, "new": 2, None: 2}
+    assert dict(rows_of(model.index.transform(labels, ["brand"]))) == {"b": 0, "a": 1, "new": 2, None: 2}
 
     later = model.transform(lines_with(spark, {"brand": "new", "category_code": "new", "price": 5.0}))
     assert_same_rows(rows_of(later.select("features_scaled")), [([3.0, 3.0, 0.0, 5 / math.sqrt(3), 0.0],)])

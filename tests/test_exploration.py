@@ -133,7 +133,9 @@ def test_estimated_buyers_are_close_in_every_cell_and_total(strained, medium_tab
             for category in (None, line["category_level1"]):
                 buyers[month, category].append(line["user_id"])
     estimates = {row[:2]: row[2:] for row in rows_of(plans.approx_distinct_buyers(strained, medium_tables))}
-    assert estimates == {cell: (len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=3)) for cell, ids in buyers.items()}
+    assert estimates.keys() == buyers.keys()
+    for cell, ids in buyers.items():
+        assert estimates[cell] == (len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=3))
 
 
 def test_frequent_values_of_the_history(spark, medium_tables, history):

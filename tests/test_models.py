@@ -113,12 +113,14 @@ def test_a_history_too_short_to_train_on_gives_even_odds(spark):
 
 def test_categories_of_deliveries_are_predicted_at_least_as_well_as_by_brand(spark, medium_tables):
     votes = defaultdict(Counter)
-    for brand, label in sql_rows(f"SELECT brand, category_level1 AS c FROM {HISTORY} WHERE c <> 'unknown'", medium_tables):
+    training = f"SELECT brand, category_level1 FROM {HISTORY} WHERE category_level1 <> 'unknown'"
+    for brand, label in sql_rows(training, medium_tables):
         votes[brand][label] += 1
         votes[None][label] += 1
     usual = {brand: max(sorted(counts), key=counts.get) for brand, counts in votes.items()}
     predicted = learning.predict_category(spark, medium_tables)
-    assert_matches_sql(predicted.drop("predicted"), f"SELECT {', '.join(predicted.columns[:-1])} FROM {DELIVERED}", medium_tables)
+    delivered = predicted.drop("predicted")
+    assert_matches_sql(delivered, f"SELECT {', '.join(delivered.columns)} FROM {DELIVERED}", medium_tables)
     judged = [row for row in rows_of(predicted.select("brand", "category_level1", "predicted")) if row[1] != "unknown"]
     assert {guess for _, _, guess in judged} <= votes[None].keys()
     n_by_brand = sum(label == usual.get(brand, usual[None]) for brand, label, _ in judged)
@@ -151,15 +153,18 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_tables):
         assert sorted(positions.values()) == list(range(1, 11))
         assert all(product in buyers and product not in past[user] for product in positions)
 
+    def hits(picks):
+        return sum(not future[user].isdisjoint(picks[user]) for user in past)
+
     popular = {user: set(islice((p for p in best_sellers if p not in past[user]), 10)) for user in past}
-    n_hits, n_popular_hits = (sum(not future[user].isdisjoint(picks[user]) for user in past) for picks in (offered, popular))
-    assert n_hits > 1.1 * n_popular_hits
+    assert hits(offered) > 1.1 * hits(popular)
 
 
 def test_recommendations_equal_scoring_every_product(strained):
     rng = random.Random(4)
     department = {f"p{number}": rng.choice(["toys", "toys", "tv", "pets", "unknown"]) for number in range(70)}
-    bought = {f"u{number}": set(rng.sample(list(department), n)) for number, n in enumerate([70, 66, 40, *[1, 3, 9] * 8])}
+    basket_sizes = [70, 66, 40, *[1, 3, 9] * 8]
+    bought = {f"u{number}": set(rng.sample(list(department), n)) for number, n in enumerate(basket_sizes)}
     buyers = Counter(product for products in bought.values() for product in products)
     sizes = Counter(department[product] for product in buyers.elements())
 
@@ -177,7 +182,8 @@ def test_recommendations_equal_scoring_every_product(strained):
 
 
 @pytest.mark.parametrize(
-    "plan", [learning.rfm_clusters, learning.repeat_purchase_model, learning.predict_category, learning.recommend_products]
+    "plan",
+    [learning.rfm_clusters, learning.repeat_purchase_model, learning.predict_category, learning.recommend_products],
 )
 def test_no_lines_give_no_predictions(spark, empty_tables, plan):
     assert rows_of(plan(spark, empty_tables)) == []

@@ -16,6 +16,7 @@ NEED_A_FIT = {
     "encode_deliveries",
     "feature_drift",
     "encode_features",
+    "prepared_history",
 }
 
 

@@ -80,6 +80,11 @@ def test_the_split_into_files_and_stale_output_do_not_matter(spark, prepared, tm
     assert_same_rows(rows_of(again.read()), rows_of(prepared.read()))
 
 
+def test_the_job_refuses_to_replace_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="would replace the input"):
+        prepare_orders(spark, write_exports(tmp_path / "exports", EDGE_EXPORT), f"file:{tmp_path}/")
+
+
 def test_the_analysts_report(spark, edge_exports, tmp_path):
     report = {}
     for section, item, value in rows_of(profile_and_prepare_orders(spark, edge_exports, str(tmp_path), partitions=2)):

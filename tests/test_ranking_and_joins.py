@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tillroll.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from tillroll.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tillroll.operators.ranking import running_totals, top_values
 from tillroll.session import setting
 
@@ -55,5 +55,6 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
 
 def test_the_broadcast_check_counts_the_length_of_texts(spark):
     with setting(spark, BROADCAST_LIMIT_SETTING, 1000):
-        assert fits_broadcast(shop.columns(spark, label=["short"] * 10))
-        assert not fits_broadcast(shop.columns(spark, label=["long" * 300]))
+        short, long = (shop.columns(spark, id=[1], label=["x" * length]) for length in (900, 1100))
+        assert "Broadcast" in physical_plan(lookup(spark.range(9), short, ["id"]))
+        assert "Broadcast" not in physical_plan(lookup(spark.range(9), long, ["id"]))

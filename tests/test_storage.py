@@ -13,7 +13,8 @@ from tillroll.plans import storage, storage_sql
 from tillroll.plans.inputs import delivered_lines, raw_history
 from tillroll.schema import LINE_KEY
 from tillroll.sources.line_store import LineStore, RevenueLedger
-from tillroll.sources.partitioned import PartitionedTable, VerificationError, write_by_month
+from tillroll.sources.monthly import read_by_month, write_by_month
+from tillroll.sources.partitioned import PartitionedTable, UnfinishedRewriteError, VerificationError
 
 STORED = [("a", "2024-01", 1), ("b", "2024-01", 1), ("c", "2024-02", 1), (None, None, 1)]
 STORE_COLUMNS = (*LINE_KEY, "event_time", "year_month", "brand", "category", "price", "delivery_date")
@@ -35,6 +36,14 @@ def test_a_round_trip_keeps_rows_types_and_column_order(table):
     assert_same_rows(rows_of(table.read()), STORED)
 
 
+@pytest.mark.parametrize("time", ["2024-03-01 12:00:00", "0001-01-01 00:00:00", None])
+def test_lines_come_back_unchanged_from_the_path_alone(spark, tmp_path, time):
+    lines = shop.cleaned(spark, [line(event_time=time)])
+    write_by_month(lines, str(tmp_path))
+    stored = read_by_month(spark, str(tmp_path))
+    assert (stored.dtypes, rows_of(stored)) == (lines.dtypes, rows_of(lines))
+
+
 def test_overwriting_removes_months_that_the_new_rows_lack(spark, table):
     assert rows_of(write_by_month(frame(spark, [("z", None, 9)]), table.path).read()) == [("z", None, 9)]
 
@@ -90,6 +99,8 @@ def test_a_stopped_compaction_can_be_run_again(spark, table):
     table.append(frame(spark, STORED))
     with crash_in_write(1), pytest.raises(Crash):
         table.compact()
+    with pytest.raises(UnfinishedRewriteError):
+        table.read()
     table.compact()
     assert_same_rows(rows_of(table.read()), STORED * 2)
     assert {usage.n_files for usage in table.usage().values()} == {1}

@@ -6,12 +6,14 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.encoding import NoCleanLinesError
 from tillroll.plans import cleaning, customers, exploration, features, learning, live, prepare, quality, sales, storage
 from tillroll.session import build_session
+from tillroll.sources.files import refuse_overlap
 
 _SHOWN_ROWS = 100
 
@@ -42,8 +44,11 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"output": args.output} if args.output else {}
-    result = available_plans()[args.plan](spark, args.input, **options)
+    plan = available_plans()[args.plan]
+    if args.output:
+        refuse_overlap(spark, args.input, args.output)
+        plan = partial(plan, output=args.output)
+    result = plan(spark, args.input)
     if args.result:
         result.write.parquet(args.result)
     else:

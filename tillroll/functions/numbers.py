@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, exponent and outer spaces, or the name of a special value.
-_PRICE_TEXT = r"^(?: *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *|NaN|-?Inf|-?Infinity)\z"
+PRICE_PATTERN = r"(?: *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *|NaN|-?Inf|-?Infinity)"
 
 
 def parse_price(text: Column) -> Column:
     """Read a price, or give null. Stricter than a cast, which takes ``12f`` and ``0x1p3`` for numbers."""
-    return F.when(text.rlike(_PRICE_TEXT), text.try_cast("double"))
+    return F.when(text.rlike(rf"^{PRICE_PATTERN}\z"), text.try_cast("double"))
 
 
 def is_finite(value: Column) -> Column:

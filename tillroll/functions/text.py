@@ -14,7 +14,11 @@ def first_level(path: Column) -> Column:
     return F.substring_index(path, ".", 1)
 
 
-def path_nodes(path: Column) -> Column:
-    """Return the nodes that a path runs through, root first: ``a..b`` gives ``a``, ``a.`` and ``a..b``."""
-    levels = F.split(path, r"\.")
-    return F.transform(levels, lambda _, index: F.call_function("substring_index", path, F.lit("."), index + 1))
+def path_depth(path: Column) -> Column:
+    """Count the levels of a category path, empty ones included."""
+    return F.size(F.split(path, r"\."))
+
+
+def path_prefix(path: Column, depth: Column) -> Column:
+    """Return the first ``depth`` levels of a category path: ``a..b`` has the prefixes ``a``, ``a.`` and ``a..b``."""
+    return F.call_function("substring_index", path, F.lit("."), depth)

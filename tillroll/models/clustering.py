@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_finite
+from tillroll.models.encoding import Moments, moments_of
 from tillroll.operators.ranking import count_rows
 from tillroll.session import shuffle_partitions
 from tillroll.workspace import materialize
@@ -53,10 +54,8 @@ def rfm_clusters(metrics: DataFrame, k: int = 5) -> DataFrame:
     """Group the buyers with finite spending by the standardised logarithms of their RFM measures."""
     buyers = metrics.where(is_finite(F.col("monetary"))).select("user_id", *_RFM_MEASURES)
     logs = [F.log1p(name) for name in _RFM_MEASURES]
-    moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_samp(log), F.min(log) < F.max(log)) for log in logs)).first()
-    coordinates = [
-        (log - mean) / stddev if varies else F.lit(0.0) for log, (mean, stddev, varies) in zip(logs, moments, strict=True)
-    ]
+    fitted = buyers.agg(*map(moments_of, logs)).first()
+    coordinates = [Moments(*moments).standardize(log) for log, moments in zip(logs, fitted, strict=True)]
     return add_clusters(buyers, _steady(F.array(*coordinates)), k)
 
 

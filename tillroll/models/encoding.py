@@ -8,21 +8,23 @@ them all in one process and ship them with every task.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_finite
-from tillroll.operators.joins import lookup
-from tillroll.operators.ranking import count_rows, running_totals
+from tillroll.operators.joins import lookup, total_bytes
+from tillroll.operators.ranking import running_totals
 from tillroll.operators.reshape import as_rows, literal_rows
 from tillroll.schema import FEATURES, LABELS, MEASURES
 from tillroll.workspace import materialize
 
 _DICTIONARY = "feature string, label string, n_rows bigint, label_idx double"
 _STATISTICS = "slot int, feature string, mean double, stddev double"
+_NO_LABELS = Row(n_labels=0, n_bytes=0)
 
 
 class NoCleanLinesError(ValueError):
@@ -35,49 +37,85 @@ class Moments(NamedTuple):
     mean: float
     stddev: float
 
+    def standardize(self, value: Column) -> Column:
+        """Centre a value and divide it by the deviation; a constant feature gives 0."""
+        return (value - self.mean) / self.stddev if self.stddev else F.lit(0.0)
+
 
 @dataclass(frozen=True)
-class FeatureModel:
-    """A fitted encoding: the label ``dictionary`` and the ``moments`` of each feature."""
+class LabelIndex:
+    """Turns labels into indexes with a stored ``dictionary``, as ``label_dictionary`` makes it."""
 
     dictionary: DataFrame
+
+    @cached_property
+    def _sums(self) -> dict[str, Row]:
+        """Per feature, the size of its dictionary and exact sums over the indexes of the fitted lines."""
+        index, n_rows = F.col("label_idx").cast("decimal(12)"), F.col("n_rows")
+        sums = self.dictionary.groupBy("feature").agg(
+            F.count("*").alias("n_labels"),
+            total_bytes(self.dictionary).alias("n_bytes"),
+            F.struct(F.sum(n_rows), F.sum(index * n_rows), F.sum(index * index * n_rows)).alias("powers"),
+        )
+        return {row["feature"]: row for row in sums.collect()}
+
+    def unseen_index(self, feature: str) -> float:
+        """Return the index of labels that the fit never saw, and of nulls: the first unused one."""
+        return float(self._sums.get(feature, _NO_LABELS)["n_labels"])
+
+    def moments(self, feature: str) -> Moments:
+        """Return the moments of a feature's index over the fitted lines, without reading those again."""
+        n, total, squares = map(int, self._sums[feature]["powers"])
+        variance = (n * squares - total**2) / (n * (n - 1)) if n > 1 else 0.0
+        return Moments(total / n, math.sqrt(variance))
+
+    def transform(self, lines: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+        """Add ``<label>_idx`` for each of the ``labels`` columns."""
+        for name in labels:
+            entries = self.dictionary.where(F.col("feature") == name).select(F.col("label").alias(name), "label_idx")
+            lines = (
+                lookup(lines, entries, [name], n_bytes=self._sums.get(name, _NO_LABELS)["n_bytes"])
+                .withColumn(f"{name}_idx", F.coalesce("label_idx", F.lit(self.unseen_index(name))))
+                .drop("label_idx")
+            )
+        return lines
+
+
+@dataclass(frozen=True)
+class FeatureModel:
+    """A fitted encoding: the ``index`` of the labels and the ``moments`` of each feature."""
+
+    index: LabelIndex
     moments: Mapping[str, Moments]
 
     @classmethod
     def fit(cls, lines: DataFrame) -> "FeatureModel":
         """Fit on clean lines in one pass; the moments of the indexes follow from the dictionary."""
-        tallies = materialize(_ranked_tallies(lines, LABELS, *(_moments(name).alias(name) for name in MEASURES)))
-        index, n_rows = F.col("label_idx").cast("decimal(12)"), F.col("n_rows")
-        sums = tallies.groupBy("feature").agg(
-            F.struct(F.sum(n_rows), F.sum(index * n_rows), F.sum(index * index * n_rows)).alias("powers"),
-            *(F.first(name).alias(name) for name in MEASURES),
-        )
-        by_feature = {row["feature"]: row for row in sums.collect()}
-        if not by_feature:
+        tallies = materialize(_ranked_tallies(lines, LABELS, *(moments_of(name).alias(name) for name in MEASURES)))
+        overall = tallies.where(F.isnull("feature")).first()
+        if overall is None:
             raise NoCleanLinesError("No clean order line is left, so the feature encoding cannot be fitted.")
-        moments = {name: Moments(*by_feature[None][name]) for name in MEASURES}
-        moments |= {f"{name}_idx": _moments_of_powers(*map(int, by_feature[name]["powers"])) for name in LABELS}
-        return cls(_as_dictionary(tallies), moments)
+        index = LabelIndex(_as_dictionary(tallies))
+        moments = {name: Moments(*overall[name]) for name in MEASURES}
+        return cls(index, moments | {f"{name}_idx": index.moments(name) for name in LABELS})
 
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add ``brand_idx``, ``category_idx`` and the array ``features_scaled`` to clean lines."""
-        indexed = index_labels(lines, self.dictionary)
-        return indexed.withColumn("features_scaled", self.standardize(assemble()))
+        return self.index.transform(lines).withColumn("features_scaled", self.standardize(assemble()))
 
     def standardize(self, features: Column) -> Column:
-        """Centre each slot of an assembled array and divide it by its deviation; a constant slot gives 0."""
+        """Standardise each slot of an assembled array."""
         fitted = (self.moments[name] for name in FEATURES)
-        slots = [(features[slot] - mean) / stddev if stddev else F.lit(0.0) for slot, (mean, stddev) in enumerate(fitted)]
-        return F.array(*slots)
+        return F.array(*(moments.standardize(features[slot]) for slot, moments in enumerate(fitted)))
 
     def statistics(self) -> DataFrame:
         """Return the mean and deviation of each slot, with which scaled values can be turned back."""
         rows = [(slot, name, *self.moments[name]) for slot, name in enumerate(FEATURES)]
-        return literal_rows(self.dictionary.sparkSession, ("slot", "feature", "mean", "stddev"), rows)
+        return literal_rows(self.index.dictionary.sparkSession, ("slot", "feature", "mean", "stddev"), rows)
 
     def save(self, folder: str) -> None:
         """Write the model as two Parquet tables, ``dictionary`` and ``statistics``."""
-        self.dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
+        self.index.dictionary.write.mode("overwrite").parquet(f"{folder}/dictionary")
         self.statistics().write.mode("overwrite").parquet(f"{folder}/statistics")
 
     @classmethod
@@ -85,7 +123,7 @@ class FeatureModel:
         """Open a saved model."""
         slots = spark.read.schema(_STATISTICS).parquet(f"{folder}/statistics").collect()
         moments = {row["feature"]: Moments(row["mean"], row["stddev"]) for row in slots}
-        return cls(spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary"), moments)
+        return cls(LabelIndex(spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary")), moments)
 
 
 def label_dictionary(lines: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
@@ -93,25 +131,23 @@ def label_dictionary(lines: DataFrame, labels: Sequence[str] = LABELS) -> DataFr
     return _as_dictionary(_ranked_tallies(lines, labels))
 
 
-def index_labels(lines: DataFrame, dictionary: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
-    """Add ``<label>_idx`` from a stored dictionary. Unseen and null labels get the first unused index."""
-    sizes = dict(count_rows(dictionary, "feature").collect())
-    for name in labels:
-        entries = dictionary.where(F.col("feature") == name).select(F.col("label").alias(name), "label_idx")
-        index = F.coalesce("label_idx", F.lit(float(sizes.get(name, 0))))
-        lines = lookup(lines, entries, [name]).withColumn(f"{name}_idx", index).drop("label_idx")
-    return lines
-
-
 def assemble(columns: Sequence[str] = FEATURES) -> Column:
     """Pack columns into an array of doubles; a null becomes NaN."""
     return F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in columns))
 
 
+def moments_of(value: Column | str) -> Column:
+    """Aggregate to a row of ``Moments``. Constants are told by their range, as merged sums leave rounding noise."""
+    mean = F.avg(value)
+    stddev = F.when(~is_finite(mean), math.nan).when(F.min(value) == F.max(value), 0.0)
+    return F.struct(mean.alias("mean"), stddev.otherwise(F.stddev_samp(value)).alias("stddev"))
+
+
 def drift(encoded: DataFrame, model: FeatureModel, batch: str) -> DataFrame:
     """Show how far each ``batch`` of encoded lines has moved from the model: unseen labels and slot means."""
-    sizes = dict(count_rows(model.dictionary, "feature").collect())
-    unseen = [F.count_if(F.col(f"{name}_idx") == sizes[name]).alias(f"n_unseen_{name}") for name in LABELS]
+    unseen = [
+        F.count_if(F.col(f"{name}_idx") == model.index.unseen_index(name)).alias(f"n_unseen_{name}") for name in LABELS
+    ]
     shifts = [
         F.avg(F.col("features_scaled")[FEATURES.index(feature)]).alias(f"{feature.removesuffix('_idx')}_shift")
         for feature in ("price", "brand_idx", "category_idx")
@@ -123,7 +159,7 @@ def correlations(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Give Pearson's correlation of every two columns in one pass; null if either is constant or not finite."""
 
     def correlation(a: str, b: str) -> Column:
-        spread = _moments(a)["stddev"] * _moments(b)["stddev"]
+        spread = moments_of(a)["stddev"] * moments_of(b)["stddev"]
         ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(a, b) / spread))
         return F.when(is_finite(spread) & (spread > 0), ratio)
 
@@ -133,19 +169,6 @@ def correlations(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     return values.select(as_rows(("feature_a", "feature_b", "correlation"), rows))
 
 
-def _moments(column: str) -> Column:
-    """Aggregate to ``Moments``. Constants are told by their range, as merged sums leave rounding noise."""
-    mean = F.avg(column)
-    stddev = F.when(~is_finite(mean), math.nan).when(F.min(column) == F.max(column), 0.0)
-    return F.struct(mean.alias("mean"), stddev.otherwise(F.stddev_samp(column)).alias("stddev"))
-
-
-def _moments_of_powers(n: int, total: int, squares: int) -> Moments:
-    """Moments of integers from their exact count, sum and sum of squares."""
-    variance = (n * squares - total**2) / (n * (n - 1)) if n > 1 else 0.0
-    return Moments(total / n, math.sqrt(variance))
-
-
 def _ranked_tallies(lines: DataFrame, labels: Sequence[str], *measures: Column) -> DataFrame:
     """One indexed row per label of each feature, and a row with a null feature that measures all lines."""
     feature = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in labels))

@@ -72,9 +72,8 @@ def _tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     sizes = catalogue.where(F.isnotnull("department")).groupBy("department").agg(F.sum("n_buyers").alias("size"))
     bought = count_rows(_on_lists(lookup(purchases, catalogue, ["product_id"])), "user_id", "department")
     own = F.coalesce(F.col("n_rows") / (F.col("size") + _DEPARTMENT_PADDING * n_purchases), F.lit(0.0))
-    return lookup(bought, sizes, ["department"]).select(
-        "user_id", "department", F.col("n_rows").alias("n_bought"), (own + _PRIOR_PURCHASES / n_purchases).alias("weight")
-    )
+    weighted = lookup(bought, sizes, ["department"]).withColumn("weight", own + _PRIOR_PURCHASES / n_purchases)
+    return weighted.select("user_id", "department", F.col("n_rows").alias("n_bought"), "weight")
 
 
 def _offers(tastes: DataFrame, pages: DataFrame, k: int) -> DataFrame:

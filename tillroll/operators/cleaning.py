@@ -43,6 +43,14 @@ def keep_positive(df: DataFrame, column: str = "price") -> DataFrame:
     return df.where(F.col(column) > 0)
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Keep the complete, positively priced rows, copies included.
+
+    The highest price survives deduplication, so these rows have exactly the keys of the clean lines.
+    """
+    return raw.transform(cast_columns).transform(drop_missing).transform(keep_positive)
+
+
 def copy_rank(*tie_breaks: Column | str, price: str = "price") -> Column:
     """Rank the copies of a line so that the least one survives: highest price, then least tie-breaks."""
     return F.struct((-F.col(price)).alias("negated_price"), *tie_breaks)
@@ -98,10 +106,7 @@ def clean_lines(raw: DataFrame, within: Sequence[str] = (), keep: Sequence[str]
     texts, so one instant spelled two ways gives two lines. Lines without a readable time stay.
     """
     return (
-        raw.transform(cast_columns)
-        .transform(drop_missing)
-        # The highest price survives, so bad prices can go before the shuffle without changing the outcome.
-        .transform(keep_positive)
+        raw.transform(valid_rows)
         .transform(fill_defaults)
         .select(*within, *RAW_KEY, "price", "brand", "category_code")
         .transform(deduplicate, (*within, *RAW_KEY))

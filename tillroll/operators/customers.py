@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import month_number, year_month
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ranking import count_rows, running_totals
-from tillroll.operators.reshape import as_rows
 from tillroll.workspace import materialize
 
 SCORES = ("r_score", "f_score", "m_score")
@@ -59,7 +58,7 @@ def rfm_scores(metrics: DataFrame, grades: int = 5) -> DataFrame:
     ``grades`` per measure, so the buyers are scored by comparisons, without a join.
     """
     merits = dict(zip(SCORES, (-F.col("recency_days"), F.col("frequency"), F.col("monetary")), strict=True))
-    values = metrics.select(as_rows(("score", "merit"), [(name, merit.cast("double")) for name, merit in merits.items()]))
+    values = metrics.withColumns(merits).unpivot([], list(SCORES), "score", "merit")
     grade = F.call_function("div", F.col("before") * grades, F.col("total")) + 1
     thresholds = (
         running_totals(count_rows(values, "score", "merit"), ["merit"], F.col("n_rows"), ["score"])
@@ -97,7 +96,11 @@ def rfm_monthly_snapshots(lines: DataFrame) -> DataFrame:
         .agg(F.max("date").alias("last_date"), F.sum("total_amount").alias("amount"))
         .withColumn("is_new", F.col("order_id").isNotNull() & (F.col("month") == first_month))
         .groupBy("user_id", "month")
-        .agg(F.max("last_date").alias("last_date"), F.count_if("is_new").alias("n_new"), F.sum("amount").alias("amount"))
+        .agg(
+            F.max("last_date").alias("last_date"),
+            F.count_if("is_new").alias("n_new"),
+            F.sum("amount").alias("amount"),
+        )
     )
     calendar = active.agg(F.sort_array(F.collect_set("month"))).scalar()
     by_month = Window.partitionBy("user_id").orderBy("month")

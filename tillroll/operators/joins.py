@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -21,36 +21,42 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", n_bytes: int | None = None
+) -> DataFrame:
     """Attach to ``rows`` the columns of ``table``, which has one row per key; nulls in the key are equal.
 
-    The table is measured, and broadcast if it is within ``spark.tillroll.broadcastBytes``. Otherwise both
-    sides are shuffled, with the rows of hot keys spread over all partitions. Measuring reads the table and
-    finding hot keys reads the rows, so both should be stored or cheap to compute.
+    The table is measured, unless ``n_bytes`` gives its ``total_bytes``, and broadcast if it is within
+    ``spark.tillroll.broadcastBytes``. Otherwise both sides are shuffled, with the rows of hot keys spread over all
+    partitions. Measuring reads the table and finding hot keys reads the rows, so both should be cheap to read.
     """
-    if fits_broadcast(table):
+    spark = rows.sparkSession
+    if n_bytes is None:
+        n_bytes = table.agg(total_bytes(table)).first()[0]
+    if n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
         return join_on_key(rows, F.broadcast(table), key, how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*key).isin(_hot_key_hashes(rows, key, salts))
-    n_salts = F.when(is_hot, salts).otherwise(1).cast("long")
+    n_salts = salts_per_key(rows, key)
     # The salt comes from the row's values, not from chance, so a retried task sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on_key(salted, copies.hint("merge"), (*key, "_salt"), how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed size of ``table`` and tell whether it may be sent to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+def total_bytes(table: DataFrame) -> Column:
+    """Return an aggregate for the uncompressed size of the rows of ``table``."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str], partitions: int) -> list[int]:
-    """Find, with a fixed-size sketch, the keys that would fill over a quarter of a partition alone."""
-    heaviest = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_MAX_HOT_KEYS))
-    top, n_rows = rows.agg(heaviest, F.count("*")).first()
-    return [entry["item"] for entry in top if entry["count"] * partitions * 4 > n_rows]
+def salts_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Return the number of parts into which to split a row's key: one per partition if it is hot, else 1.
+
+    A key is hot if it would fill over a quarter of a shuffle partition alone. A fixed-size sketch finds those.
+    """
+    partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
+    top, n_rows = rows.agg(F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS)), F.count("*")).first()
+    hot = [entry["item"] for entry in top if entry["count"] * partitions * 4 > n_rows]
+    return F.when(key_hash.isin(hot), partitions).otherwise(1).cast("long")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent
@@ -16,10 +16,10 @@ from tillroll.operators.cleaning import (
     is_complete,
     keep_positive,
 )
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import salts_per_key
 from tillroll.operators.ranking import count_rows, most_frequent
 from tillroll.operators.reshape import as_rows
-from tillroll.schema import CLEAN_COLUMNS, LABELS, RAW_COLUMNS, RAW_KEY, REQUIRED, UNKNOWN
+from tillroll.schema import CLEAN_COLUMNS, DEFAULTS, LABELS, RAW_COLUMNS, RAW_KEY, REQUIRED, UNKNOWN
 from tillroll.workspace import materialize
 
 STAGES = ("raw", "after_missing", "after_dedup", "clean")
@@ -149,26 +149,31 @@ def label_spellings(raw: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame, row_id: Column | None = None) -> DataFrame:
     """Return every raw row that cleaning removes, unchanged, with the first ``reason`` that applies.
 
-    Exactly one of several identical copies survives, so rows need an identity. ``row_id`` is an expression
-    that gives each row the same unique value on every scan; without one, the rows are numbered and stored.
-    Only the keys that have copies are joined back, and the copies of one key never meet in a task.
+    The copies of a line are ranked in a window. A line with very many copies is split over all tasks instead, and
+    its survivor is found beforehand. That takes an identity for equal rows: ``row_id`` is an expression that gives
+    each row the same unique value on every scan. Without one, the rows are numbered and stored first.
     """
     if row_id is None:
         rows = materialize(raw.select(*RAW_COLUMNS, F.monotonically_increasing_id().alias("row_id")))
     else:
         rows = raw.select(*RAW_COLUMNS, row_id.alias("row_id"))
-    survivors = materialize(
-        fill_defaults(drop_missing(rows))
+    complete, n_salts = is_complete(rows), salts_per_key(rows, RAW_KEY)
+    rank = copy_rank(*(F.coalesce(name, F.lit(DEFAULTS[name])) for name in TIE_BREAKS), "row_id")
+    split_survivors = (
+        rows.where(complete & (n_salts > 1))
         .groupBy(*RAW_KEY)
-        .agg(F.min(copy_rank(*TIE_BREAKS, "row_id"))["row_id"].alias("survivor"), F.count("*").alias("n_copies"))
-        .where(F.col("n_copies") > 1)
-        .drop("n_copies")
+        .agg(F.min(rank)["row_id"].alias("survivor"))
+        .agg(F.collect_list("survivor"))
+    )
+    copies = Window.partitionBy(*RAW_KEY, complete, F.pmod(F.xxhash64("row_id"), n_salts)).orderBy(rank)
+    survives = F.when(n_salts > 1, F.array_contains(split_survivors.scalar(), F.col("row_id"))).otherwise(
+        F.col("position") == 1
     )
     reason = (
         F.when(~is_complete(rows, ["price"]), "missing_price")
         .when(F.col("user_id").isNull(), "missing_user")
-        .when(F.col("row_id") != F.col("survivor"), "duplicate")
+        .when(~survives, "duplicate")
         .when(F.col("price") <= 0, "price_not_positive")
     )
-    judged = lookup(rows, survivors, RAW_KEY).select(*RAW_COLUMNS, reason.alias("reason"))
+    judged = rows.withColumn("position", F.row_number().over(copies)).select(*RAW_COLUMNS, reason.alias("reason"))
     return drop_missing(judged, ["reason"])

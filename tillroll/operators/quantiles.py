@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import drop_missing
 from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import count_rows, running_totals
+from tillroll.operators.reshape import no_rows
 from tillroll.workspace import materialize
 
 # Prices are capped at the 99th percentile and charted in 60 bins.
@@ -67,7 +68,7 @@ def clipped_histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS, q:
     cap = quantile_of_counts(counts, column, q).first()["value"]
     low, high = counts.agg(F.min(column)).first()[0], cap
     if cap is None or not math.isfinite(high - low):
-        return df.sparkSession.createDataFrame([], "bin int, lo double, hi double, n_rows bigint")
+        return no_rows(df.sparkSession, "bin int, lo double, hi double, n_rows bigint")
     if low == high:
         low, high = low - 0.5, high + 0.5
     width = high - low

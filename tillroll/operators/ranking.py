@@ -51,19 +51,25 @@ def running_totals(
             {"_group": F.struct(F.lit(0), *group), "_slice": F.spark_partition_id(), "_weight": weight}
         )
     )
+    in_slice = Window.partitionBy("_group", "_slice")
+    so_far = F.sum("_weight").over(in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
+    before, total = so_far - F.col("_weight"), F.sum("_weight").over(in_slice)
+    if sliced.rdd.getNumPartitions() == 1:
+        # Spark measured the shuffle and found one slice enough. Saying so spares the window another shuffle.
+        sliced = sliced.coalesce(1)
+    else:
+        sliced = sliced.join(F.broadcast(_spanning_groups(sliced)), ["_group", "_slice"], "left")
+        before, total = before + F.coalesce("_offset", F.lit(0)), F.coalesce("_total", total)
+    return sliced.select(*df.columns, before.alias("before"), total.alias("total"))
+
+
+def _spanning_groups(sliced: DataFrame) -> DataFrame:
+    """The offsets and totals of groups that lie across a border, of which a slice can have only two."""
     slices = Window.partitionBy("_group")
-    # Only one group can lie across each border, which bounds the broadcast by two rows per slice.
-    spanning = (
+    return (
         sliced.groupBy("_group", "_slice")
         .agg(F.sum("_weight").alias("_own"))
         .withColumn("_offset", F.sum("_own").over(slices.orderBy("_slice")) - F.col("_own"))
         .withColumn("_total", F.sum("_own").over(slices))
         .where(F.col("_total") > F.col("_own"))
     )
-    in_slice = Window.partitionBy("_group", "_slice")
-    so_far = F.sum("_weight").over(in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
-    return sliced.join(F.broadcast(spanning), ["_group", "_slice"], "left").select(
-        *df.columns,
-        (F.coalesce("_offset", F.lit(0)) + so_far - F.col("_weight")).alias("before"),
-        F.coalesce("_total", F.sum("_weight").over(in_slice)).alias("total"),
-    )

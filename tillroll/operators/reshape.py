@@ -1,10 +1,11 @@
-"""Turning one row of aggregates into the rows of a report."""
+"""Building the rows of small reports."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def as_rows(names: Sequence[str], rows: Iterable[Sequence[object]]) -> Column:
@@ -18,6 +19,11 @@ def literal_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Seque
     return spark.range(1, numPartitions=1).select(as_rows(names, rows))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return an empty DataFrame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stack_sections(heading: str, sections: dict[str, DataFrame]) -> DataFrame:
     """Stack two-column frames into ``(heading, item, value)`` rows, each under the name of its section."""
     parts = [

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import path_nodes
+from tillroll.functions.text import path_depth, path_prefix
 from tillroll.operators.cleaning import dated, drop_missing
 from tillroll.operators.ranking import top_per_group
 from tillroll.workspace import materialize
@@ -58,8 +58,10 @@ def daily_trend(lines: DataFrame) -> DataFrame:
 
 def category_tree(lines: DataFrame) -> DataFrame:
     """Roll lines, distinct buyers and revenue up to every node of the category hierarchy."""
-    nodes = lines.select("user_id", "total_amount", F.posexplode(path_nodes(F.col("category"))).alias("level", "node"))
-    totals = line_totals(nodes, "node", (F.col("level") + 1).alias("depth"), n_users=F.count_distinct("user_id"))
+    path = F.col("category")
+    nodes = lines.withColumn("depth", F.explode(F.sequence(F.lit(1), path_depth(path))))
+    node = path_prefix(path, F.col("depth")).alias("node")
+    totals = line_totals(nodes, node, "depth", n_users=F.count_distinct("user_id"))
     return totals.select("node", "depth", "n_rows", "n_users", "total_amount")
 
 

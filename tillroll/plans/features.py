@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import encoding
-from tillroll.models.encoding import FeatureModel
+from tillroll.models.encoding import FeatureModel, LabelIndex
 from tillroll.plans.inputs import clean_history, delivered_lines
 from tillroll.schema import LABELS, MEASURES, PREPARED_COLUMNS
 from tillroll.sources.tables import replace_table
@@ -20,7 +20,7 @@ def encode_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indexed(lines: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
     lines = materialize(lines)
-    return encoding.index_labels(lines, materialize(encoding.label_dictionary(lines, labels)), labels)
+    return LabelIndex(materialize(encoding.label_dictionary(lines, labels))).transform(lines, labels)
 
 
 def brand_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from tillroll.models import clustering
 from tillroll.models.category import CategoryModel
 from tillroll.models.recommend import backtest_recommendations
 from tillroll.models.repeat_purchase import backtest_repeat_purchase
+from tillroll.operators.cleaning import add_time_columns, valid_rows
 from tillroll.plans.customers import rfm_metrics
 from tillroll.plans.features import encode_order_features
-from tillroll.plans.inputs import clean_history, delivered_lines
+from tillroll.plans.inputs import clean_history, delivered_lines, raw_history
 
 _LINE = ("user_id", "order_id", "product_id", "event_time")
 
@@ -25,7 +26,8 @@ def line_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's predicted chance of ordering in the last 90 days, beside whether they did."""
-    return backtest_repeat_purchase(clean_history(spark, data_dir))
+    # The model only asks on which days somebody bought, so the shuffle that removes copies can be spared.
+    return backtest_repeat_purchase(add_time_columns(valid_rows(raw_history(spark, data_dir))))
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from tillroll.operators.reshape import literal_rows, stack_sections
 from tillroll.schema import MEASURES, PREPARED_COLUMNS
 from tillroll.session import SHUFFLE_PARTITIONS_SETTING, setting
 from tillroll.sources.csv_exports import read_exports
-from tillroll.sources.partitioned import PartitionedTable, write_by_month
+from tillroll.sources.files import refuse_overlap
+from tillroll.sources.monthly import write_by_month
+from tillroll.sources.partitioned import PartitionedTable
 from tillroll.workspace import materialize
 
 DEFAULT_PARTITIONS = 200
@@ -55,6 +57,7 @@ def prepare_orders(
     spark: SparkSession, input_path: str, output_path: str, partitions: int = DEFAULT_PARTITIONS
 ) -> PreparedOrders:
     """Turn the CSV exports at ``input_path`` into the prepared dataset, shuffling into ``partitions`` parts."""
+    refuse_overlap(spark, input_path, output_path)
     with setting(spark, SHUFFLE_PARTITIONS_SETTING, partitions):
         return prepare_rows(read_exports(spark, input_path), output_path)
 

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.revenue import line_totals
 from tillroll.plans.inputs import clean_history, delivered_lines, raw_history
-from tillroll.schema import LINE_KEY
+from tillroll.plans.prepare import prepare_rows
+from tillroll.schema import CLEAN_SCHEMA, LINE_KEY
 from tillroll.sources.line_store import LineStore, RevenueLedger
-from tillroll.sources.partitioned import PartitionedTable, write_by_month
+from tillroll.sources.monthly import read_by_month, read_latest_months, write_by_month
+from tillroll.sources.partitioned import PartitionedTable
 from tillroll.workspace import new_folder
 
 _STORE_COLUMNS = (*LINE_KEY, "event_time", "year_month", "brand", "category", "price", "delivery_date")
 
 
 def _store_history(spark: SparkSession, data_dir: str, output: str | None) -> PartitionedTable:
-    return write_by_month(clean_history(spark, data_dir), output or new_folder(spark, "clean-lines"))
+    table = PartitionedTable(spark, output or new_folder(spark, "clean-lines"), CLEAN_SCHEMA)
+    table.overwrite(clean_history(spark, data_dir))
+    return table
 
 
 def partitioned_write(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -22,17 +26,23 @@ def partitioned_write(spark: SparkSession, data_dir: str, *, output: str | None
     return _store_history(spark, data_dir, output).read()
 
 
+def prepared_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run the batch job on the history table rather than on CSV files, and return its fifteen stored columns."""
+    return prepare_rows(raw_history(spark, data_dir), output or new_folder(spark, "prepared-orders")).read()
+
+
 def parquet_read_back(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the clean lines, fail if they do not come back whole, and summarise each stored month."""
-    stored = _store_history(spark, data_dir, output).read()
+    path = output or new_folder(spark, "clean-lines")
+    write_by_month(clean_history(spark, data_dir), path)
+    stored = read_by_month(spark, path)
     return line_totals(stored, "year_month", first_time=F.min("event_time"), last_time=F.max("event_time"))
 
 
 def read_month_range(spark: SparkSession, data_dir: str, *, output: str | None = None, months: int = 3) -> DataFrame:
     """Store the clean lines, and report category revenue from the folders of the latest ``months`` alone."""
-    table = _store_history(spark, data_dir, output)
-    latest = sorted(table.folders().keys() - {None}, reverse=True)[:months]
-    return line_totals(table.read(latest), "year_month", "category_level1")
+    latest = read_latest_months(_store_history(spark, data_dir, output), months)
+    return line_totals(latest, "year_month", "category_level1")
 
 
 def compact_month_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of ``storage`` in DuckDB SQL."""
 
+from tillroll.plans.features_sql import ENCODE_ORDER_FEATURES
 from tillroll.plans.inputs_sql import CLEAN_COLUMNS, DELIVERED, HISTORY
 
 _LINE_KEY = "raw_time, order_id, product_id, user_id"
@@ -10,6 +11,8 @@ _VERSIONS = f"""(
 
 PARTITIONED_WRITE = f"SELECT {CLEAN_COLUMNS} FROM {HISTORY}"
 
+PREPARED_HISTORY = ENCODE_ORDER_FEATURES
+
 PARQUET_READ_BACK = f"""
     SELECT year_month, count(*) AS n_rows, sum(total_amount) AS total_amount,
         min(event_time) AS first_time, max(event_time) AS last_time

@@ -8,13 +8,15 @@ happened.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import parse_price
+from tillroll.functions.numbers import PRICE_PATTERN, parse_price
 from tillroll.schema import RAW_COLUMNS
 
 # The price is split off as text too, and then read by parse_price.
 _FIELDS = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 _DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\"}
 _QUOTED_FIELD = r'(?<=^|,)"(?:[^"\\]++|\\.)*+"'
+# Eight unquoted fields, the seventh empty or a price. Most lines match, and need not be parsed to be cleared.
+_PLAIN_LINE = rf'^(?:[^,"]*+,){{6}}{PRICE_PATTERN}?,[^,"]*+\z'
 
 
 def _with_price(fields: DataFrame) -> DataFrame:
@@ -36,20 +38,17 @@ def malformed_lines(text_lines: DataFrame) -> DataFrame:
     text, expected = F.col("line_text"), len(RAW_COLUMNS)
     filled = text_lines.where(text.rlike(r"[^ \t]"))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    # Most lines have no quotes and can be split at every comma, which is much cheaper than parsing them.
-    is_quoted = text.contains('"')
-    bare = F.when(is_quoted, F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
-    price = F.when(is_quoted, F.from_csv(text, _FIELDS, _DIALECT)["price"]).otherwise(
-        F.split_part(text, F.lit(","), F.lit(RAW_COLUMNS.index("price") + 1))
-    )
+    n_fields = F.size(F.split(F.regexp_replace(text, _QUOTED_FIELD, ""), ","))
+    price = F.from_csv(text, _FIELDS, _DIALECT)["price"]
     problem = (
         F.when(F.col("n_fields") < expected, "too_few_fields")
         .when(F.col("n_fields") > expected, "too_many_fields")
         .otherwise("bad_price")
     )
     return (
-        filled.withColumn("n_fields", F.size(F.split(bare, ",")))
-        .where((F.col("n_fields") != expected) | (parse_price(price).isNull() & (price != "")))
+        filled.where(~text.rlike(_PLAIN_LINE))
+        .withColumn("n_fields", n_fields)
+        .where((F.col("n_fields") != expected) | (parse_price(price).isNull() & price.isNotNull()))
         .join(headers, ["file_name", "line_no"], "left_anti")
         .select("file_name", "line_no", "n_fields", problem.alias("problem"))
     )

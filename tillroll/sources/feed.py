@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import SECONDS_PER_HOUR, period_number
 from tillroll.operators.ranking import count_rows
-from tillroll.schema import RAW_COLUMNS
+from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources import files
 from tillroll.sources.tables import SCHEMAS
 
 ACCEPTED = "accepted"
 
-# Text fields take strings and the digits of integers. The price is a variant, which remembers its JSON type.
-_FIELDS = ", ".join(f"{name} {'variant' if name == 'price' else 'string'}" for name in RAW_COLUMNS)
+# With these options a double field takes JSON numbers only, not even the string "NaN".
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
 def stream_feed(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -36,7 +34,7 @@ def _parse_sealed(payload: Column, seal: Column) -> Column:
     the second element if the payload is exactly one complete value.
     """
     sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{_FIELDS}, seal string>>", _STANDARD_JSON)
+    return F.from_json(sealed, f"array<struct<{RAW_SCHEMA}, seal string>>", _STANDARD_JSON)
 
 
 def decode_messages(receipts: DataFrame) -> DataFrame:
@@ -47,9 +45,6 @@ def decode_messages(receipts: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("payload").cast("string")
     line = F.when(F.get("parsed", 1)["seal"] == seal, F.get("parsed", 0))
-    values = {name: F.col("line")[name] for name in RAW_COLUMNS}
-    is_number = F.schema_of_variant(values["price"]).rlike(_JSON_NUMBER_TYPES)
-    values["price"] = F.when(is_number, values["price"].try_cast("double"))
     status = (
         F.when(F.isnull("line"), "malformed")
         .when(F.isnull("price"), "missing_price")
@@ -61,7 +56,7 @@ def decode_messages(receipts: DataFrame) -> DataFrame:
         # A generator keeps later filters from being pushed down, where each would parse the payload again.
         receipts.withColumn("parsed", F.explode(F.array(_parse_sealed(F.col("payload"), seal))))
         .withColumn("line", line)
-        .withColumns(values)
+        .select("*", "line.*")
         .select(*receipts.columns, status.alias("status"), *RAW_COLUMNS)
     )
 

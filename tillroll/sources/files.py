@@ -38,6 +38,17 @@ def usage(spark: SparkSession, folder: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def refuse_overlap(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Fail if replacing ``output_path`` would take the input with it."""
+
+    def in_full(path: str) -> str:
+        system, location = resolve(spark, path)
+        return system.makeQualified(location).toString().rstrip("/") + "/"
+
+    if in_full(input_path).startswith(in_full(output_path)):
+        raise ValueError(f"The output {output_path} would replace the input {input_path}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = resolve(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import join_on_key
+from tillroll.operators.reshape import no_rows
 from tillroll.sources import files, staging
 from tillroll.workspace import cached
 
@@ -68,7 +69,7 @@ class PartitionedTable:
         folders = self.folders()
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         if not wanted:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*sorted(folders[partition] for partition in wanted)).select(*self.schema.names)
 
@@ -103,6 +104,8 @@ class PartitionedTable:
         ``rows`` has one row per key, and a key always belongs to the same partition. Nulls are equal.
         """
         self.recover()
+        if not self.folders():
+            return self._fill(rows)
         with cached(rows) as incoming:
             touched = self.partitions_of(incoming)
             if touched:
@@ -115,14 +118,14 @@ class PartitionedTable:
         Only partitions in which a row is replaced are rewritten; the others just gain files.
         """
         self.recover()
+        if not self.folders():
+            return self._fill(rows)
         with cached(rows) as incoming:
             touched = self.partitions_of(incoming)
-            if touched & self.folders().keys():
-                stored = self._stored_versions(incoming, key, touched).select(*key, rank.alias("_stored_rank"))
-                wins = F.coalesce(rank < F.col("_stored_rank"), F.lit(True))
-                self._apply(join_on_key(incoming, stored, key, "left").where(wins), key)
-            elif touched:
-                self._append(incoming)
+            stored = self._stored_versions(incoming, key, touched).select(*key, rank.alias("_stored_rank"))
+            wins = F.coalesce(rank < F.col("_stored_rank"), F.lit(True))
+            with cached(join_on_key(incoming, stored, key, "left").where(wins)) as winners:
+                self._store_winners(winners, key)
         return touched
 
     def refresh(self, rows: DataFrame) -> None:
@@ -139,11 +142,8 @@ class PartitionedTable:
             if too_small or n_bytes > n_files * target_bytes * 2:
                 plan[partition] = max(1, round(n_bytes / target_bytes))
         if plan:
-            staging.publish_through_copy(
-                self.read(plan),
-                self._staging_area,
-                lambda copy: self._writer(self._deal_into_files(copy, plan), "dynamic").save(self.path),
-            )
+            with staging.safety_copy(self.read(plan), self._staging_area) as copy:
+                self._writer(self._deal_into_files(copy, plan), "dynamic").save(self.path)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped halfway. Every change to the table starts with this."""
@@ -163,19 +163,28 @@ class PartitionedTable:
         """The stored rows with an incoming key. Spark need not shuffle the table if few rows come in."""
         return join_on_key(self.read(touched), incoming.select(*key), key, "left_semi")
 
-    def _apply(self, winners: DataFrame, key: Sequence[str]) -> None:
+    def _fill(self, rows: DataFrame) -> set[Partition]:
+        """Write the first rows of the table, which have nothing to be compared with."""
+        self._append(rows)
+        return set(self.folders())
+
+    def _store_winners(self, winners: DataFrame, key: Sequence[str]) -> None:
         """Store the rows that are new, or that beat a stored row, whose ``_stored_rank`` they carry."""
-        with cached(winners):
-            replaced = dict(winners.groupBy(self._partition()).agg(F.count("_stored_rank")).collect())
-            dirty = {partition for partition, n_replaced in replaced.items() if n_replaced}
-            in_dirty = self._folder_name().isin([partition or _NULL_FOLDER for partition in dirty])
+        replaced = dict(winners.groupBy(self._partition()).agg(F.count("_stored_rank")).collect())
+        dirty = {partition for partition, n_replaced in replaced.items() if n_replaced}
+        if not dirty:
+            if replaced:
+                self._append(winners)
+            return
+        in_dirty = self._folder_name().isin([partition or _NULL_FOLDER for partition in dirty])
+        beaten = winners.where(F.isnotnull("_stored_rank")).select(*key)
+        kept = join_on_key(self.read(dirty), beaten, key, "left_anti")
+        rewritten = kept.union(winners.where(in_dirty).select(*self.schema.names))
+        with staging.safety_copy(rewritten, self._staging_area) as copy:
             if replaced.keys() - dirty:
                 self._append(winners.where(~in_dirty))
-            # The rewrite comes last: it removes files from which a lost part of the cache would be recomputed.
-            if dirty:
-                changes = winners.where(in_dirty).select(*self.schema.names)
-                kept = join_on_key(self.read(dirty), changes.select(*key), key, "left_anti")
-                staging.publish_through_copy(kept.union(changes), self._staging_area, self._replace_partitions)
+            # Replacing comes last: it removes files from which a lost part of the winners would be recomputed.
+            self._replace_partitions(copy)
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a large one over many tasks."""
@@ -199,11 +208,3 @@ class PartitionedTable:
 
     def _replace_partitions(self, rows: DataFrame) -> None:
         self._writer(self._balance(rows), "dynamic").save(self.path)
-
-
-def write_by_month(rows: DataFrame, path: str, expected_rows: int | None = None) -> PartitionedTable:
-    """Replace everything at ``path`` with one folder per ``year_month``, and verify it by reading it back."""
-    table = PartitionedTable(rows.sparkSession, path, rows.schema)
-    written = table.overwrite(rows)
-    table.verify(written if expected_rows is None else expected_rows)
-    return table

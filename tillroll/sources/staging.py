@@ -6,7 +6,8 @@ marked ready, and only then published. The next writer publishes any ready copy
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,14 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
-def publish_through_copy(rows: DataFrame, area: str, publish: Callable[[DataFrame], None]) -> None:
-    """Copy ``rows`` to a new folder in ``area``, call ``publish`` with the copy, and then remove that folder."""
+@contextmanager
+def safety_copy(rows: DataFrame, area: str) -> Iterator[DataFrame]:
+    """Copy ``rows`` to a new folder in ``area`` for the block to publish. That folder is removed if it succeeds."""
     spark = rows.sparkSession
     copy = f"{area}/{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(copy)
     files.touch(spark, f"{copy}/{_READY}")
-    publish(spark.read.schema(rows.schema).parquet(copy))
+    yield spark.read.schema(rows.schema).parquet(copy)
     # The marker goes first, so that a half-removed copy is never taken for a ready one.
     for path in (f"{copy}/{_READY}", copy):
         system, location = files.resolve(spark, path)

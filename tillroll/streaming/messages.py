@@ -72,8 +72,10 @@ class QualityMonitor(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         message = ("received_date", "hour_start", "message_id", "status", "has_time")
-        decoded = _with_received_date(decode_messages(batch)).withColumns(
-            {"hour_start": hour_start(F.col("received_at")), "has_time": F.isnotnull(parse_event_time(F.col("event_time")))}
+        decoded = (
+            _with_received_date(decode_messages(batch))
+            .withColumn("hour_start", hour_start(F.col("received_at")))
+            .withColumn("has_time", F.isnotnull(parse_event_time(F.col("event_time"))))
         )
         # Redeliveries count, repeated batches do not: the batch id tells the two apart.
         receipts = count_rows(decoded, *message).withColumn("batch_id", F.lit(batch_id).cast("long"))
