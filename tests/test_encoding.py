@@ -8,6 +8,7 @@ from tests import shop
 from tests.compare import assert_same_rows, rows_of
 from tests.shop import line
 from tillroll.models.encoding import FeatureModel, NoCleanLinesError, correlations, drift
+from tillroll.operators.ranking import count_rows
 from tillroll.plans.inputs import clean_history
 from tillroll.schema import FEATURES
 from tillroll.workspace import materialize
@@ -63,6 +64,6 @@ def test_a_saved_model_encodes_unseen_labels_without_refitting(spark, tmp_path):
 
 def test_correlation_is_null_for_constant_and_infinite_columns(spark):
     df = shop.columns(spark, up=[1.0, 2.0, 3.0], down=[6.0, 4.0, 2.0], flat=[0.1] * 3, wild=[1.0, math.inf, 2.0])
-    found = {row[:2]: row[2] for row in rows_of(correlations(df, df.columns))}
+    found = {row[:2]: row[2] for row in rows_of(correlations(count_rows(df, *df.columns), df.columns))}
     assert found.pop(("up", "down")) == -1
     assert list(found.values()) == [None] * 5

@@ -70,6 +70,13 @@ def test_appending_new_rows_leaves_stored_files_alone(spark, table):
     assert [path.parent.name for path in data_files(table.path) ^ before] == ["year_month=2024-02"]
 
 
+def test_task_output_left_by_a_killed_append_is_not_published_with_the_next(spark, table, tmp_path):
+    rows = frame(spark, [("d", "2024-02", 5)])
+    rows.write.partitionBy("year_month").parquet(f"{tmp_path}/_temporary/0/task_202401010000_0001_m_000000")
+    table.append_new(rows, ["key"])
+    assert_same_rows(rows_of(table.read()), [*STORED, ("d", "2024-02", 5)])
+
+
 def test_an_upsert_rewrites_only_the_months_in_which_a_row_is_replaced(spark, table, tmp_path):
     before = data_files(table.path)
     table.upsert(frame(spark, [("a", "2024-01", 0), (None, None, 5), ("d", "2024-02", 5)]), ["key"], -F.col("value"))

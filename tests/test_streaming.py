@@ -13,10 +13,11 @@ from tests.shop import EDGE_EXPORT, HEADER, line, message
 from tillroll.plans import live, live_sql
 from tillroll.plans.inputs_sql import KEY, RAW_COLUMNS
 from tillroll.schema import RAW_KEY
-from tillroll.sources.feed import stream_feed
-from tillroll.sources.tables import read_table
+from tillroll.sources.feed import accepted_messages, stream_feed
+from tillroll.sources.tables import read_table, table_path
 from tillroll.streaming.buyers import UserRfm, UserSessions
 from tillroll.streaming.messages import AcceptMessages, LateArrivals
+from tillroll.streaming.orders import CleanOrders
 from tillroll.streaming.recent import RecentDedup
 
 # For each plan, the table write that fails in its second and in its third batch.
@@ -54,6 +55,14 @@ def test_arrival_order_batch_borders_and_crashes_change_nothing(spark, tmp_path,
         check_all(subtests, check, {plan.__name__: (plan, writes) for plan, writes in FAILING_WRITES.items()})
 
 
+def test_a_long_running_job_merges_its_small_files(spark, awkward_tables, tmp_path):
+    job = CleanOrders(spark, str(tmp_path))
+    job.compact_every = 2
+    feed = stream_feed(spark, table_path(awkward_tables, "order_messages"), maxFilesPerTrigger=1)
+    assert_matches_sql(job.catch_up(accepted_messages(feed)), live_sql.CLEAN_ORDERS, awkward_tables)
+    assert {usage.n_files for usage in job.lines.usage().values()} == {1}
+
+
 def feed_of(spark, folder, *receipts):
     shop.write_rows(folder / f"{receipts[0]['message_id']}.parquet", "order_messages", list(receipts))
     return stream_feed(spark, str(folder))

@@ -1,5 +1,6 @@
 """Groups of buyers and kinds of purchase, learned with k-means."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from tillroll.session import shuffle_partitions
 from tillroll.workspace import materialize
 
 _RFM_MEASURES = ("recency_days", "frequency", "monetary")
+_MIN_POINTS_PER_TASK = 20_000
 _MAX_ITERATIONS = 30
 # Points are standardised, so this stops a run once no centre moves by a hundredth of a deviation.
 _TOLERANCE = 0.01
@@ -26,15 +28,17 @@ def add_clusters(rows: DataFrame, point: Column, k: int, starts: int = 3, seed:
     Equal points are trained on once, with their number as weight. ``rows`` is read twice and should be stored.
     """
     spark = rows.sparkSession
-    # The starting centres are drawn by position, so a fixed layout makes the grouping repeatable.
-    points = materialize(
-        count_rows(rows, point.alias("point"))
-        .repartition(shuffle_partitions(spark), "point")
+    counts = materialize(count_rows(rows, point.alias("point")))
+    n_points = counts.count()
+    if n_points < 2:
+        return rows.withColumn("cluster", F.lit(0))
+    # The starting centres are drawn by position, so a layout fixed by the points makes the grouping repeatable.
+    points = (
+        counts.repartition(min(shuffle_partitions(spark), math.ceil(n_points / _MIN_POINTS_PER_TASK)), "point")
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("_vector"), "n_rows")
+        .transform(materialize)
     )
-    if len(points.head(2)) < 2:
-        return rows.withColumn("cluster", F.lit(0))
 
     def run(start: int) -> KMeansModel:
         columns = {"featuresCol": "_vector", "weightCol": "n_rows", "predictionCol": "cluster"}

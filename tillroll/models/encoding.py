@@ -91,7 +91,8 @@ class FeatureModel:
     @classmethod
     def fit(cls, lines: DataFrame) -> "FeatureModel":
         """Fit on clean lines in one pass; the moments of the indexes follow from the dictionary."""
-        tallies = materialize(_ranked_tallies(lines, LABELS, *(moments_of(name).alias(name) for name in MEASURES)))
+        measures = [moments_of(name).alias(name) for name in MEASURES]
+        tallies = materialize(_ranked_tallies(lines, LABELS, 1, *measures))
         overall = tallies.where(F.isnull("feature")).first()
         if overall is None:
             raise NoCleanLinesError("No clean order line is left, so the feature encoding cannot be fitted.")
@@ -126,9 +127,12 @@ class FeatureModel:
         return cls(LabelIndex(spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary")), moments)
 
 
-def label_dictionary(lines: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
-    """Number each column's labels from 0 by descending number of lines, ties by ascending code point."""
-    return _as_dictionary(_ranked_tallies(lines, labels))
+def label_dictionary(lines: DataFrame, labels: Sequence[str] = LABELS, weight: Column | int = 1) -> DataFrame:
+    """Number each column's labels from 0 by descending number of lines, ties by ascending code point.
+
+    ``weight`` is the number of lines that a row stands for.
+    """
+    return _as_dictionary(_ranked_tallies(lines, labels, weight))
 
 
 def assemble(columns: Sequence[str] = FEATURES) -> Column:
@@ -155,26 +159,31 @@ def drift(encoded: DataFrame, model: FeatureModel, batch: str) -> DataFrame:
     return encoded.groupBy(batch).agg(F.count("*").alias("n_rows"), *unseen, *shifts)
 
 
-def correlations(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """Give Pearson's correlation of every two columns in one pass; null if either is constant or not finite."""
+def correlations(counts: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """Give Pearson's correlation of every two columns; null if either is constant or not finite.
+
+    Each row of ``counts`` stands for ``n_rows`` equal ones. It is read twice: for the means, then around them.
+    """
+    weight = F.col("n_rows").cast("double")
+    usable_means = [F.when(F.min(name) < F.max(name), F.sum(weight * F.col(name)) / F.sum(weight)) for name in columns]
+    means = counts.agg(*(F.when(is_finite(mean), mean) for mean in usable_means)).first()
+    centred = {name: F.col(name) - F.lit(mean).cast("double") for name, mean in zip(columns, means, strict=True)}
 
-    def correlation(a: str, b: str) -> Column:
-        spread = moments_of(a)["stddev"] * moments_of(b)["stddev"]
-        ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(a, b) / spread))
-        return F.when(is_finite(spread) & (spread > 0), ratio)
+    def comoment(a: str, b: str) -> Column:
+        return F.sum(weight * centred[a] * centred[b])
 
     pairs = list(combinations(columns, 2))
+    values = F.array(*(F.try_divide(comoment(a, b), F.sqrt(comoment(a, a) * comoment(b, b))) for a, b in pairs))
     rows = [(a, b, F.col("values")[index]) for index, (a, b) in enumerate(pairs)]
-    values = df.agg(F.array(*(correlation(a, b) for a, b in pairs)).alias("values"))
-    return values.select(as_rows(("feature_a", "feature_b", "correlation"), rows))
+    return counts.agg(values.alias("values")).select(as_rows(("feature_a", "feature_b", "correlation"), rows))
 
 
-def _ranked_tallies(lines: DataFrame, labels: Sequence[str], *measures: Column) -> DataFrame:
+def _ranked_tallies(lines: DataFrame, labels: Sequence[str], weight: Column | int, *measures: Column) -> DataFrame:
     """One indexed row per label of each feature, and a row with a null feature that measures all lines."""
     feature = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in labels))
     tallies = (
         lines.groupingSets([*([name] for name in labels), []], *labels)
-        .agg(feature.alias("feature"), F.count("*").alias("n_rows"), *measures)
+        .agg(feature.alias("feature"), F.sum(F.lit(weight)).alias("n_rows"), *measures)
         .withColumn("label", F.coalesce(*labels))
         .where(F.isnotnull("label") | F.isnull("feature"))
         .drop(*labels)

@@ -18,6 +18,8 @@ from tillroll.workspace import materialize
 MIN_ORDERS = 3
 MIN_SHARE = Fraction(1, 2000)
 
+_ITEM = ("order_id", "product_id")
+
 
 def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS, bulk_size: int = 128) -> DataFrame:
     """Return the pairs of products that share at least ``min_orders`` baskets, with their lift.
@@ -29,7 +31,7 @@ def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS, bulk_size: int
     """
     items = _basket_items(lines)
     sizes = materialize(count_rows(items, "order_id"))
-    bulk_items = lookup(items, sizes.where(F.col("n_rows") > bulk_size), ["order_id"], "inner")
+    bulk_items = materialize(lookup(items, sizes.where(F.col("n_rows") > bulk_size), ["order_id"], "inner"))
     products = materialize(_pairable_products(items, bulk_items, min_orders))
     pairable = lookup(items, products, ["product_id"], "inner").where(~F.array_contains("aside", F.col("order_id")))
     met = count_rows(_meetings(materialize(pairable), bulk_size), "a", "b")
@@ -80,8 +82,7 @@ def frequent_sets(lines: DataFrame, min_orders: int = MIN_ORDERS, min_share: Fra
 
 
 def _basket_items(lines: DataFrame) -> DataFrame:
-    columns = ["order_id", "product_id"]
-    return materialize(drop_missing(lines, columns).select(*columns).distinct())
+    return materialize(drop_missing(lines, _ITEM).select(*_ITEM).distinct())
 
 
 def _after(values: str, index: str) -> Column:
@@ -145,11 +146,11 @@ def _add_baskets_set_aside(met: DataFrame, bulk_items: DataFrame, min_orders: in
     both_ways = F.concat(
         probes(F.col("a.aside"), "b.product_id"), probes(F.array_except("b.aside", "a.aside"), "a.product_id")
     )
+    candidates = materialize(met.where(F.col("n_rows") + F.size(F.array_union("a.aside", "b.aside")) >= min_orders))
+    found = lookup(candidates.select("a", "b", F.inline(both_ways)), bulk_items, _ITEM, "left_semi")
     return (
-        met.where(F.col("n_rows") + F.size(F.array_union("a.aside", "b.aside")) >= min_orders)
-        .select("a", "b", "n_rows", F.inline_outer(both_ways))
-        .join(bulk_items.select("order_id", "product_id", F.lit(1).alias("found")), ["order_id", "product_id"], "left")
+        candidates.union(found.select("a", "b", F.lit(1)))
         .groupBy("a", "b")
-        .agg((F.max("n_rows") + F.count("found")).alias("n_orders"))
+        .agg(F.sum("n_rows").alias("n_orders"))
         .where(F.col("n_orders") >= min_orders)
     )

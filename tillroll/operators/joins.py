@@ -24,17 +24,20 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", n_bytes: int | None = None
 ) -> DataFrame:
-    """Attach to ``rows`` the columns of ``table``, which has one row per key; nulls in the key are equal.
+    """Join ``rows`` to a ``table`` that has few rows per key, however many ``rows`` has. Nulls are equal.
 
-    The table is measured, unless ``n_bytes`` gives its ``total_bytes``, and broadcast if it is within
-    ``spark.tillroll.broadcastBytes``. Otherwise both sides are shuffled, with the rows of hot keys spread over all
-    partitions. Measuring reads the table and finding hot keys reads the rows, so both should be cheap to read.
+    The table is broadcast if it is within ``spark.tillroll.broadcastBytes``, and goes to ``salted_join`` otherwise.
+    Unless ``n_bytes`` gives its ``total_bytes``, it is read once more to measure it, so it should be stored.
     """
-    spark = rows.sparkSession
     if n_bytes is None:
         n_bytes = table.agg(total_bytes(table)).first()[0]
-    if n_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
+    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
         return join_on_key(rows, F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by a shuffle that spreads the hot keys of ``rows`` over all partitions. Finding them reads ``rows``."""
     n_salts = salts_per_key(rows, key)
     # The salt comes from the row's values, not from chance, so a retried task sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))

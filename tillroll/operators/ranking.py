@@ -54,10 +54,7 @@ def running_totals(
     in_slice = Window.partitionBy("_group", "_slice")
     so_far = F.sum("_weight").over(in_slice.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
     before, total = so_far - F.col("_weight"), F.sum("_weight").over(in_slice)
-    if sliced.rdd.getNumPartitions() == 1:
-        # Spark measured the shuffle and found one slice enough. Saying so spares the window another shuffle.
-        sliced = sliced.coalesce(1)
-    else:
+    if sliced.rdd.getNumPartitions() > 1:
         sliced = sliced.join(F.broadcast(_spanning_groups(sliced)), ["_group", "_slice"], "left")
         before, total = before + F.coalesce("_offset", F.lit(0)), F.coalesce("_total", total)
     return sliced.select(*df.columns, before.alias("before"), total.alias("total"))

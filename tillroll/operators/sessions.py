@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import period_number
+from tillroll.operators.joins import lookup, salted_join
+from tillroll.workspace import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -20,15 +22,15 @@ def daily_sessions(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     slot = ["user_id", "date", "slot"]
     slotted = purchases.withColumn("slot", period_number(F.col("event_time"), gap_seconds))
     spans = slotted.groupBy(*slot).agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
-    return _summarise(slotted.join(_chain(spans, ["user_id", "date"], gap_seconds), slot), "date")
+    return _summarise(salted_join(slotted, _chain(spans, ["user_id", "date"], gap_seconds), slot), "date")
 
 
 def join_across_days(pieces: DataFrame, purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Turn the ``daily_sessions`` of ``purchases`` into whole sessions, counting again only those that cross days."""
     spans = pieces.withColumns({"since": F.col("session_start"), "until": F.col("session_end")})
     is_whole = F.count("*").over(Window.partitionBy("user_id", "session_start")) == 1
-    chained = _chain(spans, ["user_id"], gap_seconds).withColumn("is_whole", is_whole)
-    crossing = purchases.join(chained.where(~F.col("is_whole")), ["user_id", "date"])
+    chained = materialize(_chain(spans, ["user_id"], gap_seconds).withColumn("is_whole", is_whole))
+    crossing = lookup(purchases, chained.where(~F.col("is_whole")), ["user_id", "date"], "inner")
     recounted = _summarise(crossing.where(F.col("event_time").between(F.col("since"), F.col("until"))))
     return chained.where("is_whole").select(*_COLUMNS).unionByName(recounted)
 

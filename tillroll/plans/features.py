@@ -1,16 +1,16 @@
 """The feature encoding of the order history, its fitted parts, and its use on later deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.models import encoding
 from tillroll.models.encoding import FeatureModel, LabelIndex
+from tillroll.operators.ranking import count_rows
 from tillroll.plans.inputs import clean_history, delivered_lines
-from tillroll.schema import LABELS, MEASURES, PREPARED_COLUMNS
+from tillroll.schema import LABELS, LINE_IDS, MEASURES, PREPARED_COLUMNS
 from tillroll.sources.tables import replace_table
 from tillroll.workspace import materialize, new_folder
 
-_LINE = ("user_id", "order_id", "product_id", "event_time")
-
 
 def encode_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen prepared columns: each clean line with its label indexes and scaled five-slot vector."""
@@ -18,31 +18,31 @@ def encode_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureModel.fit(lines).transform(lines).select(*PREPARED_COLUMNS)
 
 
-def _indexed(lines: DataFrame, labels: tuple[str, ...] = LABELS) -> DataFrame:
+def _indexed(lines: DataFrame, labels: tuple[str, ...] = LABELS, weight: Column | int = 1) -> DataFrame:
     lines = materialize(lines)
-    return LabelIndex(materialize(encoding.label_dictionary(lines, labels))).transform(lines, labels)
+    return LabelIndex(materialize(encoding.label_dictionary(lines, labels, weight))).transform(lines, labels)
 
 
 def brand_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line with the index of its brand."""
-    return _indexed(clean_history(spark, data_dir).select(*_LINE, "brand"), ("brand",))
+    return _indexed(clean_history(spark, data_dir).select(*LINE_IDS, "brand"), ("brand",))
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line with the index of its full category path."""
-    return _indexed(clean_history(spark, data_dir).select(*_LINE, "category"), ("category",))
+    return _indexed(clean_history(spark, data_dir).select(*LINE_IDS, "category"), ("category",))
 
 
 def unscaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line with its five slots before scaling."""
-    indexed = _indexed(clean_history(spark, data_dir).select(*_LINE, *LABELS, *MEASURES))
-    return indexed.select(*_LINE, encoding.assemble().alias("features_raw"))
+    indexed = _indexed(clean_history(spark, data_dir).select(*LINE_IDS, *LABELS, *MEASURES))
+    return indexed.select(*LINE_IDS, encoding.assemble().alias("features_raw"))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line with its five slots before and after scaling."""
     encoded = encode_order_features(spark, data_dir)
-    return encoded.select(*_LINE, encoding.assemble().alias("features_raw"), "features_scaled")
+    return encoded.select(*LINE_IDS, encoding.assemble().alias("features_raw"), "features_scaled")
 
 
 def label_indexes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -59,7 +59,8 @@ def scaler_statistics(spark: SparkSession, data_dir: str, *, output: str | None
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two slots, which exposes redundant and constant features."""
-    return encoding.correlations(_indexed(clean_history(spark, data_dir).select(*LABELS, *MEASURES)))
+    counts = count_rows(clean_history(spark, data_dir), *LABELS, *MEASURES)
+    return encoding.correlations(_indexed(counts, weight=F.col("n_rows")))
 
 
 def encode_deliveries(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def encode_deliveries(spark: SparkSession, data_dir: str, *, output: str | None
     folder = output or new_folder(spark, "feature-model")
     FeatureModel.fit(clean_history(spark, data_dir)).save(folder)
     encoded = FeatureModel.load(spark, folder).transform(delivered_lines(spark, data_dir))
-    return encoded.select("delivery_date", *_LINE, *LABELS, "price", "brand_idx", "category_idx", "features_scaled")
+    return encoded.select("delivery_date", *LINE_IDS, *LABELS, "price", "brand_idx", "category_idx", "features_scaled")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from tillroll.operators.cleaning import add_time_columns, valid_rows
 from tillroll.plans.customers import rfm_metrics
 from tillroll.plans.features import encode_order_features
 from tillroll.plans.inputs import clean_history, delivered_lines, raw_history
-
-_LINE = ("user_id", "order_id", "product_id", "event_time")
+from tillroll.schema import LINE_IDS
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with one of eight kinds of purchase learned from the feature vectors."""
-    return clustering.line_clusters(encode_order_features(spark, data_dir).select(*_LINE, "features_scaled"))
+    return clustering.line_clusters(encode_order_features(spark, data_dir).select(*LINE_IDS, "features_scaled"))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered line with the first-level category that the history suggests for its brand and price."""
-    delivered = delivered_lines(spark, data_dir).select("delivery_date", *_LINE, "brand", "price", "category_level1")
+    delivered = delivered_lines(spark, data_dir).select("delivery_date", *LINE_IDS, "brand", "price", "category_level1")
     return CategoryModel.fit(clean_history(spark, data_dir)).predict(delivered)
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import baskets, products, revenue
 from tillroll.operators.quantiles import above_group_quantile
 from tillroll.plans.inputs import clean_history
-
-_LINE = ("user_id", "order_id", "product_id", "event_time")
+from tillroll.schema import LINE_IDS
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +40,14 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines priced above the 99th percentile of their own category: candidates for price errors."""
-    lines = clean_history(spark, data_dir).select(*_LINE, "category", "price")
+    lines = clean_history(spark, data_dir).select(*LINE_IDS, "category", "price")
     return above_group_quantile(lines, "price", ["category"])
 
 
 def recover_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with an unknown brand or category, repaired where other sales of the product tell it."""
-    return products.recover_unknown_labels(clean_history(spark, data_dir).select(*_LINE, "price", "brand", "category"))
+    lines = clean_history(spark, data_dir).select(*LINE_IDS, "price", "brand", "category")
+    return products.recover_unknown_labels(lines)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

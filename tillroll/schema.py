@@ -40,6 +40,8 @@ CLEAN_TYPES = {
 }
 CLEAN_COLUMNS = tuple(CLEAN_TYPES)
 CLEAN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in CLEAN_TYPES.items())
+# The columns by which a report points to a clean line.
+LINE_IDS = ("user_id", "order_id", "product_id", "event_time")
 
 # Text columns that get an index, and the slots of the feature vector.
 LABELS = ("brand", "category")

@@ -22,9 +22,11 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def stream_feed(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """Stream the receipts in a Parquet file or folder. ``options`` go to Spark's file source."""
-    # The file source takes a plain path for a folder; as a pattern, the path may name a single file too.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(SCHEMAS["order_messages"]).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    if files.is_file(spark, path):
+        # The file source takes a plain path for a folder, but accepts a pattern that matches one file.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(SCHEMAS["order_messages"]).options(**options).parquet(path)
 
 
 def _parse_sealed(payload: Column, seal: Column) -> Column:

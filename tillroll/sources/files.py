@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names an existing file rather than a folder."""
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a pattern, in sorted order."""
     system, location = resolve(spark, pattern)

@@ -1,9 +1,10 @@
 """Parquet datasets with one folder per month, day or bucket, and the ways jobs change them."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 Partition = str | None
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# What an overwrite replaces, whatever the session's default is.
+_WHOLE_TABLE = {"partitionOverwriteMode": "static"}
+_OWN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+
 
 class VerificationError(RuntimeError):
     """A stored dataset does not hold what was written to it."""
@@ -76,7 +81,7 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, partitions that ``rows`` lack included. Returns the number of rows written."""
         written = Observation()
-        self._writer(self._balance(rows).observe(written, F.count("*").alias("n_rows")), "static").save(self.path)
+        self._write(self._balance(rows).observe(written, F.count("*").alias("n_rows")), "overwrite", _WHOLE_TABLE)
         return written.get["n_rows"]
 
     def verify(self, n_rows: int) -> None:
@@ -113,7 +118,7 @@ class PartitionedTable:
         return touched
 
     def upsert(self, rows: DataFrame, key: Sequence[str], rank: Column) -> set[Partition]:
-        """Like ``append_new``, but a row also replaces the stored one if its ``rank`` is less.
+        """Like ``append_new``, but a row also replaces the stored one if its ``rank``, never null, is less.
 
         Only partitions in which a row is replaced are rewritten; the others just gain files.
         """
@@ -143,7 +148,7 @@ class PartitionedTable:
                 plan[partition] = max(1, round(n_bytes / target_bytes))
         if plan:
             with staging.safety_copy(self.read(plan), self._staging_area) as copy:
-                self._writer(self._deal_into_files(copy, plan), "dynamic").save(self.path)
+                self._write(self._deal_into_files(copy, plan), "overwrite", _OWN_PARTITIONS)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped halfway. Every change to the table starts with this."""
@@ -197,14 +202,12 @@ class PartitionedTable:
         file_number = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), self._by_partition(plan))
         return copy.repartitionById(n_tasks, first_task + file_number).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str | None = None) -> DataFrameWriter:
-        writer = rows.write.format("parquet").partitionBy(*self.partition_by)
-        if overwrite_mode is None:
-            return writer.mode("append")
-        return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
+        rows.write.format("parquet").partitionBy(*self.partition_by).mode(mode).options(**options).save(self.path)
 
     def _append(self, rows: DataFrame) -> None:
-        self._writer(self._balance(rows)).save(self.path)
+        # Hadoop commits all task output that it finds under the attempt number, including that of a killed job.
+        self._write(self._balance(rows), "append", {"mapreduce.job.application.attempt.id": secrets.randbits(31)})
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        self._writer(self._balance(rows), "dynamic").save(self.path)
+        self._write(self._balance(rows), "overwrite", _OWN_PARTITIONS)

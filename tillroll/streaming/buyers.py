@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import add_time_columns, clean_lines, dated
 from tillroll.operators.customers import buyer_totals, rfm_from_totals
-from tillroll.operators.joins import join_on_key
+from tillroll.operators.joins import join_on_key, lookup
 from tillroll.operators.sessions import SESSION_GAP_SECONDS, daily_sessions, join_across_days
 from tillroll.schema import LINE_KEY
 from tillroll.streaming.job import TableJob
@@ -100,10 +100,9 @@ class UserRfm(TableJob):
         orders = gains.groupBy(*_ORDER_KEY).agg(
             F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.sum("gain").alias("amount")
         )
+        earlier = self.ledger.read().where(F.col("batch_id") < batch_id).select(*LINE_KEY)
         known = (
-            self.ledger.read()
-            .where(F.col("batch_id") < batch_id)
-            .join(gains.select(*_ORDER_KEY).distinct(), _ORDER_KEY, "left_semi")
+            lookup(earlier, gains.select(*_ORDER_KEY).distinct(), _ORDER_KEY, "left_semi")
             .select(*_ORDER_KEY, F.lit(True).alias("is_known"))
             .distinct()
         )

@@ -50,6 +50,9 @@ class TableJob(StreamJob):
     holds it at no cost in memory, and a batch only opens the partitions that its rows belong to.
     """
 
+    # Each batch adds small files, which are merged after this many batches.
+    compact_every = 100
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._tables: list[PartitionedTable] = []
@@ -59,7 +62,7 @@ class TableJob(StreamJob):
         """Apply one batch. After a crash Spark repeats the batch, so doing it twice must equal doing it once."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        return stream.writeStream.foreachBatch(self._run_batch)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         for table in self._tables:
@@ -70,3 +73,9 @@ class TableJob(StreamJob):
         """Declare one of the job's tables."""
         self._tables.append(PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
         return self._tables[-1]
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            for table in self._tables:
+                table.compact()

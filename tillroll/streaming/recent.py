@@ -7,14 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_event_time
 from tillroll.operators.cleaning import dated
 from tillroll.schema import RAW_COLUMNS, RAW_KEY, RAW_SCHEMA
-from tillroll.session import setting, shuffle_partitions
+from tillroll.session import SHUFFLE_PARTITIONS_SETTING, setting, shuffle_partitions
 from tillroll.sources.feed import accepted_messages, replay_in_arrival_order, stream_feed
 from tillroll.streaming.job import StreamJob
 
 HORIZON_SECONDS = 2 * SECONDS_PER_HOUR
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_REPLAYED_ROWS_PER_PARTITION = 1_000_000
+# What one state partition should take on in one batch of a replay.
+_MIN_ROWS_PER_PARTITION = 50_000
+_MAX_ROWS_PER_PARTITION = 1_000_000
 # A watermark starts at 1970 and would drop earlier times unseen, so it follows a clock set 2,000 years ahead.
 _CLOCK_LEAD_SECONDS = 2000 * 366 * SECONDS_PER_DAY
 
@@ -50,15 +52,16 @@ class RecentDedup(StreamJob):
 
     def replay(self, archive: DataFrame, rows_per_slice: int | None = None) -> DataFrame:
         """Run over archived receipts in their order of arrival, one slice per batch, and return the result."""
-        rows_per_slice = rows_per_slice or _REPLAYED_ROWS_PER_PARTITION * shuffle_partitions(self.spark)
+        partitions = min(shuffle_partitions(self.spark), archive.count() // _MIN_ROWS_PER_PARTITION + 1)
         inbox = f"{self.folder}/inbox"
         stream = stream_feed(self.spark, f"{inbox}/*")
-        slices = replay_in_arrival_order(archive, inbox, rows_per_slice)
-        # The first run also takes a slice that an earlier replay copied but did not get to process.
-        next(slices, None)
-        self.catch_up(stream)
-        for _ in slices:
+        slices = replay_in_arrival_order(archive, inbox, rows_per_slice or partitions * _MAX_ROWS_PER_PARTITION)
+        with setting(self.spark, SHUFFLE_PARTITIONS_SETTING, partitions):
+            # The first run also takes a slice that an earlier replay copied but did not get to process.
+            next(slices, None)
             self.catch_up(stream)
+            for _ in slices:
+                self.catch_up(stream)
         return self.result()
 
     def result(self) -> DataFrame:

@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import setting
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,7 +48,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield df
         return
+    # Without this, even a small cached shuffle keeps all its partitions, and every pass pays a task for each.
+    with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
