@@ -48,7 +48,7 @@ not a time,o11,p5,c4,kids.toys,bolt,10.0,u3
 _BRANDS = ["acme", "acme", " ACME ", "Bolt", "bolt", "\tbolt", "Ёлка", "ёлка", "  ", "Unknown", None, "ｚ", "😀"]
 _PATHS = ["toys.blocks", "Toys.Blocks ", "toys", "toys..", "home.light.bulb", ".home", "a..b", "x/y", " ", None]
 _BAD_TIMES = [None, "", "soon", "2024-02-30 10:00:00", "2024-03-01T10:00:00", "2024-03-01 24:00:00", "2024-03-01"]
-_OLD_TIMES = ["1970-01-01 00:00:00 UTC", "1969-12-31 23:59:59 UTC"]
+_FAR_TIMES = ["1970-01-01 00:00:00 UTC", "1969-12-31 23:59:59 UTC", "9999-12-31 10:00:00", "1582-10-10 00:00:00"]
 
 
 def line(**values: object) -> dict:
@@ -118,7 +118,7 @@ def _random_order(rng: random.Random, number: int) -> list[dict]:
     evening = rng.choice([datetime(2024, 2, 29, 21), datetime(2024, 3, 6, 21), datetime(2024, 10, 5, 22)])
     moment = evening + timedelta(minutes=10 * rng.randrange(36))
     unpadded = f" {moment.year}-{moment.month}-{moment.day}  {moment.hour}:{moment.minute}:0.5"
-    text = rng.choices([f"{moment} UTC", unpadded, rng.choice(_BAD_TIMES), rng.choice(_OLD_TIMES)], [16, 2, 2, 1])[0]
+    text = rng.choices([f"{moment} UTC", unpadded, rng.choice(_BAD_TIMES), rng.choice(_FAR_TIMES)], [16, 2, 2, 1])[0]
     order = {
         "event_time": text,
         "order_id": rng.choices([f"o{number}", "o0", None], [16, 2, 1])[0],

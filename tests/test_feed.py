@@ -23,6 +23,8 @@ PAYLOADS = {
     "{}": ("missing_price", None, None),
 }
 MALFORMED = [None, "", "null", "7", '"x"', f"[{GOOD}]", GOOD[:-1], f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", f"{GOOD}]"]
+# Strings that break off at a bad escape or a line end, in places where a lenient parser can read on.
+MALFORMED += ['{"brand": "a\\q, "user_id": "u", "price": 1}', '{"price": 1, "user_id": "u\n}']
 
 
 def test_each_payload_gets_its_status_and_values(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.holdout import HOLDOUT_DAYS, holdout_cutoff
 from tillroll.operators.cleaning import dated, drop_missing
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, salts_per_key
 from tillroll.operators.products import usual_labels
 from tillroll.operators.ranking import count_rows, running_totals, top_per_group
 from tillroll.workspace import materialize
@@ -36,9 +36,13 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
         count_rows(purchases, "product_id").toDF("product_id", "n_buyers").join(departments, "product_id", "left")
     )
     offers = _offers(_tastes(purchases, catalogue), _best_seller_pages(catalogue), k)
+    # An ordinary buyer's offers meet in one task, which passes on only the best; a shared account's are spread.
+    part = F.pmod(F.xxhash64("product_id"), salts_per_key(purchases, ["user_id"]))
     candidates = (
         offers.unionByName(purchases, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
+        .withColumn("part", part)
+        .repartition("user_id", "part")
+        .groupBy("user_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_bought"))
         .where(~F.col("is_bought"))
     )

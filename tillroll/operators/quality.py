@@ -165,7 +165,8 @@ def rejected_rows(raw: DataFrame, row_id: Column | None = None) -> DataFrame:
         .agg(F.min(rank)["row_id"].alias("survivor"))
         .agg(F.collect_list("survivor"))
     )
-    copies = Window.partitionBy(*RAW_KEY, complete, F.pmod(F.xxhash64("row_id"), n_salts)).orderBy(rank)
+    spread = rows.withColumn("salt", F.pmod(F.xxhash64("row_id"), n_salts)).repartition(*RAW_KEY, "salt")
+    copies = Window.partitionBy(*RAW_KEY, "salt", complete).orderBy(rank)
     survives = F.when(n_salts > 1, F.array_contains(split_survivors.scalar(), F.col("row_id"))).otherwise(
         F.col("position") == 1
     )
@@ -175,5 +176,5 @@ def rejected_rows(raw: DataFrame, row_id: Column | None = None) -> DataFrame:
         .when(~survives, "duplicate")
         .when(F.col("price") <= 0, "price_not_positive")
     )
-    judged = rows.withColumn("position", F.row_number().over(copies)).select(*RAW_COLUMNS, reason.alias("reason"))
+    judged = spread.withColumn("position", F.row_number().over(copies)).select(*RAW_COLUMNS, reason.alias("reason"))
     return drop_missing(judged, ["reason"])

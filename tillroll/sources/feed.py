@@ -29,24 +29,30 @@ def stream_feed(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["order_messages"]).options(**options).parquet(path)
 
 
-def _parse_sealed(payload: Column, seal: Column) -> Column:
-    """Parse ``[payload, {"seal": seal}]``.
+def _with_line(receipts: DataFrame) -> DataFrame:
+    """Add the struct ``line``, which is null unless the payload is exactly one complete JSON object.
 
-    ``from_json`` stops after the first value and would overlook what follows it. The seal only comes out as
-    the second element if the payload is exactly one complete value.
+    ``from_json`` is too forgiving in two ways. It overlooks what follows the first value, so the payload is put
+    into a list before a seal, which must come out second. And it reads on after an error in a field, which is
+    right for a price of the wrong type but not for broken syntax, so those few payloads are checked again.
     """
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return F.from_json(sealed, f"array<struct<{RAW_SCHEMA}, seal string>>", _STANDARD_JSON)
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit('{"pair":['), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"pair array<struct<{RAW_SCHEMA}, seal string>>, error string"
+    parsed = F.from_json(sealed, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"})
+    is_alone = F.get("pair", 1)["seal"] == seal
+    is_json = F.isnull("error") | F.isnotnull(F.try_parse_json("payload"))
+    # A generator keeps later filters from being pushed down, where each would parse the payload again.
+    unpacked = receipts.select("*", F.inline(F.array(parsed)))
+    return unpacked.select(*receipts.columns, F.when(is_alone & is_json, F.get("pair", 0)).alias("line"))
 
 
 def decode_messages(receipts: DataFrame) -> DataFrame:
     """Add the eight raw columns and a ``status``: the first reason to reject the message, or ``accepted``.
 
-    A payload that is not one complete JSON object is ``malformed`` and gives only nulls. The price must be a
-    JSON number. An unreadable time rejects nothing.
+    A payload that is not one complete JSON object is ``malformed`` and gives only nulls. A text column takes a
+    string or an integer's digits, and the price a number. An unreadable time rejects nothing.
     """
-    seal = F.xxhash64("payload").cast("string")
-    line = F.when(F.get("parsed", 1)["seal"] == seal, F.get("parsed", 0))
     status = (
         F.when(F.isnull("line"), "malformed")
         .when(F.isnull("price"), "missing_price")
@@ -54,13 +60,7 @@ def decode_messages(receipts: DataFrame) -> DataFrame:
         .when(F.col("price") <= 0, "price_not_positive")
         .otherwise(ACCEPTED)
     )
-    return (
-        # A generator keeps later filters from being pushed down, where each would parse the payload again.
-        receipts.withColumn("parsed", F.explode(F.array(_parse_sealed(F.col("payload"), seal))))
-        .withColumn("line", line)
-        .select("*", "line.*")
-        .select(*receipts.columns, status.alias("status"), *RAW_COLUMNS)
-    )
+    return _with_line(receipts).select("*", "line.*").select(*receipts.columns, status.alias("status"), *RAW_COLUMNS)
 
 
 def accepted_messages(receipts: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ The raw rows come from ``accepted_messages`` or ``stream_exports``.
 """
 
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,4 +91,5 @@ class TrendingBrands(CleanOrders):
 
 
 def _with_neighbours(days: Iterable[str], step: int) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in (0, step)}
+    """Add the day after or before each day. NumPy's dates, unlike Python's, go on past the year 9999."""
+    return {str(np.datetime64(day) + offset) for day in days for offset in (0, step)}
