@@ -147,10 +147,14 @@ def test_frequent_values_of_the_history(spark, medium_tables, history):
         assert abs(estimate - exact[key]) <= 0.001 * len(history) + 1
 
 
-def test_sketches_hold_when_values_outnumber_their_counters(spark):
+def test_sketches_hold_when_values_outnumber_their_counters_and_are_merged_in_steps(strained, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 4)
     number = F.col("id")
     value = F.when(number % 200 == 0, -1).when(number % 500 == 1, -2).when(number % 4 != 2, number)
-    df = spark.range(400_000).select(value.alias("value"), F.lit("all").alias("cell"))
-    assert rows_of(sketches.approx_frequent_values(df, ["value"])) == [("value", "-1", pytest.approx(2000, abs=401))]
+    df = strained.range(400_000, numPartitions=8).select(value.alias("value"), F.lit("all").alias("cell"))
+    assert rows_of(sketches.approx_frequent_values(df, ["value"])) == [("value", -1, pytest.approx(2000, abs=401))]
     cube = rows_of(sketches.approx_distinct_cube(df, "value", ["cell"]))
     assert [row[1:] for row in cube] == [(400_000, pytest.approx(297_202, rel=0.05))] * 2
+    steps = strained.range(400_000, numPartitions=8).select(number.cast("double"), F.lit("all").alias("cell"))
+    medians = rows_of(sketches.approx_percentiles(steps, "id", "cell", [50]))
+    assert [row[1:] for row in medians] == [(50, 400_000, pytest.approx(200_000, abs=401))] * 2

@@ -160,7 +160,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_tables):
     assert hits(offered) > 1.1 * hits(popular)
 
 
-def test_recommendations_equal_scoring_every_product(strained):
+def test_recommendations_equal_scoring_every_product(strained, monkeypatch):
+    monkeypatch.setattr("tillroll.models.recommend._PAGES_PER_RUN", 2)
     rng = random.Random(4)
     department = {f"p{number}": rng.choice(["toys", "toys", "tv", "pets", "unknown"]) for number in range(70)}
     basket_sizes = [70, 66, 40, *[1, 3, 9] * 8]

@@ -18,6 +18,7 @@ from tillroll.operators.cleaning import dated, drop_missing
 from tillroll.operators.joins import lookup, salts_per_key
 from tillroll.operators.products import usual_labels
 from tillroll.operators.ranking import count_rows, running_totals, top_per_group
+from tillroll.session import shuffle_partitions
 from tillroll.workspace import materialize
 
 # Everybody's habits weigh as much as this many of a buyer's own purchases.
@@ -26,6 +27,7 @@ _PRIOR_PURCHASES = 4.0
 _DEPARTMENT_PADDING = 0.01
 # Best-seller lists are stored in pages, so that a buyer joins a page or two rather than every rank.
 _PAGE_SIZE = 16
+_PAGES_PER_RUN = 1024
 
 
 def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -83,7 +85,14 @@ def _tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
 def _offers(tastes: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     """Score each list far enough down to hold ``k`` products besides those the buyer has bought from it."""
     depth = F.col("n_bought") + k
-    wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(depth / _PAGE_SIZE) - 1)))
+    last_page = F.ceil(depth / _PAGE_SIZE) - 1
+    # A shared account may need most of a list, so its pages are counted out in runs, on many tasks.
+    run = F.sequence("first_page", F.least(F.col("first_page") + _PAGES_PER_RUN - 1, last_page))
+    wanted = (
+        tastes.withColumn("first_page", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_RUN))))
+        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "first_page")
+        .withColumn("page", F.explode(run))
+    )
     return (
         lookup(wanted, pages, ["department", "page"], "inner")
         .select("user_id", "n_bought", "weight", F.inline("entries"))

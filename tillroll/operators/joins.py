@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tillroll.operators.sketches import approx_frequent_values
 from tillroll.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
-_MAX_HOT_KEYS = 1000
+_MIN_HOT_SHARE = 0.001
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,9 +58,10 @@ def total_bytes(table: DataFrame) -> Column:
 def salts_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """Return the number of parts into which to split a row's key: one per partition if it is hot, else 1.
 
-    A key is hot if it would fill over a quarter of a shuffle partition alone. A fixed-size sketch finds those.
+    A key is hot if it would fill about a quarter of a shuffle partition alone. A fixed-size sketch finds those,
+    down to a thousandth of the rows; lesser skew is left to Spark's adaptive execution.
     """
     partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
-    top, n_rows = rows.agg(F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS)), F.count("*")).first()
-    hot = [entry["item"] for entry in top if entry["count"] * partitions * 4 > n_rows]
-    return F.when(key_hash.isin(hot), partitions).otherwise(1).cast("long")
+    share = max(1 / (4 * partitions), _MIN_HOT_SHARE)
+    hot = approx_frequent_values(rows.select(key_hash.alias("hash")), ["hash"], share).collect()
+    return F.when(key_hash.isin([row["value"] for row in hot]), partitions).otherwise(1).cast("long")

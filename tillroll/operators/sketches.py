@@ -1,27 +1,43 @@
-"""Estimates from fixed-size, mergeable sketches, for when the exact answer costs too much."""
+"""Estimates from fixed-size, mergeable sketches, for when the exact answer costs too much.
+
+Every task makes its own sketches. They are merged in two steps, first per run of tasks, because a single task
+would take long to merge those of a hundred thousand.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.operators.reshape import as_rows
 
-# Ranks are off by at most one part in 10,000, and distinct counts by about 0.5% (one standard error).
-_RANK_ACCURACY = 10_000
+_TASKS_PER_MERGE = 256
+# At these sizes a rank is off by under 0.04% (99 times in 100), and a distinct count by 0.5% (standard error).
+_QUANTILE_SKETCH_SIZE = 8192
 _LOG2_REGISTERS = 15
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
-_COUNTERS_PER_REPORTABLE_VALUE = 50
+_COUNTERS_PER_VALUE = 25
+
+
+def _by_run_of_tasks(df: DataFrame, *group: str) -> GroupedData:
+    return df.withColumn("_run", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy(*group, "_run")
 
 
 def approx_percentiles(df: DataFrame, column: str, group: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimate percentiles per group and, under a null group, overall. Each is a value that occurs."""
-    values = F.percentile_approx(column, [percentile / 100 for percentile in percentiles], _RANK_ACCURACY)
+    """Estimate percentiles of a double without nulls per group and, under a null group, overall.
+
+    Each estimate is a value that occurs. The sketch (Karnin, Lang and Liberty, 2016) is randomised, so large
+    groups can give slightly different estimates from run to run.
+    """
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
     rows = [(percentile, F.col("n_rows"), F.col("values")[index]) for index, percentile in enumerate(percentiles)]
     return (
-        df.rollup(group)
-        .agg(F.count(column).alias("n_rows"), values.alias("values"))
+        _by_run_of_tasks(df.select(group, column), group)
+        .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_double(column, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .rollup(group)
+        .agg(F.sum("n_rows").alias("n_rows"), values.alias("values"))
         .select(group, as_rows(("percentile", "n_rows", "value"), rows))
     )
 
@@ -34,7 +50,7 @@ def approx_distinct_cube(df: DataFrame, column: str, dimensions: Sequence[str])
     # Values are hashed because the sketch would skip empty text.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return (
-        df.groupBy(*dimensions)
+        _by_run_of_tasks(df.select(*dimensions, column), *dimensions)
         .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(hashed, _LOG2_REGISTERS).alias("sketch"))
         .cube(*dimensions)
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
@@ -42,18 +58,21 @@ def approx_distinct_cube(df: DataFrame, column: str, dimensions: Sequence[str])
 
 
 def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
-    """Find the values that dominate each column, with estimated counts, in one pass.
+    """Find the values that dominate each of the ``columns``, which have one type, with estimated counts.
 
     Every value on at least ``share`` of the rows is reported, and none on less than half of that.
     """
     reportable = math.ceil(2 / share)
-    counters = math.ceil(_COUNTERS_PER_REPORTABLE_VALUE / share)
-    sketches = [
-        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(reportable), F.lit(counters)).alias(name)
-        for name in columns
-    ]
+    counters = F.lit(_COUNTERS_PER_VALUE * reportable)
+    sketches = [F.call_function("approx_top_k_accumulate", name, counters).alias(name) for name in columns]
+    merged = {name: F.call_function("approx_top_k_combine", name, counters) for name in columns}
+    tops = [F.call_function("approx_top_k_estimate", merged[name], F.lit(reportable)).alias(name) for name in columns]
     return (
-        df.agg(F.count("*").alias("n_all"), *sketches)
+        _by_run_of_tasks(df.select(*columns))
+        .agg(F.count("*").alias("n_all"), *sketches)
+        # Without a key, tasks that get no sketch would emit an empty one, which Spark fails to serialise.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n_all").alias("n_all"), *tops)
         .select("n_all", as_rows(("column_name", "top"), [(name, F.col(name)) for name in columns]))
         .select("n_all", "column_name", F.inline("top").alias("value", "n_rows"))
         .where(F.col("value").isNotNull() & (F.col("n_rows") >= 0.75 * share * F.col("n_all")))
