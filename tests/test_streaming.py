@@ -156,3 +156,10 @@ def test_recent_dedup_forgets_old_lines_yet_never_repeats_them(spark, tmp_path):
     others = [message(20 + n, event_time=time, order_id="o2") for n, time in enumerate(times)]
     passed = job.catch_up(feed_of(spark, tmp_path / "feed", *copies, *others))
     assert sorted(row[0] for row in rows_of(passed)) == [0, 1, 2, 3, 22, 23]
+
+
+def test_a_repeated_replay_takes_in_what_has_arrived_since(spark, tmp_path):
+    for number in (1, 2):
+        feed_of(spark, tmp_path / "order_messages.parquet", message(number, order_id=str(number)))
+        passed = live.dedup_recent(spark, str(tmp_path), output=str(tmp_path / "job"))
+    assert sorted(row[0] for row in rows_of(passed)) == [1, 2]

@@ -27,12 +27,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, however many ``rows`` has. Nulls are equal.
 
-    The table is broadcast if it is within ``spark.tillroll.broadcastBytes``, and goes to ``salted_join`` otherwise.
-    Unless ``n_bytes`` gives its ``total_bytes``, it is read once more to measure it, so it should be stored.
+    The table is broadcast if it ``fits_broadcast``, and goes to ``salted_join`` otherwise.
     """
-    if n_bytes is None:
-        n_bytes = table.agg(total_bytes(table)).first()[0]
-    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))):
+    if fits_broadcast(table, n_bytes):
         return join_on_key(rows, F.broadcast(table), key, how)
     return salted_join(rows, table, key, how)
 
@@ -46,6 +43,16 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     return join_on_key(salted, copies.hint("merge"), (*key, "_salt"), how).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
+    """Tell whether ``table`` is within ``spark.tillroll.broadcastBytes``.
+
+    Unless ``n_bytes`` gives its ``total_bytes``, it is read to measure it, so it should be stored or cached.
+    """
+    if n_bytes is None:
+        n_bytes = table.agg(total_bytes(table)).first()[0]
+    return n_bytes <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def total_bytes(table: DataFrame) -> Column:
     """Return an aggregate for the uncompressed size of the rows of ``table``."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")

@@ -19,6 +19,7 @@ from tillroll.sources.monthly import write_by_month
 from tillroll.sources.partitioned import PartitionedTable
 from tillroll.workspace import materialize
 
+# Shuffle partitions of the batch job, unless the caller sizes them to the input.
 DEFAULT_PARTITIONS = 200
 
 logger = logging.getLogger(__name__)

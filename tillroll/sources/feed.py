@@ -73,7 +73,7 @@ def replay_in_arrival_order(archive: DataFrame, inbox: str, rows_per_slice: int)
 
     A watermark needs the order of arrival, which stored files do not keep. A slice is a run of whole hours
     with about ``rows_per_slice`` receipts. The cuts depend only on the archive, so a replay that is started
-    again skips the slices that are already there.
+    again skips the slices that are already there; one that has grown since is copied again.
     """
     hour = period_number(F.col("received_at"), SECONDS_PER_HOUR)
     hours = sorted(count_rows(archive, hour).collect())
@@ -83,7 +83,7 @@ def replay_in_arrival_order(archive: DataFrame, inbox: str, rows_per_slice: int)
         n_pending += n_rows
         if n_pending < rows_per_slice and number != hours[-1][0]:
             continue
-        folder = f"{inbox}/hours-{start}-to-{number}"
+        folder = f"{inbox}/hours-{start}-to-{number}-rows-{n_pending}"
         if not files.exists(archive.sparkSession, f"{folder}/_SUCCESS"):
             begin, end = (F.timestamp_seconds(F.lit(edge * SECONDS_PER_HOUR)) for edge in (start, number + 1))
             arrivals = archive.where((F.col("received_at") >= begin) & (F.col("received_at") < end))

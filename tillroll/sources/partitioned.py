@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import join_on_key
+from tillroll.operators.joins import fits_broadcast, join_on_key
 from tillroll.operators.reshape import no_rows
 from tillroll.sources import files, staging
 from tillroll.workspace import cached
@@ -183,7 +183,7 @@ class PartitionedTable:
             return
         in_dirty = self._folder_name().isin([partition or _NULL_FOLDER for partition in dirty])
         beaten = winners.where(F.isnotnull("_stored_rank")).select(*key)
-        kept = join_on_key(self.read(dirty), beaten, key, "left_anti")
+        kept = join_on_key(self.read(dirty), F.broadcast(beaten) if fits_broadcast(beaten) else beaten, key, "left_anti")
         rewritten = kept.union(winners.where(in_dirty).select(*self.schema.names))
         with staging.safety_copy(rewritten, self._staging_area) as copy:
             if replaced.keys() - dirty:
