@@ -11,7 +11,7 @@ PAYLOADS = {
     GOOD: ("accepted", "u", 2.5),
     f" \n{GOOD}\t": ("accepted", "u", 2.5),
     '{"user_id": 48600000001002149891234, "price": 3}': ("accepted", "48600000001002149891234", 3.0),
-    '{"user_id": "", "price": 1e2, "extra": {"price": [0]}, "seal": 1}': ("accepted", "", 100.0),
+    '{"user_id": "", "price": 1e2, "extra": {"price": [0]}, "_error": 1}': ("accepted", "", 100.0),
     '{"user_id": "\\u044f", "price": 1e999, "event_time": "soon"}': ("accepted", "я", math.inf),
     '{"user_id": "u", "price": 0}': ("price_not_positive", "u", 0.0),
     '{"user_id": null, "price": -1}': ("missing_user", None, -1.0),

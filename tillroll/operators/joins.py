@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tillroll.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_PARTS_PER_PARTITION = 4
 _MIN_HOT_SHARE = 0.001
 
 
@@ -35,7 +37,7 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join by a shuffle that spreads the hot keys of ``rows`` over all partitions. Finding them reads ``rows``."""
+    """Join by a shuffle that spreads the hot keys of ``rows`` over many partitions. Finding them reads ``rows``."""
     n_salts = salts_per_key(rows, key)
     # The salt comes from the row's values, not from chance, so a retried task sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
@@ -63,12 +65,17 @@ def total_bytes(table: DataFrame) -> Column:
 
 
 def salts_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Return the number of parts into which to split a row's key: one per partition if it is hot, else 1.
+    """Return the number of parts into which to split a row's key: 1, or for a hot key in proportion to its rows.
 
     A key is hot if it would fill about a quarter of a shuffle partition alone. A fixed-size sketch finds those,
     down to a thousandth of the rows; lesser skew is left to Spark's adaptive execution.
     """
-    partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
-    share = max(1 / (4 * partitions), _MIN_HOT_SHARE)
-    hot = approx_frequent_values(rows.select(key_hash.alias("hash")), ["hash"], share).collect()
-    return F.when(key_hash.isin([row["value"] for row in hot]), partitions).otherwise(1).cast("long")
+    n_parts, key_hash = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
+    frequent = approx_frequent_values(rows.select(key_hash.alias("hash")), ["hash"], max(1 / n_parts, _MIN_HOT_SHARE))
+    hot = dict(frequent.select("value", "n_rows").collect())
+    if not hot:
+        return F.lit(1).cast("long")
+    n_hot_rows = sum(hot.values())
+    shares = [math.ceil(n_parts * n_rows / n_hot_rows) for n_rows in hot.values()]
+    parts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(shares))
+    return F.when(key_hash.isin(list(hot)), parts[key_hash]).otherwise(1).cast("long")

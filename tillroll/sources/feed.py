@@ -5,7 +5,7 @@ The broker may deliver a message again; such receipts are exact copies.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import SECONDS_PER_HOUR, period_number
@@ -16,8 +16,9 @@ from tillroll.sources.tables import SCHEMAS
 
 ACCEPTED = "accepted"
 
-# With these options a double field takes JSON numbers only, not even the string "NaN".
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only: a double field takes no strings, not even "NaN". A payload with an error is flagged.
+_ERROR = "_error"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 
 def stream_feed(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -29,22 +30,28 @@ def stream_feed(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["order_messages"]).options(**options).parquet(path)
 
 
-def _with_line(receipts: DataFrame) -> DataFrame:
-    """Add the struct ``line``, which is null unless the payload is exactly one complete JSON object.
+def _is_one_object(payload: Column) -> Column:
+    """Check strictly that a payload is exactly one JSON object.
 
-    ``from_json`` is too forgiving in two ways. It overlooks what follows the first value, so the payload is put
-    into a list before a seal, which must come out second. And it reads on after an error in a field, which is
-    right for a price of the wrong type but not for broken syntax, so those few payloads are checked again.
+    Spark's parsers overlook what follows the first value, so the payload is put into a list before a seal, which
+    must come out second.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit('{"pair":['), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    schema = f"pair array<struct<{RAW_SCHEMA}, seal string>>, error string"
-    parsed = F.from_json(sealed, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"})
-    is_alone = F.get("pair", 1)["seal"] == seal
-    is_json = F.isnull("error") | F.isnotnull(F.try_parse_json("payload"))
+    seal = F.xxhash64(payload)
+    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
+    return payload.rlike(r"^\s*\{") & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
+
+
+def _with_line(receipts: DataFrame) -> DataFrame:
+    """Add the struct ``line``, which is null unless the payload is one complete JSON object."""
+    payload = F.col("payload")
+    parsed = receipts.withColumn("line", F.from_json(payload, f"{RAW_SCHEMA}, {_ERROR} string", _JSON_OPTIONS))
+    # An error may be broken syntax or just a price of the wrong type, and an early brace may end the object or just
+    # a nested one. Only those few payloads need the strict check.
+    ends_at_first_brace = F.octet_length(F.substring_index(payload, "}", 1)) + 1 == F.octet_length(payload)
+    is_plain = F.isnull(f"line.{_ERROR}") & payload.startswith("{") & ends_at_first_brace
+    line = F.when(is_plain | _is_one_object(payload), F.col("line"))
     # A generator keeps later filters from being pushed down, where each would parse the payload again.
-    unpacked = receipts.select("*", F.inline(F.array(parsed)))
-    return unpacked.select(*receipts.columns, F.when(is_alone & is_json, F.get("pair", 0)).alias("line"))
+    return parsed.withColumn("line", F.explode(F.array(line)))
 
 
 def decode_messages(receipts: DataFrame) -> DataFrame:

@@ -183,7 +183,9 @@ class PartitionedTable:
             return
         in_dirty = self._folder_name().isin([partition or _NULL_FOLDER for partition in dirty])
         beaten = winners.where(F.isnotnull("_stored_rank")).select(*key)
-        kept = join_on_key(self.read(dirty), F.broadcast(beaten) if fits_broadcast(beaten) else beaten, key, "left_anti")
+        if fits_broadcast(beaten):
+            beaten = F.broadcast(beaten)
+        kept = join_on_key(self.read(dirty), beaten, key, "left_anti")
         rewritten = kept.union(winners.where(in_dirty).select(*self.schema.names))
         with staging.safety_copy(rewritten, self._staging_area) as copy:
             if replaced.keys() - dirty:

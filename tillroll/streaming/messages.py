@@ -3,6 +3,8 @@
 A redelivery has the arrival time and payload of the original, so both always fall into the same partition.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,10 +157,14 @@ class EncodeMessages(TableJob):
         """Fit the model on raw ``history`` rows and save it, unless the job already has one."""
         self.prepare_once(lambda: FeatureModel.fit(clean_lines(history)).save(self.model_folder))
 
+    @cached_property
+    def model(self) -> FeatureModel:
+        """The saved model, loaded once for all batches."""
+        return FeatureModel.load(self.spark, self.model_folder)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        model = FeatureModel.load(self.spark, self.model_folder)
         inputs = ("message_id", "received_date", "brand", "category", "price", "quantity", "total_amount")
-        self.encoded.append_new(model.transform(_priced_messages(batch).select(*inputs).distinct()), _MESSAGE_KEY)
+        self.encoded.append_new(self.model.transform(_priced_messages(batch).select(*inputs).distinct()), _MESSAGE_KEY)
 
     def result(self) -> DataFrame:
         return self.encoded.read().drop("received_date")
