@@ -14,7 +14,7 @@ from tillroll.llm.pseudonyms import pseudonymise
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"],
     "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
-    "phone": ["+1 (212) 555-0123", "212-555-0123", "1.212.555.0123", "+12125550123", "+44 20 7946 0958"],
+    "phone": ["+1 (212) 555-0123", "212-555-0123", "1.212.555.0123", "+12125550123", "+44 20 7946 0958", "(112) 555-0123"],
     "ssn": ["123-45-6789", "899-99-9999", "001-01-0001", "667-10-2000"],
     "ip_address": ["192.0.2.1", "198.51.100.255"],
     "email": ["jane.doe+7@mail3.example.com", "Jane.Doe+7@MAIL3.example.com", "a@b.example"],
@@ -118,6 +118,6 @@ def test_the_query_replaces_all_personal_data_without_python_and_warns_of_the_pu
     originals, rows = dict(table_rows(medium_tables, "documents", "doc_id", "text")), rows_of(found)
     assert len(rows) == len(originals) and any(row[2] for row in rows)
     for doc_id, text, n_replaced, _ in rows:
-        values = personal.findall(originals[doc_id])
+        values = [value for value in personal.findall(originals[doc_id]) if not value.isdigit() or passes_luhn(value)]
         assert n_replaced == len(values) and not any(value in text for value in values)
         assert personal.split(text) == personal.split(originals[doc_id])

@@ -109,12 +109,16 @@ def _spell_ssn(_: Column, new: Column) -> Column:
 
 
 def _american_phone_slots(text: Column) -> Column:
-    national = F.slice(_numbers(text), -10, 10)
-    return F.transform(national, lambda digit, at: _slot(digit, F.when(at == 0, 2).otherwise(0), 9))
+    """An area code in use starts with 2 to 9. It stays one of those, and any other stays another."""
+
+    def slot(digit: Column, at: Column) -> Column:
+        return F.when(at > 0, _slot(digit, 0, 9)).when(digit >= 2, _slot(digit, 2, 9)).otherwise(_slot(digit, 0, 1))
+
+    return F.transform(F.slice(_numbers(text), -10, 10), slot)
 
 
 def _spell_american_phone(text: Column, national: Column) -> Column:
-    return _with_digits(text, F.concat(_numbers(text, r"^\+?1"), national))
+    return _with_digits(text, F.concat(_numbers(text, r"1(?=(?:\D*\d){10}$)"), national))
 
 
 def _world_phone_slots(text: Column) -> Column:
@@ -181,7 +185,7 @@ FORMATS = (
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban_slots, _spell_iban),
     Format(
         "card",
-        _UNDOTTED.format(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+        _UNDOTTED.format(r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
         _card_slots,
         _spell_card,
     ),
@@ -189,7 +193,7 @@ FORMATS = (
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn_slots, _spell_ssn),
     Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}",
         _american_phone_slots,
         _spell_american_phone,
     ),
