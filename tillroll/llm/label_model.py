@@ -43,7 +43,7 @@ class LabelModel:
 
     @property
     def accuracies(self) -> np.ndarray:
-        """The probability that each voter is right when it votes."""
+        """The probability that each voter is right when it votes. It says nothing about one that never has."""
         voting = self.prior[:, None] * _rates(self.joint)
         return np.where(self.says, voting[1], voting[0]) / voting.sum(0)
 
@@ -68,9 +68,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _pair_shares(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    does = (1.0 - votes, 1.0 * votes)
-    counts = np.array([[(first.T * weights) @ second for second in does] for first in does]) + _SMOOTHING
-    return counts / counts.sum((0, 1))
+    """Smoothing adds one text on which all vote independently, so it correlates no two silent voters."""
+    does = np.stack([1.0 - votes, 1.0 * votes])
+    alone = (weights @ does + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
+    counts = np.array([[(first.T * weights) @ second for second in does] for first in does])
+    return (counts + alone[:, None, :, None] * alone[None, :, None, :]) / (weights.sum() + 1)
 
 
 def _rates(joint: np.ndarray) -> np.ndarray:

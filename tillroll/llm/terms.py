@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import PORTION_BYTES, all_bytes, offsets, portions, text_portions
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 _ASCII_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
@@ -37,20 +37,25 @@ class Words:
 
         A word counts for the first term that it matches.
         """
-        first = np.full(len(self.distinct), len(terms))
-        by_stem_length: dict[int, list[int]] = {}
-        for at, term in enumerate(terms):
-            by_stem_length.setdefault(len(term) - 1 if term.endswith("*") else 0, []).append(at)
-        for length, positions in by_stem_length.items():
-            forms = pc.utf8_slice_codeunits(self.distinct, 0, length) if length else self.distinct
-            found = pc.index_in(forms, pa.array([terms[at].removesuffix("*") for at in positions]))
-            first = np.minimum(first, np.array([*positions, len(terms)])[found.fill_null(-1).to_numpy()])
-        term = first[self.word]
+        term = first_match(self.distinct, terms)[self.word]
         hit = term < len(terms)
         pairs, counts = np.unique(self.text[hit] * len(terms) + term[hit], return_counts=True)
         return *np.divmod(pairs, max(1, len(terms))), counts
 
 
+def first_match(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    """Return for each word the position of the first term that it matches, or the number of terms."""
+    by_stem_length: dict[int, list[int]] = {}
+    for at, term in enumerate(terms):
+        by_stem_length.setdefault(len(term) - 1 if term.endswith("*") else 0, []).append(at)
+    first = np.full(len(words), len(terms))
+    for length, positions in by_stem_length.items():
+        forms = pc.utf8_slice_codeunits(words, 0, length) if length else words
+        found = pc.index_in(forms, pa.array([terms[at].removesuffix("*") for at in positions]))
+        first = np.minimum(first, np.array([*positions, len(terms)])[found.fill_null(-1).to_numpy()])
+    return first
+
+
 def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """Return up to ``limit`` terms that are far more common in toxic texts than in others, the most telling first.
 
@@ -80,8 +85,8 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     return [row.term for row in best.select("term").take(limit)]
 
 
-def decisive_terms(examples: DataFrame, terms: Sequence[str], min_texts: int = 2) -> list[str]:
-    """Keep those of the ranked ``terms`` that are the best one in at least ``min_texts`` toxic texts.
+def decisive_terms(examples: DataFrame, terms: Sequence[str]) -> list[str]:
+    """Keep those of the ranked ``terms`` that are the best one in several toxic texts; one alone may be mislabelled.
 
     A toxic text with many copies makes all its rare words look telling. This keeps only the one that explains it.
     """
@@ -95,7 +100,7 @@ def decisive_terms(examples: DataFrame, terms: Sequence[str], min_texts: int = 2
 
     best = examples.where(F.col("toxic") > 0.5).select(best_term("text").alias("term"))
     n_texts = dict(best.groupBy("term").count().collect())
-    return [term for at, term in enumerate(terms) if n_texts.get(at, 0) >= min_texts]
+    return [term for at, term in enumerate(terms) if n_texts.get(at, 0) > 1]
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from tillroll.workspace import materialize, store
 _MINED_LEXICONS = 6
 _TRAINING_STEPS = 400
 _LEARNING_RATE = 0.2
-_L1_PENALTY, _L2_PENALTY = 0.05, 0.02
+_L2_PENALTY = 0.1
 _TYPICAL_WORDS = 500
 # The log odds of a text before anything is learnt.
 _INITIAL_BIAS = -3.0
@@ -159,8 +159,7 @@ def _train(sample: DataFrame, terms: list[str], max_rows: int) -> np.ndarray:
     is_term = np.arange(len(start)) < len(terms)
     for step in range(1, _TRAINING_STEPS + 1):
         errors = sigmoid(np.bincount(row, value * weights[feature], len(targets))) - targets
-        slope = np.bincount(feature, value * errors[row], len(weights))
-        slope = slope + _L2_PENALTY * (weights - start) + _L1_PENALTY * is_term
+        slope = np.bincount(feature, value * errors[row], len(weights)) + _L2_PENALTY * (weights - start)
         drift, energy = 0.9 * drift + 0.1 * slope, 0.9 * energy + 0.1 * np.square(slope)
         weights -= _LEARNING_RATE * (1 - step / _TRAINING_STEPS) * drift / (np.sqrt(energy) + 1e-8)
         weights[is_term & (weights < 0)] = 0

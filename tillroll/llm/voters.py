@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.terms import Words
+from tillroll.llm.terms import Words, first_match
 
 # Everyday abuse, by theme and language. A trailing * stands for any ending.
 LEXICONS = {
@@ -58,8 +58,11 @@ class Panel:
     def vote(self, texts: pa.Array) -> np.ndarray:
         """Return for each text (row) which voters vote on it."""
         words, terms = Words(texts), self.terms
-        text, term, counts = words.find(terms)
-        votes = [np.bincount(text, np.isin(terms, list(own))[term], len(texts)) > 0 for own in self.lexicons.values()]
+        is_listed = (first_match(words.distinct, terms) < len(terms))[words.word]
+        text, listed = words.text[is_listed], words.distinct.take(words.word[is_listed])
+        in_lexicons = (first_match(listed, lexicon) < len(lexicon) for lexicon in self.lexicons.values())
+        votes = [np.bincount(text[own], minlength=len(texts)) > 0 for own in in_lexicons]
         votes += [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self.patterns.values()]
-        n_hits = np.bincount(text, counts, len(texts))
-        return np.stack([*votes, n_hits > 1, n_hits * _WORDS_PER_HIT_IF_DENSE > words.n_words, n_hits == 0], axis=1)
+        n_hits = np.bincount(text, minlength=len(texts))
+        several, dense = n_hits > 1, n_hits * _WORDS_PER_HIT_IF_DENSE > words.n_words
+        return np.stack([*votes, several, several & dense, n_hits == 0], axis=1)
