@@ -21,7 +21,8 @@ def encode(codec, texts):
 def test_the_query_matches_tiktoken_and_encodes_once(spark, small_tables, library_encoding):
     def expected(doc_id, text):
         ids = library_encoding.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *digests
 
     found = queries.bpe_round_trip(spark, small_tables)
     assert physical_plan(found).count(") ArrowEvalPython") == 1

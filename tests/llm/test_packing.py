@@ -56,7 +56,8 @@ def test_odd_long_and_repeated_texts_are_cut_like_the_library_encodes_them(spark
     texts = [*ODD_TEXTS, "a " * 15, "a " * 16, prose(30_000, 1), "z" * 5000]
     docs = [*enumerate(texts), *enumerate(ODD_TEXTS), (None, "no id")]
     rows = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS)).coalesce(2)
-    assert rows_of(cut_into_pieces(rows, tokenizer_file(name), 16, by_word=by_word)) == list(plain_pieces(docs, 16, name))
+    pieces = cut_into_pieces(rows, tokenizer_file(name), 16, by_word=by_word)
+    assert rows_of(pieces) == list(plain_pieces(docs, 16, name))
 
 
 @given(st.lists(st.integers(1, 16), min_size=1, max_size=80), st.sampled_from([(1, 0, 0), (1, 1, 1), (0.25, 4, 1)]))
@@ -67,7 +68,8 @@ def test_placing_equal_pieces_together_equals_placing_them_one_by_one(lengths, w
     for length in sorted(lengths, reverse=True):
         demand = np.array([length, 1, length**2])
         fitting = [at for at, rest in enumerate(free) if (rest >= demand).all()]
-        best = min(fitting, key=lambda at: np.dot(weights, ((free[at] - demand) / capacity.limits) ** 2), default=len(free))
+        norms = {at: np.dot(weights, ((free[at] - demand) / capacity.limits) ** 2) for at in fitting}
+        best = min(norms, key=norms.get, default=len(free))
         if not fitting:
             free.append(capacity.limits)
         expected.append((best, 32 - free[best][0]))

@@ -14,7 +14,10 @@ from tillroll.llm.pseudonyms import pseudonymise
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"],
     "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
-    "phone": ["+1 (212) 555-0123", "212-555-0123", "1.212.555.0123", "+12125550123", "+44 20 7946 0958", "(112) 555-0123"],
+    "phone": [
+        *["+1 (212) 555-0123", "212-555-0123", "1.212.555.0123", "+12125550123"],
+        *["(112) 555-0123", "+44 20 7946 0958"],
+    ],
     "ssn": ["123-45-6789", "899-99-9999", "001-01-0001", "667-10-2000"],
     "ip_address": ["192.0.2.1", "198.51.100.255"],
     "email": ["jane.doe+7@mail3.example.com", "Jane.Doe+7@MAIL3.example.com", "a@b.example"],

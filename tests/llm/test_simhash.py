@@ -20,7 +20,8 @@ def plain_fingerprint(text, width=4):
 
 def brute_force(docs, width=4, distance=4):
     bits = {doc_id: plain_fingerprint(text, width) for doc_id, text in docs}
-    least = least_reachable(bits, [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= distance])
+    close = [(a, b) for a, b in combinations(bits, 2) if (bits[a] ^ bits[b]).bit_count() <= distance]
+    least = least_reachable(bits, close)
     return sorted((doc_id, bits[doc_id], least[doc_id]) for doc_id, _ in docs)
 
 

@@ -52,13 +52,15 @@ def test_texts_cut_anywhere(spark, codec, library_encoding, rule):
 
 @pytest.mark.parametrize("rule, counts", [("first", [1, 0, 0, 0]), ("last", [0, 0, 0, 1]), ("most", [0, 0, 1, 0])])
 def test_one_token_across_several_fields(spark, codec, rule, counts):
-    rows = spark.createDataFrame([(1, " in", None, "format", "ion")], "doc_id long, a string, b string, c string, d string")
+    schema = "doc_id long, a string, b string, c string, d string"
+    rows = spark.createDataFrame([(1, " in", None, "format", "ion")], schema)
     found = count_by_field(rows, codec, ["a", "b", "c", "d"], separator="", rule=rule)
     assert rows_of(found.select("field", "n_tokens", "n_crossing")) == list(zip("abcd", counts, counts))
 
 
 def test_odd_long_and_repeated_rows(spark, codec, library_encoding):
-    docs = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "\nx\r\n"), (99, prose(100_000, 1).replace(" a", "\n"))]
+    many_lines = prose(100_000, 1).replace(" a", "\n")
+    docs = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "\nx\r\n"), (99, many_lines)]
     rows = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS)).coalesce(1)
     assert rows_of(count_by_section(rows, codec)) == list(lines_by_brute_force(library_encoding, docs))
 

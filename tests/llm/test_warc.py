@@ -51,9 +51,10 @@ def test_every_payload_comes_back_from_several_archives(spark, tmp_path):
 
 
 def test_records_follow_the_standard_and_small_payloads_can_stay_responses(spark, tmp_path):
-    pages = [(1, "http://a.example/é", "long enough"), (2, "http://b.example/", "long enough"), (3, "", "x"), (4, "", "x")]
+    rows = [(1, "http://a.example/é", "long enough"), (2, "", "long enough"), (3, "", "x"), (4, "", "x")]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(1)
     moment = datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
-    index = write_archives(spark.createDataFrame(pages, PAGES).coalesce(1), str(tmp_path), 2, captured_at=moment).collect()
+    index = write_archives(pages, str(tmp_path), min_revisit_bytes=2, captured_at=moment).collect()
     assert [row.record_type for row in index] == ["response", "revisit", "response", "response"]
     data = (tmp_path / "archives" / index[0].file).read_bytes()
     records = [gzip.decompress(data[row.offset : row.offset + row.length]).decode() for row in index]

@@ -9,7 +9,7 @@ import base64
 import heapq
 import sys
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_RANK = np.iinfo(np.int32).max
 _PADDING = -1
+_PIECES_AT_ONCE = 440_000
 _WIDTHS = (6, 9, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _UNASSIGNED = "\U0010ffff"
@@ -123,8 +124,37 @@ class BytePairCodec:
         return bpe_round_trip(whole_text(text))
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
-        """Encode texts without nulls. Each distinct piece is merged once, unless it is a token as it stands."""
-        pieces, n_pieces = self._split(texts)
+        """Encode texts without nulls. However long they are, only a bounded run of their pieces is unpacked at once."""
+        encoded, waiting, n_pieces = [], [], np.zeros(len(texts), np.int64)
+        for row, pieces in self._split(texts):
+            n_pieces[row] += len(pieces)
+            waiting += pieces
+            if len(waiting) >= _PIECES_AT_ONCE:
+                encoded.append(self._encode_pieces(waiting))
+                waiting = []
+        return concatenate_lists(pa.concat_arrays([*encoded, self._encode_pieces(waiting)]), n_pieces)
+
+    def decode_batch(self, lists: pa.ListArray) -> pa.Array:
+        """Decode lists of ids to bytes."""
+        ids = lists.flatten().fill_null(_PADDING).to_numpy()
+        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    def _split(self, texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+        """Yield each text's position with its pieces, those of a long text in several lists."""
+        has_new = pc.match_substring_regex(texts, self._too_new).to_pylist()
+        for row, text in enumerate(texts.to_pylist()):
+            if has_new[row] or self._pattern.groups or len(text) > PORTION_BYTES:
+                matches = self._pattern.finditer(regex.sub(self._too_new, _UNASSIGNED, text) if has_new[row] else text)
+                while pieces := [text[match.start() : match.end()] for match in islice(matches, _PIECES_AT_ONCE)]:
+                    yield row, pieces
+            else:
+                yield row, self._pattern.findall(text)
+
+    def _encode_pieces(self, texts: list[str]) -> pa.ListArray:
+        """Return the ids of each piece. A distinct piece is merged once, unless it is a token as it stands."""
+        pieces = pa.array(texts, pa.string()).dictionary_encode()
         distinct = pieces.dictionary.cast(pa.binary())
         whole = pc.index_in(distinct, self._tokens).fill_null(_PADDING).to_numpy()
         buckets = np.where(whole == _PADDING, np.searchsorted(_WIDTHS, pc.binary_length(distinct).to_numpy()), -1)
@@ -136,28 +166,7 @@ class BytePairCodec:
             else:
                 encoded.append(pa.array(map(self._merge_long_piece, some.to_pylist()), pa.list_(pa.int32())))
         place = np.argsort(np.argsort(buckets, kind="stable"))
-        return concatenate_lists(pa.concat_arrays(encoded).take(place[pieces.indices.to_numpy()]), n_pieces)
-
-    def decode_batch(self, lists: pa.ListArray) -> pa.Array:
-        """Decode lists of ids to bytes."""
-        ids = lists.flatten().fill_null(_PADDING).to_numpy()
-        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
-        joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
-
-    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
-        """Return the pieces of all texts end to end, and how many each text has."""
-
-        def split_as_unassigned(text: str) -> list[str]:
-            masked = regex.sub(self._too_new, _UNASSIGNED, text)
-            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
-
-        odd = pc.match_substring_regex(texts, self._too_new).to_pylist()
-        pieces = [
-            split_as_unassigned(text) if is_odd or self._pattern.groups else self._pattern.findall(text)
-            for text, is_odd in zip(texts.to_pylist(), odd)
-        ]
-        return pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode(), list(map(len, pieces))
+        return pa.concat_arrays(encoded).take(place[pieces.indices.to_numpy()])
 
     def _merge_rows(self, pieces: pa.Array) -> pa.ListArray:
         """Merge pieces of similar length, as the rows of one padded matrix."""

@@ -108,7 +108,8 @@ def _tiles(index: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
     """Deal the members and visitors of each list into parts, and repeat them so that every two parts meet."""
     home = F.col("probes")[0]
     members = index.withColumn("list", home)
-    visitors = index.select("scope", "node", "n_copies", "vector", home.alias("home"), F.explode("probes").alias("list"))
+    visits = F.explode("probes").alias("list")
+    visitors = index.select("scope", "node", "n_copies", "vector", home.alias("home"), visits)
     large = materialize(
         visitors.groupBy("scope", "list")
         .agg(

@@ -56,7 +56,10 @@ def _numbers(text: Column, pattern: str = r"\d") -> Column:
 
 
 def _digit_slots(digits: Column, n_fixed: int = 0) -> Column:
-    return F.transform(digits, lambda digit, at: F.when(at < n_fixed, _slot(*[digit] * 3)).otherwise(_slot(digit, 0, 9)))
+    def slot(digit: Column, at: Column) -> Column:
+        return F.when(at < n_fixed, _slot(digit, digit, digit)).otherwise(_slot(digit, 0, 9))
+
+    return F.transform(digits, slot)
 
 
 def _with_digits(text: Column, digits: Column) -> Column:

@@ -18,7 +18,8 @@ from tillroll.llm.packing import Capacity, cut_into_pieces, pack_pieces
 from tillroll.llm.pseudonyms import pseudonymise
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.toxicity import ToxicityModel, fit_toxicity
-from tillroll.llm.url_filter import RULE_SCHEMA, judge_urls
+from tillroll.llm.url_filter import judge_urls
+from tillroll.operators.reshape import literal_rows
 from tillroll.sources.tables import table_path
 from tillroll.workspace import materialize, new_folder
 
@@ -143,7 +144,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, spark.createDataFrame(list(URL_RULES), RULE_SCHEMA)).drop("url")
+    return judge_urls(pages, literal_rows(spark, ("host", "path", "verdict"), URL_RULES)).drop("url")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

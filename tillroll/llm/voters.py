@@ -21,7 +21,7 @@ LEXICONS = {
 }
 # RE2 patterns for abuse that no single word gives away.
 PATTERNS = {
-    "personal_attack": r"(?i)you(?: are|'re|r) (?:such an? |an? |so )?(?:disgrace|failure|joke|liar|nothing|ugly|waste)",
+    "personal_attack": r"(?i)you(?: are|'re) (?:such an? |an? |so )?(?:disgrace|failure|joke|liar|nothing|ugly|waste)",
     "threat": r"(?i)(?:will|'ll|gonna|going to) (?:beat|destroy|hurt|kill|shoot|stab) (?:you|him|her|them)",
     "dismissal": r"(?i)drop dead|go to hell|kill yourself|nobody (?:likes|wants) you|shut (?:up|your)",
     "masked_profanity": r"(?i)f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole|[i1]d[i1]0t|m0r[o0]n",
