@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder. Each result is written to the shared folder and reread."""
+    """Apply the stages to the ``documents`` of a data folder. Each result is stored as Parquet and read again."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
