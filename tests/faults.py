@@ -1,18 +1,21 @@
 """Stopping a job in the middle of a write, as a lost machine would."""
 
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+from tillroll.sources import files
+
 
 class Crash(Exception):
     pass
 
 
 def data_files(folder) -> set[Path]:
-    return {path for path in Path(folder).rglob("*.parquet") if "_staging" not in path.parts}
+    return {path for path in Path(folder).rglob("*.parquet") if {"_staging", "_replaced"}.isdisjoint(path.parts)}
 
 
 @contextmanager
@@ -43,3 +46,18 @@ def crash_in_write(number: int):
     with failing_writes() as countdowns:
         countdowns["/"] = number
         yield
+
+
+@contextmanager
+def crash_in_move(number: int):
+    """Stop right after the rename of a file with this number, counted from 1."""
+    real_move, numbers = files.move, count(1)
+
+    def move(spark, source, target, names):
+        for name in names:
+            real_move(spark, source, target, [name])
+            if next(numbers) == number:
+                raise Crash
+
+    with patch.object(files, "move", move):
+        yield

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.faults import Crash, crash_in_write, data_files
+from tests.faults import Crash, crash_in_move, crash_in_write, data_files
 from tests.shop import line
 from tillroll.operators.deliveries import clean_deliveries
 from tillroll.plans import storage, storage_sql
 from tillroll.plans.inputs import delivered_lines, raw_history
+from tillroll.plans.inputs_sql import DELIVERED
 from tillroll.schema import LINE_KEY
 from tillroll.sources.line_store import LineStore, RevenueLedger
 from tillroll.sources.monthly import read_by_month, write_by_month
-from tillroll.sources.partitioned import PartitionedTable, UnfinishedRewriteError, VerificationError
+from tillroll.sources.partitioned import PartitionedTable, VerificationError
+from tillroll.sources.staging import UnfinishedRewriteError
 
 STORED = [("a", "2024-01", 1), ("b", "2024-01", 1), ("c", "2024-02", 1), (None, None, 1)]
 STORE_COLUMNS = (*LINE_KEY, "event_time", "year_month", "brand", "category", "price", "delivery_date")
@@ -44,6 +46,15 @@ def test_lines_come_back_unchanged_from_the_path_alone(spark, tmp_path, time):
     assert (stored.dtypes, rows_of(stored)) == (lines.dtypes, rows_of(lines))
 
 
+def test_only_a_folder_without_data_reads_as_no_lines(spark, tmp_path):
+    lines = shop.cleaned(spark, [line()])
+    write_by_month(lines.limit(0), f"{tmp_path}/empty")
+    assert rows_of(read_by_month(spark, f"{tmp_path}/empty")) == []
+    lines.write.parquet(f"{tmp_path}/flat")
+    with pytest.raises(ValueError, match="outside of year_month folders"):
+        read_by_month(spark, f"{tmp_path}/flat")
+
+
 def test_overwriting_removes_months_that_the_new_rows_lack(spark, table):
     assert rows_of(write_by_month(frame(spark, [("z", None, 9)]), table.path).read()) == [("z", None, 9)]
 
@@ -85,17 +96,17 @@ def test_an_upsert_rewrites_only_the_months_in_which_a_row_is_replaced(spark, ta
     assert not list((tmp_path / "_staging").iterdir())
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_a_stopped_upsert_can_be_run_again(spark, table, write):
+@pytest.mark.parametrize("crash, step", [(crash_in_write, 1), *((crash_in_move, step) for step in range(1, 5))])
+def test_a_stopped_upsert_can_be_run_again(spark, table, crash, step):
     changes = [("a", "2024-01", 5), ("d", "2024-02", 5), ("e", "2024-03", 5)]
-    with crash_in_write(write), pytest.raises(Crash):
+    with crash(step), pytest.raises(Crash):
         table.upsert(frame(spark, changes), ["key"], -F.col("value"))
     table.upsert(frame(spark, changes), ["key"], -F.col("value"))
     assert_same_rows(rows_of(table.read()), STORED[1:] + changes)
 
 
 def test_a_leftover_copy_is_published_once_only(spark, table):
-    with crash_in_write(1), pytest.raises(Crash):
+    with crash_in_move(1), pytest.raises(Crash):
         table.upsert(frame(spark, [("a", "2024-01", 5)]), ["key"], -F.col("value"))
     table.upsert(frame(spark, [("a", "2024-01", 7)]), ["key"], -F.col("value"))
     table.recover()
@@ -104,19 +115,21 @@ def test_a_leftover_copy_is_published_once_only(spark, table):
 
 def test_a_stopped_compaction_can_be_run_again(spark, table):
     table.append(frame(spark, STORED))
-    with crash_in_write(1), pytest.raises(Crash):
+    with crash_in_move(1), pytest.raises(Crash):
         table.compact()
     with pytest.raises(UnfinishedRewriteError):
         table.read()
+    with pytest.raises(UnfinishedRewriteError):
+        read_by_month(spark, table.path)
     table.compact()
     assert_same_rows(rows_of(table.read()), STORED * 2)
-    assert {usage.n_files for usage in table.usage().values()} == {1}
+    assert set(map(len, table.file_sizes().values())) == {1}
 
 
 def test_a_large_month_is_compacted_into_even_files(spark, table):
     rows = spark.range(30_000).select(F.md5(F.col("id").cast("string")), F.lit("2024-01"), "id")
     table.append(rows.toDF("key", "year_month", "value"))
-    target = table.usage()["2024-01"].n_bytes // 6
+    target = sum(table.file_sizes()["2024-01"].values()) // 6
     table.compact(target)
     compacted = data_files(table.path)
     sizes = [path.stat().st_size for path in compacted if path.parent.name == "year_month=2024-01"]
@@ -126,10 +139,30 @@ def test_a_large_month_is_compacted_into_even_files(spark, table):
     assert data_files(table.path) == compacted
 
 
+def test_tiny_files_among_full_ones_are_compacted_and_the_full_ones_stay(spark, table):
+    def add_files(n_files, n_rows):
+        rows = spark.range(n_files * n_rows, numPartitions=n_files).select(F.md5(F.col("id").cast("string")), "id")
+        rows.toDF("key", "value").write.mode("append").parquet(f"{table.path}/year_month=2024-05")
+        return table.file_sizes()["2024-05"]
+
+    full = add_files(10, 2000)
+    add_files(8, 1)
+    target = max(full.values())
+    table.compact(target)
+    compacted = table.file_sizes()["2024-05"]
+    assert min(compacted.values()) > target / 2 and len(compacted.keys() & full.keys()) == 9
+    assert table.read(["2024-05"]).count() == 20_008
+    table.compact(target)
+    assert table.file_sizes()["2024-05"] == compacted
+
+
 def test_the_compaction_plan_changes_no_row(strained, awkward_tables):
     months = storage.compact_month_files(strained, awkward_tables)
     assert_matches_sql(months.drop("files_before", "files_after"), storage_sql.APPENDED_MONTH_TOTALS, awkward_tables)
     assert all(row["files_before"] > row["files_after"] == 1 for row in months.collect())
+    per_month = f"SELECT year_month, count(DISTINCT delivery_date) FROM {DELIVERED} GROUP BY 1"
+    loads = dict(sql_rows(per_month, awkward_tables))
+    assert all(row["files_before"] >= loads.get(row["year_month"], 0) for row in months.collect())
 
 
 def test_an_empty_dataset_compacts_to_nothing(spark, empty_tables):
@@ -177,3 +210,41 @@ def test_a_corrected_infinite_price_leaves_no_trace(spark, tmp_path):
     ledger.upsert(clean_deliveries(shop.frame(spark, deliveries, "order_deliveries")))
     expected = [(first, "2024-03", 0, 1, math.inf, 7.0), (second, "2024-04", 1, 0, 0.0, 10.0)]
     assert_same_rows(rows_of(ledger.log.read()), expected)
+
+
+WEEKS = [date(2024, 4, 1), date(2024, 4, 8), date(2024, 4, 15)]
+HISTORY = [line(), line(event_time="2024-03-02 09:00:00"), line(event_time="2024-01-05 09:00:00")]
+
+
+@pytest.mark.parametrize("plan", [storage.append_new_lines, storage.upsert_deliveries, storage.restate_monthly_revenue])
+def test_loading_week_after_week_into_one_store_equals_loading_both_together(spark, tmp_path, plan):
+    first = [line(delivery_date=WEEKS[0], order_id="o2"), line(delivery_date=WEEKS[0], price=3.0)]
+    second = [line(delivery_date=WEEKS[1], order_id="o3"), line(delivery_date=WEEKS[1], price=4.0)]
+    output, januaries = str(tmp_path / "store"), []
+    for name, week in [("first", first), ("second", second)]:
+        tables = shop.write_tables(tmp_path / name, order_lines=HISTORY, order_deliveries=week)
+        result = plan(spark, tables, output=output)
+        januaries.append({path for path in data_files(output) if "year_month=2024-01" in path.parts})
+    both = shop.write_tables(tmp_path / "both", order_lines=HISTORY, order_deliveries=first + second)
+    assert_matches_sql(result, getattr(storage_sql, plan.__name__.upper()), both)
+    assert januaries[0] == januaries[1] != set()
+
+
+def test_a_delivery_that_is_sent_again_with_a_new_one_does_not_disturb_the_log(spark, tmp_path):
+    first = line(delivery_date=WEEKS[0], price=20.0)
+    for later in [line(delivery_date=WEEKS[1], price=30.0), line(delivery_date=WEEKS[2], order_id="o2", price=1.0)]:
+        folder = tmp_path / str(later["delivery_date"])
+        tables = shop.write_tables(folder, order_lines=[line()], order_deliveries=[first, later])
+        log = storage.restate_monthly_revenue(spark, tables, output=str(tmp_path / "ledger"))
+    amounts = rows_of(log.orderBy("delivery_date").select("amount_before", "amount_after"))
+    assert amounts == [(10.0, 20.0), (20.0, 30.0), (30.0, 31.0)]
+
+
+def test_a_correction_rewrites_one_day_with_one_write(spark, tmp_path):
+    store = LineStore(spark, str(tmp_path))
+    store.start_from(shop.frame(spark, HISTORY))
+    before = data_files(tmp_path)
+    with crash_in_write(2):
+        store.upsert(clean_deliveries(shop.frame(spark, [line(delivery_date=WEEKS[0], price=3.0)], "order_deliveries")))
+    assert [path.parent.name for path in before ^ data_files(tmp_path)] == ["date=2024-03-01"] * 2
+    assert sorted(rows_of(store.table.read().select("price"))) == [(3.0,), (10.0,), (10.0,)]

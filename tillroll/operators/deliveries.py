@@ -31,15 +31,19 @@ def restatements(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     ``stored`` holds those months before the first delivery. Every version of a line is valid from its own
     delivery until the next one that has the line. Amounts are sums over the valid versions, never
-    differences, so a huge or infinite price leaves no trace once it is corrected.
+    differences, so a huge or infinite price leaves no trace once it is corrected. A version that is no newer than
+    the stored one has been sent again, and is ignored.
     """
     columns = (*LINE_KEY, "year_month", "total_amount")
-    versions = stored.select(*columns, F.lit(None).cast("date").alias("since")).union(
-        delivered.select(*columns, "delivery_date")
+    never = F.lit(None).cast("date")
+    versions = stored.select(*columns, never.alias("since"), F.col("delivery_date").alias("stored_since")).union(
+        delivered.select(*columns, "delivery_date", never)
     )
     history = Window.partitionBy(*LINE_KEY).orderBy(F.asc_nulls_first("since"))
     spans = (
         dated(versions, "year_month")
+        .withColumn("is_resent", F.col("since") <= F.max("stored_since").over(history))
+        .where(~F.col("is_resent").eqNullSafe(True))
         .withColumns({"until": F.lead("since").over(history), "is_new": F.row_number().over(history) == 1})
         .groupBy("year_month", "since", "until", "is_new")
         .agg(F.count("*").alias("n_rows"), F.sum("total_amount").alias("amount"))

@@ -1,4 +1,8 @@
-"""Jobs that store the clean lines by month and maintain that dataset."""
+"""Jobs that store the clean lines by month and maintain that dataset.
+
+The three jobs that load deliveries fill their store from the history only once. Given the same ``output`` again, they
+add whatever deliveries the data folder then holds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +50,16 @@ def read_month_range(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def compact_month_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store the history, append the deliveries, and rewrite each month's small files into few large ones.
+    """Store the history, append each delivery, and rewrite each month's small files into few large ones.
 
     Returns each month's lines and revenue, with its number of files before and after.
     """
     table = _store_history(spark, data_dir, output)
-    table.append(delivered_lines(spark, data_dir))
+    delivered = delivered_lines(spark, data_dir)
+    deliveries = PartitionedTable(spark, new_folder(spark, "deliveries"), delivered.schema, ["delivery_date"])
+    deliveries.overwrite(delivered)
+    for day in sorted(deliveries.folders(), key=str):
+        table.append(deliveries.read([day]))
     files_before = table.file_counts()
     table.compact()
     months = line_totals(table.read(), "year_month")

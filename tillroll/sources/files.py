@@ -1,21 +1,17 @@
-"""Folder listings and marker files on any file system that Hadoop can reach."""
+"""Folder listings, renames and marker files on any file system that Hadoop can reach."""
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-
-class Usage(NamedTuple):
-    """The files below a folder."""
-
-    n_files: int
-    n_bytes: int
+# Spark takes no file or folder for data whose name starts with an underscore or a dot.
+_VISIBLE = "[^_.]*"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop ``FileSystem`` and ``Path`` objects of a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,15 +33,31 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def usage(spark: SparkSession, folder: str) -> Usage:
-    """Count and size the files below a folder."""
-    system, location = resolve(spark, folder)
-    summary = system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+def data_files(spark: SparkSession, dataset: str) -> list[str]:
+    """Return the Parquet files of a dataset, relative to it. They lie at one depth, in any partition folders."""
+    folders, depth = dataset, 1
+    while not (found := glob(spark, f"{folders}/{_VISIBLE}.parquet")) and glob(spark, f"{folders}/{_VISIBLE}"):
+        folders, depth = f"{folders}/{_VISIBLE}", depth + 1
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Return the size of each data file directly in a folder, by its path."""
+    system, location = resolve(spark, f"{folder}/{_VISIBLE}")
+    return {status.getPath().toString(): status.getLen() for status in system.globStatus(location) if status.isFile()}
 
 
-def refuse_overlap(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Fail if replacing ``output_path`` would take the input with it."""
+def move(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move files or folders to the same relative ``names`` below ``target``, unless they have been moved before."""
+    system, path = resolve(spark, source)[0], _java(spark, "org.apache.hadoop.fs.Path")
+    for name in names:
+        old, new = path(f"{source}/{name}"), path(f"{target}/{name}")
+        if not (system.exists(new) or system.mkdirs(new.getParent()) and system.rename(old, new)):
+            raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
+def refuse_overlap(spark: SparkSession, input_path: str, output_path: str, allow_inside: bool = False) -> None:
+    """Fail if replacing ``output_path`` would take the input with it, or a later run would read it as input."""
 
     def in_full(path: str) -> str:
         system, location = resolve(spark, path)
@@ -53,9 +65,42 @@ def refuse_overlap(spark: SparkSession, input_path: str, output_path: str) -> No
 
     if in_full(input_path).startswith(in_full(output_path)):
         raise ValueError(f"The output {output_path} would replace the input {input_path}.")
+    if in_full(output_path).startswith(in_full(input_path)) and not allow_inside:
+        raise ValueError(f"The output {output_path} lies inside the input {input_path}, and would be read with it.")
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = resolve(spark, path)
     system.create(location, True).close()
+
+
+def run_once(spark: SparkSession, marker: str, step: Callable[[], object]) -> None:
+    """Run a repeatable step, unless the ``marker`` file shows that an earlier run finished it."""
+    if not exists(spark, marker):
+        step()
+        touch(spark, marker)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears only when it is complete."""
+    system, draft = resolve(spark, f"{path}.draft")
+    stream = system.create(draft, True)
+    stream.write(text.encode())
+    stream.close()
+    if not system.rename(draft, resolve(spark, path)[1]):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -7,7 +7,8 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import first_versions, latest_versions, restatements
 from tillroll.operators.revenue import monthly_revenue
 from tillroll.schema import CLEAN_SCHEMA, LINE_KEY
-from tillroll.sources.partitioned import PartitionedTable
+from tillroll.sources import files
+from tillroll.sources.partitioned import Partition, PartitionedTable
 from tillroll.workspace import materialize
 
 _LINES = f"raw_time string, {CLEAN_SCHEMA}, delivery_date date"
@@ -19,19 +20,23 @@ _RESTATEMENTS = (
 
 
 class LineStore:
-    """Clean lines by month, one per raw key, each with the delivery it came from (null for the history).
+    """Clean lines by month and day, one per raw key, each with the delivery it came from (null for the history).
 
-    The loading methods take ``clean_deliveries`` of one delivery or of a whole backlog. A backlog rewrites each
-    month at most once. A load that is repeated, or resumed after a stop, leaves the same lines.
+    The loading methods take ``clean_deliveries`` of one delivery or of a whole backlog. A backlog rewrites only
+    the days with a correction, each once. A load that is repeated, or resumed after a stop, leaves the same lines.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = PartitionedTable(spark, path, _LINES)
+        self.table = PartitionedTable(spark, path, _LINES, ["year_month", "date"])
 
     def start_from(self, history: DataFrame) -> None:
-        """Replace the store by the clean lines of raw ``history`` rows."""
-        lines = clean_lines(history, keep=["raw_time"])
-        self.table.overwrite(lines.withColumn("delivery_date", F.lit(None).cast("date")))
+        """Fill the store with the clean lines of raw ``history`` rows, unless an earlier run has done so."""
+        lines = clean_lines(history, keep=["raw_time"]).withColumn("delivery_date", F.lit(None).cast("date"))
+        files.run_once(self.table.spark, f"{self.table.path}/_PREPARED", lambda: self.table.overwrite(lines))
+
+    def read_months(self, months: set[Partition]) -> DataFrame:
+        """Read the dated lines of some months."""
+        return self.table.read(day for day in self.table.folders() if day and day[: len("yyyy-MM")] in months)
 
     def append_new(self, delivered: DataFrame) -> None:
         """Add the delivered lines that are not stored yet. Stored lines never change."""
@@ -52,19 +57,20 @@ class RevenueLedger:
         self.log = PartitionedTable(spark, f"{folder}/restatements", _RESTATEMENTS, ["delivery_date"])
 
     def start_from(self, history: DataFrame) -> None:
-        """Replace lines and revenue by those of raw ``history`` rows, and start an empty log."""
+        """Fill lines and revenue from raw ``history`` rows, unless an earlier run has done so."""
         self.store.start_from(history)
-        self.revenue.overwrite(monthly_revenue(self.store.table.read()))
-        if self.log.folders():
-            self.log.overwrite(self.log.read(partitions=()))
+
+        def total_up() -> None:
+            self.revenue.overwrite(monthly_revenue(self.store.table.read()))
+
+        files.run_once(self.revenue.spark, f"{self.revenue.path}/_PREPARED", total_up)
 
     def upsert(self, delivered: DataFrame) -> None:
         """Merge ``clean_deliveries`` into the store, log the restatements and update the months concerned."""
-        lines = self.store.table
-        lines.recover()
+        self.store.table.recover()
         delivered = materialize(delivered)
-        months = lines.partitions_of(delivered)
+        months = self.revenue.partitions_of(delivered)
         # The log is written first, while the store still shows the state before. A rerun keeps its entries.
-        self.log.append_new(restatements(lines.read(months), delivered), ("delivery_date", "year_month"))
+        self.log.append_new(restatements(self.store.read_months(months), delivered), ("delivery_date", "year_month"))
         self.store.upsert(delivered)
-        self.revenue.refresh(monthly_revenue(lines.read(months)))
+        self.revenue.refresh(monthly_revenue(self.store.read_months(months)))

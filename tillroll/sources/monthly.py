@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reshape import no_rows
 from tillroll.schema import CLEAN_SCHEMA
-from tillroll.sources import files
+from tillroll.sources import files, staging
 from tillroll.sources.partitioned import PartitionedTable
 
 
@@ -21,8 +21,13 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read a dataset from its path alone, as it was written.
 
     Spark guesses the type of a partition column and puts it last; ``year_month`` is text and follows ``date``.
+    Only a folder without any data gives no rows. Data outside month folders, or a rewrite under way, is an error.
     """
-    if files.exists(spark, path) and not files.glob(spark, f"{path}/year_month=*"):
+    staging.refuse_unfinished(spark, path)
+    contents = files.glob(spark, f"{path}/[^_.]*")
+    if files.is_file(spark, path) or any(not entry.rpartition("/")[2].startswith("year_month=") for entry in contents):
+        raise ValueError(f"{path} holds data outside of year_month folders.")
+    if not contents and files.exists(spark, path):
         return no_rows(spark, CLEAN_SCHEMA)
     stored = spark.read.parquet(path)
     columns = stored.drop("year_month").columns

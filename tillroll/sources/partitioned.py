@@ -1,4 +1,4 @@
-"""Parquet datasets with one folder per month, day or bucket, and the ways jobs change them."""
+"""Parquet datasets with one folder per month, day or batch, and the ways jobs change them."""
 
 import secrets
 from collections.abc import Iterable, Sequence
@@ -14,6 +14,8 @@ from tillroll.sources import files, staging
 from tillroll.workspace import cached
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Merged files are often smaller than their parts, so one pass of compaction may fall short of the target.
+_COMPACTION_PASSES = 3
 
 # A partition is named by the text of its value; None is the partition of rows without one.
 Partition = str | None
@@ -28,10 +30,6 @@ class VerificationError(RuntimeError):
     """A stored dataset does not hold what was written to it."""
 
 
-class UnfinishedRewriteError(RuntimeError):
-    """Partitions of a dataset may be missing because a rewrite is under way, or was stopped halfway."""
-
-
 class PartitionedTable:
     """A Parquet dataset that one writer at a time keeps up to date, touching only the partitions it must.
 
@@ -47,7 +45,6 @@ class PartitionedTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
-        self._staging_area = f"{self.path}/_staging"
 
     def folders(self) -> dict[Partition, str]:
         """Return the folder of each stored partition, from the folder names alone."""
@@ -55,13 +52,14 @@ class PartitionedTable:
         named = {folder.rpartition("=")[2]: folder for folder in files.glob(self.spark, pattern)}
         return {None if name == _NULL_FOLDER else name: folder for name, folder in named.items()}
 
-    def usage(self) -> dict[Partition, files.Usage]:
-        """Count and size the files of each stored partition."""
-        return {partition: files.usage(self.spark, folder) for partition, folder in self.folders().items()}
+    def file_sizes(self) -> dict[Partition, dict[str, int]]:
+        """Return the size of each file of each stored partition, by its path."""
+        return {partition: files.file_sizes(self.spark, folder) for partition, folder in self.folders().items()}
 
     def file_counts(self) -> Column:
         """Return an expression that gives a row the number of files which its partition has now."""
-        return self._by_partition({partition: usage.n_files for partition, usage in self.usage().items()}).cast("long")
+        counts = {partition: len(sizes) for partition, sizes in self.file_sizes().items()}
+        return self._by_partition(counts).cast("long")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """Return the partitions that ``rows`` belong to."""
@@ -69,14 +67,14 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the table in its declared column order. Other folders than those named are not even listed."""
-        if staging.unpublished_copies(self.spark, self._staging_area):
-            raise UnfinishedRewriteError(f"{self.path} is being rewritten. If its writer has stopped, call recover().")
+        staging.refuse_unfinished(self.spark, self.path)
         folders = self.folders()
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         if not wanted:
             return no_rows(self.spark, self.schema)
+        paths = [self.path] if len(wanted) == len(folders) else sorted(folders[partition] for partition in wanted)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(folders[partition] for partition in wanted)).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, partitions that ``rows`` lack included. Returns the number of rows written."""
@@ -136,23 +134,31 @@ class PartitionedTable:
     def refresh(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to. The rows must not be derived from this table."""
         self.recover()
-        self._replace_partitions(rows)
+        self._write(self._balance(rows), "overwrite", _OWN_PARTITIONS)
+
+    def rewrite(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
+        """Replace ``partitions`` by ``rows``, which may be derived from them. Rows of other partitions are added."""
+        self.recover()
+        folders = self.folders()
+        wanted = folders.keys() & set(partitions)
+        replaced = [path for partition in wanted for path in files.glob(self.spark, f"{folders[partition]}/*.parquet")]
+        self._swap(replaced, self._balance(rows))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite the partitions whose files are far from ``target_bytes`` into files of about that size."""
+        """Rewrite the files that are far from ``target_bytes`` into files of about that size. The others stay."""
         self.recover()
-        plan = {}
-        for partition, (n_files, n_bytes) in self.usage().items():
-            too_small = n_files > 1 and n_bytes < n_files * target_bytes / 2
-            if too_small or n_bytes > n_files * target_bytes * 2:
-                plan[partition] = max(1, round(n_bytes / target_bytes))
-        if plan:
-            with staging.safety_copy(self.read(plan), self._staging_area) as copy:
-                self._write(self._deal_into_files(copy, plan), "overwrite", _OWN_PARTITIONS)
+        for _ in range(_COMPACTION_PASSES):
+            chosen = {partition: _misfits(sizes, target_bytes) for partition, sizes in self.file_sizes().items()}
+            plan = {name: max(1, round(sum(sizes.values()) / target_bytes)) for name, sizes in chosen.items() if sizes}
+            if not plan:
+                return
+            paths = [path for sizes in chosen.values() for path in sizes]
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+            self._swap(paths, self._deal_into_files(rows, plan))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped halfway. Every change to the table starts with this."""
-        staging.publish_leftovers(self.spark, self._staging_area, self._replace_partitions)
+        staging.finish_swaps(self.spark, self.path)
 
     def _partition(self) -> Column:
         return F.col(self.partition_by[-1]).cast("string")
@@ -181,28 +187,22 @@ class PartitionedTable:
             if replaced:
                 self._append(winners)
             return
-        in_dirty = self._folder_name().isin([partition or _NULL_FOLDER for partition in dirty])
         beaten = winners.where(F.isnotnull("_stored_rank")).select(*key)
         if fits_broadcast(beaten):
             beaten = F.broadcast(beaten)
         kept = join_on_key(self.read(dirty), beaten, key, "left_anti")
-        rewritten = kept.union(winners.where(in_dirty).select(*self.schema.names))
-        with staging.safety_copy(rewritten, self._staging_area) as copy:
-            if replaced.keys() - dirty:
-                self._append(winners.where(~in_dirty))
-            # Replacing comes last: it removes files from which a lost part of the winners would be recomputed.
-            self._replace_partitions(copy)
+        self.rewrite(dirty, kept.union(winners.select(*self.schema.names)))
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a large one over many tasks."""
         return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
 
-    def _deal_into_files(self, copy: DataFrame, plan: dict[Partition, int]) -> DataFrame:
+    def _deal_into_files(self, rows: DataFrame, plan: dict[Partition, int]) -> DataFrame:
         """Give each planned file its own task, and deal a partition's rows evenly to its files."""
         *starts, n_tasks = accumulate(plan.values(), initial=0)
         first_task = self._by_partition(dict(zip(plan, starts, strict=True)))
         file_number = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), self._by_partition(plan))
-        return copy.repartitionById(n_tasks, first_task + file_number).select(*self.schema.names)
+        return rows.repartitionById(n_tasks, first_task + file_number).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
         rows.write.format("parquet").partitionBy(*self.partition_by).mode(mode).options(**options).save(self.path)
@@ -211,5 +211,20 @@ class PartitionedTable:
         # Hadoop commits all task output that it finds under the attempt number, including that of a killed job.
         self._write(self._balance(rows), "append", {"mapreduce.job.application.attempt.id": secrets.randbits(31)})
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        self._write(self._balance(rows), "overwrite", _OWN_PARTITIONS)
+    def _swap(self, paths: Iterable[str], arranged: DataFrame) -> None:
+        """Replace the files at ``paths`` by rows that are already arranged into tasks, with one write."""
+        names = ["/".join(path.split("/")[-len(self.partition_by) - 1 :]) for path in paths]
+        writer = arranged.write.format("parquet").partitionBy(*self.partition_by)
+        staging.swap_files(self.spark, self.path, names, writer.save)
+
+
+def _misfits(sizes: dict[str, int], target_bytes: int) -> dict[str, int]:
+    """Choose the files of a partition that compaction rewrites: those under half or over twice the target.
+
+    Small files that are too few to fill half a target join the smallest of the others.
+    """
+    chosen = {path: size for path, size in sizes.items() if not target_bytes / 2 <= size <= target_bytes * 2}
+    if chosen and sum(chosen.values()) < target_bytes / 2 and (others := sizes.keys() - chosen.keys()):
+        smallest = min(sorted(others), key=sizes.get)
+        chosen[smallest] = sizes[smallest]
+    return chosen if len(chosen) > 1 or sum(chosen.values()) > target_bytes else {}

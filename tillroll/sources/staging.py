@@ -1,44 +1,59 @@
-"""Safety copies that let a rewrite of Parquet partitions be finished after a crash.
+"""Swapping some files of a Parquet dataset for new ones, in a way that can be finished after a crash.
 
-Spark replaces a partition by deleting its folder and moving the new one in. If the new rows were derived
-from the old ones, a stop between those steps would lose them. So they are first written to a copy, which is
-marked ready, and only then published. The next writer publishes any ready copy that was left behind.
+The new files are written once, in their final layout, to a folder in ``_staging``. A marker then lists the files that
+they replace, and from there on the swap is only renames, which the next writer repeats if this one stops. Replaced
+files are not deleted: they go to ``_replaced``, which readers ignore and the owner of the dataset may empty.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillroll.sources import files
 
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-
-
-@contextmanager
-def safety_copy(rows: DataFrame, area: str) -> Iterator[DataFrame]:
-    """Copy ``rows`` to a new folder in ``area`` for the block to publish. That folder is removed if it succeeds."""
-    spark = rows.sparkSession
-    copy = f"{area}/{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(copy)
-    files.touch(spark, f"{copy}/{_READY}")
-    yield spark.read.schema(rows.schema).parquet(copy)
-    # The marker goes first, so that a half-removed copy is never taken for a ready one.
-    for path in (f"{copy}/{_READY}", copy):
-        system, location = files.resolve(spark, path)
+_READY, _DONE = "_READY", "_DONE"
+
+
+class UnfinishedRewriteError(RuntimeError):
+    """Files of a dataset may be missing because a rewrite is under way, or was stopped halfway."""
+
+
+def swap_files(spark: SparkSession, dataset: str, replaced: Iterable[str], write: Callable[[str], None]) -> None:
+    """Replace files, named relative to ``dataset``, by those that ``write`` puts into the folder it is given.
+
+    A name that starts with an underscore is a folder of metadata, which ``write`` makes anew under the same name.
+    """
+    stage = f"{dataset}/_staging/{uuid.uuid4().hex}"
+    write(stage)
+    files.write_text(spark, f"{stage}/{_READY}", "\n".join(replaced))
+    _publish(spark, dataset, stage)
+    # The marker goes first, so that a half-removed stage is never taken for a ready one.
+    for own in (f"{stage}/{_READY}", stage):
+        system, location = files.resolve(spark, own)
         system.delete(location, True)
 
 
-def unpublished_copies(spark: SparkSession, area: str) -> list[str]:
-    """Return the ready copies in ``area`` whose publication did not finish."""
-    ready = [marker.removesuffix(f"/{_READY}") for marker in files.glob(spark, f"{area}/*/{_READY}")]
-    return [copy for copy in ready if not files.exists(spark, f"{copy}/{_PUBLISHED}")]
+def refuse_unfinished(spark: SparkSession, dataset: str) -> None:
+    """Fail if a swap of the dataset's files has begun and not ended."""
+    if _unfinished(spark, dataset):
+        raise UnfinishedRewriteError(f"{dataset} is being rewritten. If its writer has stopped, run that job again.")
+
+
+def finish_swaps(spark: SparkSession, dataset: str) -> None:
+    """Finish what a stopped run has begun. Its stage is marked as done and stays in place."""
+    for stage in _unfinished(spark, dataset):
+        _publish(spark, dataset, stage)
+
+
+def _unfinished(spark: SparkSession, dataset: str) -> list[str]:
+    ready = [marker.removesuffix(f"/{_READY}") for marker in files.glob(spark, f"{dataset}/_staging/*/{_READY}")]
+    return [stage for stage in ready if not files.exists(spark, f"{stage}/{_DONE}")]
 
 
-def publish_leftovers(spark: SparkSession, area: str, publish: Callable[[DataFrame], None]) -> None:
-    """Finish what a stopped run left in ``area``. Its copies are marked as published and stay in place."""
-    for copy in unpublished_copies(spark, area):
-        publish(spark.read.parquet(copy))
-        files.touch(spark, f"{copy}/{_PUBLISHED}")
+def _publish(spark: SparkSession, dataset: str, stage: str) -> None:
+    attic = f"{dataset}/_replaced/{stage.rpartition('/')[2]}"
+    replaced = files.read_text(spark, f"{stage}/{_READY}").splitlines()
+    files.move(spark, dataset, attic, replaced)
+    files.move(spark, stage, dataset, files.data_files(spark, stage) + [name for name in replaced if name[0] == "_"])
+    files.touch(spark, f"{stage}/{_DONE}")
