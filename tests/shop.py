@@ -163,7 +163,7 @@ def _as_csv_lines(rng: random.Random, rows: list[dict]) -> list[dict]:
     for row in rows:
         fields = [field(row[name]) for name in RAW_COLUMNS]
         if rng.random() < 0.2:
-            fields[6] = rng.choice(["free", '"24,90"', "12f", " 7.5 ", "+1e2", ".5", " ", "-Inf"])
+            fields[6] = rng.choice(["free", '"24,90"', "12f", " 7.5 ", "+1e2", "0x1.8p3", " ", "-Inf"])
         whole = ",".join(fields)
         broken = rng.choice(["", "  ", HEADER, f"{whole},extra,", ",".join(fields[:7]), ",,,"])
         exports[rng.choice(["a.csv", "_b c.csv"])].append(whole if rng.random() < 0.85 else broken)

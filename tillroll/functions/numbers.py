@@ -5,12 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, exponent and outer spaces, or the name of a special value.
-PRICE_PATTERN = r"(?: *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *|NaN|-?Inf|-?Infinity)"
+# A number as Java writes it: decimal, or hexadecimal with a binary exponent, and perhaps a letter for its type.
+_DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_HEXADECIMAL = r"0[xX](?:\p{XDigit}+(?:\.\p{XDigit}*)?|\.\p{XDigit}+)[pP][+-]?\d+"
+PRICE_PATTERN = rf"(?:\s*[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?|NaN|Infinity)\s*|-?Inf)"
 
 
 def parse_price(text: Column) -> Column:
-    """Read a price, or give null. Stricter than a cast, which takes ``12f`` and ``0x1p3`` for numbers."""
+    """Read a price, or give null. Stricter than a cast, which takes ``nan`` and ``+inf`` for numbers."""
     return F.when(text.rlike(rf"^{PRICE_PATTERN}\z"), text.try_cast("double"))
 
 

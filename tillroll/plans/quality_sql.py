@@ -11,9 +11,18 @@ CSV_FIELDS = r"""(
     WHERE regexp_matches(line_text, '[^ \t]')
     QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name))"""
 
-CSV_PRICE = r"""
-    CASE WHEN regexp_full_match(fields[7], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf(inity)?')
-    THEN try_cast(fields[7] AS DOUBLE) END"""
+_BARE_PRICE = r"regexp_replace(fields[7], '^[ \t-\r]+|[ \t-\r]+$', '', 'g')"
+_HEXADECIMAL = r"'([+-]?)0[xX]([[:xdigit:]]*)\.?([[:xdigit:]]*)[pP]([+-]?\d+)[fFdD]?'"
+_SIGN, _WHOLE, _FRACTION, _POWER = (f"regexp_extract(fields[7], {_HEXADECIMAL}, {group})" for group in range(1, 5))
+CSV_PRICE = rf"""
+    CASE
+        WHEN fields[7] IN ('Inf', '-Inf') THEN try_cast(fields[7] AS DOUBLE)
+        WHEN regexp_full_match({_BARE_PRICE}, '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[fFdD]?|NaN|Infinity)')
+            THEN try_cast(rtrim({_BARE_PRICE}, 'fFdD') AS DOUBLE)
+        WHEN regexp_full_match({_BARE_PRICE}, {_HEXADECIMAL})
+            THEN ({_SIGN} || '1')::DOUBLE * try_cast('0x' || {_WHOLE} || {_FRACTION} AS UBIGINT)
+                * pow(2, {_POWER}::INT - 4 * length({_FRACTION}))
+    END"""
 
 RAW_ROW_COUNT = "SELECT 'raw' AS label, count(*) AS n_rows FROM order_lines"
 

@@ -13,7 +13,9 @@ from tillroll.schema import RAW_COLUMNS
 
 # The price is split off as text too, and then read by parse_price.
 _FIELDS = ", ".join(f"{name} string" for name in RAW_COLUMNS)
-_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\"}
+# The parser sets aside a slot for every field that a line may have, and fails on a line with more.
+MAX_FIELDS = 2**20
+_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": "\\", "maxColumns": str(MAX_FIELDS)}
 _QUOTED_FIELD = r'(?<=^|,)"(?:[^"\\]++|\\.)*+"'
 # Eight unquoted fields, the seventh empty or a price. Most lines match, and need not be parsed to be cleared.
 _PLAIN_LINE = rf'^(?:[^,"]*+,){{6}}{PRICE_PATTERN}?,[^,"]*+\z'
