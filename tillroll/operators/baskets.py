@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import drop_missing
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, total_bytes
 from tillroll.operators.ranking import count_rows, top_per_group
 from tillroll.workspace import materialize
 
@@ -19,6 +19,7 @@ MIN_ORDERS = 3
 MIN_SHARE = Fraction(1, 2000)
 
 _ITEM = ("order_id", "product_id")
+_PAIR = ("product_a", "product_b")
 
 
 def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS, bulk_size: int = 128) -> DataFrame:
@@ -34,14 +35,14 @@ def product_pairs(lines: DataFrame, min_orders: int = MIN_ORDERS, bulk_size: int
     bulk_items = materialize(lookup(items, sizes.where(F.col("n_rows") > bulk_size), ["order_id"], "inner"))
     products = materialize(_pairable_products(items, bulk_items, min_orders))
     pairable = lookup(items, products, ["product_id"], "inner").where(~F.array_contains("aside", F.col("order_id")))
-    met = count_rows(_meetings(materialize(pairable), bulk_size), "a", "b")
-    lift = F.col("n_orders") * float(sizes.count()) / (F.col("a.n_baskets").cast("double") * F.col("b.n_baskets"))
-    return _add_baskets_set_aside(met, bulk_items, min_orders).select(
-        F.col("a.product_id").alias("product_a"),
-        F.col("b.product_id").alias("product_b"),
-        "n_orders",
-        lift.alias("lift"),
+    met = (
+        _meetings(materialize(pairable.select(*_ITEM, F.size("aside").alias("n_aside"))), bulk_size)
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("n_rows"), F.max("n_aside").alias("n_aside"))
+        .where(F.col("n_rows") + F.col("n_aside") >= min_orders)
     )
+    pairs = _add_baskets_set_aside(materialize(met), products, bulk_items).where(F.col("n_orders") >= min_orders)
+    return pairs.select(*_PAIR, "n_orders", (F.col("n_orders") * float(sizes.count()) / F.col("chance")).alias("lift"))
 
 
 def frequent_sets(lines: DataFrame, min_orders: int = MIN_ORDERS, min_share: Fraction = MIN_SHARE) -> DataFrame:
@@ -116,14 +117,14 @@ def _pairable_products(items: DataFrame, bulk_items: DataFrame, min_orders: int)
 
 
 def _meetings(pairable: DataFrame, tile_size: int) -> DataFrame:
-    """One row ``(a, b)`` whenever two pairable products meet in a basket, the lesser id first.
+    """One row whenever two pairable products meet in a basket: their ids, the lesser first, and their ``n_aside``.
 
     A basket that is still large is dealt into tiles, and each pair of tiles is its own group, so that no
     group holds much more than twice ``tile_size`` products.
     """
     crowded = materialize(count_rows(pairable, "order_id").where(F.col("n_rows") > tile_size))
     n_tiles = F.coalesce(F.ceil(F.col("n_rows") / tile_size), F.lit(1))
-    member = F.struct(F.struct("product_id", "n_baskets", "aside").alias("product"), "tile")
+    member = F.struct("product_id", "n_aside", "tile")
     return (
         lookup(pairable, crowded, ["order_id"])
         .withColumn("tile", F.pmod(F.xxhash64("product_id"), n_tiles))
@@ -133,24 +134,31 @@ def _meetings(pairable: DataFrame, tile_size: int) -> DataFrame:
         .select("low", "high", "members", F.posexplode("members").alias("index", "first"))
         .select("low", "high", "first", F.explode(_after("members", "index")).alias("second"))
         .where((F.col("low") == F.col("high")) | (F.col("first.tile") != F.col("second.tile")))
-        .select(F.col("first.product").alias("a"), F.col("second.product").alias("b"))
+        .select("first.product_id", "second.product_id", F.col("first.n_aside") + F.col("second.n_aside"))
+        .toDF(*_PAIR, "n_aside")
     )
 
 
-def _add_baskets_set_aside(met: DataFrame, bulk_items: DataFrame, min_orders: int) -> DataFrame:
-    """Complete each pair's count by looking for either product in the baskets that the other set aside."""
+def _add_baskets_set_aside(met: DataFrame, products: DataFrame, bulk_items: DataFrame) -> DataFrame:
+    """Complete each pair's count by looking for either product in the baskets that the other set aside.
+
+    ``chance`` is the product of their numbers of baskets.
+    """
 
     def probes(orders: Column, product: str) -> Column:
         return F.transform(orders, lambda order: F.struct(order.alias("order_id"), F.col(product).alias("product_id")))
 
-    both_ways = F.concat(
-        probes(F.col("a.aside"), "b.product_id"), probes(F.array_except("b.aside", "a.aside"), "a.product_id")
-    )
-    candidates = materialize(met.where(F.col("n_rows") + F.size(F.array_union("a.aside", "b.aside")) >= min_orders))
-    found = lookup(candidates.select("a", "b", F.inline(both_ways)), bulk_items, _ITEM, "left_semi")
+    n_bytes = products.agg(total_bytes(products)).first()[0]
+    for name, side in zip(_PAIR, "ab", strict=True):
+        details = products.select(F.col("product_id").alias(name), F.struct("n_baskets", "aside").alias(side))
+        met = lookup(met, details, [name], "inner", n_bytes)
+    only_of_b = F.array_except("b.aside", "a.aside")
+    both_ways = F.concat(probes(F.col("a.aside"), "product_b"), probes(only_of_b, "product_a"))
+    found = lookup(met.select(*_PAIR, F.inline(both_ways)), bulk_items, _ITEM, "left_semi")
+    chance = F.col("a.n_baskets").cast("double") * F.col("b.n_baskets")
     return (
-        candidates.union(found.select("a", "b", F.lit(1)))
-        .groupBy("a", "b")
-        .agg(F.sum("n_rows").alias("n_orders"))
-        .where(F.col("n_orders") >= min_orders)
+        met.select(*_PAIR, "n_rows", chance.alias("chance"))
+        .union(found.select(*_PAIR, F.lit(1), F.lit(None)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("n_rows").alias("n_orders"), F.max("chance").alias("chance"))
     )
