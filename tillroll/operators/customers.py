@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_number, year_month
 from tillroll.operators.cleaning import dated
+from tillroll.operators.joins import lookup
 from tillroll.operators.ranking import count_rows, running_totals
 from tillroll.workspace import materialize
 
@@ -33,6 +34,16 @@ def buyer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Combine ``buyer_totals`` of separate orders and amounts into one row per buyer."""
+    return totals.groupBy("user_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("amount").alias("amount"),
+    )
+
+
 def rfm_from_totals(totals: DataFrame) -> DataFrame:
     """Finish stored ``buyer_totals``: recency runs to the day after anybody's latest purchase."""
     as_of = totals.agg(F.date_add(F.max("last_date"), 1)).scalar()
@@ -57,19 +68,49 @@ def rfm_scores(metrics: DataFrame, grades: int = 5) -> DataFrame:
     Equal values get equal scores. Only the value at which each score begins is collected, at most
     ``grades`` per measure, so the buyers are scored by comparisons, without a join.
     """
-    merits = dict(zip(SCORES, (-F.col("recency_days"), F.col("frequency"), F.col("monetary")), strict=True))
-    values = metrics.withColumns(merits).unpivot([], list(SCORES), "score", "merit")
+    merits, scores = _merits(), dict.fromkeys(SCORES, F.lit(1))
+    for score, reached, least in sorted(_grade_thresholds(metrics, grades).collect()):
+        scores[score] = F.when(merits[score] >= least, reached).otherwise(scores[score])
+    return metrics.withColumns(scores)
+
+
+def segment_migration(snapshots: DataFrame, grades: int = 5) -> DataFrame:
+    """Count the buyers who go from one segment to another between consecutive ``rfm_monthly_snapshots``.
+
+    A segment is the digits of the three scores among that month's buyers; a buyer's first comes from ``new``. The
+    snapshots are read twice.
+    """
+    merits = _merits()
+    steps = [F.collect_list(F.when(F.col("score") == name, F.struct("least", "grade"))).alias(name) for name in SCORES]
+    ladders = materialize(_grade_thresholds(snapshots, grades, "year_month").groupBy("year_month").agg(*steps))
+
+    def grade(name: str) -> Column:
+        return F.array_max(F.filter(name, lambda step: step["least"] <= merits[name])["grade"]).cast("string")
+
+    earlier = F.lag("to_segment", default="new").over(Window.partitionBy("user_id").orderBy("year_month"))
+    return (
+        lookup(snapshots, ladders, ["year_month"], "inner")
+        .select("user_id", "year_month", F.concat(*map(grade, SCORES)).alias("to_segment"))
+        .withColumn("from_segment", earlier)
+        .groupBy("year_month", "from_segment", "to_segment")
+        .agg(F.count("*").alias("n_users"))
+        .withColumn("share", F.col("n_users") / F.sum("n_users").over(Window.partitionBy("year_month", "from_segment")))
+    )
+
+
+def _merits() -> dict[str, Column]:
+    return dict(zip(SCORES, (-F.col("recency_days"), F.col("frequency"), F.col("monetary")), strict=True))
+
+
+def _grade_thresholds(metrics: DataFrame, grades: int, *group: str) -> DataFrame:
+    """The ``least`` merit that reaches each ``grade`` of each ``score``, within each group."""
+    values = metrics.withColumns(_merits()).unpivot(list(group), list(SCORES), "score", "merit")
     grade = F.call_function("div", F.col("before") * grades, F.col("total")) + 1
-    thresholds = (
-        running_totals(count_rows(values, "score", "merit"), ["merit"], F.col("n_rows"), ["score"])
-        .groupBy("score", grade.alias("grade"))
+    return (
+        running_totals(count_rows(values, *group, "score", "merit"), ["merit"], F.col("n_rows"), [*group, "score"])
+        .groupBy(*group, "score", grade.alias("grade"))
         .agg(F.min("merit").alias("least"))
-        .collect()
     )
-    scores = dict.fromkeys(SCORES, F.lit(1))
-    for score, reached, least in sorted(thresholds):
-        scores[score] = F.when(merits[score] >= least, reached).otherwise(scores[score])
-    return metrics.withColumns(scores)
 
 
 def rfm_segments(scored: DataFrame) -> DataFrame:

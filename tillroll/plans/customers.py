@@ -29,6 +29,11 @@ def rfm_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_monthly_snapshots(clean_history(spark, data_dir))
 
 
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buyers move from each segment to each other between one month's end and the next."""
+    return customers.segment_migration(rfm_monthly_snapshots(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers of each first-purchase month come back in later months, and what they spend."""
     return customers.cohort_retention(clean_history(spark, data_dir))

@@ -38,6 +38,21 @@ RFM_MONTHLY_SNAPSHOTS = f"""
     FROM lines JOIN months ON date <= month_end
     GROUP BY user_id, months.year_month, month_end"""
 
+_MONTH_SCORES = " || ".join(
+    f"(1 + 5 * (rank() OVER (month ORDER BY {merit}) - 1) // count(*) OVER month)::VARCHAR"
+    for merit in ("recency_days DESC", "frequency", "monetary")
+)
+
+RFM_SEGMENT_MIGRATION = f"""
+    SELECT year_month, from_segment, to_segment, count(*) AS n_users,
+        count(*) / sum(count(*)) OVER (PARTITION BY year_month, from_segment) AS share
+    FROM (
+        SELECT *, lag(to_segment, 1, 'new') OVER (PARTITION BY user_id ORDER BY year_month) AS from_segment
+        FROM (
+            SELECT *, {_MONTH_SCORES} AS to_segment
+            FROM ({RFM_MONTHLY_SNAPSHOTS}) WINDOW month AS (PARTITION BY year_month)))
+    GROUP BY 1, 2, 3"""
+
 COHORT_RETENTION = f"""
     SELECT cohort_month, months_since, n_users,
         n_users / first(n_users) OVER (PARTITION BY cohort_month ORDER BY months_since) AS retention, total_amount
