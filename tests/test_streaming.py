@@ -1,6 +1,6 @@
 """Streaming jobs over many batches and restarts. A single catch-up of each is in test_plans_match_sql."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import shop
 from tests.compare import assert_matches_sql, assert_same_rows, check_all, rows_of, sql_rows, utc
-from tests.faults import failing_writes
+from tests.faults import data_files, failing_writes
 from tests.shop import EDGE_EXPORT, HEADER, line, message
 from tillroll.plans import live, live_sql
 from tillroll.plans.inputs_sql import KEY, RAW_COLUMNS
@@ -27,9 +27,9 @@ FAILING_WRITES = {
     live.late_arrivals: (2, 3),
     live.encode_features: (1, 1),
     live.price_alerts: (1, 1),
-    live.clean_orders: (1, 2),
-    live.hourly_revenue: (2, 3),
-    live.trending_brands: (2, 3),
+    live.clean_orders: (1, 1),
+    live.hourly_revenue: (1, 2),
+    live.trending_brands: (1, 2),
     live.user_rfm: (1, 2),
     live.user_sessions: (1, 2),
 }
@@ -60,7 +60,7 @@ def test_a_long_running_job_merges_its_small_files(spark, awkward_tables, tmp_pa
     job.compact_every = 2
     feed = stream_feed(spark, table_path(awkward_tables, "order_messages"), maxFilesPerTrigger=1)
     assert_matches_sql(job.catch_up(accepted_messages(feed)), live_sql.CLEAN_ORDERS, awkward_tables)
-    assert {usage.n_files for usage in job.lines.usage().values()} == {1}
+    assert set(map(len, job.lines.file_sizes().values())) == {1}
 
 
 def feed_of(spark, folder, *receipts):
@@ -97,14 +97,65 @@ def test_a_late_purchase_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_same_rows(rows_of(job.result()), [("u1", first, second, 2, 2), ("u1", third, third, 1, 1)])
 
 
+def test_a_batch_stores_only_its_own_buyers_sessions_and_reading_needs_no_purchases(spark, tmp_path):
+    job = UserSessions(spark, str(tmp_path))
+    job.process(shop.frame(spark, [line(user_id=f"u{number}") for number in range(50)]), 0)
+    for _ in range(2):
+        job.process(shop.frame(spark, [line(event_time="2024-03-01 12:30:00", order_id="o2")]), 1)
+    assert job.versions.read().count() == 52
+    assert not any("/purchases/" in path for path in job.result().inputFiles())
+    before = rows_of(job.result())
+    assert ("u1", utc("2024-03-01 12:00"), utc("2024-03-01 12:30"), 2, 1) in before
+    job.compact(1)
+    assert job.versions.read().count() == 50
+    assert_same_rows(rows_of(job.result()), before)
+
+
 def test_a_buyers_order_counts_once_and_each_line_at_its_highest_price(spark, tmp_path):
-    job = UserRfm(spark, str(tmp_path))
+    job = UserRfm(spark, str(tmp_path / "job"))
+    job.compact_every = 2
     job.start_from(shop.frame(spark, [line(price=10.0), line(user_id="idle")]))
-    next_month = line(event_time="2024-04-01 09:00:00", price=1.0)
-    for batch_id, rows in [(0, [line(price=12.0), next_month]), (0, [line(price=12.0), next_month]), (1, [line()])]:
-        job.process(shop.frame(spark, rows), batch_id)
-    measures = job.result().select("user_id", "recency_days", "frequency", "monetary")
+    next_month = message(2, event_time="2024-04-01 09:00:00", price=1.0)
+    feed = accepted_messages(feed_of(spark, tmp_path / "feed", message(1, price=12.0), next_month))
+    with failing_writes() as countdowns, pytest.raises(StreamingQueryException, match="Crash"):
+        countdowns[job.ledger.path] = 1
+        job.catch_up(feed)
+    feed_of(spark, tmp_path / "feed", message(3))
+    measures = job.catch_up(feed).select("user_id", "recency_days", "frequency", "monetary")
     assert_same_rows(rows_of(measures), [("u1", 1, 1, 13.0), ("idle", 32, 1, 10.0)])
+    assert job.users.read().count() == 2
+
+
+def test_a_batch_writes_only_its_own_buyers_and_opens_only_its_own_days(spark, tmp_path):
+    job = UserRfm(spark, str(tmp_path / "job"))
+    history = [line(user_id=f"u{n}", event_time=f"2024-01-0{1 + n % 5} 12:00:00") for n in range(1000)]
+    job.start_from(shop.frame(spark, history))
+    job.catch_up(accepted_messages(feed_of(spark, tmp_path / "feed", message(1000, user_id="other"))))
+    stored = {path: path.read_bytes() for path in data_files(tmp_path / "job") if "date=2024-03-01" not in path.parts}
+    for path in stored:
+        # Damaged on purpose, so that a batch which read any of them would fail.
+        path.write_bytes(b"unreadable")
+    hundred = (message(n, user_id=f"u{n}", order_id=f"o{n % 2}") for n in range(100))
+    job.start(accepted_messages(feed_of(spark, tmp_path / "feed", *hundred))).awaitTermination()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert job.users.read(["1"]).count() == 100
+    kinds = job.result().groupBy("frequency", "monetary").count()
+    assert_same_rows(rows_of(kinds), [(1, 10.0, 901), (1, 20.0, 50), (2, 20.0, 50)])
+
+
+def test_the_change_log_counts_a_line_once_a_day_through_a_crash_and_a_growing_archive(spark, tmp_path):
+    shop.write_rows(tmp_path / "order_lines.parquet", "order_lines", [line(price=10.0)])
+    feed, output = tmp_path / "order_messages.parquet", str(tmp_path / "job")
+    feed_of(spark, feed, message(1, price=11.0), message(2, order_id="o2", price=1.0), message(3, price=9.0))
+    with failing_writes() as countdowns, pytest.raises(StreamingQueryException, match="Crash"):
+        countdowns[f"{output}/changes"] = 1
+        live.user_rfm_changes(spark, str(tmp_path), output=output)
+    same_day = [message(4, price=12.0), message(5, order_id="o2", price=2.0)]
+    later = [message(6, "2024-03-02 00:00:00", price=12.0, brand="bolt"), message(7, "2024-03-03 00:00:00", price=13.0)]
+    feed_of(spark, feed, *same_day, *later)
+    log = live.user_rfm_changes(spark, str(tmp_path), output=output).drop("user_id", "first_date", "last_date")
+    assert sorted(rows_of(log)) == [(date(2024, 3, 1), 1, 1, 2, 14.0), (date(2024, 3, 3), 0, 1, 2, 15.0)]
 
 
 def test_each_export_in_a_watched_folder_is_loaded_once(spark, tmp_path):
@@ -132,8 +183,26 @@ def assert_passes_each_timely_line_once(passed, tables):
     assert set(rows_of(passed)) <= {row[3:] for row in used}
 
 
-def test_recent_dedup_of_the_sample_feed(spark, small_tables):
-    assert_passes_each_timely_line_once(live.dedup_recent(spark, small_tables), small_tables)
+def test_recent_dedup_takes_a_batch_per_day_and_the_same_lines_on_any_partitions(spark, small_tables, tmp_path):
+    ((n_days,),), keys = sql_rows("SELECT count(DISTINCT received_at::DATE) FROM order_messages", small_tables), []
+    for partitions in (1, 8):
+        session, output = spark.newSession(), tmp_path / str(partitions)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        passed = live.dedup_recent(session, small_tables, output=str(output))
+        assert_passes_each_timely_line_once(passed, small_tables)
+        assert len(list(output.glob("checkpoint/commits/[0-9]*"))) == n_days
+        assert len(list(output.glob("checkpoint/state/0/[0-9]*"))) == partitions
+        keys.append(set(rows_of(passed.select(*RAW_KEY))))
+    assert keys[0] == keys[1]
+
+
+def test_recent_dedup_remembers_no_more_than_a_slice_and_the_horizon(strained, tmp_path):
+    hours = [str(datetime(2024, 3, 1) + timedelta(hours=hour)) for hour in range(4 * 24)]
+    receipts = [message(number, hour, event_time=hour) for number, hour in enumerate(hours)]
+    tables = shop.write_tables(tmp_path, order_messages=receipts)
+    assert live.dedup_recent(strained, tables, output=f"{tmp_path}/job").count() == len(hours)
+    state = strained.read.format("statestore")
+    assert [state.load(f"{tmp_path}/job/checkpoint", batchId=day).count() for day in range(4)] == [24, 26, 26, 26]
 
 
 def test_recent_dedup_of_an_empty_feed(spark, empty_tables):
@@ -141,7 +210,7 @@ def test_recent_dedup_of_an_empty_feed(spark, empty_tables):
 
 
 def test_recent_dedup_over_many_slices(strained, awkward_tables, tmp_path):
-    passed = RecentDedup(strained, str(tmp_path)).replay(read_table(strained, awkward_tables, "order_messages"), 200)
+    passed = RecentDedup(strained, str(tmp_path)).replay(read_table(strained, awkward_tables, "order_messages"), 7200)
     assert_passes_each_timely_line_once(passed, awkward_tables)
 
 

@@ -27,6 +27,13 @@ def parse_event_time(text: Column) -> Column:
     return F.timestamp_seconds(since_epoch.cast("long"))
 
 
+def format_event_time(instant: Column) -> Column:
+    """Write an instant as the exports do, ``yyyy-MM-dd HH:mm:ss UTC``, whatever the session's time zone."""
+    second = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY))
+    clock = F.format_string(" %02d:%02d:%02d UTC", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(utc_date(instant).cast("string"), clock)
+
+
 def period_number(instant: Column, seconds: int) -> Column:
     """Number the period of the given length that holds ``instant``, counting from the epoch."""
     return F.floor(F.unix_seconds(instant) / seconds)

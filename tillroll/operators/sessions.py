@@ -1,51 +1,69 @@
 """Shopping sessions: a buyer's purchases with no pause of more than a given gap between them.
 
-Sessions are found per day and then joined across midnight. No window ever sees single purchases, only spans of
-time, of which the calendar allows a buyer few however much they buy.
+No window ever sees single purchases, only spans of time from ``session_start`` to ``session_end``, of which the
+calendar allows a buyer few however much they buy.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import period_number
-from tillroll.operators.joins import lookup, salted_join
-from tillroll.workspace import materialize
+from tillroll.functions.times import period_number, utc_date
+from tillroll.operators.joins import lookup
 
 SESSION_GAP_SECONDS = 30 * 60
 
-_COLUMNS = ("user_id", "session_start", "session_end", "n_orders", "n_products")
+SPAN = ("user_id", "session_start", "session_end")
 
 
-def daily_sessions(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Return the sessions within each ``date``, with their first and last time and distinct orders and products."""
-    # A slot is as long as the gap, so no session can end inside one.
-    slot = ["user_id", "date", "slot"]
-    slotted = purchases.withColumn("slot", period_number(F.col("event_time"), gap_seconds))
-    spans = slotted.groupBy(*slot).agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
-    return _summarise(salted_join(slotted, _chain(spans, ["user_id", "date"], gap_seconds), slot), "date")
+def purchase_spans(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Reduce purchases to one span per buyer and slot. A slot is as long as the gap, so no session ends inside one."""
+    slots = purchases.groupBy("user_id", period_number(F.col("event_time"), gap_seconds))
+    return slots.agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")).select(*SPAN)
 
 
-def join_across_days(pieces: DataFrame, purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Turn the ``daily_sessions`` of ``purchases`` into whole sessions, counting again only those that cross days."""
-    spans = pieces.withColumns({"since": F.col("session_start"), "until": F.col("session_end")})
-    is_whole = F.count("*").over(Window.partitionBy("user_id", "session_start")) == 1
-    chained = materialize(_chain(spans, ["user_id"], gap_seconds).withColumn("is_whole", is_whole))
-    crossing = lookup(purchases, chained.where(~F.col("is_whole")), ["user_id", "date"], "inner")
-    recounted = _summarise(crossing.where(F.col("event_time").between(F.col("since"), F.col("until"))))
-    return chained.where("is_whole").select(*_COLUMNS).unionByName(recounted)
+def grown_sessions(sessions: DataFrame, spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Chain new ``spans`` with each other and with known ``sessions``, and return the chains that hold a new span."""
+    known = sessions.join(spans.select("user_id").distinct(), "user_id", "left_semi")
+    both = known.select(*SPAN, F.lit(False).alias("is_new")).union(spans.select(*SPAN, F.lit(True)))
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    pause = F.unix_seconds("session_start") - F.unix_seconds(_latest_end_before(in_order))
+    return (
+        both.withColumn("opens", F.coalesce(pause > gap_seconds, F.lit(True)))
+        .withColumn("chain", F.count_if("opens").over(in_order))
+        .groupBy("user_id", "chain")
+        .agg(F.min("session_start"), F.max("session_end"), F.bool_or("is_new"))
+        .toDF("user_id", "chain", "session_start", "session_end", "is_new")
+        .where("is_new")
+        .select(*SPAN)
+    )
 
 
-def _chain(spans: DataFrame, group: list[str], gap_seconds: int) -> DataFrame:
-    """Give each span from ``since`` to ``until`` the ``session_start`` of the unbroken run that it belongs to."""
-    in_order = Window.partitionBy(*group).orderBy("since")
-    pause = F.unix_seconds("since") - F.unix_seconds(F.lag("until").over(in_order))
-    opened = spans.withColumn("opens", F.coalesce(pause > gap_seconds, F.lit(True)))
-    return opened.withColumn("session_start", F.max(F.when(F.col("opens"), F.col("since"))).over(in_order))
+def session_days(sessions: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """Repeat each session for every ``date`` that it touches, or comes within ``margin_seconds`` of."""
+    first = utc_date(F.timestamp_seconds(F.unix_seconds("session_start") - margin_seconds))
+    last = utc_date(F.timestamp_seconds(F.unix_seconds("session_end") + margin_seconds))
+    return sessions.withColumn("date", F.explode(F.sequence(F.unix_date(first), F.unix_date(last)))).withColumn(
+        "date", F.date_from_unix_date("date")
+    )
 
 
-def _summarise(purchases: DataFrame, *extra_keys: str) -> DataFrame:
-    return purchases.groupBy("user_id", "session_start", *extra_keys).agg(
-        F.max("event_time").alias("session_end"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("product_id").alias("n_products"),
+def count_sessions(days: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Give each session of ``session_days`` the distinct orders and products among its ``purchases``."""
+    return (
+        lookup(purchases, days, ["user_id", "date"], "inner")
+        .where(F.col("event_time").between(F.col("session_start"), F.col("session_end")))
+        .groupBy(*SPAN)
+        .agg(F.count_distinct("order_id").alias("n_orders"), F.count_distinct("product_id").alias("n_products"))
     )
+
+
+def latest_sessions(versions: DataFrame) -> DataFrame:
+    """Drop the earlier versions of counted sessions. A session only grows, so those lie inside a later one."""
+    largest_first = (F.desc(name) for name in ("session_end", "n_orders", "n_products"))
+    in_order = Window.partitionBy("user_id").orderBy("session_start", *largest_first)
+    is_latest = F.coalesce(F.col("session_end") > _latest_end_before(in_order), F.lit(True))
+    return versions.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")
+
+
+def _latest_end_before(in_order: Window) -> Column:
+    return F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

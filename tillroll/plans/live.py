@@ -7,11 +7,13 @@ use ``start(stream, every=...)`` of its class.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.revenue import line_totals
-from tillroll.plans.inputs import raw_history
+from tillroll.plans.inputs import clean_history, raw_history
 from tillroll.sources.csv_exports import stream_exports
 from tillroll.sources.feed import accepted_messages, stream_feed
+from tillroll.sources.files import refuse_overlap
+from tillroll.sources.producer import as_messages, write_feed
 from tillroll.sources.tables import read_table, table_path
-from tillroll.streaming.buyers import UserRfm, UserSessions
+from tillroll.streaming.buyers import RfmChanges, UserRfm, UserSessions
 from tillroll.streaming.messages import AcceptMessages, EncodeMessages, LateArrivals, PriceAlerts, QualityMonitor
 from tillroll.streaming.orders import CleanOrders, HourlyRevenue, TrendingBrands
 from tillroll.streaming.recent import RecentDedup
@@ -29,6 +31,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_feed(spark, table_path(data_dir, "order_messages"), **_batch_limit(spark))
 
 
+def replay_order_feed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Replace ``output`` with the clean history as JSON messages in order of time, for a stream to take."""
+    return write_feed(as_messages(clean_history(spark, data_dir)), output or new_folder(spark, "order-feed"))
+
+
 def accept_messages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Land the good messages and quarantine the rest; return every message once, with its status."""
     return AcceptMessages(spark, output or new_folder(spark, "accept-messages")).catch_up(_feed(spark, data_dir))
@@ -59,7 +66,7 @@ def price_alerts(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 
 def dedup_recent(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Replay the feed in order of arrival and pass each line on once, remembering two hours of purchases."""
+    """Replay the feed one day of arrivals at a time, and pass each line on once, remembering two hours of purchases."""
     job = RecentDedup(spark, output or new_folder(spark, "recent-dedup"))
     return job.replay(read_table(spark, data_dir, "order_messages"))
 
@@ -89,6 +96,13 @@ def user_rfm(spark: SparkSession, data_dir: str, *, output: str | None = None) -
     return job.catch_up(accepted_messages(_feed(spark, data_dir)))
 
 
+def user_rfm_changes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """The buyers that each day of arrivals changes, with their dates, frequency and monetary value after it."""
+    job = RfmChanges(spark, output or new_folder(spark, "rfm-changes"))
+    job.start_from(raw_history(spark, data_dir))
+    return job.replay(read_table(spark, data_dir, "order_messages"))
+
+
 def user_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each buyer's shopping sessions in the feed; a pause of over 30 minutes ends one."""
     job = UserSessions(spark, output or new_folder(spark, "user-sessions"))
@@ -97,5 +111,7 @@ def user_sessions(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def load_csv_folder(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the exports in ``folder`` that are not loaded yet into the clean table; return its monthly totals."""
-    job = CleanOrders(spark, output or new_folder(spark, "csv-orders"), partition_by=["year_month"])
+    if output:
+        refuse_overlap(spark, folder, output)
+    job = CleanOrders(spark, output or new_folder(spark, "csv-orders"))
     return line_totals(job.catch_up(stream_exports(spark, folder, **_batch_limit(spark))), "year_month")

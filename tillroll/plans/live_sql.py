@@ -3,7 +3,7 @@
 from tillroll.plans.customers_sql import rfm_of
 from tillroll.plans.exploration_sql import PRICE_QUANTILE
 from tillroll.plans.features_sql import HISTORY_MODEL, encoded
-from tillroll.plans.inputs_sql import CLEAN_COLUMNS, RAW_COLUMNS, clean, label, parsed_time
+from tillroll.plans.inputs_sql import CLEAN_COLUMNS, KEY, RAW_COLUMNS, clean, label, parsed_time
 from tillroll.plans.sales_sql import CATEGORY_CAPS
 
 _MESSAGES = f"""(
@@ -78,6 +78,29 @@ TRENDING_BRANDS = f"""
 
 USER_RFM = rfm_of(clean(f"(SELECT {RAW_COLUMNS} FROM order_lines UNION ALL {_ACCEPTED_ROWS})"))
 
+_ARRIVED_ROWS = f"""(
+    SELECT {RAW_COLUMNS}, DATE '-infinity' AS arrival_date FROM order_lines
+    UNION ALL SELECT {RAW_COLUMNS}, received_at::DATE FROM {_ACCEPTED})"""
+
+USER_RFM_CHANGES = f"""
+    WITH versions AS (
+        SELECT *, max(price) OVER (
+            PARTITION BY raw_time, order_id, product_id, user_id ORDER BY arrival_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+        FROM {clean(_ARRIVED_ROWS, f"arrival_date, {KEY}")} WHERE date NOTNULL),
+    changes AS (
+        SELECT arrival_date, user_id,
+            count(*) FILTER (held IS NULL) AS n_new, count(*) FILTER (price > held) AS n_repriced
+        FROM versions WHERE isfinite(arrival_date) GROUP BY 1, 2 HAVING n_new + n_repriced > 0),
+    lines AS (
+        SELECT changes.*, raw_time, order_id, product_id, date, max(price) AS price
+        FROM changes JOIN versions
+            ON versions.user_id = changes.user_id AND versions.arrival_date <= changes.arrival_date
+        GROUP BY ALL)
+    SELECT arrival_date, user_id, n_new, n_repriced, min(date) AS first_date, max(date) AS last_date,
+        count(DISTINCT order_id) AS frequency, round(sum(price), 2) AS monetary
+    FROM lines GROUP BY ALL"""
+
 USER_SESSIONS = f"""
     SELECT user_id, min(purchased_at) AS session_start, max(purchased_at) AS session_end,
         count(DISTINCT order_id) AS n_orders, count(DISTINCT product_id) AS n_products

@@ -3,12 +3,12 @@
 The broker may deliver a message again; such receipts are exact copies.
 """
 
-from collections.abc import Iterator
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import SECONDS_PER_HOUR, period_number
+from tillroll.functions.times import period_number
 from tillroll.operators.ranking import count_rows
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources import files
@@ -75,25 +75,20 @@ def accepted_messages(receipts: DataFrame) -> DataFrame:
     return decode_messages(receipts).where(F.col("status") == ACCEPTED).drop("status", "payload")
 
 
-def replay_in_arrival_order(archive: DataFrame, inbox: str, rows_per_slice: int) -> Iterator[str]:
-    """Copy archived receipts to ``inbox/<slice>`` folders, oldest first, and yield after each new one.
+def lay_out_slices(archive: DataFrame, inbox: str, slice_seconds: int) -> tuple[str, list[str]]:
+    """Write the receipts that ``inbox`` lacks to a new folder; return it with its slices, oldest first.
 
-    A watermark needs the order of arrival, which stored files do not keep. A slice is a run of whole hours
-    with about ``rows_per_slice`` receipts. The cuts depend only on the archive, so a replay that is started
-    again skips the slices that are already there; one that has grown since is copied again.
+    A watermark needs the order of arrival, which stored files do not keep. A slice is a folder with the arrivals of a
+    fixed span of time, named by that span and its number of receipts. So a slice that is already in ``inbox`` is
+    skipped, unless it has grown since. The archive is scanned once for those numbers, and once for the receipts.
     """
-    hour = period_number(F.col("received_at"), SECONDS_PER_HOUR)
-    hours = sorted(count_rows(archive, hour).collect())
-    start, n_pending = None, 0
-    for number, n_rows in hours:
-        start = number if start is None else start
-        n_pending += n_rows
-        if n_pending < rows_per_slice and number != hours[-1][0]:
-            continue
-        folder = f"{inbox}/hours-{start}-to-{number}-rows-{n_pending}"
-        if not files.exists(archive.sparkSession, f"{folder}/_SUCCESS"):
-            begin, end = (F.timestamp_seconds(F.lit(edge * SECONDS_PER_HOUR)) for edge in (start, number + 1))
-            arrivals = archive.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
-            arrivals.write.mode("overwrite").parquet(folder)
-            yield folder
-        start, n_pending = None, 0
+    spark, number = archive.sparkSession, period_number(F.col("received_at"), slice_seconds)
+    taken = {path.rpartition("=")[2] for path in files.glob(spark, f"{inbox}/slice=*")}
+    names = {start: f"{start}-rows-{n_rows}" for start, n_rows in sorted(count_rows(archive, number).collect())}
+    names = {start: name for start, name in names.items() if name not in taken}
+    folder = f"{inbox}-waiting/{uuid.uuid4().hex}"
+    if names:
+        name = F.map_from_arrays(F.lit(list(names)).cast("array<long>"), F.lit(list(names.values())))[number]
+        slices = archive.where(number.isin(list(names))).withColumn("slice", name)
+        slices.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+    return folder, [f"slice={name}" for name in names.values()]

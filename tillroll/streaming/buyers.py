@@ -1,18 +1,29 @@
-"""Jobs that follow each buyer through a stream of raw rows: RFM measures and shopping sessions."""
+"""Jobs that follow each buyer through a stream: RFM measures and shopping sessions.
 
+A batch writes rows only for the buyers that it changes. Reading a table folds those rows, and so does compaction.
+"""
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.operators.cleaning import add_time_columns, clean_lines, dated
-from tillroll.operators.customers import buyer_totals, rfm_from_totals
-from tillroll.operators.joins import join_on_key, lookup
-from tillroll.operators.sessions import SESSION_GAP_SECONDS, daily_sessions, join_across_days
+from tillroll.functions.times import utc_date
+from tillroll.operators import sessions
+from tillroll.operators.cleaning import add_time_columns, clean_lines, dated, drop_missing, valid_rows
+from tillroll.operators.customers import buyer_totals, merge_totals, rfm_from_totals
+from tillroll.operators.joins import join_on_key
 from tillroll.schema import LINE_KEY
+from tillroll.sources.feed import accepted_messages
+from tillroll.sources.partitioned import Partition
+from tillroll.sources.tables import replace_table
 from tillroll.streaming.job import TableJob
 from tillroll.workspace import cached
 
 _HISTORY_BATCH = -1
 _ORDER_KEY = ["user_id", "order_id"]
+_ORDERS = "user_id string, order_id string"
+_TOTALS = "user_id string, first_date date, last_date date, frequency bigint, amount double"
 
 
 def _batch(batch_id: int) -> Column:
@@ -20,73 +31,86 @@ def _batch(batch_id: int) -> Column:
 
 
 class UserRfm(TableJob):
-    """Keep each buyer's RFM measures in a table keyed by ``user_id``, from the history onwards.
+    """Keep each buyer's RFM measures from the history onwards, given a stream of raw rows.
 
-    A batch adds only what it changes to the stored totals: new lines, price rises of known lines and new
-    orders. ``ledger`` records the lines counted so far. Its rows and the buyers' carry the batch that wrote them,
-    so a repeated batch finds the same changes and skips the buyers it has already updated.
+    ``users`` holds each buyer's totals, and one folder per batch with what that batch adds to them. A repeated batch
+    replaces its own folder. ``ledger`` holds the lines counted so far by day, so a batch opens only the days of its own
+    lines to find copies and price rises. An order may span any days, so known orders are kept in Spark's keyed state.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.buckets = buckets
+        self.history_orders = f"{folder}/history_orders"
         self.ledger = self.table(
             "ledger",
-            "raw_time string, order_id string, product_id string, user_id string, date date, total_amount double, "
-            "batch_id bigint, year_month string",
+            "raw_time string, order_id string, product_id string, user_id string, total_amount double, "
+            "batch_id bigint, year_month string, date date",
             "year_month",
+            "date",
         )
-        self.users = self.table(
-            "users",
-            "user_id string, first_date date, last_date date, frequency bigint, amount double, batch_id bigint, "
-            "bucket int",
-            "bucket",
-        )
+        self.users = self.table("users", f"{_TOTALS}, batch_id bigint", "batch_id")
 
     def start_from(self, history: DataFrame) -> None:
-        """Fill the tables from raw ``history`` rows, unless an earlier run has done so."""
+        """Fill the tables from raw ``history`` rows, unless an earlier run has done so. It comes before any batch."""
 
         def fill() -> None:
-            lines = dated(clean_lines(history, keep=["raw_time"]))
-            self.ledger.overwrite(lines.withColumn("batch_id", _batch(_HISTORY_BATCH)))
-            self.users.overwrite(self._stamp(buyer_totals(self.ledger.read()), _HISTORY_BATCH))
+            lines = dated(clean_lines(history, keep=["raw_time"])).withColumn("batch_id", _batch(_HISTORY_BATCH))
+            with cached(lines.select(*self.ledger.schema.names)) as counted:
+                self.ledger.overwrite(counted)
+                self.users.overwrite(buyer_totals(counted).withColumn("batch_id", _batch(_HISTORY_BATCH)))
+                replace_table(drop_missing(counted, _ORDER_KEY).select(*_ORDER_KEY).distinct(), self.history_orders)
 
         self.prepare_once(fill)
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Send the raw rows to ``process``, and with them one row that ``opens_order`` for each order not yet known."""
+        arriving = drop_missing(dated(add_time_columns(valid_rows(stream))), _ORDER_KEY)
+        # The first batch reads the orders of the history into the state.
+        earlier = stream.sparkSession.readStream.schema(_ORDERS).parquet(self.history_orders)
+        orders = earlier.select(*_ORDER_KEY, F.lit(False).alias("opens_order")).union(
+            arriving.select(*_ORDER_KEY, F.lit(True))
+        )
+        return super().writer(stream.unionByName(orders.dropDuplicates(_ORDER_KEY), allowMissingColumns=True))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arriving = dated(clean_lines(batch, keep=["raw_time"])).select(*LINE_KEY, "date", "year_month", "total_amount")
-        with cached(arriving) as lines, cached(self._gains(lines, batch_id)) as gains:
-            changes = self._changes(gains, batch_id)
-            buckets = self.users.partitions_of(self._stamp(gains, batch_id))
-            stored = self.users.read(buckets).join(gains.select("user_id").distinct(), "user_id", "left_semi")
-            totals = (
-                changes.unionByName(stored.select(*changes.columns))
-                .groupBy("user_id")
-                .agg(
-                    F.min("first_date").alias("first_date"),
-                    F.max("last_date").alias("last_date"),
-                    F.sum("frequency").alias("frequency"),
-                    F.sum("amount").alias("amount"),
+        with cached(batch.where(~F.col("opens_order").eqNullSafe(False))) as rows:
+            # Spark keeps the state of a batch only if all its partitions are read.
+            rows.count()
+            lines = dated(clean_lines(rows, keep=["raw_time"])).select(*LINE_KEY, "date", "year_month", "total_amount")
+            opened = rows.where("opens_order").select(*_ORDER_KEY)
+            if batch_id == 0:
+                known = batch.sparkSession.read.schema(_ORDERS).parquet(self.history_orders)
+                opened = opened.join(known, _ORDER_KEY, "left_anti")
+            with cached(lines), cached(self._gains(lines, batch_id)) as gains:
+                additions = gains.select("user_id", "date", "date", F.lit(0), "gain").union(
+                    opened.select("user_id", F.lit(None), F.lit(None), F.lit(1), F.lit(0.0))
                 )
-            )
-            self.users.upsert(self._stamp(totals, batch_id), ["user_id"], -F.col("batch_id"))
-            # A repeated batch appends its lines again, which is harmless: the ledger is only read by key.
-            self.ledger.append(gains.withColumn("batch_id", _batch(batch_id)))
+                totals = merge_totals(additions.toDF("user_id", "first_date", "last_date", "frequency", "amount"))
+                self.users.refresh(totals.withColumn("batch_id", _batch(batch_id)))
+                self._after_update(rows, gains, batch_id)
+                # A repeated batch appends its lines again, which is harmless: the ledger is only read by key.
+                self.ledger.append(gains.withColumn("batch_id", _batch(batch_id)))
+
+    def compact(self, batch_id: int) -> None:
+        """Fold the additions of all earlier batches into the totals, which leaves those with one row per buyer."""
+        earlier = [name for name in self.users.folders() if int(name) < batch_id]
+        folded = merge_totals(self.users.read(earlier))
+        self.users.rewrite(earlier, folded.withColumn("batch_id", _batch(_HISTORY_BATCH)))
+        self.ledger.compact()
 
     def result(self) -> DataFrame:
-        return rfm_from_totals(self.users.read())
+        return rfm_from_totals(merge_totals(self.users.read()))
 
-    def _stamp(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
-        return rows.withColumns({"batch_id": _batch(batch_id), "bucket": bucket})
+    def _after_update(self, rows: DataFrame, gains: DataFrame, batch_id: int) -> None:
+        """Lets a subclass act on a batch once ``users`` has it."""
 
     def _gains(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """The lines that are new or dearer than before, with the ``gain`` in spending that each brings."""
+        """The new or dearer lines, with their ``gain`` in spending and the batch they were last ``counted_in``."""
         earlier = self.ledger.read(self.ledger.partitions_of(lines)).where(F.col("batch_id") < batch_id)
         counted = (
             join_on_key(earlier, lines.select(*LINE_KEY), LINE_KEY, "left_semi")
             .groupBy(*LINE_KEY)
-            .agg(F.max("total_amount").alias("counted"))
+            .agg(F.max("total_amount").alias("counted"), F.max("batch_id").alias("counted_in"))
         )
         so_far = F.coalesce("counted", F.lit(0.0))
         return (
@@ -95,47 +119,86 @@ class UserRfm(TableJob):
             .withColumn("gain", F.col("total_amount") - so_far)
         )
 
-    def _changes(self, gains: DataFrame, batch_id: int) -> DataFrame:
-        """What each order of the batch adds to its buyer's totals."""
-        orders = gains.groupBy(*_ORDER_KEY).agg(
-            F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.sum("gain").alias("amount")
-        )
-        earlier = self.ledger.read().where(F.col("batch_id") < batch_id).select(*LINE_KEY)
-        known = (
-            lookup(earlier, gains.select(*_ORDER_KEY).distinct(), _ORDER_KEY, "left_semi")
-            .select(*_ORDER_KEY, F.lit(True).alias("is_known"))
-            .distinct()
+
+class RfmChanges(UserRfm):
+    """Log the buyers that each day of arrivals changes. Its input is receipts, of one day per batch; see ``replay``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        schema = f"{_TOTALS}, n_new bigint, n_repriced bigint, batch_id bigint, arrival_date date"
+        self.changes = self.table("changes", schema, "arrival_date", "batch_id")
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(accepted_messages(stream))
+
+    def result(self) -> DataFrame:
+        """A day that took several batches, because the archive grew, still has one row per buyer."""
+        latest = (F.max_by(name, "batch_id").alias(name) for name in ("first_date", "last_date", "frequency"))
+        return (
+            self.changes.read()
+            .groupBy("arrival_date", "user_id")
+            .agg(
+                F.sum("n_new").alias("n_new"),
+                F.sum("n_repriced").alias("n_repriced"),
+                *latest,
+                F.round(F.max_by("amount", "batch_id"), 2).alias("monetary"),
+            )
         )
-        is_new = F.isnotnull("order_id") & F.isnull("is_known")
-        return orders.join(known, _ORDER_KEY, "left").select(
-            "user_id", "first_date", "last_date", is_new.cast("long").alias("frequency"), "amount"
+
+    def _after_update(self, rows: DataFrame, gains: DataFrame, batch_id: int) -> None:
+        day = rows.agg(utc_date(F.max("received_at")).cast("string")).first()[0]
+        same_day = (int(name) for name, folder in self.changes.folders().items() if f"/arrival_date={day}/" in folder)
+        counts = gains.groupBy("user_id").agg(
+            F.count_if(F.isnull("counted_in")).alias("n_new"),
+            F.count_if(F.col("counted_in") < min(same_day, default=batch_id)).alias("n_repriced"),
         )
+        totals = merge_totals(self.users.read().join(counts, "user_id", "left_semi"))
+        stamps = {"batch_id": _batch(batch_id), "arrival_date": F.lit(day).cast("date")}
+        self.changes.refresh(counts.join(totals, "user_id").withColumns(stamps))
 
 
 class UserSessions(TableJob):
-    """Keep each buyer's shopping sessions; a late purchase can extend a session or join two.
+    """Keep each buyer's shopping sessions, given a stream of raw rows. A late purchase can extend one or join two.
 
-    Sessions are stored cut at midnight and joined up when they are read. So a batch rebuilds only the days of
-    its own purchases, even for a shared account whose one session never ends.
+    A batch appends a new version of each session that it has a purchase in, counted over that session's days alone.
+    Sessions are stored by their first and last day, so the folder names tell which of them a batch can touch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = sessions.SESSION_GAP_SECONDS) -> None:
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.purchases = self.table(
             "purchases", "user_id string, event_time timestamp, order_id string, product_id string, date date", "date"
         )
-        self.pieces = self.table(
-            "daily_sessions",
+        self.versions = self.table(
+            "sessions",
             "user_id string, session_start timestamp, session_end timestamp, n_orders bigint, n_products bigint, "
-            "date date",
-            "date",
+            "days string",
+            "days",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         columns = self.purchases.schema.names
-        days = self.purchases.append_new(dated(add_time_columns(batch)).select(*columns).distinct(), columns)
-        self.pieces.refresh(daily_sessions(self.purchases.read(days), self.gap_seconds))
+        with cached(dated(add_time_columns(batch)).select(*columns).distinct()) as purchases:
+            self.purchases.append_new(purchases, columns)
+            spans = sessions.purchase_spans(purchases, self.gap_seconds)
+            near = self._stored_on(self.purchases.partitions_of(sessions.session_days(spans, self.gap_seconds)))
+            with cached(sessions.session_days(sessions.grown_sessions(near, spans, self.gap_seconds))) as days:
+                counted = sessions.count_sessions(days, self.purchases.read(self.purchases.partitions_of(days)))
+                ends = (utc_date(F.col(name)).cast("string") for name in ("session_start", "session_end"))
+                self.versions.append(counted.withColumn("days", F.concat_ws("_", *ends)))
+
+    def compact(self, batch_id: int) -> None:
+        """Also drop the versions that later ones have outgrown."""
+        self.versions.rewrite(self.versions.folders(), sessions.latest_sessions(self.versions.read()))
+        self.purchases.compact()
 
     def result(self) -> DataFrame:
-        return join_across_days(self.pieces.read(), self.purchases.read(), self.gap_seconds)
+        return sessions.latest_sessions(self.versions.read()).drop("days")
+
+    def _stored_on(self, days: set[Partition]) -> DataFrame:
+        """Read the sessions that touch one of the days. NumPy's dates, unlike Python's, go on past the year 9999."""
+        wanted = np.array(sorted(days), "datetime64[D]")
+        spans = {name: np.array(name.split("_"), "datetime64[D]") for name in self.versions.folders()}
+        touching = [name for name, (first, last) in spans.items() if ((first <= wanted) & (wanted <= last)).any()]
+        return self.versions.read(touching)

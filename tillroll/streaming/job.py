@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder with their tables and checkpoint, and two ways to run."""
+"""What all streaming jobs share: a folder with their tables and checkpoint, and the ways to run them."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -6,9 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.functions.times import SECONDS_PER_DAY
+from tillroll.session import setting
 from tillroll.sources import files
+from tillroll.sources.feed import lay_out_slices, stream_feed
 from tillroll.sources.partitioned import PartitionedTable
 
+# Keyed state lives on the executors' disks, not in their heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A streaming job that lives in ``folder``. Started again on that folder, it resumes where it stopped."""
@@ -28,19 +34,38 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"1 minute"``, or else stop when the input is used up."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def replay(self, archive: DataFrame, slice_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+        """Run over archived receipts by their time of arrival, one slice of time per batch, and return the result.
+
+        It suits a job whose input is the receipts themselves. Slices that an earlier replay took are skipped.
+        """
+        inbox = f"{self.folder}/inbox"
+        waiting, slices = lay_out_slices(archive, inbox, slice_seconds)
+        # Batches without data would move a watermark at moments that depend on timing.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            query = self.start(stream_feed(self.spark, f"{inbox}/*"), every="0 seconds")
+        try:
+            query.processAllAvailable()
+            for name in slices:
+                files.move(self.spark, waiting, inbox, [name])
+                # The first wait can end on a look at the inbox that began before the slice was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return self.result()
+
     def prepare_once(self, step: Callable[[], None]) -> None:
         """Run a set-up step, such as fitting on the history, unless an earlier run on this folder finished it."""
-        marker = f"{self.folder}/_PREPARED"
-        if not files.exists(self.spark, marker):
-            step()
-            files.touch(self.spark, marker)
+        files.run_once(self.spark, f"{self.folder}/_PREPARED", step)
 
 
 class TableJob(StreamJob):
@@ -74,8 +99,12 @@ class TableJob(StreamJob):
         self._tables.append(PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
         return self._tables[-1]
 
+    def compact(self, batch_id: int) -> None:
+        """Tidy the tables up after a batch, which may still be repeated."""
+        for table in self._tables:
+            table.compact()
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            for table in self._tables:
-                table.compact()
+            self.compact(batch_id)

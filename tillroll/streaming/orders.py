@@ -3,7 +3,7 @@
 The raw rows come from ``accepted_messages`` or ``stream_exports``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +24,13 @@ _RAW_TEXTS = ("raw_time", "raw_brand", "category_code")
 class CleanOrders(TableJob):
     """Keep the table that batch cleaning would give for all rows so far.
 
-    By default each month folder has one folder per day, so that a correction rewrites a day, not a month.
+    Each month folder has one folder per day, so that a correction rewrites a day, not a month.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ("year_month", "date")) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         raw_texts = ", ".join(f"{name} string" for name in _RAW_TEXTS)
-        self.lines = self.table("lines", f"{CLEAN_SCHEMA}, {raw_texts}", *partition_by)
+        self.lines = self.table("lines", f"{CLEAN_SCHEMA}, {raw_texts}", "year_month", "date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch)

@@ -2,21 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_event_time
 from tillroll.operators.cleaning import dated
 from tillroll.schema import RAW_COLUMNS, RAW_KEY, RAW_SCHEMA
-from tillroll.session import SHUFFLE_PARTITIONS_SETTING, setting, shuffle_partitions
-from tillroll.sources.feed import accepted_messages, replay_in_arrival_order, stream_feed
+from tillroll.sources.feed import accepted_messages
 from tillroll.streaming.job import StreamJob
 
 HORIZON_SECONDS = 2 * SECONDS_PER_HOUR
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# What one state partition should take on in one batch of a replay.
-_MIN_ROWS_PER_PARTITION = 50_000
-_MAX_ROWS_PER_PARTITION = 1_000_000
 # A watermark starts at 1970 and would drop earlier times unseen, so it follows a clock set 2,000 years ahead.
 _CLOCK_LEAD_SECONDS = 2000 * 366 * SECONDS_PER_DAY
 
@@ -25,7 +20,8 @@ class RecentDedup(StreamJob):
     """Append each order line once, and forget it when purchases have moved on by ``horizon_seconds``.
 
     A copy that arrives after its line is forgotten lies behind the watermark and is dropped, so no line is ever
-    passed twice. A line whose first message is that late is dropped too; ``CleanOrders`` keeps those.
+    passed twice. A line whose first message is that late is dropped too; ``CleanOrders`` keeps those. Between
+    the batches of a ``replay``, the state holds the lines of one slice and of the horizon before it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon_seconds: int = HORIZON_SECONDS) -> None:
@@ -46,23 +42,5 @@ class RecentDedup(StreamJob):
             .option("path", self.lines_path)
         )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
-            return super().start(stream, every)
-
-    def replay(self, archive: DataFrame, rows_per_slice: int | None = None) -> DataFrame:
-        """Run over archived receipts in their order of arrival, one slice per batch, and return the result."""
-        partitions = min(shuffle_partitions(self.spark), archive.count() // _MIN_ROWS_PER_PARTITION + 1)
-        inbox = f"{self.folder}/inbox"
-        stream = stream_feed(self.spark, f"{inbox}/*")
-        slices = replay_in_arrival_order(archive, inbox, rows_per_slice or partitions * _MAX_ROWS_PER_PARTITION)
-        with setting(self.spark, SHUFFLE_PARTITIONS_SETTING, partitions):
-            # The first run also takes a slice that an earlier replay copied but did not get to process.
-            next(slices, None)
-            self.catch_up(stream)
-            for _ in slices:
-                self.catch_up(stream)
-        return self.result()
-
     def result(self) -> DataFrame:
         return self.spark.read.schema(f"message_id bigint, {RAW_SCHEMA}").parquet(self.lines_path)
