@@ -1,4 +1,5 @@
 import math
+import shutil
 
 import pytest
 from pyspark.ml.linalg import VectorUDT
@@ -7,6 +8,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.shop import EDGE_EXPORT, HEADER
 from tillroll import cli
 from tillroll.models.encoding import FeatureModel
+from tillroll.plans.features import decode_stored_indexes
 from tillroll.plans.prepare import prepare_orders, profile_and_prepare_orders
 from tillroll.schema import PREPARED_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from tillroll.session import shuffle_partitions
@@ -32,7 +34,7 @@ def prepared(spark, edge_exports, tmp_path_factory):
 
 def test_exports_are_read_leniently(spark, tmp_path):
     # Lines damaged on purpose for the test.
-    text = '\n \t\nAny,Header\nt,007,"",,"a,b"," say \\"hi\\" ", 1e1 ,ü\r\n\nt,o\nt,o,p,c,k, ,12f,u,extra\n'
+    text = '\n \t\nAny,Header\nt,007,"",,"a,b"," say \\"hi\\" ", 1e1 ,ü\r\n\nt,o\nt,o,p,c,k, ,12x,u,extra\n'
     raw = read_exports(spark, write_exports(tmp_path, f"{text}{HEADER}\n", HEADER))
     assert raw.dtypes == list(RAW_TYPES.items())
     assert rows_of(raw) == [
@@ -43,6 +45,11 @@ def test_exports_are_read_leniently(spark, tmp_path):
     ]
 
 
+def test_a_line_with_very_many_extra_fields_is_read(spark, tmp_path):
+    exports = write_exports(tmp_path, f"{HEADER}\nt,o,p,c,k,b,1,u{',x' * 100_000}\n")
+    assert rows_of(read_exports(spark, exports)) == [("t", "o", "p", "c", "k", "b", 1.0, "u")]
+
+
 def test_the_job_counts_each_stage_and_restores_the_session(spark, prepared):
     assert prepared.counts == {"raw": 18, "after_missing": 13, "after_dedup": 10, "clean": 8}
     assert shuffle_partitions(spark) == 8
@@ -85,6 +92,21 @@ def test_the_job_refuses_to_replace_its_own_input(spark, tmp_path):
         prepare_orders(spark, write_exports(tmp_path / "exports", EDGE_EXPORT), f"file:{tmp_path}/")
 
 
+def test_the_job_refuses_an_output_inside_its_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="lies inside the input"):
+        prepare_orders(spark, write_exports(tmp_path, EDGE_EXPORT), f"{tmp_path}/processed")
+
+
+def test_a_copy_of_the_dataset_decodes_its_own_indexes_until_it_is_prepared_anew(spark, prepared, tmp_path):
+    copy = str(shutil.copytree(prepared.table.path, tmp_path / "copy"))
+    brands = decode_stored_indexes(spark, copy).where("feature = 'brand'").drop("feature")
+    assert sorted(rows_of(brands)) == [(0.0, "acme", 3), (1.0, "bolt", 2), (2.0, "cora", 2), (3.0, "unknown", 1)]
+    other = write_exports(tmp_path / "exports", f'{HEADER}\nt,o,p,c, ,"ё,\t\\"x",1,u')
+    prepare_orders(spark, other, copy, partitions=1)
+    decoded = rows_of(decode_stored_indexes(spark, copy))
+    assert sorted(decoded) == [("brand", 0.0, 'ё,\t"x', 1), ("category", 0.0, "", 1)]
+
+
 def test_the_analysts_report(spark, edge_exports, tmp_path):
     report = {}
     for section, item, value in rows_of(profile_and_prepare_orders(spark, edge_exports, str(tmp_path), partitions=2)):
@@ -124,6 +146,25 @@ def test_the_run_command_stores_a_result(spark, small_tables, tmp_path):
         cli.main(["run", "quality.stage_funnel", "--input", small_tables, "--output", str(tmp_path)])
 
 
+def test_the_explore_command_gives_the_same_charts_for_exports_and_their_dataset(edge_exports, prepared, capsys):
+    def explore(*arguments):
+        assert cli.main(["explore", "--input", *arguments]) == 0
+        return set(capsys.readouterr().out.splitlines())
+
+    of_exports = explore(f"{edge_exports}/export-0.csv")
+    assert of_exports > {"null_pct\tprice\t16.67", "duplicates\tremoved_pct\t23.08", "price_range\thi\t100.0"}
+    assert of_exports > {"brand\tacme\t3.0", "month\t2020-04\t250.0", "category\tkids\t37.5", "price\t60\t2.0"}
+    charts = {text for text in of_exports if not text.startswith(("null_pct", "duplicates"))}
+    assert explore(prepared.table.path) == charts
+    assert "brand\tacme\t3.0" not in explore(edge_exports, "--sample")
+
+
+@pytest.mark.parametrize("plan, shown", [("quality.null_profile", "16.67"), ("exploration.explore_sample", "panel")])
+def test_plans_on_the_history_also_run_on_a_folder_of_exports(spark, edge_exports, capsys, plan, shown):
+    assert cli.main(["run", plan, "--input", edge_exports]) == 0
+    assert shown in capsys.readouterr().out
+
+
 def test_the_list_command_describes_every_plan(capsys):
     assert cli.main(["list"]) == 0
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(cli.available_plans())

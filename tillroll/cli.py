@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.encoding import NoCleanLinesError
 from tillroll.plans import cleaning, customers, exploration, features, learning, live, prepare, quality, sales, storage
+from tillroll.plans.inputs import holds_exports
 from tillroll.session import build_session
 from tillroll.sources.files import refuse_overlap
 
@@ -43,10 +44,15 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     report.show(_SHOWN_ROWS, truncate=False)
 
 
+def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
+    for section, item, value in exploration.explore_exports(spark, args.input, sample=args.sample).collect():
+        print(f"{section}\t{item}\t{value}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     plan = available_plans()[args.plan]
     if args.output:
-        refuse_overlap(spark, args.input, args.output)
+        refuse_overlap(spark, args.input, args.output, allow_inside=not holds_exports(spark, args.input))
         plan = partial(plan, output=args.output)
     result = plan(spark, args.input)
     if args.result:
@@ -65,15 +71,20 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     csv_job.add_argument("--partitions", type=int, default=prepare.DEFAULT_PARTITIONS, help="partitions per shuffle")
 
     command = commands.add_parser("prepare", parents=[csv_job], help="turn CSV exports into the prepared dataset")
-    command.add_argument("--model", help="folder in which to save the fitted encoding")
+    command.add_argument("--model", help="folder for a further copy of the fitted encoding")
     command.set_defaults(action=_prepare)
 
     command = commands.add_parser("profile", parents=[csv_job], help="like prepare, and print a report on the data")
     command.set_defaults(action=_profile)
 
+    command = commands.add_parser("explore", help="print nulls, duplicates and chart data without preparing anything")
+    command.add_argument("--input", required=True, help="CSV file, folder or pattern, or a prepared dataset")
+    command.add_argument("--sample", action="store_true", help="draw the charts from a repeatable 5%% sample")
+    command.set_defaults(action=_explore)
+
     command = commands.add_parser("run", help="run one plan")
     command.add_argument("plan", choices=available_plans(), metavar="PLAN", help="a name from the list command")
-    command.add_argument("--input", required=True, help="folder that the plan reads")
+    command.add_argument("--input", required=True, help="data folder; plans on the history also take CSV exports")
     command.add_argument("--output", help="folder for the tables that the plan keeps, if it keeps any")
     command.add_argument("--result", help=f"new Parquet folder for the result; otherwise {_SHOWN_ROWS} rows are shown")
     command.set_defaults(action=_run)

@@ -61,13 +61,20 @@ def top_shares(df: DataFrame, column: str, k: int = 10) -> DataFrame:
     )
 
 
-def chart_panels(lines: DataFrame) -> DataFrame:
-    """Return the data of four charts as ``(panel, item, value)``: prices, brands, months and categories."""
+def chart_panels(lines: DataFrame, with_price_range: bool = False) -> DataFrame:
+    """Return the data of four charts as ``(panel, item, value)``: prices, brands, months and categories.
+
+    ``with_price_range`` adds where the first price bin starts and the last one ends.
+    """
     lines = materialize(lines.select("price", "total_amount", "brand", "year_month", "category_level1"))
+    bins = clipped_histogram(lines, "price")
     panels = {
-        "price": clipped_histogram(lines, "price").select("bin", "n_rows"),
+        "price": bins.select("bin", "n_rows"),
         "brand": top_values(lines, "brand"),
         "month": monthly_revenue(lines),
         "category": top_shares(lines, "category_level1").drop("n_rows"),
     }
+    if with_price_range:
+        ends = bins.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        panels["price_range"] = ends.dropna().unpivot([], None, "item", "value")
     return stack_sections("panel", panels)

@@ -23,6 +23,7 @@ from tillroll.schema import CLEAN_COLUMNS, DEFAULTS, LABELS, RAW_COLUMNS, RAW_KE
 from tillroll.workspace import materialize
 
 STAGES = ("raw", "after_missing", "after_dedup", "clean")
+NULL_TALLIES = {name: f"n_null_{name}" for name in RAW_COLUMNS if name not in RAW_KEY}
 
 
 def row_count(df: DataFrame, label: str) -> DataFrame:
@@ -37,10 +38,12 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Count the nulls of every column in one scan, worst column first. NaN and empty text are not null."""
-    counts = df.agg(
-        F.count("*").alias("n_rows"), F.array(*(F.count_if(F.isnull(name)) for name in df.columns)).alias("nulls")
-    )
-    columns = [(name, F.col("nulls")[index]) for index, name in enumerate(df.columns)]
+    return _null_report(df, F.count("*"), {name: F.count_if(F.isnull(name)) for name in df.columns})
+
+
+def _null_report(df: DataFrame, n_rows: Column, nulls: dict[str, Column]) -> DataFrame:
+    counts = df.agg(n_rows.alias("n_rows"), F.array(*nulls.values()).alias("nulls"))
+    columns = [(name, F.coalesce(F.col("nulls")[index], F.lit(0))) for index, name in enumerate(nulls)]
     return (
         counts.select("n_rows", as_rows(("column_name", "null_count"), columns))
         .select("column_name", "null_count", percent(F.col("null_count"), F.col("n_rows"), 2).alias("null_pct"))
@@ -56,34 +59,47 @@ def missing_report(raw: DataFrame, required: Sequence[str] = REQUIRED) -> DataFr
 
 def dedup_report(df: DataFrame, key: Sequence[str] = RAW_KEY) -> DataFrame:
     """Count the rows before and after keeping one per key, and the share that goes."""
+    return _dedup_report(count_rows(df, *key), "n_rows")
+
+
+def _dedup_report(keys: DataFrame, n_copies: str) -> DataFrame:
     removed = F.col("n_before") - F.col("n_after")
-    return (
-        count_rows(df, *key)
-        .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_before"), F.count("*").alias("n_after"))
-        .withColumns({"removed": removed, "removed_pct": percent(removed, F.col("n_before"), 2)})
-    )
+    counts = keys.agg(F.coalesce(F.sum(n_copies), F.lit(0)).alias("n_before"), F.count("*").alias("n_after"))
+    return counts.withColumns({"removed": removed, "removed_pct": percent(removed, F.col("n_before"), 2)})
 
 
 def tally_lines(raw: DataFrame) -> DataFrame:
     """Return one row per raw key: how many rows it has, how many are complete, and the surviving values.
 
-    Both the stage counts and the clean lines follow from this table, so a job that wants both scans and
+    The quality reports and the clean lines all follow from this table, so a job that wants several scans and
     shuffles its input once. ``price`` is null where no copy is complete.
     """
     complete = is_complete(raw)
+    labels = [F.coalesce(name, F.lit(DEFAULTS[name])).alias(name) for name in ("brand", "category_code")]
     return (
-        fill_defaults(raw)
-        .groupBy(*RAW_KEY)
+        raw.groupBy(*RAW_KEY)
         .agg(
             F.count("*").alias("n_copies"),
             F.count_if(complete).alias("n_complete"),
             F.max(F.when(complete, F.col("price"))).alias("price"),
-            F.min(F.when(complete, copy_rank("brand", "category_code"))).alias("best"),
+            F.min(F.when(complete, copy_rank(*labels))).alias("best"),
+            *(F.count_if(F.isnull(name)).alias(tallied) for name, tallied in NULL_TALLIES.items()),
         )
-        .select(*RAW_KEY, "n_copies", "n_complete", "price", "best.brand", "best.category_code")
+        .select(*RAW_KEY, "n_copies", "n_complete", "price", "best.brand", "best.category_code", *NULL_TALLIES.values())
     )
 
 
+def tallied_null_profile(tally: DataFrame) -> DataFrame:
+    """Return the ``null_profile`` of the raw rows, given the result of ``tally_lines``."""
+    nulls = {name: F.sum(NULL_TALLIES.get(name, F.when(F.isnull(name), F.col("n_copies")))) for name in RAW_COLUMNS}
+    return _null_report(tally, F.sum("n_copies"), nulls)
+
+
+def tallied_dedup_report(tally: DataFrame) -> DataFrame:
+    """Return the ``dedup_report`` of the complete raw rows, given the result of ``tally_lines``."""
+    return _dedup_report(tally.where(F.col("n_complete") > 0), "n_complete")
+
+
 def tallied_clean_lines(tally: DataFrame) -> DataFrame:
     """Return the clean lines within the result of ``tally_lines``."""
     return derive_columns(keep_positive(tally)).select(*CLEAN_COLUMNS)

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import exploration, quantiles, sketches
+from tillroll.operators import exploration, quality, quantiles, sketches
 from tillroll.operators.cleaning import dated
 from tillroll.operators.ranking import top_values
+from tillroll.operators.reshape import stack_sections
 from tillroll.plans.inputs import clean_history
-from tillroll.schema import LINE_KEY
+from tillroll.schema import LINE_IDS, LINE_KEY
+from tillroll.sources import files
+from tillroll.sources.csv_exports import read_exports
+from tillroll.sources.monthly import read_by_month
+from tillroll.workspace import store
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +71,26 @@ def explore_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.chart_panels(seeded_sample(spark, data_dir))
 
 
+def explore_exports(spark: SparkSession, path: str, *, sample: bool = False) -> DataFrame:
+    """Null and duplicate percentages and the data of the four charts, from one scan of CSV exports.
+
+    Given a prepared dataset instead, it gives the charts alone. With ``sample``, the charts show 5% of the lines.
+    """
+
+    def charts(lines: DataFrame) -> DataFrame:
+        lines = exploration.seeded_sample(lines, LINE_IDS) if sample else lines
+        return exploration.chart_panels(lines, with_price_range=True).withColumnRenamed("panel", "section")
+
+    if not files.is_file(spark, path) and files.glob(spark, f"{path}/year_month=*/*.parquet"):
+        return charts(read_by_month(spark, path))
+    tally = store(quality.tally_lines(read_exports(spark, path)), "line-tally")
+    sections = {
+        "null_pct": quality.tallied_null_profile(tally).drop("null_count"),
+        "duplicates": quality.tallied_dedup_report(tally).unpivot([], None, "item", "value"),
+    }
+    return stack_sections("section", sections).union(charts(quality.tallied_clean_lines(tally)))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th price percentile per first-level category and overall."""
     return sketches.approx_percentiles(clean_history(spark, data_dir), "price", "category_level1")

@@ -1,25 +1,31 @@
 """The feature encoding of the order history, its fitted parts, and its use on later deliveries."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models import encoding
+from tillroll.models import encoded_dataset, encoding
 from tillroll.models.encoding import FeatureModel, LabelIndex
+from tillroll.operators.deliveries import latest_versions
 from tillroll.operators.ranking import count_rows
 from tillroll.plans.inputs import clean_history, delivered_lines
 from tillroll.schema import LABELS, LINE_IDS, MEASURES, PREPARED_COLUMNS
+from tillroll.sources.monthly import read_by_month
 from tillroll.sources.tables import replace_table
-from tillroll.workspace import materialize, new_folder
+from tillroll.workspace import materialize, new_folder, store
+
+logger = logging.getLogger(__name__)
 
 
 def encode_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen prepared columns: each clean line with its label indexes and scaled five-slot vector."""
-    lines = materialize(clean_history(spark, data_dir))
+    lines = store(clean_history(spark, data_dir), "clean-lines")
     return FeatureModel.fit(lines).transform(lines).select(*PREPARED_COLUMNS)
 
 
 def _indexed(lines: DataFrame, labels: tuple[str, ...] = LABELS, weight: Column | int = 1) -> DataFrame:
-    lines = materialize(lines)
+    lines = store(lines, "labelled-lines")
     return LabelIndex(materialize(encoding.label_dictionary(lines, labels, weight))).transform(lines, labels)
 
 
@@ -75,3 +81,19 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each delivery has moved from the history's model, for deciding when to refit."""
     model = FeatureModel.fit(clean_history(spark, data_dir))
     return encoding.drift(model.transform(delivered_lines(spark, data_dir)), model, "delivery_date")
+
+
+def refit_and_reencode(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Replace ``output`` with history and deliveries under the history's model, refit, and show which indexes moved."""
+    path = output or new_folder(spark, "refitted-orders")
+    history = store(clean_history(spark, data_dir, keep=["raw_time"]), "clean-lines")
+    earlier = FeatureModel.fit(history)
+    lines = latest_versions(history.unionByName(delivered_lines(spark, data_dir), allowMissingColumns=True))
+    encoded_dataset.write_encoded(lines, earlier, path)
+    logger.info("Months encoded anew: %s", sorted(encoded_dataset.refit(spark, path), key=str))
+    return encoded_dataset.index_moves(read_by_month(spark, path), earlier)
+
+
+def decode_stored_indexes(spark: SparkSession, dataset: str) -> DataFrame:
+    """The brand or category behind each index of a prepared dataset, given only its folder, with its lines."""
+    return encoded_dataset.decode_indexes(spark, dataset)

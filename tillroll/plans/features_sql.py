@@ -73,3 +73,23 @@ FEATURE_DRIFT = f"""{HISTORY_MODEL}
         count(*) FILTER (unseen_category) AS n_unseen_category, avg(features_scaled[1]) AS price_shift,
         avg(features_scaled[4]) AS brand_shift, avg(features_scaled[5]) AS category_shift
     FROM {encoded(DELIVERED)} GROUP BY 1"""
+
+_MERGED = f"""(
+    SELECT * FROM (FROM {HISTORY} UNION ALL BY NAME FROM {DELIVERED})
+    QUALIFY row_number() OVER (
+        PARTITION BY raw_time, order_id, product_id, user_id ORDER BY delivery_date DESC NULLS LAST) = 1)"""
+
+REFIT_AND_REENCODE = f"""
+    WITH earlier AS ({LABEL_INDEXES}),
+    lines AS ({fitted_on(_MERGED)} SELECT * FROM {encoded("training")}),
+    labelled AS (
+        SELECT year_month, unnest(['brand', 'category']) AS feature, unnest([brand, category]) AS label,
+            unnest([brand_idx, category_idx]) AS new_idx, unnest(features_scaled[4:5]) AS slot, features_scaled
+        FROM lines),
+    compared AS (
+        SELECT *, coalesce(label_idx, n_labels) AS old_idx
+        FROM labelled LEFT JOIN earlier USING (feature, label)
+        JOIN (SELECT feature, count(*) AS n_labels FROM earlier GROUP BY 1) USING (feature))
+    SELECT year_month, feature, label, count(*) AS n_rows, old_idx, new_idx, old_idx <> new_idx AS moved,
+        max(slot) AS new_scaled, avg(features_scaled[1]) AS mean_scaled_price
+    FROM compared GROUP BY year_month, feature, label, old_idx, new_idx"""

@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.deliveries import clean_deliveries
-from tillroll.sources.tables import read_table
+from tillroll.sources import files
+from tillroll.sources.csv_exports import read_exports
+from tillroll.sources.tables import read_table, table_path
+
+
+def holds_exports(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a file, or a folder with CSV files and no ``order_lines`` table."""
+    if files.is_file(spark, path):
+        return True
+    return not files.exists(spark, table_path(path, "order_lines")) and bool(files.glob(spark, f"{path}/*.csv*"))
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order history as it was exported."""
+    """The order history as it was exported: the table ``order_lines``, or the CSV exports given in its place."""
+    if holds_exports(spark, data_dir):
+        return read_exports(spark, data_dir)
     return read_table(spark, data_dir, "order_lines")
 
 

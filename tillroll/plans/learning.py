@@ -1,8 +1,10 @@
 """Models learned from the clean order history."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import clustering
+from tillroll.models import clustering, price
 from tillroll.models.category import CategoryModel
 from tillroll.models.recommend import backtest_recommendations
 from tillroll.models.repeat_purchase import backtest_repeat_purchase
@@ -10,7 +12,10 @@ from tillroll.operators.cleaning import add_time_columns, valid_rows
 from tillroll.plans.customers import rfm_metrics
 from tillroll.plans.features import encode_order_features
 from tillroll.plans.inputs import clean_history, delivered_lines, raw_history
-from tillroll.schema import LINE_IDS
+from tillroll.schema import LABELS, LINE_IDS
+from tillroll.workspace import store
+
+logger = logging.getLogger(__name__)
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +43,11 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each buyer, learned from all but the last 90 days."""
     return backtest_recommendations(clean_history(spark, data_dir))
+
+
+def cross_validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line with the price that its brand and category suggest, learned without its own third of the days."""
+    columns = (*LINE_IDS, *LABELS, "price", "fold", "features_scaled", "predicted_price")
+    estimates = store(price.cross_validate(clean_history(spark, data_dir)).select(*columns), "price-estimates")
+    logger.info("Mean squared log error by fold: %s", dict(sorted(price.fold_errors(estimates).collect())))
+    return estimates

@@ -3,21 +3,21 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.models.encoded_dataset import write_encoded
 from tillroll.models.encoding import FeatureModel
 from tillroll.operators.exploration import describe_numeric
-from tillroll.operators.quality import null_profile, row_count, stage_funnel, tallied_clean_lines, tally_lines
+from tillroll.operators.quality import row_count, stage_funnel, tallied_clean_lines, tallied_null_profile, tally_lines
 from tillroll.operators.ranking import top_values
 from tillroll.operators.reshape import literal_rows, stack_sections
-from tillroll.schema import MEASURES, PREPARED_COLUMNS
+from tillroll.schema import MEASURES
 from tillroll.session import SHUFFLE_PARTITIONS_SETTING, setting
 from tillroll.sources.csv_exports import read_exports
 from tillroll.sources.files import refuse_overlap
-from tillroll.sources.monthly import write_by_month
 from tillroll.sources.partitioned import PartitionedTable
-from tillroll.workspace import materialize
+from tillroll.workspace import store
 
 # Shuffle partitions of the batch job, unless the caller sizes them to the input.
 DEFAULT_PARTITIONS = 200
@@ -27,11 +27,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PreparedOrders:
-    """What a run leaves: the stored ``table``, the ``model`` that encoded it and the rows left per stage."""
+    """What a run leaves: the stored ``table``, its ``model``, the rows left per stage and the raw ``nulls``."""
 
     table: PartitionedTable
     model: FeatureModel
     counts: dict[str, int]
+    nulls: DataFrame
 
     def read(self) -> DataFrame:
         """Read the dataset with ``features_scaled`` as a plain array; ``table.read`` gives the ML vector."""
@@ -39,19 +40,18 @@ class PreparedOrders:
 
 
 def prepare_rows(raw: DataFrame, output_path: str) -> PreparedOrders:
-    """Clean and encode raw rows, and replace everything at ``output_path`` with the result.
+    """Clean and encode raw rows, and replace everything at ``output_path`` with the result and its model.
 
     The input is scanned once. Without any clean line, ``NoCleanLinesError`` is raised before the target is touched.
     """
-    tally = materialize(tally_lines(raw))
+    tally = store(tally_lines(raw), "line-tally")
     counts = {row["stage"]: row["n_rows"] for row in stage_funnel(tally).collect()}
     logger.info("Rows left after each stage: %s", counts)
     lines = tallied_clean_lines(tally)
     model = FeatureModel.fit(lines)
-    encoded = model.transform(lines).withColumn("features_scaled", array_to_vector("features_scaled"))
-    table = write_by_month(encoded.select(*PREPARED_COLUMNS), output_path, expected_rows=counts["clean"])
+    table = write_encoded(lines, model, output_path, counts["clean"])
     logger.info("Stored and verified %d lines in %s", counts["clean"], output_path)
-    return PreparedOrders(table, model, counts)
+    return PreparedOrders(table, model, counts, tallied_null_profile(tally))
 
 
 def prepare_orders(
@@ -71,12 +71,11 @@ def profile_and_prepare_orders(
     The sections are the nulls of the raw columns, the rows per stage and as read back, the leading brands and
     categories, and the statistics of each measure.
     """
-    nulls = materialize(null_profile(read_exports(spark, input_path)).drop("null_pct"))
     prepared = prepare_orders(spark, input_path, output_path, partitions)
     stored = prepared.table.read()
     stages = literal_rows(spark, ("stage", "n_rows"), prepared.counts.items())
     sections = {
-        "nulls": nulls,
+        "nulls": prepared.nulls.drop("null_pct"),
         "rows": stages.union(row_count(stored, "read_back")),
         "top_brand": top_values(stored, "brand"),
         "top_category": top_values(stored, "category_level1"),
