@@ -15,6 +15,7 @@ NEED_A_FIT = {
     "scaler_statistics",
     "encode_deliveries",
     "feature_drift",
+    "refit_and_reencode",
     "encode_features",
     "prepared_history",
 }
