@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tillroll.operators.joins import BROADCAST_LIMIT_SETTING, lookup
+from tillroll.operators.joins import BROADCAST_LIMIT_SETTING, lookup, total_bytes
 from tillroll.operators.ranking import running_totals, top_values
 from tillroll.session import setting
 
@@ -58,3 +58,8 @@ def test_the_broadcast_check_counts_the_length_of_texts(spark):
         short, long = (shop.columns(spark, id=[1], label=["x" * length]) for length in (900, 1100))
         assert "Broadcast" in physical_plan(lookup(spark.range(9), short, ["id"]))
         assert "Broadcast" not in physical_plan(lookup(spark.range(9), long, ["id"]))
+
+
+def test_binary_values_count_towards_the_size_of_a_broadcast(spark):
+    table = spark.range(3).select(F.lit(bytes(1000)).alias("payload"))
+    assert table.agg(total_bytes(table)).first()[0] >= 3000

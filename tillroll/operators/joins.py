@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillroll.operators.sketches import approx_frequent_values
 from tillroll.session import shuffle_partitions
@@ -59,7 +59,7 @@ def total_bytes(table: DataFrame) -> Column:
     """Return an aggregate for the uncompressed size of the rows of ``table``."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long")
     for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
