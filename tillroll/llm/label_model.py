@@ -34,6 +34,8 @@ class LabelModel:
         balance = votes @ np.where(says, 1.0, -1.0)
         belief = np.select([balance > 1, balance == 1], [0.95, 0.5], 0.02)
         for _ in range(_ITERATIONS):
+            # Known labels speak for the unlabelled texts with the same votes, which would otherwise outnumber them.
+            belief = (belief + n_known[:, 1]) / (1 + n_known.sum(1))
             weights = n_known + n_unlabelled[:, None] * np.stack([1 - belief, belief], axis=1)
             prior = (weights.sum(0) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
             joint = np.stack([_pair_shares(votes, of_class) for of_class in weights.T])

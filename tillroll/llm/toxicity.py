@@ -16,39 +16,30 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import as_lists, flatten, text_portions
 from tillroll.llm.frames import is_drawn, whole_text
-from tillroll.llm.label_model import LabelModel, sigmoid
-from tillroll.llm.terms import Words, decisive_terms, telling_terms
+from tillroll.llm.label_model import LabelModel
+from tillroll.llm.term_classifier import TermClassifier, TermCounts, count_terms
+from tillroll.llm.terms import decisive_terms, telling_terms
 from tillroll.llm.voters import MAX_VOTERS, UNLISTED, Panel
 from tillroll.operators.joins import lookup
 from tillroll.workspace import materialize, store
 
 _MINED_LEXICONS = 6
-_TRAINING_STEPS = 400
-_LEARNING_RATE = 0.2
-_L2_PENALTY = 0.1
-_TYPICAL_WORDS = 500
-# The log odds of a text before anything is learnt.
-_INITIAL_BIAS = -3.0
+_DROPOUT = 0.25
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over ``terms``, with the panel and label model that taught it.
-
-    ``weights`` has one entry per term, then one for the length of the text, then the bias.
-    """
+    """A linear ``classifier``, with the ``panel`` and the ``label_model`` that taught it."""
 
     panel: Panel
     label_model: LabelModel
-    terms: list[str]
-    weights: np.ndarray
+    classifier: TermClassifier
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that a whole text is toxic. A null text scores like an empty one, by the bias."""
+        """Return the probability that a whole text is toxic. A null text scores like an empty one, below 0.05."""
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            row, feature, value = _features(texts, self.terms)
-            return pa.array(sigmoid(np.bincount(row, value * self.weights[feature], len(texts))))
+            return pa.array(self.classifier.predict(texts))
 
         return _over_texts(toxicity, "double", text)
 
@@ -94,7 +85,10 @@ def fit_toxicity(
     sample = texts.where(is_drawn("text", training_rows, n_texts))
     sample = store(sample.select("text", _over_texts(posterior, "double", "text").alias("toxic")), "training-texts")
     terms = list(dict.fromkeys([*telling_terms(sample, max_terms), *panel.terms]))
-    return ToxicityModel(panel, label_model, terms, _train(sample, terms, training_rows))
+    # Dropout costs some precision, but without labels it is the only way to terms that no voter knows.
+    dropout = _DROPOUT if known is None else 0
+    classifier = TermClassifier.fit(*_examples(sample, terms, training_rows), terms, set(panel.terms), dropout)
+    return ToxicityModel(panel, label_model, classifier)
 
 
 def _over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
@@ -129,38 +123,17 @@ def _fit_label_model(texts: DataFrame, known: DataFrame | None, panel: Panel) ->
     return LabelModel.fit(votes, says, np.maximum(n_all - sum(n_known), 0), np.stack(n_known, axis=1)), int(n_all.sum())
 
 
-def _features(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return row, column and value of a sparse matrix: damped term counts, the damped length, and a constant."""
-    words, rows = Words(texts), np.arange(len(texts))
-    row, term, count = words.find(terms)
-    return (
-        np.concatenate([row, rows, rows]),
-        np.concatenate([term, np.full(len(rows), len(terms)), np.full(len(rows), len(terms) + 1)]),
-        np.concatenate([np.log2(1 + count), np.log1p(words.n_words / _TYPICAL_WORDS), np.ones(len(rows))]),
-    )
-
-
-def _train(sample: DataFrame, terms: list[str], max_rows: int) -> np.ndarray:
-    """Minimise the penalised cross-entropy with the posterior labels by Adam. No term may excuse a text."""
-
-    def features(texts: pa.Array) -> pa.Array:
-        row, feature, value = _features(texts, terms)
-        order, lengths = np.argsort(row, kind="stable"), np.bincount(row)
-        return pa.StructArray.from_arrays([as_lists(x[order], lengths) for x in (feature, value)], ["feature", "value"])
-
-    sparse = _over_texts(features, "feature array<long>, value array<double>", "text")
-    examples = sample.select(F.xxhash64("text").alias("hash"), "toxic", sparse.alias("sparse")).distinct()
-    examples = examples.orderBy("hash").limit(max_rows).select("toxic", "sparse.*").toArrow()
-    (feature, lengths), (value, _) = flatten(examples["feature"]), flatten(examples["value"])
-    row, targets = np.repeat(np.arange(len(lengths)), lengths), examples["toxic"].to_numpy()
-
-    start = np.append(np.zeros(len(terms) + 1), _INITIAL_BIAS)
-    weights, drift, energy = start.copy(), 0.0, 0.0
-    is_term = np.arange(len(start)) < len(terms)
-    for step in range(1, _TRAINING_STEPS + 1):
-        errors = sigmoid(np.bincount(row, value * weights[feature], len(targets))) - targets
-        slope = np.bincount(feature, value * errors[row], len(weights)) + _L2_PENALTY * (weights - start)
-        drift, energy = 0.9 * drift + 0.1 * slope, 0.9 * energy + 0.1 * np.square(slope)
-        weights -= _LEARNING_RATE * (1 - step / _TRAINING_STEPS) * drift / (np.sqrt(energy) + 1e-8)
-        weights[is_term & (weights < 0)] = 0
-    return weights
+def _examples(sample: DataFrame, terms: list[str], max_rows: int) -> tuple[TermCounts, np.ndarray]:
+    """Collect the term counts and the label ``toxic`` of up to ``max_rows`` distinct texts."""
+
+    def term_counts(texts: pa.Array) -> pa.Array:
+        row, term, count, n_words = count_terms(texts, terms)
+        lists = (as_lists(values, np.bincount(row, minlength=len(texts))) for values in (term, count))
+        return pa.StructArray.from_arrays([*lists, n_words], ["term", "count", "n_words"])
+
+    counts = _over_texts(term_counts, "term array<long>, count array<long>, n_words long", "text")
+    examples = sample.select(F.xxhash64("text").alias("hash"), "toxic", counts.alias("counts")).distinct()
+    examples = examples.orderBy("hash").limit(max_rows).select("toxic", "counts.*").toArrow()
+    (term, lengths), (count, _) = flatten(examples["term"]), flatten(examples["count"])
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    return TermCounts(row, term, count, examples["n_words"].to_numpy()), examples["toxic"].to_numpy()
