@@ -82,11 +82,14 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_column: str = "doc
         .where(F.col("id").isNotNull() & (~F.col("stays") | (F.col("n_rows") > 1)))
         .drop("n_rows")
     )
-    listed = listed.hint("broadcast" if fits_broadcast(listed) else "merge")
+
+    def by_size(ids: DataFrame) -> DataFrame:
+        return ids.hint("broadcast" if fits_broadcast(ids) else "merge")
+
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    repeated = rows.join(listed.where("stays"), "id", "left_semi")
+    repeated = rows.join(by_size(listed.where("stays")), "id", "left_semi")
     once = repeated.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return rows.join(listed, "id", "left_anti").unionByName(once).select("row.*")
+    return rows.join(by_size(listed), "id", "left_anti").unionByName(once).select("row.*")
 
 
 def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
