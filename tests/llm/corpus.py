@@ -4,13 +4,10 @@ import random
 import string
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
-
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own columns.
 CLASHING = (
@@ -57,11 +54,3 @@ def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> d
                 least[node] = start
                 waiting += neighbours[node]
     return least
-
-
-def assert_matches_table_sql(df: DataFrame, sql: str, data_dir: str, table: str) -> None:
-    with duckdb.connect() as connection:
-        connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-        expected = connection.sql(sql)
-        assert df.columns == expected.columns
-        assert_same_rows(rows_of(df), expected.fetchall())

@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from tests.compare import rows_of
-from tests.llm.corpus import assert_matches_table_sql, least_reachable, with_clashing_columns
+from tests.compare import assert_matches_sql, rows_of
+from tests.llm.corpus import least_reachable, with_clashing_columns
 from tillroll.llm import queries, queries_sql
 from tillroll.llm.embedding_dedup import near_duplicate_vectors
 from tillroll.llm.quantiser import Quantiser
@@ -38,7 +38,7 @@ def test_the_query_matches_sql_on_heaps_chains_and_copies(spark, tmp_path):
     rows = [(vec_id, vector.tolist(), int(vec_id % 9 == 8)) for vec_id, vector in enumerate(vectors)]
     spark.createDataFrame(rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = queries.embedding_duplicates(spark, str(tmp_path))
-    assert_matches_table_sql(found, queries_sql.EMBEDDING_DUPLICATES, str(tmp_path), "embeddings")
+    assert_matches_sql(found, queries_sql.EMBEDDING_DUPLICATES, str(tmp_path))
 
 
 def test_recall_at_the_threshold_and_no_link_below_it_with_a_third_of_the_rows_in_one_heap(strained):
@@ -56,6 +56,18 @@ def test_recall_at_the_threshold_and_no_link_below_it_with_a_third_of_the_rows_i
     assert all(least[vec_id] == least[found] for vec_id, found in enumerate(component))
 
 
+def test_a_tight_heap_is_counted_exactly_with_its_copies_and_its_fringe(spark):
+    random = np.random.default_rng(3)
+    base = unit(random.normal(size=(400, 64)))
+    cosines = np.concatenate([random.uniform(0.99, 1, 600), random.uniform(0.9, 0.99, 100)])
+    heap = at_cosine(base[[0] * 700], cosines, random)
+    vectors = random.permutation(np.vstack([base, heap, heap[::7]])).astype(np.float32)
+    rows = spark.createDataFrame([(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)], EMBEDDINGS)
+    n_links, least = brute_force(vectors)
+    expected = [(vec_id, n, least[vec_id], least[vec_id] == vec_id) for vec_id, n in enumerate(n_links)]
+    assert sorted(rows_of(near_duplicate_vectors(rows, tile_rows=100))) == expected
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]

@@ -2,8 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.compare import rows_of
-from tests.llm.corpus import assert_matches_table_sql, with_clashing_columns
+from tests.compare import assert_matches_sql, rows_of
+from tests.llm.corpus import with_clashing_columns
 from tillroll.llm import queries, queries_sql
 from tillroll.llm.impact_search import Shard, build_index, search, to_integers
 from tillroll.workspace import store
@@ -21,7 +21,7 @@ def brute_force(vectors, query_ids, k):
 
 def test_the_query_matches_sql(spark, medium_tables):
     found = queries.nearest_vectors(spark, medium_tables)
-    assert_matches_table_sql(found, queries_sql.NEAREST_VECTORS, medium_tables, "embeddings")
+    assert_matches_sql(found, queries_sql.NEAREST_VECTORS, medium_tables)
 
 
 @pytest.mark.parametrize("spread", [1, 8, 10**7])

@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from tests.compare import rows_of
-from tests.llm.corpus import assert_matches_table_sql, prose, with_clashing_columns
+from tests.compare import assert_matches_sql, rows_of
+from tests.llm.corpus import prose, with_clashing_columns
 from tillroll.llm import queries, queries_sql
 from tillroll.llm.warc import coalesce_ranges, read_records, with_payloads, write_archives
 
@@ -33,13 +33,13 @@ def digest(html):
 
 def test_the_query_matches_sql(spark, medium_tables):
     found = queries.archived_pages(spark, medium_tables)
-    assert_matches_table_sql(found, queries_sql.ARCHIVED_PAGES, medium_tables, "pages")
+    assert_matches_sql(found, queries_sql.ARCHIVED_PAGES, medium_tables)
 
 
 def test_the_query_matches_sql_on_odd_pages_without_broadcasts(strained, tmp_path):
     with_clashing_columns(strained.createDataFrame(ODD_PAGES, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
     found = queries.archived_pages(strained, str(tmp_path), f"{tmp_path}/a folder with 100% spaces")
-    assert_matches_table_sql(found, queries_sql.ARCHIVED_PAGES, str(tmp_path), "pages")
+    assert_matches_sql(found, queries_sql.ARCHIVED_PAGES, str(tmp_path))
 
 
 def test_every_payload_comes_back_from_several_archives(spark, tmp_path):
