@@ -157,7 +157,7 @@ def _encode(batches: Iterator[pa.RecordBatch], fitted: Broadcast) -> Iterator[pa
 
 
 def _link(members: pa.Table, visitors: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
-    """Find the links of one tile, and reduce them to a count and a parent per vector."""
+    """Find the links of one tile, and reduce them to a count and the least id reached per vector."""
     linked = _candidates(members, visitors, quantiser, _radius(min_cosine))
     some_members, some_visitors = linked.any(1), linked.any(0)
     members, visitors = members.filter(some_members), visitors.filter(some_visitors)
@@ -168,8 +168,9 @@ def _link(members: pa.Table, visitors: pa.Table, quantiser: Quantiser, min_cosin
     nodes = np.concatenate([members["node"].to_numpy(), visitors["node"].to_numpy()])
     n_links = np.concatenate([linked @ visitors["n_copies"].to_numpy(), members["n_copies"].to_numpy() @ linked])
     member, visitor = np.nonzero(linked)
-    roots = unite(np.arange(len(nodes)), member, len(members) + visitor)
-    return pa.table({"node": nodes, "parent": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+    ids, position = np.unique(nodes, return_inverse=True)
+    roots = unite(np.arange(len(ids)), position[member], position[len(members) + visitor])
+    return pa.table({"node": nodes, "parent": ids[roots[position]], "n_links": n_links}).filter(n_links > 0)
 
 
 def _candidates(members: pa.Table, visitors: pa.Table, quantiser: Quantiser, radius: float) -> np.ndarray:
