@@ -3,6 +3,9 @@
 Every distinct vector is a member of one inverted list and visits a few more. Within a list, table-lookup distances to
 the members' codes pick candidates, and the exact cosine decides. A member's own quantisation error widens its
 cut-off, so the codes lose no link; only a pair in which neither probes the other's list is missed.
+
+Vectors within half the linking distance of their centroid are its core, and by the triangle inequality all link with
+each other. A large core, as a heap of near copies makes it, is therefore counted instead of compared pair by pair.
 """
 
 import math
@@ -12,10 +15,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_lists, as_matrix
+from tillroll.llm.batches import as_lists, as_matrix, with_width
 from tillroll.llm.components import connected_components, unite
 from tillroll.llm.frames import each_part, is_drawn, is_finite, one_per_id, own_part
 from tillroll.llm.quantiser import Quantiser
@@ -92,41 +95,61 @@ def _search(
     n_lists, radius = math.ceil(math.sqrt(largest_scope) / 2), _radius(min_cosine)
     fitted = spark.sparkContext.broadcast(vars(Quantiser.fit(_unit(sample), n_lists, subspace_dims, radius, recall)))
 
-    added = {"probes": "array<int>", "codes": "array<tinyint>", "error": "float"}
+    added = {"probes": "array<int>", "codes": "array<tinyint>", "error": "float", "in_core": "boolean"}
     schema = distinct.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
-    index = materialize(distinct.mapInArrow(partial(_encode, fitted=fitted), schema))
-    members, visitors = _tiles(index, tile_rows)
+    index = materialize(distinct.mapInArrow(partial(_encode, fitted=fitted, radius=radius), schema))
+    members, visitors, cores = _tiles(index, tile_rows)
     tile = ["scope", "list", "member_part", "visitor_part"]
 
     def link(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _link(members, visitors, Quantiser(**fitted.value), min_cosine)
 
-    return materialize(members.groupBy(*tile).cogroup(visitors.groupBy(*tile)).applyInArrow(link, _FOUND_SCHEMA))
+    compared = members.groupBy(*tile).cogroup(visitors.groupBy(*tile)).applyInArrow(link, _FOUND_SCHEMA)
+    return materialize(compared.union(cores))
+
 
+def _tiles(index: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Deal the members and visitors of each list into parts, and repeat them so that every two parts meet.
+
+    A core of over ``tile_rows`` gets parts of its own, which do not meet each other. Its links are returned third.
+    """
+    homed = index.withColumn("home", F.col("probes")[0])
+    members = homed.withColumn("list", F.col("home"))
+    visitors = homed.withColumn("list", F.explode("probes")).drop("probes", "codes", "error")
+    at_home = F.col("home") == F.col("list")
+    of_core = at_home & F.col("in_core")
+    n_counted = F.when(F.count_if(of_core) > tile_rows, F.count_if(of_core)).otherwise(0)
+
+    def parts(n_rows: Column) -> Column:
+        return F.greatest(F.ceil((n_rows - n_counted) / tile_rows), F.lit(1))
 
-def _tiles(index: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the members and visitors of each list into parts, and repeat them so that every two parts meet."""
-    home = F.col("probes")[0]
-    members = index.withColumn("list", home)
-    visits = F.explode("probes").alias("list")
-    visitors = index.select("scope", "node", "n_copies", "vector", home.alias("home"), visits)
     large = materialize(
         visitors.groupBy("scope", "list")
         .agg(
-            F.greatest(F.ceil(F.count_if(F.col("home") == F.col("list")) / tile_rows), F.lit(1)).alias("member_parts"),
-            F.ceil(F.count("*") / tile_rows).alias("visitor_parts"),
+            parts(F.count_if(at_home)).alias("member_parts"),
+            parts(F.count("*")).alias("visitor_parts"),
+            F.ceil(n_counted / tile_rows).alias("core_parts"),
+            F.min(F.when(of_core, F.col("node"))).alias("core_node"),
+            F.sum(F.when(of_core, F.col("n_copies"))).alias("core_copies"),
         )
-        .where(F.col("visitor_parts") > 1)
+        .where(F.col("visitor_parts") + F.col("core_parts") > 1)
     )
+    is_counted = of_core & (F.col("core_parts") > 0)
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return lookup(rows, large, ["scope", "list"]).fillna({"member_parts": 1, "visitor_parts": 1, "core_parts": 0})
 
     def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
-        n_own, n_other = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (side, other))
-        return lookup(rows, large, ["scope", "list"]).select(
-            *rows.columns, own_part(n_own, "node").alias(f"{side}_part"), each_part(n_other).alias(f"{other}_part")
-        )
+        n_own, n_other, n_core = (F.col(f"{name}_parts") for name in (side, other, "core"))
+        own = F.when(is_counted, n_own + own_part(n_core, "node")).otherwise(own_part(n_own, "node"))
+        others = each_part(F.when(is_counted, n_other).otherwise(n_other + n_core))
+        # Naming the columns anew lets Spark tell those of the two sides apart.
+        kept = [F.col(name).alias(name) for name in rows.columns if name in members.columns]
+        return rows.select(*kept, own.alias(f"{side}_part"), others.alias(f"{other}_part"))
 
-    # Naming the columns anew lets Spark tell them from those of the members.
-    return dealt(members, "member", "visitor"), dealt(visitors.toDF(*visitors.columns), "visitor", "member")
+    sized_members = sized(members)
+    cores = sized_members.where(is_counted).select("node", "core_node", F.col("core_copies") - F.col("n_copies"))
+    return dealt(sized_members, "member", "visitor"), dealt(sized(visitors), "visitor", "member"), cores
 
 
 def _radius(cosine: float) -> float:
@@ -145,15 +168,19 @@ def _unit(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], fitted: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], fitted: Broadcast, radius: float) -> Iterator[pa.RecordBatch]:
     quantiser = Quantiser(**fitted.value)
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)
-            probes, codes, errors = quantiser.encode(_unit(rows))
+            vectors = _unit(rows)
+            probes, codes, errors = quantiser.encode(vectors)
+            centres = with_width(quantiser.centroids[probes[:, 0]], vectors.shape[1])
+            in_core = np.linalg.norm(vectors - centres, axis=1) < (radius - _ROUNDING) / 2
             for name, matrix in (("probes", probes.astype(np.int32)), ("codes", codes.view(np.int8))):
                 rows = rows.append_column(name, as_lists(matrix.ravel(), np.full(len(rows), matrix.shape[1])))
-            yield rows.append_column("error", pa.array(errors, pa.float32()))
+            rows = rows.append_column("error", pa.array(errors, pa.float32()))
+            yield rows.append_column("in_core", pa.array(in_core))
 
 
 def _link(members: pa.Table, visitors: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
