@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import re
+import shutil
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException, PythonException
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 from tillroll.llm import queries, queries_sql
-from tillroll.llm.warc import coalesce_ranges, read_records, with_payloads, write_archives
+from tillroll.llm.warc import coalesce_ranges, index_archives, read_records, with_payloads, write_archives
 
 PAGES = "page_id long, url string, html string"
 # Made up for the test; the third tries to pass as headers and as a second record.
@@ -84,6 +85,20 @@ def test_only_selected_records_are_read_and_damage_is_noticed(spark, tmp_path):
         read_records(index, str(tmp_path)).collect()
 
 
+def test_archives_without_an_index_get_the_one_that_writing_gives(spark, tmp_path):
+    written = write_archives(spark.createDataFrame(ODD_PAGES, PAGES).coalesce(2), f"{tmp_path}/own")
+    archives = shutil.copytree(tmp_path / "own" / "archives", tmp_path / "crawl" / "archives")
+    # Records of another writer, made up for the test.
+    blocks = {b"warcinfo": b"software: test", b"response": b"HTTP/1.0 200 OK\r\nX-Odd: \xff\r\n\r\nhello"}
+    layout = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Target-URI: http://c.example/\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    members = (gzip.compress(layout % (kind, len(block), block)) for kind, block in blocks.items())
+    (archives / "100% foreign.warc.gz").write_bytes(b"".join(members))
+    index = index_archives(spark, f"{tmp_path}/crawl")
+    assert sorted(rows_of(index.where("source_id is not null").drop("url"))) == sorted(rows_of(written.drop("url")))
+    foreign = read_records(index.where("source_id is null"), f"{tmp_path}/crawl")
+    assert rows_of(foreign) == [(None, "http://c.example/", "response", None, 5, digest("hello"), b"hello")]
+
+
 def test_near_ranges_share_a_request_of_bounded_size():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 90), (90, 500), (500, 501)]
     assert [len(request) for request in coalesce_ranges(ranges, max_gap=5, max_bytes=60)] == [3, 2, 1, 1]

@@ -14,12 +14,13 @@ import hashlib
 import math
 import string
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -45,6 +46,7 @@ _RECORDS = pa.schema([*_DESCRIPTION, ("payload", pa.binary())])
 # The profile that the standard defines for a payload that is already in the archive.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_INFLATED_AT_ONCE = 16 * 1024
 
 
 def write_archives(
@@ -92,6 +94,17 @@ def write_archives(
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of archives that came without one, such as a crawl's. A task reads whole files.
+
+    Only responses and revisits are listed.
+    """
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{folder}/archives")
+    scan = partial(_scan, uri=_archives_uri(spark, folder))
+    found.select("_metadata.file_name").mapInArrow(scan, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``file``, ``offset`` and ``length`` of every record, and all that ``read_records`` gives but payloads."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
@@ -221,27 +234,57 @@ def _fetch(rows: Iterator[dict], uri: str, max_gap: int) -> Iterator[bytes]:
                 yield from (data[start - origin : end - origin] for start, end in request)
 
 
+def _scan(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, folder = FileSystem.from_uri(uri)
+    for name in (unquote(name) for batch in batches for name in batch["file_name"].to_pylist()):
+        with system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=PORTION_BYTES) as archive:
+            rows = [
+                _parse(record) | {"file": name, "offset": start, "length": end - start, "payload": None}
+                for start, end, record in _members(archive)
+                if _split_head(record)[0].get("warc-type") in ("response", "revisit")
+            ]
+        yield pa.RecordBatch.from_pylist(rows, _INDEX)
+
+
+def _members(archive: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """Yield where each gzip member starts and ends, and its content."""
+    end, data = 0, b""
+    while data := data or archive.read(_INFLATED_AT_ONCE):
+        start, member, parts = end, zlib.decompressobj(zlib.MAX_WBITS | 16), []
+        while not member.eof:
+            if not (data := data or archive.read(_INFLATED_AT_ONCE)):
+                raise ValueError("An archive breaks off in the middle of a record.")
+            parts.append(member.decompress(data))
+            end, data = end + len(data) - len(member.unused_data), member.unused_data
+        yield start, end, b"".join(parts)
+
+
 def _parse(record: bytes) -> dict:
     if not record.startswith(b"WARC/"):
         raise ValueError("The index points at something that is not a WARC record.")
     fields, rest = _split_head(record)
     http, payload = _split_head(rest[: int(fields["content-length"])])
-    digest, is_revisit = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"] == "revisit"
-    if not is_revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+    is_revisit, computed = fields["warc-type"] == "revisit", base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
+    if not is_revisit and algorithm == "sha1" and computed != declared:
         raise ValueError(f"The payload of record {fields['warc-record-id']} does not match its digest.")
-    source_id, refers_to = (fields.get(name) and int(fields[name]) for name in ("source-id", "refers-to-source-id"))
     return {
-        "source_id": source_id,
+        "source_id": _number(fields, "source-id"),
         "url": fields.get("warc-target-uri"),
         "record_type": fields["warc-type"],
-        "refers_to": refers_to,
-        "payload_bytes": int(http["content-length"]) if is_revisit else len(payload),
-        "payload_digest": digest,
+        "refers_to": _number(fields, "refers-to-source-id"),
+        "payload_bytes": _number(http, "content-length") if is_revisit else len(payload),
+        "payload_digest": declared if is_revisit else computed,
         "payload": None if is_revisit else payload,
     }
 
 
 def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = data.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, rest
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    value = fields.get(name, "")
+    return int(value) if value.removeprefix("-").isdecimal() else None
