@@ -39,6 +39,8 @@ URL_RULES = (
 PSEUDONYM_KEY_SETTING = "spark.tillroll.pseudonymSecret"
 TRIAL_KEY = "public key for trials"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder."""
@@ -46,8 +48,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has too few partitions for costly work on each row."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Ready a scan for costly work on each row: spread it if it has few partitions, and keep its batches small.
+
+    Spark hands Python 64 MB at a time, and both sides hold several copies. Unless the session has its own limit, it
+    gets a lower one.
+    """
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+    n_cores = spark.sparkContext.defaultParallelism
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
 
