@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tests.compare import physical_plan, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table_rows, with_clashing_columns
 from tillroll.llm import queries
 from tillroll.llm.packing import Capacity, OpenSequences, cut_into_pieces, pack_pieces
+from tillroll.llm.text_encoders import TextEncoder, WordEncoder
 
 
 def tokenizer_file(name=queries.WORD_TOKENIZER_FILE):
@@ -60,6 +62,25 @@ def test_odd_long_and_repeated_texts_are_cut_like_the_library_encodes_them(spark
     assert rows_of(pieces) == list(plain_pieces(docs, 16, name))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    return WordEncoder(definition), TextEncoder(definition)
+
+
+@given(st.lists(st.text(st.characters(max_codepoint=0x600)) | st.text("aSs'.!<|> \n1İΣßǅé\u0301\u00a0")))
+@settings(deadline=None, max_examples=500)
+def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
+    by_word, whole = (encoder.encode(pa.array(texts, pa.string())) for encoder in encoders)
+    assert by_word == whole
+
+
+def test_every_letter_is_encoded_alike_at_each_place_in_a_word(encoders):
+    texts = pa.array(["x xx. bx' xEx?!".replace("x", chr(code)) for code in range(0x600)])
+    assert encoders[0].encode(texts) == encoders[1].encode(texts)
+
+
 @given(st.lists(st.integers(1, 16), min_size=1, max_size=80), st.sampled_from([(1, 0, 0), (1, 1, 1), (0.25, 4, 1)]))
 @settings(deadline=None, max_examples=200)
 def test_placing_equal_pieces_together_equals_placing_them_one_by_one(lengths, weights):

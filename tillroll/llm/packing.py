@@ -6,26 +6,20 @@ the least weighted norm of unused capacity. Only documents longer than a sequenc
 """
 
 import math
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillroll.llm.batches import PORTION_BYTES, as_lists, offsets, text_portions
+from tillroll.llm.batches import offsets, text_portions
 from tillroll.llm.frames import own_part, whole_text
+from tillroll.llm.text_encoders import ID_BYTES, TextEncoder, WordEncoder, id_bytes
 
-ID_TYPE = np.dtype("<u4")
-_KNOWN_WORDS = 500_000
-_WORDS_PER_CALL = 64
 _SEQUENCES_PER_POOL = 2**32
 
 
@@ -69,16 +63,16 @@ def cut_into_pieces(
 
     Returns the id, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit numbers, as bytes).
     A null or empty text is one piece that holds ``end_id``. Repeated rows give repeated pieces, a null id is passed
-    on, and other columns are ignored. ``by_word`` encodes each distinct word only once per task; set it only for a
-    tokenizer that drops white space and never merges across it. Executors do not need ``tokenizer_file``.
+    on, and other columns are ignored. ``by_word`` is several times faster; set it only for a tokenizer that drops
+    white space and splits by character class. Executors do not need ``tokenizer_file``.
     """
-    definition, end = Path(tokenizer_file).read_text("utf-8"), np.array(end_id, ID_TYPE).tobytes()
-    step = piece_tokens * ID_TYPE.itemsize
+    definition, end = Path(tokenizer_file).read_text("utf-8"), id_bytes([end_id])
+    step = piece_tokens * ID_BYTES
 
     @F.arrow_udf("array<binary>")
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(definition, by_word)
-        for texts in text_portions(batches, 4 * PORTION_BYTES if by_word else PORTION_BYTES):
+        encoder = WordEncoder(definition) if by_word else TextEncoder(definition)
+        for texts in text_portions(batches):
             documents = (ids + end for ids in encoder.encode(texts))
             pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
             yield pa.array(pieces, pa.list_(pa.binary()))
@@ -87,7 +81,7 @@ def cut_into_pieces(
         id_column,
         "piece",
         (F.col("piece").cast("long") * piece_tokens).alias("start"),
-        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
+        (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
         "ids",
     )
 
@@ -169,44 +163,3 @@ def _pack_pool(batches: Iterator[pa.RecordBatch], capacity: Capacity) -> Iterato
         numbers += batch["pool"].to_numpy() * _SEQUENCES_PER_POOL
         placed = [pa.array(column, mask=lengths == 0) for column in (numbers, places)]
         yield pa.record_batch([batch["row"], *placed], names=["row", "sequence_id", "offset"])
-
-
-class _Encoder:
-    """Turns texts into their ids, as bytes. By word, it remembers the ids of a bounded number of words."""
-
-    def __init__(self, definition: str, by_word: bool):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        if by_word:
-            # No word holds a tab, so as a token of its own it marks where the ids of each word end.
-            self._tokenizer.add_special_tokens(["\t"])
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return [self._ids(text).tobytes() for text in texts.to_pylist()]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, distinct)), object)
-        new = np.equal(ids, None)
-        ids[new] = np.array(list(self._encode_words(distinct[new].tolist())), object)
-        self._known.update(islice(zip(distinct[new], ids[new]), _KNOWN_WORDS - len(self._known)))
-        of_texts = as_lists(pa.array(ids, pa.binary()).take(words.indices), split.value_lengths().to_numpy())
-        return pc.binary_join(of_texts, b"").to_pylist()
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        marker = self._tokenizer.token_to_id("\t")
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            ids = self._ids(b"\t".join([*words[first : first + _WORDS_PER_CALL], b""]).decode())
-            data, start = ids.tobytes(), 0
-            for end in (np.flatnonzero(ids == marker) * ID_TYPE.itemsize).tolist():
-                yield data[start:end]
-                start = end + ID_TYPE.itemsize
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
