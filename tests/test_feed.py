@@ -2,7 +2,8 @@ import math
 
 from tests import shop
 from tests.compare import rows_of
-from tillroll.sources.feed import decode_messages, replay_in_arrival_order
+from tillroll.sources import files
+from tillroll.sources.feed import decode_messages, lay_out_slices
 from tillroll.sources.tables import read_table
 
 GOOD = '{"user_id": "u", "price": 2.5}'
@@ -35,8 +36,11 @@ def test_each_payload_gets_its_status_and_values(spark):
 
 def test_a_replay_is_ordered_complete_and_resumable(spark, awkward_tables, tmp_path):
     archive = read_table(spark, awkward_tables, "order_messages")
-    first = next(replay_in_arrival_order(archive, str(tmp_path), 200))
-    slices = [first, *replay_in_arrival_order(archive, str(tmp_path), 200)]
+    inbox = f"{tmp_path}/inbox"
+    waiting, (first, *_) = lay_out_slices(archive, inbox, 7200)
+    files.move(spark, waiting, inbox, [first])
+    waiting, later = lay_out_slices(archive, inbox, 7200)
+    slices = [f"{inbox}/{first}", *(f"{waiting}/{name}" for name in later)]
     times = [time for folder in slices for time in sorted(rows_of(spark.read.parquet(folder).select("received_at")))]
     assert len(slices) > 2
     assert times == sorted(rows_of(archive.select("received_at")))

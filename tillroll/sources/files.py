@@ -30,7 +30,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a pattern, in sorted order."""
     system, location = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    if not paths:
+        return []
+    # One string crosses over from the JVM, instead of several calls for each path.
+    return sorted(_java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0").split("\0"))
 
 
 def data_files(spark: SparkSession, dataset: str) -> list[str]:
