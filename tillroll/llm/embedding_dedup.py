@@ -47,7 +47,7 @@ def near_duplicate_vectors(
     Vectors link if their cosine, in double precision, is at least ``min_cosine``, they are equally long, and their
     ``within`` values are equal and not null. Null, empty and zero vectors and those with a null or non-finite component
     link with nothing. Rows that share an id count once, with their greatest vector; rows without an id are left out.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
 
     The quantiser is fitted on at most ``sample_rows`` vectors, which allows a list per eight of them, and probes
     enough lists to find the share ``recall`` of pairs at the threshold from either end alone. Equal vectors are

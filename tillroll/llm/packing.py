@@ -95,7 +95,7 @@ def pack_pieces(
     packed on its own, which costs about half a sequence per pool. A task holds only the free capacities of a pool's
     sequences, never its ids. Repeated pieces are each placed; pieces of equal length go in the order of their hashes.
     A piece whose length is null, below 1 or above ``capacity.longest_piece`` gets null in both columns, which replace
-    any of the same names.
+    any of the same names. An empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     n_pools = max(1, math.ceil(n_documents / pool_documents))

@@ -219,7 +219,7 @@ def pseudonymise(
     Card numbers must pass the Luhn check, IBANs theirs, social security numbers and IPv4 addresses must be possible,
     and dates must exist and lie in 1900 to 2099; whatever fails stays as it is. The first digit of a card, a country
     code and a top-level domain are kept. A null text stays null, and has nothing replaced. Repeated rows give repeated
-    results, other columns are not touched, and one named ``replaced`` is overwritten.
+    results, other columns are not touched, and one named ``replaced`` is overwritten. An empty table stays empty.
 
     ``reverse`` turns pseudonyms back, except for a day-first date with slashes that now also reads month-first.
     A digest of ``key`` is part of the query plan, so guard plans and event logs like the key.

@@ -57,7 +57,8 @@ def near_duplicate_groups(
     Fingerprints are close if they differ in at most ``max_distance`` bits; no such link is missed. Null and empty texts
     have fingerprint 0 and link like any other. Repeated rows give repeated results, and other columns are ignored.
     An id that is the least of two different fingerprints joins their groups. A row without an id gets the group of
-    an equal fingerprint that has one, and null otherwise. A bucket of over ``tile_rows`` is shared among tasks.
+    an equal fingerprint that has one, and null otherwise. An empty table gives no rows. A bucket of over ``tile_rows``
+    is shared among tasks.
     """
     prints = materialize(
         docs.select(F.col(id_column).cast("long").alias("id"), fingerprint(text_column, shingle_words).alias("bits"))

@@ -40,8 +40,8 @@ def count_by_section(
 ) -> DataFrame:
     """Cut each text where ``border`` matches, and return its id, ``section`` (from 0) and the ``count_parts`` fields.
 
-    A null or empty text is one section without tokens. Repeated rows give repeated results, a null id is passed on,
-    and other columns are ignored.
+    A text of any length is encoded whole; a null or empty one is one section without tokens. Repeated rows give
+    repeated results, a null id is passed on, other columns are ignored, and an empty table gives no rows.
     """
     counts = count_parts(F.split(whole_text(text_column), f"(?={border})"), codec, rule)
     return docs.select(id_column, F.posexplode_outer(counts).alias("section", "counts")).select(

@@ -36,7 +36,10 @@ class ToxicityModel:
     classifier: TermClassifier
 
     def score(self, text: Column | str) -> Column:
-        """Return the probability that a whole text is toxic. A null text scores like an empty one, below 0.05."""
+        """Return the probability that a whole text is toxic. A null text scores like an empty one, below 0.05.
+
+        Equal texts get equal scores, and no other column has a say.
+        """
 
         def toxicity(texts: pa.Array) -> pa.Array:
             return pa.array(self.classifier.predict(texts))

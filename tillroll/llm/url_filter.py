@@ -89,7 +89,8 @@ def judge_urls(
     A row of ``rules`` (see ``RULE_SCHEMA``) fits its host and all subdomains if the URL's path starts with its own,
     which is empty, null or starts with a slash. The longest rule wins, then the longer host, then ``block`` over
     ``allow``. Rules without a host or a verdict are ignored. A URL that no rule fits, including a null or malformed
-    one, gets ``default``. Repeated rows stay repeated, and columns named like the four are replaced.
+    one, gets ``default``. Repeated rows stay repeated, columns named like the four are replaced and all others kept.
+    URLs may have any length, and either table may be empty.
 
     The filter never exceeds ``max_filter_bytes``. A list too long for that only sends more keys to the join.
     """
