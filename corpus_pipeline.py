@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts and near copies, hide personal data, and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. An empty table passes through every stage.
+return the columns that they were given, whatever their names; the last ignores all but ``doc_id`` and ``text``. Texts
+of any length are handled whole, repeated rows stay until the second stage, and an empty table passes through them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
