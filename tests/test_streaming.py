@@ -17,7 +17,7 @@ from tillroll.sources.feed import accepted_messages, stream_feed
 from tillroll.sources.tables import read_table, table_path
 from tillroll.streaming.buyers import UserRfm, UserSessions
 from tillroll.streaming.messages import AcceptMessages, LateArrivals
-from tillroll.streaming.orders import CleanOrders
+from tillroll.streaming.orders import CleanOrders, HourlyRevenue
 from tillroll.streaming.recent import RecentDedup
 
 # For each plan, the table write that fails in its second and in its third batch.
@@ -87,6 +87,15 @@ def test_a_message_is_late_only_after_two_full_hours(spark, tmp_path):
     assert rows_of(job.late.read().select("message_id")) == [(2,)]
 
 
+def test_only_the_hours_of_a_batch_are_summed_again(spark, tmp_path):
+    job = HourlyRevenue(spark, str(tmp_path))
+    job.process(shop.frame(spark, [line(event_time="2024-03-01 09:00:00"), line()]), 0)
+    # This line bypasses the report, so its hour changes only if a later batch sums it again.
+    job.merge(shop.frame(spark, [line(event_time="2024-03-01 09:30:00")]))
+    job.process(shop.frame(spark, [line(price=15.0)]), 1)
+    assert sorted(rows_of(job.result())) == [(utc("2024-03-01 09:00"), 1, 10.0), (utc("2024-03-01 12:00"), 1, 15.0)]
+
+
 def test_a_late_purchase_joins_two_sessions_across_midnight(spark, tmp_path):
     job = UserSessions(spark, str(tmp_path))
     times = ["2024-03-01 23:20:00", "2024-03-02 00:20:00", "2024-03-02 00:50:01"]

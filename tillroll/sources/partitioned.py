@@ -101,35 +101,35 @@ class PartitionedTable:
         self.recover()
         self._append(rows)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
-        """Add the rows whose key is not stored yet, and return the partitions that ``rows`` belong to.
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet.
 
         ``rows`` has one row per key, and a key always belongs to the same partition. Nulls are equal.
         """
         self.recover()
         if not self.folders():
-            return self._fill(rows)
+            self._append(rows)
+            return
         with cached(rows) as incoming:
             touched = self.partitions_of(incoming)
             if touched:
                 self._append(join_on_key(incoming, self._stored_versions(incoming, key, touched), key, "left_anti"))
-        return touched
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], rank: Column) -> set[Partition]:
+    def upsert(self, rows: DataFrame, key: Sequence[str], rank: Column) -> None:
         """Like ``append_new``, but a row also replaces the stored one if its ``rank``, never null, is less.
 
         Only partitions in which a row is replaced are rewritten; the others just gain files.
         """
         self.recover()
         if not self.folders():
-            return self._fill(rows)
+            self._append(rows)
+            return
         with cached(rows) as incoming:
             touched = self.partitions_of(incoming)
             stored = self._stored_versions(incoming, key, touched).select(*key, rank.alias("_stored_rank"))
             wins = F.coalesce(rank < F.col("_stored_rank"), F.lit(True))
             with cached(join_on_key(incoming, stored, key, "left").where(wins)) as winners:
                 self._store_winners(winners, key)
-        return touched
 
     def refresh(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to. The rows must not be derived from this table."""
@@ -174,11 +174,6 @@ class PartitionedTable:
         """The stored rows with an incoming key. Spark need not shuffle the table if few rows come in."""
         return join_on_key(self.read(touched), incoming.select(*key), key, "left_semi")
 
-    def _fill(self, rows: DataFrame) -> set[Partition]:
-        """Write the first rows of the table, which have nothing to be compared with."""
-        self._append(rows)
-        return set(self.folders())
-
     def _store_winners(self, winners: DataFrame, key: Sequence[str]) -> None:
         """Store the rows that are new, or that beat a stored row, whose ``_stored_rank`` they carry."""
         replaced = dict(winners.groupBy(self._partition()).agg(F.count("_stored_rank")).collect())

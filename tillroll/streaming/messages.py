@@ -15,6 +15,7 @@ from tillroll.operators.cleaning import add_time_columns, clean_lines, dated, de
 from tillroll.operators.ranking import count_rows
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources.feed import ACCEPTED, accepted_messages, decode_messages
+from tillroll.streaming.hours import Hours
 from tillroll.streaming.job import TableJob
 from tillroll.workspace import cached
 
@@ -80,11 +81,12 @@ class QualityMonitor(TableJob):
             .withColumn("has_time", F.isnotnull(parse_event_time(F.col("event_time"))))
         )
         # Redeliveries count, repeated batches do not: the batch id tells the two apart.
-        receipts = count_rows(decoded, *message).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        days = self.receipts.append_new(receipts, (*_MESSAGE_KEY, "batch_id"))
+        with cached(count_rows(decoded, *message).withColumn("batch_id", F.lit(batch_id).cast("long"))) as receipts:
+            self.receipts.append_new(receipts, (*_MESSAGE_KEY, "batch_id"))
+            touched = Hours.of(receipts, "hour_start")
         status = F.col("status")
-        self.hours.refresh(
-            self.receipts.read(days)
+        counts = (
+            touched.read(self.receipts, "hour_start")
             .groupBy(*message)
             .agg(F.sum("n_rows").alias("n_rows"))
             .groupBy("received_date", "hour_start")
@@ -98,6 +100,7 @@ class QualityMonitor(TableJob):
                 F.count_if((status == ACCEPTED) & ~F.col("has_time")).alias("n_no_time"),
             )
         )
+        touched.replace(self.hours, "hour_start", counts)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("received_date")
@@ -122,12 +125,14 @@ class LateArrivals(TableJob):
         is_late = F.col("received_at") > deadline
         timed = dated(add_time_columns(accepted_messages(batch))).select(*self.late.schema.names)
         with cached(timed.distinct()) as messages:
-            days = self.on_time.append_new(messages.where(~is_late), _MESSAGE_KEY)
-            days |= self.late.append_new(messages.where(is_late), _MESSAGE_KEY)
-        self.hours.refresh(
-            self.late.read(days)
+            self.on_time.append_new(messages.where(~is_late), _MESSAGE_KEY)
+            self.late.append_new(messages.where(is_late), _MESSAGE_KEY)
+            touched = Hours.of(messages, "event_time")
+        on_time = touched.read(self.on_time, "event_time").withColumn("is_late", F.lit(False))
+        counts = (
+            touched.read(self.late, "event_time")
             .withColumn("is_late", F.lit(True))
-            .unionByName(self.on_time.read(days).withColumn("is_late", F.lit(False)), allowMissingColumns=True)
+            .unionByName(on_time, allowMissingColumns=True)
             .groupBy("date", hour_start(F.col("event_time")).alias("hour_start"))
             .agg(
                 F.count_if(~F.col("is_late")).alias("n_on_time"),
@@ -135,6 +140,7 @@ class LateArrivals(TableJob):
                 F.sum(F.when(F.col("is_late"), F.col("price")).otherwise(0.0)).alias("late_amount"),
             )
         )
+        touched.replace(self.hours, "hour_start", counts)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("date")

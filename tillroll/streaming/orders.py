@@ -3,9 +3,6 @@
 The raw rows come from ``accepted_messages`` or ``stream_exports``.
 """
 
-from collections.abc import Iterable
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +11,9 @@ from tillroll.operators.cleaning import clean_lines, copy_rank
 from tillroll.operators.ranking import count_rows, top_per_group
 from tillroll.operators.revenue import line_totals
 from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LINE_KEY
-from tillroll.sources.partitioned import Partition
+from tillroll.streaming.hours import Hours
 from tillroll.streaming.job import TableJob
+from tillroll.workspace import cached
 
 # Raw texts stored with each line, so that a later copy is matched and judged exactly as batch cleaning would.
 _RAW_TEXTS = ("raw_time", "raw_brand", "category_code")
@@ -33,15 +31,20 @@ class CleanOrders(TableJob):
         self.lines = self.table("lines", f"{CLEAN_SCHEMA}, {raw_texts}", "year_month", "date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
+        self._upsert(clean_lines(batch, keep=_RAW_TEXTS))
 
-    def merge(self, raw: DataFrame) -> set[Partition]:
-        """Merge raw rows into the table, and return the partitions of their clean lines."""
-        return self.lines.upsert(clean_lines(raw, keep=_RAW_TEXTS), LINE_KEY, copy_rank("raw_brand", "category_code"))
+    def merge(self, raw: DataFrame) -> Hours:
+        """Merge raw rows into the table, and return the hours of their clean lines."""
+        with cached(clean_lines(raw, keep=_RAW_TEXTS)) as lines:
+            self._upsert(lines)
+            return Hours.of(lines, "event_time")
 
     def result(self) -> DataFrame:
         return self.lines.read().select(*CLEAN_COLUMNS)
 
+    def _upsert(self, lines: DataFrame) -> None:
+        self.lines.upsert(lines, LINE_KEY, copy_rank("raw_brand", "category_code"))
+
 
 class HourlyRevenue(CleanOrders):
     """Keep lines and revenue per hour of purchase, however late a line or a correction arrives."""
@@ -51,8 +54,9 @@ class HourlyRevenue(CleanOrders):
         self.hours = self.table("hours", "hour_start timestamp, n_rows bigint, total_amount double, date date", "date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.lines.read(self.merge(batch) - {None})
-        self.hours.refresh(line_totals(lines, "date", hour_start(F.col("event_time")).alias("hour_start")))
+        touched = self.merge(batch)
+        lines = touched.read(self.lines, "event_time").withColumn("hour_start", hour_start(F.col("event_time")))
+        touched.replace(self.hours, "hour_start", line_totals(lines, "date", "hour_start"))
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("date")
@@ -72,9 +76,8 @@ class TrendingBrands(CleanOrders):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A line also counts in windows that start the day before, and a window reaches into the next day.
-        window_days = _with_neighbours(self.merge(batch) - {None}, -1)
-        lines = self.lines.read(_with_neighbours(window_days, 1))
+        starts = self.merge(batch).widened(before=self.window_hours - 1)
+        lines = starts.widened(after=self.window_hours - 1).read(self.lines, "event_time")
         hour = F.col("hour")
         counts = (
             count_rows(lines, period_number(F.col("event_time"), SECONDS_PER_HOUR).alias("hour"), "brand")
@@ -82,14 +85,10 @@ class TrendingBrands(CleanOrders):
             .groupBy(F.timestamp_seconds(F.col("first_hour") * SECONDS_PER_HOUR).alias("window_start"), "brand")
             .agg(F.sum("n_rows").alias("n_rows"))
             .withColumn("date", utc_date(F.col("window_start")))
-            .where(F.col("date").cast("string").isin(window_days))
+            .where(starts.hold("window_start"))
         )
-        self.leaders.refresh(top_per_group(counts, ["window_start"], [F.desc("n_rows"), "brand"], self.k))
+        leaders = top_per_group(counts, ["window_start"], [F.desc("n_rows"), "brand"], self.k)
+        starts.replace(self.leaders, "window_start", leaders)
 
     def result(self) -> DataFrame:
         return self.leaders.read().drop("date")
-
-
-def _with_neighbours(days: Iterable[str], step: int) -> set[str]:
-    """Add the day after or before each day. NumPy's dates, unlike Python's, go on past the year 9999."""
-    return {str(np.datetime64(day) + offset) for day in days for offset in (0, step)}
