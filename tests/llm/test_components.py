@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +49,20 @@ def test_spanning_links_point_at_the_least_node(links):
 @given(LINKS, st.integers(1, 12))
 @settings(deadline=None, max_examples=300)
 def test_the_steps_settle_on_the_components_and_never_add_links(links, n_homes):
-    def at_homes(rows, ends, step):
-        for home in {row[end] % n_homes for row in rows for end in ends}:
-            node, parent = np.array([row for row in rows if any(row[end] % n_homes == home for end in ends)]).T
-            homes = {"node_home": node % n_homes, "parent_home": parent % n_homes, "home": np.full(len(node), home)}
-            yield from as_pairs(step(pa.table({"node": node, "parent": parent, **homes})))
+    def at_homes(rows, step):
+        """The third cell of a row tells whether it also goes to the home of its parent."""
+        by_home = defaultdict(list)
+        for node, parent, *flag in rows:
+            cells = {"node": node, "parent": parent, "node_home": node % n_homes, "parent_home": parent % n_homes}
+            for home in {node % n_homes, (parent if any(flag) else node) % n_homes}:
+                by_home[home].append({**cells, "home": home, "from_home": any(flag)})
+        return [tuple(row.values()) for own in by_home.values() for row in step(pa.Table.from_pylist(own)).to_pylist()]
 
     state = [(max(link), min(link)) for link in links]
     for _ in range(12):
-        stepped = list(at_homes(list(at_homes(state, [0], components._merge_parents)), [0, 1], components._skip_parents))
-        state = [(node, parent) for node, parent in stepped if node != parent]
+        stepped = at_homes(at_homes(state, components._merge_parents), components._skip_parents)
+        state = [row for row in stepped if not row[2]]
         assert len(state) <= len(links)
         if state == stepped:
             break
-    assert sorted(at_homes(state, [0], components._label)) == expected_components(links)
+    assert sorted(at_homes(state, components._label)) == expected_components(links)

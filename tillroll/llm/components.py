@@ -2,8 +2,8 @@
 
 Every node has a home, chosen by a hash. Two steps alternate, each a union-find over the links of one home: the first
 merges the parents of the home's nodes, the second hands their children on to the grandparents. Neither adds links.
-Nodes attach to the least node of their own home, and only that one to the root, so a component with a third of all
-nodes still spreads over all homes (Kiveris et al., 2014; Park et al., 2016).
+Nodes attach to the least node of their own home, and only that one to the root. So a parent hears from each home once,
+and a component with a third of all nodes still spreads over all homes (Kiveris et al., 2014; Park et al., 2016).
 """
 
 import math
@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import shuffle_partitions
@@ -35,17 +35,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     n_open = links.count()
     n_homes = max(shuffle_partitions(links.sparkSession), math.ceil(n_open / _LINKS_PER_HOME))
 
-    def at_homes(rows: DataFrame, ends: list[str], step: Callable, schema: str) -> DataFrame:
+    def at_homes(rows: DataFrame, step: Callable, schema: str, to_parent: Column | bool = False) -> DataFrame:
         homes = {f"{end}_home": F.pmod(F.xxhash64(end), F.lit(n_homes)) for end in ("node", "parent")}
-        home = F.explode(F.array_distinct(F.array(*(f"{end}_home" for end in ends))))
+        second = F.when(F.lit(to_parent), F.col("parent_home")).otherwise(F.col("node_home"))
+        home = F.explode(F.array_distinct(F.array("node_home", second)))
         return rows.withColumns(homes).withColumn("home", home).groupBy("home").applyInArrow(step, schema)
 
     while n_open:
-        merged = at_homes(links, ["node"], _merge_parents, LINK_SCHEMA)
-        links = materialize(at_homes(merged, ["node", "parent"], _skip_parents, f"{LINK_SCHEMA}, open boolean"))
+        merged = at_homes(links, _merge_parents, f"{LINK_SCHEMA}, from_home boolean")
+        links = materialize(at_homes(merged, _skip_parents, f"{LINK_SCHEMA}, open boolean", F.col("from_home")))
         n_open = links.where("open").count()
-        links = links.where(F.col("node") != F.col("parent")).drop("open")
-    return at_homes(links, ["node"], _label, "node long, component long")
+        links = links.where(~F.col("open")).drop("open")
+    return at_homes(links, _label, "node long, component long")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -90,26 +91,31 @@ def _ends(links: pa.Table) -> list[np.ndarray]:
 
 
 def _merge_parents(links: pa.Table) -> pa.Table:
-    return _contract(*_ends(links))
+    """Contract the links of a home's nodes. Links between their former parents are not ``from_home``.
+
+    Every home may make the same ones of those, so they go only to the child's home, which merges them in turn.
+    """
+    merged = _contract(*_ends(links))
+    return merged.append_column("from_home", pa.array(np.isin(merged["node"].to_numpy(), links["node"].to_numpy())))
 
 
 def _skip_parents(links: pa.Table) -> pa.Table:
     """Hand children from other homes to the least ancestor known here, and tell whether the home is still open.
 
-    It is settled once none of its nodes has two parents, or both a parent and a child elsewhere. When all homes are,
-    each can trace its nodes to their roots alone. An open home says so in an extra row, which is a loop.
+    It is settled once no other home has linked its nodes anew, and none of them has both a parent and a child
+    elsewhere. When all homes are, each can trace its nodes to their roots alone. An open home says so in an extra row.
     """
     node, parent, node_home, parent_home = _ends(links)
-    home = links["home"][0].as_py()
-    upward, downward = node_home == home, parent_home == home
+    home, from_home = links["home"][0].as_py(), links["from_home"].to_numpy()
+    upward, owned = node_home == home, (parent_home == home) | ~from_home
     nodes, tops = least_reachable(np.append(node[upward], parent), np.append(parent[upward], parent))
     new_parent = np.where(upward, parent, tops[np.searchsorted(nodes, parent)])
     homes = np.full(len(nodes), home)
     homes[np.searchsorted(nodes, parent)] = parent_home
     new_home = homes[np.searchsorted(nodes, new_parent)]
-    kept = _contract(node[downward], new_parent[downward], node_home[downward], new_home[downward])
+    kept = _contract(node[owned], new_parent[owned], node_home[owned], new_home[owned])
     kept = kept.append_column("open", pa.repeat(False, len(kept)))
-    if (new_parent == parent).all() and len(np.unique(node[upward])) == upward.sum():
+    if from_home.all() and (new_parent == parent).all():
         return kept
     return pa.concat_tables([kept, pa.table({"node": [0], "parent": [0], "open": [True]})])
 
