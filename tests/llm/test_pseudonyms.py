@@ -93,6 +93,15 @@ def test_neighbours_in_a_long_text_get_the_same_pseudonyms_and_only_the_key_turn
     assert not any(value in guessed for of_kind in VALUES.values() for value in of_kind)
 
 
+def test_an_iban_is_found_whatever_capitals_or_digits_follow_it(spark):
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "NO93 8601 1117 947"]
+    tails = ["", " BIC GKCCBEBB", " 250 EUR", " 2024", " I think"]
+    found = rewrite(spark, [*ibans, " ".join(ibans), *(iban + tail for iban in ibans for tail in tails)])
+    alone = found[: len(ibans)]
+    assert not set(alone) & set(ibans)
+    assert found[len(ibans) :] == [" ".join(alone), *(iban + tail for iban in alone for tail in tails)]
+
+
 def test_a_whole_domain_is_permuted(spark):
     addresses = [".".join(f"{number:04}") for number in range(10_000)]
     found = rewrite(spark, addresses, kinds=["ip_address"])

@@ -21,6 +21,27 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 # The years 1900 to 2099 have 17 * 4297 days, so two slots cover them exactly.
 _FIRST_DAY, _DAY_FACTORS = "1900-01-01", (17, 4297)
+# The countries whose IBANs have each length, as registered under ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -82,6 +103,13 @@ def _spell_card(text: Column, body: Column) -> Column:
     return _with_digits(text, F.concat(body, F.array(_luhn_digit(body))))
 
 
+def _iban_pattern() -> str:
+    """A match ends at its country's length if it can. Taking in the next word too would make it fail its check."""
+    known = [rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items()]
+    any_length = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z][A-Z]\d)(?:{'|'.join([*known, any_length])})"
+
+
 def _iban_remainder(text: Column) -> Column:
     rotated = F.regexp_extract_all(F.regexp_replace(text, "^(.{4})(.*)", "$2$1"), F.lit(r"\w"), 0)
     numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
@@ -185,7 +213,7 @@ FORMATS = (
         _email_slots,
         _spell_email,
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban_slots, _spell_iban),
+    Format("iban", _iban_pattern(), _iban_slots, _spell_iban),
     Format(
         "card",
         _UNDOTTED.format(r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
