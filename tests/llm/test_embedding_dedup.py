@@ -27,6 +27,11 @@ def brute_force(vectors):
     return linked.sum(1), least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
 
+def brute_force_counts(vectors):
+    directions = unit(vectors.astype(np.float64))
+    return (directions @ directions.T >= 0.93).sum(1) - 1
+
+
 def test_the_query_matches_sql_on_heaps_chains_and_copies(spark, tmp_path):
     random = np.random.default_rng(0)
     base = unit(random.normal(size=(120, 64)))
@@ -68,6 +73,20 @@ def test_a_tight_heap_is_counted_exactly_with_its_copies_and_its_fringe(spark):
     assert sorted(rows_of(near_duplicate_vectors(rows, tile_rows=100))) == expected
 
 
+def test_the_size_of_tiles_and_bundles_does_not_change_the_result(spark):
+    random = np.random.default_rng(4)
+    base = unit(random.normal(size=(1500, 32)))
+    partners = at_cosine(base, random.uniform(0.92, 0.96, 1500), random)
+    loose_heap = at_cosine(base[[0] * 1300], random.uniform(0.95, 0.98, 1300), random)
+    tight_heaps = at_cosine(base[[1] * 1100 + [2] * 400], random.uniform(0.995, 1, 1500), random)
+    vectors = random.permutation(np.vstack([base, partners, loose_heap, tight_heaps]))
+    rows = spark.createDataFrame([(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)], EMBEDDINGS)
+    whole, *tiled = (sorted(rows_of(near_duplicate_vectors(rows, tile_rows=size))) for size in (None, 2000, 300))
+    assert tiled == [whole, whole]
+    n_links, true_links = np.array(whole)[:, 1], brute_force_counts(vectors.astype(np.float32))
+    assert (n_links <= true_links).all() and (n_links == true_links).mean() > 0.99
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
@@ -102,3 +121,13 @@ def test_the_codes_rule_out_most_pairs_and_stay_within_their_error_of_the_true_d
     true = np.linalg.norm(vectors[members][:, None] - vectors, axis=2)
     assert (np.abs(estimated - true) <= errors[members][:, None] + 1e-4).all()
     assert (estimated <= 0.374 + errors[members][:, None]).mean() < 0.01
+
+
+def test_a_vector_probes_fewer_runs_of_lists_than_if_they_were_numbered_by_chance():
+    random = np.random.default_rng(5)
+    sample = unit(random.normal(size=(4000, 16)))
+    quantiser = Quantiser.fit(sample, n_lists=256, subspace_dims=8, radius=0.374, recall=0.995)
+    probes = quantiser.encode(sample)[0]
+    by_chance = random.permutation(len(quantiser.centroids))[probes]
+    n_runs, n_by_chance = (sum(len(set(row)) for row in lists // 16) for lists in (probes, by_chance))
+    assert n_runs < 0.85 * n_by_chance

@@ -6,11 +6,15 @@ cut-off, so the codes lose no link; only a pair in which neither probes the othe
 
 Vectors within half the linking distance of their centroid are its core, and by the triangle inequality all link with
 each other. A large core, as a heap of near copies makes it, is therefore counted instead of compared pair by pair.
+
+Neighbouring lists form a bundle that fits a task. A vector is shuffled once to a bundle, however many of its lists it
+probes.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_lists, as_matrix, with_width
+from tillroll.llm.batches import as_lists, as_matrix, flatten, with_width
 from tillroll.llm.components import connected_components, unite
 from tillroll.llm.frames import each_part, is_drawn, is_finite, one_per_id, own_part
 from tillroll.llm.quantiser import Quantiser
@@ -27,6 +31,7 @@ from tillroll.workspace import materialize
 
 _FOUND_SCHEMA = "node long, parent long, n_links long"
 _ROWS_AT_ONCE = 1024
+_TILE_COMPONENTS = 2**21
 # Distances from the codes are single precision.
 _ROUNDING = 0.005
 
@@ -40,7 +45,7 @@ def near_duplicate_vectors(
     recall: float = 0.995,
     sample_rows: int = 32_768,
     subspace_dims: int = 8,
-    tile_rows: int = 1024,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Return each id with ``n_links``, ``component_id`` (the least id reachable) and ``kept`` (it is that id).
 
@@ -51,7 +56,8 @@ def near_duplicate_vectors(
 
     The quantiser is fitted on at most ``sample_rows`` vectors, which allows a list per eight of them, and probes
     enough lists to find the share ``recall`` of pairs at the threshold from either end alone. Equal vectors are
-    searched once. A list of over ``tile_rows`` members or visitors is shared among tasks.
+    searched once. A bundle of over ``tile_rows`` members or visitors is shared among tasks; by default, that many
+    vectors have two million components.
     """
     label = F.col(within) if within else F.lit(0)
     given = vectors.select(F.col(id_column).cast("long"), vector_column, label).toDF("id", "vector", "label")
@@ -83,73 +89,94 @@ def near_duplicate_vectors(
 
 
 def _search(
-    distinct: DataFrame, min_cosine: float, recall: float, sample_rows: int, subspace_dims: int, tile_rows: int
+    distinct: DataFrame, min_cosine: float, recall: float, sample_rows: int, subspace_dims: int, tile_rows: int | None
 ) -> DataFrame:
     """Return, per tile, each linked ``node`` with its ``n_links`` there and a ``parent`` that it reaches."""
-    spark = distinct.sparkSession
-    n_vectors, largest_scope = distinct.groupBy("scope").count().agg(F.sum("count"), F.max("count")).first()
+    spark, scopes = distinct.sparkSession, distinct.groupBy("scope").count()
+    n_vectors, largest_scope, n_dims = scopes.agg(F.sum("count"), F.max("count"), F.max("scope.size")).first()
     if not n_vectors:
         return spark.createDataFrame([], _FOUND_SCHEMA)
     drawn = distinct.where(is_drawn("node", sample_rows, n_vectors)).orderBy(F.xxhash64("node")).limit(sample_rows)
     sample = drawn.select("vector").toArrow() or distinct.select("vector").limit(1).toArrow()
     n_lists, radius = math.ceil(math.sqrt(largest_scope) / 2), _radius(min_cosine)
-    fitted = spark.sparkContext.broadcast(vars(Quantiser.fit(_unit(sample), n_lists, subspace_dims, radius, recall)))
+    quantiser = Quantiser.fit(_unit(sample), n_lists, subspace_dims, radius, recall)
+    fitted = spark.sparkContext.broadcast(vars(quantiser))
 
     added = {"probes": "array<int>", "codes": "array<tinyint>", "error": "float", "in_core": "boolean"}
     schema = distinct.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
     index = materialize(distinct.mapInArrow(partial(_encode, fitted=fitted, radius=radius), schema))
-    members, visitors, cores = _tiles(index, tile_rows)
-    tile = ["scope", "list", "member_part", "visitor_part"]
+    tile_rows = tile_rows or max(_ROWS_AT_ONCE, _TILE_COMPONENTS // n_dims)
+    # Lists are uneven, so an average bundle fills only two thirds of a tile.
+    lists_per_bundle = max(1, 2 * tile_rows * len(quantiser.centroids) // (3 * largest_scope))
+    members, visitors, cores = _bundles(index, lists_per_bundle, min(tile_rows, _ROWS_AT_ONCE))
+    members, visitors = _tiles(members, visitors, tile_rows)
+    tile = ["scope", "bundle", "member_part", "visitor_part"]
 
     def link(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _link(members, visitors, Quantiser(**fitted.value), min_cosine)
+        return _link(members.combine_chunks(), visitors.combine_chunks(), Quantiser(**fitted.value), min_cosine)
 
     compared = members.groupBy(*tile).cogroup(visitors.groupBy(*tile)).applyInArrow(link, _FOUND_SCHEMA)
     return materialize(compared.union(cores))
 
 
-def _tiles(index: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Deal the members and visitors of each list into parts, and repeat them so that every two parts meet.
+def _bundles(index: DataFrame, lists_per_bundle: int, core_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the members of each ``bundle``, its visitors with the ``lists`` they probe there, and the cores' links.
 
-    A core of over ``tile_rows`` gets parts of its own, which do not meet each other. Its links are returned third.
+    A core of over ``core_rows`` is a bundle of its own, with a negative number, which its members do not visit.
     """
     homed = index.withColumn("home", F.col("probes")[0])
-    members = homed.withColumn("list", F.col("home"))
-    visitors = homed.withColumn("list", F.explode("probes")).drop("probes", "codes", "error")
-    at_home = F.col("home") == F.col("list")
-    of_core = at_home & F.col("in_core")
-    n_counted = F.when(F.count_if(of_core) > tile_rows, F.count_if(of_core)).otherwise(0)
+    cores = materialize(
+        homed.where("in_core")
+        .groupBy("scope", "home")
+        .agg(F.min("node").alias("core_node"), F.sum("n_copies").alias("core_copies"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > core_rows)
+    )
+    counted = lookup(homed.where("in_core").drop("vector"), cores, ["scope", "home"], "inner")
+    rows = lookup(homed, cores.groupBy("scope").agg(F.sort_array(F.collect_list("home")).alias("cored")), ["scope"])
+    cored, home, bundle = F.coalesce("cored", F.array()), F.col("home"), F.col("bundle")
+    is_counted = F.col("in_core") & F.array_contains(cored, home)
+
+    def bundle_of(list_id: Column) -> Column:
+        return F.floor(list_id / lists_per_bundle).cast("int")
+
+    def core_of(list_id: Column) -> Column:
+        return -1 - list_id
+
+    foreign_cores = F.array_except(F.array_intersect("probes", cored), F.array(F.when(is_counted, home)))
+    visited = F.array_union(F.transform("probes", bundle_of), F.transform(foreign_cores, core_of))
+    lists = F.filter("probes", lambda list_id: (bundle_of(list_id) == bundle) | (core_of(list_id) == bundle))
+    own = F.when(is_counted, core_of(home)).otherwise(bundle_of(home))
+    shared = ["scope", "bundle", "home", "node", "n_copies", "vector"]
+    return (
+        rows.withColumn("bundle", own).select(*shared, "probes", "codes", "error"),
+        rows.withColumn("bundle", F.explode(visited)).select(*shared, lists.alias("lists")),
+        counted.select("node", "core_node", F.col("core_copies") - F.col("n_copies")),
+    )
+
 
-    def parts(n_rows: Column) -> Column:
-        return F.greatest(F.ceil((n_rows - n_counted) / tile_rows), F.lit(1))
+def _tiles(members: DataFrame, visitors: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the members and visitors of each bundle into parts, and repeat them so that every two parts meet."""
+    key, is_member = ["scope", "bundle"], F.col("is_member")
+
+    def parts(of_side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(of_side) / tile_rows), F.lit(1))
 
     large = materialize(
-        visitors.groupBy("scope", "list")
-        .agg(
-            parts(F.count_if(at_home)).alias("member_parts"),
-            parts(F.count("*")).alias("visitor_parts"),
-            F.ceil(n_counted / tile_rows).alias("core_parts"),
-            F.min(F.when(of_core, F.col("node"))).alias("core_node"),
-            F.sum(F.when(of_core, F.col("n_copies"))).alias("core_copies"),
-        )
-        .where(F.col("visitor_parts") + F.col("core_parts") > 1)
+        members.select(*key, F.lit(True).alias("is_member"))
+        .union(visitors.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(parts(is_member).alias("member_parts"), parts(~is_member).alias("visitor_parts"))
+        .where(F.col("member_parts") * F.col("visitor_parts") > 1)
     )
-    is_counted = of_core & (F.col("core_parts") > 0)
-
-    def sized(rows: DataFrame) -> DataFrame:
-        return lookup(rows, large, ["scope", "list"]).fillna({"member_parts": 1, "visitor_parts": 1, "core_parts": 0})
 
     def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
-        n_own, n_other, n_core = (F.col(f"{name}_parts") for name in (side, other, "core"))
-        own = F.when(is_counted, n_own + own_part(n_core, "node")).otherwise(own_part(n_own, "node"))
-        others = each_part(F.when(is_counted, n_other).otherwise(n_other + n_core))
+        own, others = own_part(F.col(f"{side}_parts"), "node"), each_part(F.col(f"{other}_parts"))
         # Naming the columns anew lets Spark tell those of the two sides apart.
-        kept = [F.col(name).alias(name) for name in rows.columns if name in members.columns]
-        return rows.select(*kept, own.alias(f"{side}_part"), others.alias(f"{other}_part"))
+        kept = [F.col(name).alias(name) for name in rows.columns]
+        sized = lookup(rows, large, key).fillna({"member_parts": 1, "visitor_parts": 1})
+        return sized.select(*kept, own.alias(f"{side}_part"), others.alias(f"{other}_part"))
 
-    sized_members = sized(members)
-    cores = sized_members.where(is_counted).select("node", "core_node", F.col("core_copies") - F.col("n_copies"))
-    return dealt(sized_members, "member", "visitor"), dealt(sized(visitors), "visitor", "member"), cores
+    return dealt(members, "member", "visitor"), dealt(visitors, "visitor", "member")
 
 
 def _radius(cosine: float) -> float:
@@ -185,30 +212,48 @@ def _encode(batches: Iterator[pa.RecordBatch], fitted: Broadcast, radius: float)
 
 def _link(members: pa.Table, visitors: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
     """Find the links of one tile, and reduce them to a count and the least id reached per vector."""
-    linked = _candidates(members, visitors, quantiser, _radius(min_cosine))
-    some_members, some_visitors = linked.any(1), linked.any(0)
-    members, visitors = members.filter(some_members), visitors.filter(some_visitors)
-    linked = linked[some_members][:, some_visitors]
-    if linked.size:
-        left, right = _scaled(members), _scaled(visitors)
-        linked &= left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)) >= min_cosine
-    nodes = np.concatenate([members["node"].to_numpy(), visitors["node"].to_numpy()])
-    n_links = np.concatenate([linked @ visitors["n_copies"].to_numpy(), members["n_copies"].to_numpy() @ linked])
-    member, visitor = np.nonzero(linked)
-    ids, position = np.unique(nodes, return_inverse=True)
-    roots = unite(np.arange(len(ids)), position[member], position[len(members) + visitor])
-    return pa.table({"node": nodes, "parent": ids[roots[position]], "n_links": n_links}).filter(n_links > 0)
+    both = pa.concat_tables(side.select(["node", "n_copies"]) for side in (members, visitors))
+    nodes, first, position = np.unique(both["node"].to_numpy(), return_index=True, return_inverse=True)
+    n_copies, n_links, roots = both["n_copies"].to_numpy()[first], np.zeros_like(nodes), np.arange(len(nodes))
+    for hosts, guests in _meetings(members, visitors):
+        host, guest = _close_pairs(members.take(hosts), visitors.take(guests), quantiser, min_cosine)
+        left, right = position[hosts][host], position[len(members) + guests][guest]
+        np.add.at(n_links, left, n_copies[right])
+        np.add.at(n_links, right, n_copies[left])
+        roots = unite(roots, left, right)
+    return pa.table({"node": nodes, "parent": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+
+
+def _meetings(members: pa.Table, visitors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the positions of some members of one list and of some of its visitors, until all have met."""
+    homes, (lists, n_lists) = members["home"].to_numpy(), flatten(visitors["lists"])
+    visitor = np.repeat(np.arange(len(visitors)), n_lists)
+    for list_id in np.intersect1d(homes, lists):
+        sides = np.flatnonzero(homes == list_id), visitor[lists == list_id]
+        yield from product(*(np.array_split(side, math.ceil(len(side) / _ROWS_AT_ONCE)) for side in sides))
+
+
+def _close_pairs(
+    members: pa.Table, visitors: pa.Table, quantiser: Quantiser, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the positions of the member and the visitor of each candidate pair whose exact cosine is high enough."""
+    candidates = _candidates(members, visitors, quantiser, _radius(min_cosine))
+    rows, columns = np.flatnonzero(candidates.any(1)), np.flatnonzero(candidates.any(0))
+    if not len(rows):
+        return rows, columns
+    left, right = _scaled(members.take(rows)), _scaled(visitors.take(columns))
+    cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    row, column = np.nonzero(candidates[rows][:, columns] & (cosines >= min_cosine))
+    return rows[row], columns[column]
 
 
 def _candidates(members: pa.Table, visitors: pa.Table, quantiser: Quantiser, radius: float) -> np.ndarray:
-    """Mark the pairs of a member (row) and a visitor that the codes cannot rule out and that belong to this tile.
+    """Mark the pairs of a member (row) and a visitor that the codes cannot rule out and that belong to this list.
 
     Two vectors that probe each other's lists meet twice; the meeting in which the lesser id visits counts.
     """
-    if not len(members) or not len(visitors):
-        return np.zeros((len(members), len(visitors)), bool)
     codes = as_matrix(members["codes"], np.int8).view(np.uint8)
-    distances = quantiser.squared_distances(members["list"][0].as_py(), codes, _unit(visitors))
+    distances = quantiser.squared_distances(members["home"][0].as_py(), codes, _unit(visitors))
     near = distances <= np.square(radius + _ROUNDING + members["error"].to_numpy())[:, None]
     probed = np.zeros((len(members), len(quantiser.centroids)), bool)
     np.put_along_axis(probed, as_matrix(members["probes"], np.int64), True, axis=1)

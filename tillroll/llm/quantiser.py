@@ -19,7 +19,8 @@ _CALIBRATION_ROWS = 1024
 class Quantiser:
     """Coarse centroids, one codebook per subspace of the residuals, and how many lists a search probes.
 
-    Vectors of another length than the sample's are padded or cut, which never makes a distance seem larger.
+    Lists with close numbers have close centroids. Vectors of another length than the sample's are padded or cut, which
+    never makes a distance seem larger.
     """
 
     centroids: np.ndarray
@@ -33,7 +34,7 @@ class Quantiser:
         n_subspaces = math.ceil(sample.shape[1] / subspace_dims)
         sample = random.permutation(with_width(sample, n_subspaces * subspace_dims).astype(np.float32))
         n_lists = max(1, min(n_lists, len(sample) // _SAMPLE_ROWS_PER_LIST))
-        centroids = _thin_out(_k_means(sample, n_lists), radius)
+        centroids = _side_by_side(_thin_out(_k_means(sample, n_lists), radius))
         residuals = sample[:_CODEBOOK_ROWS] - centroids[_nearest(sample[:_CODEBOOK_ROWS], centroids)]
         codebooks = [_k_means(part, _CODEWORDS) for part in np.hsplit(residuals, n_subspaces)]
         return cls(centroids, codebooks, _sufficient_probes(sample, centroids, radius, recall, random))
@@ -90,6 +91,14 @@ def _thin_out(centroids: np.ndarray, radius: float) -> np.ndarray:
     return centroids[kept]
 
 
+def _side_by_side(points: np.ndarray) -> np.ndarray:
+    """Order points so that close ones follow each other, by halving them again and again along their main axis."""
+    if len(points) <= 2:
+        return points
+    axis = np.linalg.svd(points - points.mean(0), full_matrices=False)[2][0]
+    return np.vstack([_side_by_side(half) for half in np.array_split(points[np.argsort(points @ axis)], 2)])
+
+
 def _sufficient_probes(
     sample: np.ndarray, centroids: np.ndarray, radius: float, recall: float, random: np.random.Generator
 ) -> int:
