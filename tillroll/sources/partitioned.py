@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import fits_broadcast, join_on_key
 from tillroll.operators.reshape import no_rows
+from tillroll.session import setting
 from tillroll.sources import files, staging
 from tillroll.workspace import cached
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Merged files are often smaller than their parts, so one pass of compaction may fall short of the target.
 _COMPACTION_PASSES = 3
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A partition is named by the text of its value; None is the partition of rows without one.
 Partition = str | None
@@ -73,8 +75,7 @@ class PartitionedTable:
         if not wanted:
             return no_rows(self.spark, self.schema)
         paths = [self.path] if len(wanted) == len(folders) else sorted(folders[partition] for partition in wanted)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._scan(paths).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, partitions that ``rows`` lack included. Returns the number of rows written."""
@@ -153,13 +154,17 @@ class PartitionedTable:
             if not plan:
                 return
             paths = [path for sizes in chosen.values() for path in sizes]
-            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-            self._swap(paths, self._deal_into_files(rows, plan))
+            self._swap(paths, self._deal_into_files(self._scan(paths), plan))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped halfway. Every change to the table starts with this."""
         staging.finish_swaps(self.spark, self.path)
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        """Open folders or files of the table. They are listed with a task per core, instead of one for each."""
+        with setting(self.spark, _LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism):
+            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
     def _partition(self) -> Column:
         return F.col(self.partition_by[-1]).cast("string")
 
