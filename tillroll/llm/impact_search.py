@@ -30,6 +30,8 @@ _RESCORED_PER_RESULT = 8
 # Short vectors count as this long when shards are sized, which bounds the accumulators of a shard.
 _LEAST_COST = 32
 _MAX_SCORE = 2**63 - 1
+# Pairs of a shard and a block go to tasks by their hash, so it takes several for each core to keep all busy.
+_TILES_PER_CORE = 4
 
 
 def to_integers(vector: Column | str, scale: int = 64) -> Column:
@@ -55,19 +57,20 @@ def search(
     k: int = 20,
     id_column: str = "vec_id",
     vector_column: str = "vector",
-    block_components: int = 2**16,
+    block_components: int = 2**21,
 ) -> DataFrame:
     """Return each query's ``k`` highest inner products as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The vector with the query's own id is no candidate, and ties go to the lesser id. Queries are read like the rows of
     ``build_index``. Components that a shorter vector lacks are zero, and scores beyond the range of a long saturate.
     An empty index or query set gives no rows. A task holds one shard and one block of about ``block_components``
-    query components. The index is read twice, so it should be stored.
+    query components. The index is shuffled once per block and read twice, so it should be stored.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, n_blocks = _dealt(queries, id_column, vector_column, block_components)
     n_shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    n_blocks = max(n_blocks, _TILES_PER_CORE * index.sparkSession.sparkContext.defaultParallelism // n_shards)
     shards = index.withColumn("block", each_part(n_blocks))
     blocks = queries.select("*", each_part(n_shards).alias("shard"), own_part(n_blocks, "id").alias("block"))
 
