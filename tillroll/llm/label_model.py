@@ -33,13 +33,15 @@ class LabelModel:
         """Fit on vote patterns (rows), given how often each is seen without a label, and with each of the two."""
         balance = votes @ np.where(says, 1.0, -1.0)
         belief = np.select([balance > 1, balance == 1], [0.95, 0.5], 0.02)
+        # Without labels to hold the classes in place, a tie between opposing voters would explain a lone vote away.
+        may_depend = (says[:, None] == says) | n_known.any()
         for _ in range(_ITERATIONS):
             # Known labels speak for the unlabelled texts with the same votes, which would otherwise outnumber them.
             belief = (belief + n_known[:, 1]) / (1 + n_known.sum(1))
             weights = n_known + n_unlabelled[:, None] * np.stack([1 - belief, belief], axis=1)
             prior = (weights.sum(0) + _SMOOTHING) / (weights.sum() + 2 * _SMOOTHING)
             joint = np.stack([_pair_shares(votes, of_class) for of_class in weights.T])
-            model = cls(says, prior, joint, _dependency_forest(prior, joint))
+            model = cls(says, prior, joint, _dependency_forest(prior, joint, may_depend))
             belief = model.posterior(votes)
         return model
 
@@ -87,11 +89,11 @@ def _correlations(joint: np.ndarray) -> np.ndarray:
     return (joint[:, 1, 1] - rates[:, :, None] * rates[:, None, :]) / (spreads[:, :, None] * spreads[:, None, :])
 
 
-def _dependency_forest(prior: np.ndarray, joint: np.ndarray) -> np.ndarray:
+def _dependency_forest(prior: np.ndarray, joint: np.ndarray, may_depend: np.ndarray) -> np.ndarray:
     """Grow a maximum spanning forest over the clearly correlated pairs, and return each voter's parent."""
     apart = joint.sum(2, keepdims=True) * joint.sum(1, keepdims=True)
     information = np.tensordot(prior, (joint * np.log(joint / apart)).sum((1, 2)), 1)
-    information[np.abs(_correlations(joint)).max(0) < _MIN_CORRELATION] = 0
+    information[~may_depend | (np.abs(_correlations(joint)).max(0) < _MIN_CORRELATION)] = 0
     parents, gains = np.arange(len(information)), np.zeros(len(information))
     waiting = np.ones(len(information), bool)
     while waiting.any():

@@ -44,7 +44,13 @@ class TermClassifier:
 
     @classmethod
     def fit(
-        cls, counts: TermCounts, targets: np.ndarray, terms: list[str], listed: Collection[str], dropout: float
+        cls,
+        counts: TermCounts,
+        targets: np.ndarray,
+        shares: np.ndarray,
+        terms: list[str],
+        listed: Collection[str],
+        dropout: float,
     ) -> "TermClassifier":
         """Fit to probabilities, given the counts of ``terms``, which are ranked from the most telling down.
 
@@ -58,9 +64,9 @@ class TermClassifier:
         used = np.flatnonzero((np.bincount(term[leads], minlength=len(terms)) > 1) | is_listed)
         kept = np.isin(term, used)
         row, term, count = row[kept], np.searchsorted(used, term[kept]), count[kept]
-        is_clean = targets <= 0.5
-        usual = np.bincount(term, count * is_clean[row], len(used)) / max(1, n_words[is_clean].sum())
-        weights = _train(_features(TermCounts(row, term, count, n_words), usual), targets, len(used), dropout)
+        clean = shares * (targets <= 0.5)
+        usual = np.bincount(term, count * clean[row], len(used)) / max(1, (n_words * clean).sum())
+        weights = _train(_features(TermCounts(row, term, count, n_words), usual), targets, shares, len(used), dropout)
         return cls([terms[at] for at in used], usual, weights)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -81,7 +87,9 @@ def _features(counts: TermCounts, usual: np.ndarray) -> tuple[np.ndarray, np.nda
     )
 
 
-def _train(features: tuple[np.ndarray, ...], targets: np.ndarray, n_terms: int, dropout: float) -> np.ndarray:
+def _train(
+    features: tuple[np.ndarray, ...], targets: np.ndarray, shares: np.ndarray, n_terms: int, dropout: float
+) -> np.ndarray:
     """Minimise the penalised cross-entropy by Adam. No term may excuse a text, and length alone may not condemn one."""
     (row, column, value), random = features, np.random.default_rng(0)
     start = np.append(np.zeros(n_terms + 1), _INITIAL_BIAS)
@@ -89,7 +97,7 @@ def _train(features: tuple[np.ndarray, ...], targets: np.ndarray, n_terms: int,
     weights, drift, energy = start, 0.0, 0.0
     for step in range(_TRAINING_STEPS):
         seen = value * ((column >= n_terms) | (random.random(len(value)) >= dropout))
-        errors = sigmoid(np.bincount(row, seen * weights[column], len(targets))) - targets
+        errors = shares * (sigmoid(np.bincount(row, seen * weights[column], len(targets))) - targets)
         slope = np.bincount(column, seen * errors[row], len(weights)) + _L2_PENALTY * (weights - start)
         drift, energy = 0.9 * drift + 0.1 * slope, 0.9 * energy + 0.1 * np.square(slope)
         stride = _LEARNING_RATE * (1 - step / _TRAINING_STEPS) * drift / (np.sqrt(energy) + 1e-8)

@@ -59,20 +59,21 @@ def first_match(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
 def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     """Return up to ``limit`` terms that are far more common in toxic texts than in others, the most telling first.
 
-    ``examples`` has ``text`` and ``toxic``, a probability, without nulls. Terms are ranked by their log-likelihood
-    ratio; of equally telling ones the most specific comes first.
+    ``examples`` has ``text``, the probability ``toxic`` and a ``weight``, without nulls. Terms are ranked by their
+    log-likelihood ratio; of equally telling ones the most specific comes first.
     """
-    n_toxic, n_clean = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    shares = {"toxic": F.col("toxic"), "clean": 1 - F.col("toxic")}
+    weighted = examples.select("text", *((share * F.col("weight")).alias(name) for name, share in shares.items()))
+    totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
+    n_toxic, n_clean = weighted.agg(*totals).first()
     if not n_toxic or not n_clean:
         return []
-    totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean") + 0.5
     stems = [F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS]
     share, usual = toxic / (toxic + clean), n_toxic / (n_toxic + n_clean)
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
     best = (
-        examples.select("text", "toxic")
-        .mapInArrow(_tally_words, "word string, toxic double, clean double")
+        weighted.mapInArrow(_tally_words, "word string, toxic double, clean double")
         .groupBy("word")
         .agg(*totals)
         .withColumn("term", F.explode(F.array(word, *stems)))
@@ -98,19 +99,19 @@ def decisive_terms(examples: DataFrame, terms: Sequence[str]) -> list[str]:
             np.minimum.at(best, *Words(texts).find(terms)[:2])
             yield pa.array(best)
 
-    best = examples.where(F.col("toxic") > 0.5).select(best_term("text").alias("term"))
+    best = examples.where(F.col("toxic") > 0.5).select("group", best_term("text").alias("term")).distinct()
     n_texts = dict(best.groupBy("term").count().collect())
     return [term for at, term in enumerate(terms) if n_texts.get(at, 0) > 1]
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count for each word the toxic and the clean texts that hold it."""
+    """Sum for each word the ``toxic`` and the ``clean`` weight of the texts that hold it."""
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), 2 * PORTION_BYTES):
             words = Words(batch["text"][rows])
             n_distinct = max(1, len(words.distinct))
             pairs = np.sort(words.text * n_distinct + words.word)
             text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_distinct)
-            toxic = batch["toxic"][rows].to_numpy()[text]
-            tallies = [np.bincount(word, share, len(words.distinct)).astype(float) for share in (toxic, 1 - toxic)]
+            shares = (batch[name][rows].to_numpy()[text] for name in ("toxic", "clean"))
+            tallies = [np.bincount(word, share, len(words.distinct)).astype(float) for share in shares]
             yield pa.record_batch([words.distinct, *tallies], names=["word", "toxic", "clean"])

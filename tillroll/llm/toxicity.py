@@ -4,6 +4,8 @@
 2. All voters vote on every text, and a label model learns their accuracies and correlations from the vote patterns.
 3. A logistic regression on term counts is trained on the model's posterior labels, and so also learns terms that no
    voter knows. It alone gives the scores, from nothing but the text.
+
+In every step a group of exact or near copies counts once, so that a much copied text cannot outweigh all the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import as_lists, flatten, text_portions
+from tillroll.llm.copies import copy_groups, sketches, with_weights
 from tillroll.llm.frames import is_drawn, whole_text
 from tillroll.llm.label_model import LabelModel
 from tillroll.llm.term_classifier import TermClassifier, TermCounts, count_terms
@@ -74,19 +77,23 @@ def fit_toxicity(
     and other columns are ignored. Without any texts, the model calls every text clean.
     """
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
+    texts = texts.withColumn("key", F.xxhash64("id", "text"))
+    sketched = store(texts.select("id", "key", _over_texts(sketches, "binary", "text").alias("sketch")), "sketches")
+    groups = store(copy_groups(sketched), "copy-groups")
     known = None
     if labels is not None:
         given = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic"))
         given = materialize(given.dropna().groupBy("id").agg(F.avg(F.col("toxic").cast("double")).alias("toxic")))
-        known = store(lookup(texts, given, ["id"], "inner").drop("id"), "labelled-texts")
+        known = store(_weighted_texts(texts, lookup(groups, given, ["id"], "inner")), "labelled-texts")
         panel = _with_mined_lexicons(panel, decisive_terms(known, telling_terms(known, max_terms)))
-    label_model, n_texts = _fit_label_model(texts, known, panel)
+    label_model = _fit_label_model(texts, groups, known, panel)
 
     def posterior(some: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(panel.vote(some)))
 
-    sample = texts.where(is_drawn("text", training_rows, n_texts))
-    sample = store(sample.select("text", _over_texts(posterior, "double", "text").alias("toxic")), "training-texts")
+    drawn = is_drawn("key", training_rows, groups.count())
+    sample = _weighted_texts(texts.where(drawn), groups.where(drawn))
+    sample = store(sample.withColumn("toxic", _over_texts(posterior, "double", "text")), "training-texts")
     terms = list(dict.fromkeys([*telling_terms(sample, max_terms), *panel.terms]))
     # Dropout costs some precision, but without labels it is the only way to terms that no voter knows.
     dropout = _DROPOUT if known is None else 0
@@ -102,6 +109,12 @@ def _over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text
     return F.arrow_udf(in_portions, result_type)(whole_text(text))
 
 
+def _weighted_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Give the ``chosen`` keys their ``text``, and a ``weight`` by the size of their ``group`` among the chosen."""
+    weights = materialize(with_weights(chosen.drop("id")).distinct())
+    return lookup(texts.select("key", "text"), weights, ["key"], "inner")
+
+
 def _with_mined_lexicons(panel: Panel, terms: list[str]) -> Panel:
     """Deal ranked terms to several lexicons, whose agreement then tells the label model how good they are."""
     n_lexicons = min(_MINED_LEXICONS, MAX_VOTERS - len(panel.names), len(terms))
@@ -109,25 +122,33 @@ def _with_mined_lexicons(panel: Panel, terms: list[str]) -> Panel:
     return replace(panel, lexicons={**panel.lexicons, **mined})
 
 
-def _fit_label_model(texts: DataFrame, known: DataFrame | None, panel: Panel) -> tuple[LabelModel, int]:
-    """Count the vote patterns of all texts and of the labelled ones, and return the model and the number of texts."""
+def _fit_label_model(texts: DataFrame, groups: DataFrame, known: DataFrame | None, panel: Panel) -> LabelModel:
+    """Fit on the weight of each vote pattern among all texts and among the labelled ones."""
     bits = 1 << np.arange(len(panel.names))
 
     def vote_pattern(some: pa.Array) -> pa.Array:
         return pa.array(panel.vote(some) @ bits)
 
     pattern = _over_texts(vote_pattern, "long", "text")
-    seen = texts.select(pattern, F.lit(1.0), F.lit(0.0), F.lit(0.0)).toDF("pattern", "all", "clean", "toxic")
+    copies = materialize(with_weights(groups).where(F.col("weight") < 1).select("key", "weight").distinct())
+    voted = lookup(texts.select("key", pattern.alias("pattern")), copies, ["key"]).fillna({"weight": 1.0})
+    seen = voted.select("pattern", "weight", F.lit(0.0), F.lit(0.0)).toDF("pattern", "all", "clean", "toxic")
     if known is not None:
-        seen = seen.union(known.select(pattern, F.lit(0.0), 1 - F.col("toxic"), "toxic"))
-    counted = seen.groupBy("pattern").sum("all", "clean", "toxic").toArrow().sort_by("pattern")
+        weight, toxic = F.col("weight"), F.col("toxic")
+        seen = seen.union(known.select(pattern, F.lit(0.0), weight * (1 - toxic), weight * toxic))
+    counted = seen.groupBy("pattern").agg(*map(_total, ("all", "clean", "toxic"))).toArrow().sort_by("pattern")
     patterns, n_all, *n_known = (column.to_numpy() for column in counted.columns)
     votes, says = patterns[:, None] & bits > 0, np.array(panel.names) != UNLISTED
-    return LabelModel.fit(votes, says, np.maximum(n_all - sum(n_known), 0), np.stack(n_known, axis=1)), int(n_all.sum())
+    return LabelModel.fit(votes, says, np.maximum(n_all - sum(n_known), 0), np.stack(n_known, axis=1))
+
+
+def _total(name: str) -> Column:
+    """Sum weights, rounded so that the order of the rows has no say."""
+    return F.round(F.sum(name), 9).alias(name)
 
 
-def _examples(sample: DataFrame, terms: list[str], max_rows: int) -> tuple[TermCounts, np.ndarray]:
-    """Collect the term counts and the label ``toxic`` of up to ``max_rows`` distinct texts."""
+def _examples(sample: DataFrame, terms: list[str], max_rows: int) -> tuple[TermCounts, np.ndarray, np.ndarray]:
+    """Collect the term counts, the label ``toxic`` and the ``weight`` of up to ``max_rows`` distinct texts."""
 
     def term_counts(texts: pa.Array) -> pa.Array:
         row, term, count, n_words = count_terms(texts, terms)
@@ -135,8 +156,10 @@ def _examples(sample: DataFrame, terms: list[str], max_rows: int) -> tuple[TermC
         return pa.StructArray.from_arrays([*lists, n_words], ["term", "count", "n_words"])
 
     counts = _over_texts(term_counts, "term array<long>, count array<long>, n_words long", "text")
-    examples = sample.select(F.xxhash64("text").alias("hash"), "toxic", counts.alias("counts")).distinct()
-    examples = examples.orderBy("hash").limit(max_rows).select("toxic", "counts.*").toArrow()
+    examples = sample.select(F.xxhash64("text").alias("hash"), "toxic", "weight", counts.alias("counts"))
+    examples = examples.groupBy("hash", "toxic", "counts").agg(_total("weight"))
+    examples = examples.orderBy("hash").limit(max_rows).select("toxic", "weight", "counts.*").toArrow()
     (term, lengths), (count, _) = flatten(examples["term"]), flatten(examples["count"])
     row = np.repeat(np.arange(len(lengths)), lengths)
-    return TermCounts(row, term, count, examples["n_words"].to_numpy()), examples["toxic"].to_numpy()
+    n_words, toxic, weight = (examples[name].to_numpy() for name in ("n_words", "toxic", "weight"))
+    return TermCounts(row, term, count, n_words), toxic, weight
