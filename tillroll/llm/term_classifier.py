@@ -1,6 +1,5 @@
 """A logistic regression on how much more often a text uses each term than a clean text of its length would."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +12,6 @@ from tillroll.llm.terms import Words
 _TRAINING_STEPS = 400
 _LEARNING_RATE = 0.2
 _L2_PENALTY = 0.1
-_LEADING_TERMS = 3
 _TYPICAL_WORDS = 500
 # The log odds of a text before anything is learnt.
 _INITIAL_BIAS = -3.0
@@ -44,30 +42,17 @@ class TermClassifier:
 
     @classmethod
     def fit(
-        cls,
-        counts: TermCounts,
-        targets: np.ndarray,
-        shares: np.ndarray,
-        terms: list[str],
-        listed: Collection[str],
-        dropout: float,
+        cls, counts: TermCounts, targets: np.ndarray, shares: np.ndarray, terms: list[str], dropout: float
     ) -> "TermClassifier":
-        """Fit to probabilities, given the counts of ``terms``, which are ranked from the most telling down.
+        """Fit to probabilities, given the counts of ``terms``. ``shares`` says how much each text counts.
 
-        Beside the ``listed`` terms, only those that lead in several toxic texts are used; the many others would add up
-        in a long clean text. Each training step hides the share ``dropout`` of them, so that the terms from which the
-        targets came cannot explain everything, and their companions gain weight too.
+        Each training step hides the share ``dropout`` of the terms, so that those from which the targets came cannot
+        explain everything, and their companions gain weight too.
         """
         row, term, count, n_words = counts
-        leads = (np.arange(len(row)) - np.searchsorted(row, row) < _LEADING_TERMS) & (targets[row] > 0.5)
-        is_listed = np.array([name in listed for name in terms], bool)
-        used = np.flatnonzero((np.bincount(term[leads], minlength=len(terms)) > 1) | is_listed)
-        kept = np.isin(term, used)
-        row, term, count = row[kept], np.searchsorted(used, term[kept]), count[kept]
         clean = shares * (targets <= 0.5)
-        usual = np.bincount(term, count * clean[row], len(used)) / max(1, (n_words * clean).sum())
-        weights = _train(_features(TermCounts(row, term, count, n_words), usual), targets, shares, len(used), dropout)
-        return cls([terms[at] for at in used], usual, weights)
+        usual = np.bincount(term, count * clean[row], len(terms)) / max(1, (n_words * clean).sum())
+        return cls(terms, usual, _train(_features(counts, usual), targets, shares, len(terms), dropout))
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Return the probability of each text."""

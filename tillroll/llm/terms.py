@@ -5,10 +5,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import PORTION_BYTES, all_bytes, offsets, portions, text_portions
+from tillroll.llm.batches import PORTION_BYTES, all_bytes, offsets, portions
+from tillroll.operators.joins import lookup
+from tillroll.workspace import materialize
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
@@ -42,6 +44,12 @@ class Words:
         pairs, counts = np.unique(self.text[hit] * len(terms) + term[hit], return_counts=True)
         return *np.divmod(pairs, max(1, len(terms))), counts
 
+    def once_per_text(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the text and the position in ``distinct`` of every word of every text, without repeats."""
+        n_distinct = max(1, len(self.distinct))
+        pairs = np.sort(self.text * n_distinct + self.word)
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_distinct)
+
 
 def first_match(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
     """Return for each word the position of the first term that it matches, or the number of terms."""
@@ -56,8 +64,34 @@ def first_match(words: pa.Array, terms: Sequence[str]) -> np.ndarray:
     return first
 
 
-def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """Return up to ``limit`` terms that are far more common in toxic texts than in others, the most telling first.
+def decisive_terms(examples: DataFrame, per_text: int) -> list[str]:
+    """Return every term that is among the ``per_text`` most telling ones in several toxic texts, the best first.
+
+    ``examples`` has a ``text``, its ``key``, its ``group`` of copies, a ``weight`` and the probability ``toxic``,
+    without nulls. A word counts for the best term that it matches. The texts must be of different groups, as one alone
+    may be mislabelled. All telling terms take part, by a join, and only the decisive ones are collected.
+    """
+    words = (
+        examples.where(F.col("toxic") > 0.5)
+        .select("key", "group", "text")
+        .mapInArrow(_list_words, "key long, group long, word string")
+    )
+    decisive = (
+        lookup(words.withColumn("term", _each_term("word")), materialize(telling_terms(examples)), ["term"], "inner")
+        .groupBy("key", "group", "word")
+        .agg(F.min(F.struct("rank", "term")).alias("best"))
+        .groupBy("key", "group")
+        .agg(F.slice(F.sort_array(F.collect_set("best")), 1, per_text).alias("leading"))
+        .select("group", F.explode("leading").alias("best"))
+        .groupBy("best")
+        .agg((F.min("group") != F.max("group")).alias("in_several"))
+        .where("in_several")
+    )
+    return [row.best.term for row in sorted(decisive.collect())]
+
+
+def telling_terms(examples: DataFrame) -> DataFrame:
+    """Return every ``term`` that is far more common in toxic texts than in others; the least ``rank`` tells most.
 
     ``examples`` has ``text``, the probability ``toxic`` and a ``weight``, without nulls. Terms are ranked by their
     log-likelihood ratio; of equally telling ones the most specific comes first.
@@ -67,41 +101,37 @@ def telling_terms(examples: DataFrame, limit: int) -> list[str]:
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     n_toxic, n_clean = weighted.agg(*totals).first()
     if not n_toxic or not n_clean:
-        return []
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean") + 0.5
-    stems = [F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+        return examples.sparkSession.createDataFrame([], "term string, rank array<double>")
+    toxic, clean = F.col("toxic"), F.col("clean") + 0.5
     share, usual = toxic / (toxic + clean), n_toxic / (n_toxic + n_clean)
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
-    best = (
+    rank = F.array(-F.round(evidence, 6), -F.length(F.rtrim("term", F.lit("*"))))
+    return (
         weighted.mapInArrow(_tally_words, "word string, toxic double, clean double")
         .groupBy("word")
         .agg(*totals)
-        .withColumn("term", F.explode(F.array(word, *stems)))
+        .withColumn("term", _each_term("word"))
         .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(*totals)
         .where((toxic >= _MIN_TOXIC_USES) & (toxic / n_toxic >= _MIN_RATE_RATIO * clean / n_clean))
-        .orderBy(F.round(evidence, 6).desc(), F.length(F.rtrim("term", F.lit("*"))).desc(), "term")
+        .select("term", rank.alias("rank"))
     )
-    return [row.term for row in best.select("term").take(limit)]
-
 
-def decisive_terms(examples: DataFrame, terms: Sequence[str]) -> list[str]:
-    """Keep those of the ranked ``terms`` that are the best one in several toxic texts; one alone may be mislabelled.
 
-    A toxic text with many copies makes all its rare words look telling. This keeps only the one that explains it.
-    """
+def _each_term(word: str) -> Column:
+    """Repeat a row for a word and for each of its stems. A stem longer than the word is null."""
+    stems = [F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+    return F.explode(F.array(word, *stems))
 
-    @F.arrow_udf("long")
-    def best_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_portions(batches):
-            best = np.full(len(texts), len(terms))
-            np.minimum.at(best, *Words(texts).find(terms)[:2])
-            yield pa.array(best)
 
-    best = examples.where(F.col("toxic") > 0.5).select("group", best_term("text").alias("term")).distinct()
-    n_texts = dict(best.groupBy("term").count().collect())
-    return [term for at, term in enumerate(terms) if n_texts.get(at, 0) > 1]
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each ``text`` by a row for each of its words."""
+    for batch in batches:
+        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
+            words = Words(batch["text"][rows])
+            text, word = words.once_per_text()
+            yield batch[rows].drop_columns("text").take(text).append_column("word", words.distinct.take(word))
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +139,7 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), 2 * PORTION_BYTES):
             words = Words(batch["text"][rows])
-            n_distinct = max(1, len(words.distinct))
-            pairs = np.sort(words.text * n_distinct + words.word)
-            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_distinct)
+            text, word = words.once_per_text()
             shares = (batch[name][rows].to_numpy()[text] for name in ("toxic", "clean"))
             tallies = [np.bincount(word, share, len(words.distinct)).astype(float) for share in shares]
             yield pa.record_batch([words.distinct, *tallies], names=["word", "toxic", "clean"])

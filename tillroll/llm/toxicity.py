@@ -21,12 +21,14 @@ from tillroll.llm.copies import copy_groups, sketches, with_weights
 from tillroll.llm.frames import is_drawn, whole_text
 from tillroll.llm.label_model import LabelModel
 from tillroll.llm.term_classifier import TermClassifier, TermCounts, count_terms
-from tillroll.llm.terms import decisive_terms, telling_terms
+from tillroll.llm.terms import decisive_terms
 from tillroll.llm.voters import MAX_VOTERS, UNLISTED, Panel
 from tillroll.operators.joins import lookup
 from tillroll.workspace import materialize, store
 
 _MINED_LEXICONS = 6
+# The classifier gets only terms that lead in toxic texts; the many others would add up in a long clean text.
+_LEADING_TERMS = 3
 _DROPOUT = 0.25
 
 
@@ -66,12 +68,11 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     training_rows: int = 50_000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Fit on ``docs``, helped by ``labels`` (an id and 0 or 1) if there are any.
 
     Term counts cover all labelled texts and the label model all texts. The classifier is trained on a sample of at most
-    ``training_rows`` distinct texts, with the panel's terms and at most ``max_terms`` more.
+    ``training_rows`` distinct texts, with the panel's terms and all that lead in several of its toxic texts.
 
     Labels without an id, a value or a document are ignored, and several for one id are averaged. Null texts are empty,
     and other columns are ignored. Without any texts, the model calls every text clean.
@@ -85,7 +86,7 @@ def fit_toxicity(
         given = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic"))
         given = materialize(given.dropna().groupBy("id").agg(F.avg(F.col("toxic").cast("double")).alias("toxic")))
         known = store(_weighted_texts(texts, lookup(groups, given, ["id"], "inner")), "labelled-texts")
-        panel = _with_mined_lexicons(panel, decisive_terms(known, telling_terms(known, max_terms)))
+        panel = _with_mined_lexicons(panel, decisive_terms(known, per_text=1))
     label_model = _fit_label_model(texts, groups, known, panel)
 
     def posterior(some: pa.Array) -> pa.Array:
@@ -94,10 +95,10 @@ def fit_toxicity(
     drawn = is_drawn("key", training_rows, groups.count())
     sample = _weighted_texts(texts.where(drawn), groups.where(drawn))
     sample = store(sample.withColumn("toxic", _over_texts(posterior, "double", "text")), "training-texts")
-    terms = list(dict.fromkeys([*telling_terms(sample, max_terms), *panel.terms]))
+    terms = list(dict.fromkeys([*decisive_terms(sample, _LEADING_TERMS), *panel.terms]))
     # Dropout costs some precision, but without labels it is the only way to terms that no voter knows.
     dropout = _DROPOUT if known is None else 0
-    classifier = TermClassifier.fit(*_examples(sample, terms, training_rows), terms, set(panel.terms), dropout)
+    classifier = TermClassifier.fit(*_examples(sample, terms, training_rows), terms, dropout)
     return ToxicityModel(panel, label_model, classifier)
 
 
