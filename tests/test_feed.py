@@ -44,3 +44,12 @@ def test_a_replay_is_ordered_complete_and_resumable(spark, awkward_tables, tmp_p
     times = [time for folder in slices for time in sorted(rows_of(spark.read.parquet(folder).select("received_at")))]
     assert len(slices) > 2
     assert times == sorted(rows_of(archive.select("received_at")))
+
+
+def test_a_large_slice_is_decoded_by_several_tasks(spark, tmp_path):
+    archive = spark.range(30_000).selectExpr("id message_id", "timestamp_seconds(id) received_at", "'' payload")
+    waiting, (name,) = lay_out_slices(archive, f"{tmp_path}/inbox", 86_400)
+    tasks = spark.read.parquet(f"{waiting}/{name}").selectExpr("spark_partition_id() AS task")
+    shares = [n_rows for _, n_rows in rows_of(tasks.groupBy("task").count())]
+    assert sum(shares) == 30_000
+    assert len(shares) >= min(2, spark.sparkContext.defaultParallelism)

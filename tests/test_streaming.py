@@ -167,6 +167,19 @@ def test_the_change_log_counts_a_line_once_a_day_through_a_crash_and_a_growing_a
     assert sorted(rows_of(log)) == [(date(2024, 3, 1), 1, 1, 2, 14.0), (date(2024, 3, 3), 0, 1, 2, 15.0)]
 
 
+def test_a_small_day_of_changes_pays_nothing_for_the_sessions_many_partitions(spark, tmp_path):
+    session, n_cores, job = spark.newSession(), spark.sparkContext.defaultParallelism, tmp_path / "job"
+    session.conf.set("spark.sql.shuffle.partitions", 4 * n_cores)
+    shop.write_rows(tmp_path / "order_lines.parquet", "order_lines", [line()])
+    receipts = (message(number, user_id=f"u{number}", order_id="o2") for number in range(200))
+    feed_of(session, tmp_path / "order_messages.parquet", *receipts)
+    log = live.user_rfm_changes(session, str(tmp_path), output=str(job))
+    assert_same_rows(rows_of(log.groupBy("frequency", "monetary").count()), [(1, 10.0, 199), (2, 20.0, 1)])
+    assert [len(data_files(job / table)) for table in ("changes", "users", "ledger")] == [1, 2, 2]
+    assert len(list(job.glob("checkpoint/state/0/[0-9]*"))) == n_cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(4 * n_cores)
+
+
 def test_each_export_in_a_watched_folder_is_loaded_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()

@@ -15,6 +15,7 @@ from tillroll.sources import files
 from tillroll.sources.tables import SCHEMAS
 
 ACCEPTED = "accepted"
+_MIN_RECEIPTS_PER_FILE = 10_000
 
 # Standard JSON only: a double field takes no strings, not even "NaN". A payload with an error is flagged.
 _ERROR = "_error"
@@ -84,11 +85,15 @@ def lay_out_slices(archive: DataFrame, inbox: str, slice_seconds: int) -> tuple[
     """
     spark, number = archive.sparkSession, period_number(F.col("received_at"), slice_seconds)
     taken = {path.rpartition("=")[2] for path in files.glob(spark, f"{inbox}/slice=*")}
-    names = {start: f"{start}-rows-{n_rows}" for start, n_rows in sorted(count_rows(archive, number).collect())}
+    sizes = dict(sorted(count_rows(archive, number).collect()))
+    names = {start: f"{start}-rows-{n_rows}" for start, n_rows in sizes.items()}
     names = {start: name for start, name in names.items() if name not in taken}
     folder = f"{inbox}-waiting/{uuid.uuid4().hex}"
     if names:
         name = F.map_from_arrays(F.lit(list(names)).cast("array<long>"), F.lit(list(names.values())))[number]
         slices = archive.where(number.isin(list(names))).withColumn("slice", name)
-        slices.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+        # A slice in one file would be decoded by one task, while the other cores wait.
+        per_core = max(sizes[start] for start in names) // spark.sparkContext.defaultParallelism
+        writer = slices.hint("rebalance", "slice").write.partitionBy("slice")
+        writer.option("maxRecordsPerFile", max(per_core // 2, _MIN_RECEIPTS_PER_FILE)).parquet(folder)
     return folder, [f"slice={name}" for name in names.values()]

@@ -3,6 +3,8 @@
 A batch writes rows only for the buyers that it changes. Reading a table folds those rows, and so does compaction.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tillroll.operators.cleaning import add_time_columns, clean_lines, dated, dr
 from tillroll.operators.customers import buyer_totals, merge_totals, rfm_from_totals
 from tillroll.operators.joins import join_on_key
 from tillroll.schema import LINE_KEY
+from tillroll.session import SHUFFLE_PARTITIONS_SETTING
 from tillroll.sources.feed import accepted_messages
 from tillroll.sources.partitioned import Partition
 from tillroll.sources.tables import replace_table
@@ -23,6 +26,7 @@ from tillroll.workspace import cached
 _HISTORY_BATCH = -1
 _ORDER_KEY = ["user_id", "order_id"]
 _ORDERS = "user_id string, order_id string"
+_ORDERS_PER_STORE = 4_000_000
 _TOTALS = "user_id string, first_date date, last_date date, frequency bigint, amount double"
 
 
@@ -62,6 +66,12 @@ class UserRfm(TableJob):
 
         self.prepare_once(fill)
 
+    def state_settings(self) -> dict[str, object]:
+        """Every batch commits every store of the state, so there is one per core unless the history needs more."""
+        needed = math.ceil(self._orders_of_history().count() / _ORDERS_PER_STORE)
+        n_stores = max(needed, self.spark.sparkContext.defaultParallelism)
+        return super().state_settings() | {SHUFFLE_PARTITIONS_SETTING: n_stores}
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Send the raw rows to ``process``, and with them one row that ``opens_order`` for each order not yet known."""
         arriving = drop_missing(dated(add_time_columns(valid_rows(stream))), _ORDER_KEY)
@@ -75,12 +85,12 @@ class UserRfm(TableJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.where(~F.col("opens_order").eqNullSafe(False))) as rows:
             # Spark keeps the state of a batch only if all its partitions are read.
-            rows.count()
+            if not rows.count():
+                return
             lines = dated(clean_lines(rows, keep=["raw_time"])).select(*LINE_KEY, "date", "year_month", "total_amount")
             opened = rows.where("opens_order").select(*_ORDER_KEY)
             if batch_id == 0:
-                known = batch.sparkSession.read.schema(_ORDERS).parquet(self.history_orders)
-                opened = opened.join(known, _ORDER_KEY, "left_anti")
+                opened = opened.join(self._orders_of_history(), _ORDER_KEY, "left_anti")
             with cached(lines), cached(self._gains(lines, batch_id)) as gains:
                 additions = gains.select("user_id", "date", "date", F.lit(0), "gain").union(
                     opened.select("user_id", F.lit(None), F.lit(None), F.lit(1), F.lit(0.0))
@@ -101,6 +111,9 @@ class UserRfm(TableJob):
     def result(self) -> DataFrame:
         return rfm_from_totals(merge_totals(self.users.read()))
 
+    def _orders_of_history(self) -> DataFrame:
+        return self.spark.read.schema(_ORDERS).parquet(self.history_orders)
+
     def _after_update(self, rows: DataFrame, gains: DataFrame, batch_id: int) -> None:
         """Lets a subclass act on a batch once ``users`` has it."""
 

@@ -2,18 +2,22 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.times import SECONDS_PER_DAY
-from tillroll.session import setting
+from tillroll.session import SHUFFLE_PARTITIONS_SETTING, setting, shuffle_partitions
 from tillroll.sources import files
 from tillroll.sources.feed import lay_out_slices, stream_feed
 from tillroll.sources.partitioned import PartitionedTable
 
 # Keyed state lives on the executors' disks, not in their heaps.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A query copies its session's settings when it starts, so jobs that share a session start one at a time.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -31,10 +35,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read what the job has produced so far."""
 
+    def state_settings(self) -> dict[str, object]:
+        """Return the settings for the job's keyed state. They hold for its query alone."""
+        return {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"1 minute"``, or else stop when the input is used up."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        with _STARTING, ExitStack() as settings:
+            for name, value in self.state_settings().items():
+                settings.enter_context(setting(stream.sparkSession, name, value))
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -105,6 +115,12 @@ class TableJob(StreamJob):
             table.compact()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        # Keyed state fixes a query's partitions and turns adaptive execution off. The work on the tables needs neither,
+        # and would pay a task for each partition in every step, and a file for each in every folder that it writes.
+        with (
+            setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"),
+            setting(batch.sparkSession, SHUFFLE_PARTITIONS_SETTING, shuffle_partitions(self.spark)),
+        ):
+            self.process(batch, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
