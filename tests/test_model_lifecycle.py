@@ -1,6 +1,8 @@
 """The encoding after its first fit: as a pyspark.ml stage, in cross-validation, and refitted on a stored dataset."""
 
 import math
+import re
+from datetime import date
 
 import numpy as np
 import pytest
@@ -8,15 +10,18 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrameWriter
 
 from tests import shop
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.faults import Crash, crash_in_move, data_files
 from tests.shop import line
 from tillroll.models import price
 from tillroll.models.encoded_dataset import decode_indexes, refit, stored_model, write_encoded
 from tillroll.models.encoding import FeatureModel
 from tillroll.models.stages import FeatureEncoder
+from tillroll.plans.features import refit_and_reencode
+from tillroll.plans.features_sql import REFIT_AND_REENCODE
 from tillroll.plans.learning import cross_validate_price_model
 from tillroll.sources.monthly import read_by_month
 from tillroll.sources.staging import UnfinishedRewriteError
@@ -78,3 +83,20 @@ def test_a_stopped_refit_is_never_read_half_done_and_a_needless_one_rewrites_not
     assert sorted(rows_of(brands)) == [(0.0, "b", 2), (1.0, "a", 1)]
     before = data_files(tmp_path / "year_month=2024-03")
     assert refit(spark, path) == set() and data_files(tmp_path / "year_month=2024-03") == before
+
+
+def test_storing_and_refitting_never_shuffle_the_feature_vectors(spark, tmp_path, monkeypatch):
+    history = [line(order_id=str(number), brand=brand, price=1.0 + number) for number, brand in enumerate("aab")]
+    delivered = [line(order_id=str(number), brand="b", delivery_date=date(2024, 3, 4)) for number in (0, 3)]
+    tables = shop.write_tables(tmp_path, order_lines=history, order_deliveries=delivered)
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def note_plan(writer, *columns):
+        plans.append(physical_plan(writer._df))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_plan)
+    assert_matches_sql(refit_and_reencode(spark, tables), REFIT_AND_REENCODE, tables)
+    stored, rewritten = (re.findall(r"\) Exchange\n(Input.*)", plan) for plan in plans)
+    assert stored and not any("features_scaled" in columns for columns in stored)
+    assert rewritten == []

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tillroll.models.encoding import FeatureModel
 from tillroll.operators.ranking import count_rows
 from tillroll.operators.reshape import as_rows
-from tillroll.schema import FEATURES, LABELS, PREPARED_COLUMNS
+from tillroll.schema import CLEAN_COLUMNS, FEATURES, LABELS, PREPARED_COLUMNS
+from tillroll.session import setting
 from tillroll.sources import files, staging
 from tillroll.sources.monthly import read_by_month, write_by_month
 from tillroll.sources.partitioned import Partition, PartitionedTable
@@ -17,9 +18,14 @@ MODEL_FOLDER = "_model"
 _ROUNDING = 1e-9
 
 
-def write_encoded(lines: DataFrame, model: FeatureModel, path: str, n_rows: int | None = None) -> PartitionedTable:
-    """Replace everything at ``path`` with clean lines under ``model``, and with that model."""
-    table = write_by_month(_encoded(lines, model), path, n_rows)
+def write_encoded(
+    lines: DataFrame, model: FeatureModel, path: str, n_rows: int | None = None, arranged: bool = False
+) -> PartitionedTable:
+    """Replace everything at ``path`` with clean lines under ``model``, and with that model.
+
+    Lines that are already ``arranged``, with few months in each task, stay there if the model allows it.
+    """
+    table = write_by_month(_encoded_by_month(lines, model, arranged), path, n_rows, arranged=True)
     model.save(f"{table.path}/{MODEL_FOLDER}")
     return table
 
@@ -53,8 +59,9 @@ def refit(spark: SparkSession, path: str) -> set[Partition]:
     months = table.partitions_of(compared.where(F.array_contains(same, False)))
 
     def write(stage: str) -> None:
-        lines = _encoded(table.read(months), model).hint("rebalance", "year_month")
-        lines.write.partitionBy("year_month").parquet(stage)
+        # About one task per stored file keeps the size of the files, and of the sort that precedes a write.
+        with setting(spark, "spark.sql.files.minPartitionNum", max(len(replaced), 1)):
+            _encoded_by_month(table.read(months), model, arranged=True).write.partitionBy("year_month").parquet(stage)
         model.save(f"{stage}/{MODEL_FOLDER}")
 
     folders = tuple(f"{folder.rpartition('/')[2]}/" for month, folder in table.folders().items() if month in months)
@@ -87,6 +94,14 @@ def index_moves(stored: DataFrame, earlier: FeatureModel) -> DataFrame:
     )
 
 
+def _encoded_by_month(lines: DataFrame, model: FeatureModel, arranged: bool) -> DataFrame:
+    """Encode lines and leave few months in each task. If they must be shuffled for that, it is before they widen."""
+    if not model.index.is_broadcast():
+        return _encoded(lines, model).hint("rebalance", "year_month")
+    lines = lines.select(*CLEAN_COLUMNS)
+    return _encoded(lines if arranged else lines.hint("rebalance", "year_month"), model)
+
+
 def _encoded(lines: DataFrame, model: FeatureModel) -> DataFrame:
     encoded = model.transform(lines.drop("features_scaled"))
     return encoded.withColumn("features_scaled", array_to_vector("features_scaled")).select(*PREPARED_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_finite
-from tillroll.operators.joins import lookup, total_bytes
+from tillroll.operators.joins import fits_broadcast, lookup, total_bytes
 from tillroll.operators.ranking import running_totals
 from tillroll.operators.reshape import as_rows, literal_rows
 from tillroll.schema import FEATURES, LABELS, MEASURES
@@ -63,6 +63,10 @@ class LabelIndex:
         """Return the index of labels that the fit never saw, and of nulls: the first unused one."""
         return float(self._sums.get(feature, _NO_LABELS)["n_labels"])
 
+    def is_broadcast(self) -> bool:
+        """Tell whether every feature's dictionary is broadcast, so that ``transform`` leaves lines in their tasks."""
+        return all(fits_broadcast(self.dictionary, sums["n_bytes"]) for sums in self._sums.values())
+
     def moments(self, feature: str) -> Moments:
         """Return the moments of a feature's index over the fitted lines, without reading those again."""
         n, total, squares = map(int, self._sums[feature]["powers"])

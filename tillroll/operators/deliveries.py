@@ -3,6 +3,8 @@
 Any number of deliveries is handled in one pass, with the result of taking them one by one in date order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,16 @@ def first_versions(delivered: DataFrame) -> DataFrame:
     return top_per_group(delivered, LINE_KEY, [F.asc("delivery_date")], 1).drop("position")
 
 
-def latest_versions(delivered: DataFrame) -> DataFrame:
-    """Keep each line as the latest delivery had it."""
-    return top_per_group(delivered, LINE_KEY, [F.desc("delivery_date")], 1).drop("position")
+def latest_versions(delivered: DataFrame, arrange_by: Sequence[str] = ()) -> DataFrame:
+    """Keep each line as the latest delivery had it.
+
+    ``arrange_by`` names columns that follow from a line's key, such as its month. The shuffle that brings the versions
+    together then also cuts the lines into even slices in that order, so that they can be written without another.
+    """
+    key = (*arrange_by, *LINE_KEY)
+    if arrange_by:
+        delivered = delivered.repartitionByRange(*key)
+    return top_per_group(delivered, key, [F.desc("delivery_date")], 1).drop("position")
 
 
 def restatements(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -88,8 +88,8 @@ def refit_and_reencode(spark: SparkSession, data_dir: str, *, output: str | None
     path = output or new_folder(spark, "refitted-orders")
     history = store(clean_history(spark, data_dir, keep=["raw_time"]), "clean-lines")
     earlier = FeatureModel.fit(history)
-    lines = latest_versions(history.unionByName(delivered_lines(spark, data_dir), allowMissingColumns=True))
-    encoded_dataset.write_encoded(lines, earlier, path)
+    versions = history.unionByName(delivered_lines(spark, data_dir), allowMissingColumns=True)
+    encoded_dataset.write_encoded(latest_versions(versions, arrange_by=["year_month"]), earlier, path, arranged=True)
     logger.info("Months encoded anew: %s", sorted(encoded_dataset.refit(spark, path), key=str))
     return encoded_dataset.index_moves(read_by_month(spark, path), earlier)
 

@@ -9,10 +9,15 @@ from tillroll.sources import files, staging
 from tillroll.sources.partitioned import PartitionedTable
 
 
-def write_by_month(lines: DataFrame, path: str, expected_rows: int | None = None) -> PartitionedTable:
-    """Replace everything at ``path`` with the lines, and fail unless their number and schema come back."""
+def write_by_month(
+    lines: DataFrame, path: str, expected_rows: int | None = None, arranged: bool = False
+) -> PartitionedTable:
+    """Replace everything at ``path`` with the lines, and fail unless their number and schema come back.
+
+    Lines that are already ``arranged``, with few months in each task, are written without a shuffle.
+    """
     table = PartitionedTable(lines.sparkSession, path, lines.schema)
-    written = table.overwrite(lines)
+    written = table.overwrite(lines, arranged)
     table.verify(written if expected_rows is None else expected_rows)
     return table
 

@@ -77,10 +77,14 @@ class PartitionedTable:
         paths = [self.path] if len(wanted) == len(folders) else sorted(folders[partition] for partition in wanted)
         return self._scan(paths).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table, partitions that ``rows`` lack included. Returns the number of rows written."""
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> int:
+        """Replace the whole table, partitions that ``rows`` lack included. Returns the number of rows written.
+
+        Rows that are already ``arranged``, with few partitions in each task, are written without a shuffle.
+        """
         written = Observation()
-        self._write(self._balance(rows).observe(written, F.count("*").alias("n_rows")), "overwrite", _WHOLE_TABLE)
+        rows = rows.select(*self.schema.names) if arranged else self._balance(rows)
+        self._write(rows.observe(written, F.count("*").alias("n_rows")), "overwrite", _WHOLE_TABLE)
         return written.get["n_rows"]
 
     def verify(self, n_rows: int) -> None:
