@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows
 from tests.shop import line
 from tillroll.models import clustering
 from tillroll.models.category import CategoryModel
@@ -182,6 +183,17 @@ def test_recommendations_equal_scoring_every_product(strained, monkeypatch):
     assert_same_rows(rows_of(recommend(lines)), expected)
 
 
+def test_more_candidates_get_more_tasks_and_the_same_recommendations(spark, monkeypatch):
+    users, products = [f"u{number}" for number in range(100)], [f"p{number % 20}" for number in range(100)]
+    lines = shop.columns(spark, user_id=users, product_id=products, category_level1=["toys"] * 100)
+    expected = rows_of(recommend(lines))
+    monkeypatch.setattr("tillroll.models.recommend._CANDIDATES_PER_TASK", 100, raising=False)
+    spread = recommend(lines)
+    # Each buyer has one purchase, and eleven offers from each of two lists.
+    assert re.search(r"hashpartitioning\(user_id#\w+, part#\w+, 23\), REPARTITION_BY_NUM", physical_plan(spread))
+    assert_same_rows(rows_of(spread), expected)
+
+
 @pytest.mark.parametrize(
     "plan",
     [learning.rfm_clusters, learning.repeat_purchase_model, learning.predict_category, learning.recommend_products],

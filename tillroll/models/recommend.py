@@ -10,6 +10,8 @@ best ``k`` new products lie among the first ``k`` unbought ones on a department'
 shop's. Reading that far down the lists gives the exact top ``k`` with work in proportion to the purchases.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tillroll.operators.joins import lookup, salts_per_key
 from tillroll.operators.products import usual_labels
 from tillroll.operators.ranking import count_rows, running_totals, top_per_group
 from tillroll.session import shuffle_partitions
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, store
 
 # Everybody's habits weigh as much as this many of a buyer's own purchases.
 _PRIOR_PURCHASES = 4.0
@@ -28,6 +30,8 @@ _DEPARTMENT_PADDING = 0.01
 # Best-seller lists are stored in pages, so that a buyer joins a page or two rather than every rank.
 _PAGE_SIZE = 16
 _PAGES_PER_RUN = 1024
+# Candidates compress so well that a task which Spark sizes by shuffled bytes would hold gigabytes of them.
+_CANDIDATES_PER_TASK = 750_000
 
 
 def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -37,13 +41,15 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
     catalogue = materialize(
         count_rows(purchases, "product_id").toDF("product_id", "n_buyers").join(departments, "product_id", "left")
     )
-    offers = _offers(_tastes(purchases, catalogue), _best_seller_pages(catalogue), k)
+    tastes = store(_tastes(purchases, catalogue), "tastes")
+    n_tasks = _tasks_for_candidates(tastes, purchases, catalogue, k)
+    offers = _offers(tastes, _best_seller_pages(catalogue), k, n_tasks)
     # An ordinary buyer's offers meet in one task, which passes on only the best; a shared account's are spread.
     part = F.pmod(F.xxhash64("product_id"), salts_per_key(purchases, ["user_id"]))
     candidates = (
         offers.unionByName(purchases, allowMissingColumns=True)
         .withColumn("part", part)
-        .repartition("user_id", "part")
+        .repartition(n_tasks, "user_id", "part")
         .groupBy("user_id", "part", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_bought"))
         .where(~F.col("is_bought"))
@@ -82,7 +88,14 @@ def _tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     return weighted.select("user_id", "department", F.col("n_rows").alias("n_bought"), "weight")
 
 
-def _offers(tastes: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+def _tasks_for_candidates(tastes: DataFrame, purchases: DataFrame, catalogue: DataFrame, k: int) -> int:
+    """The number of tasks that leaves each a bounded share of the offers and purchases, however many there are."""
+    n_offers = tastes.agg(F.sum(F.least(F.col("n_bought") + k, F.lit(catalogue.count())))).first()[0] or 0
+    needed = math.ceil((n_offers + purchases.count()) / _CANDIDATES_PER_TASK)
+    return max(needed, shuffle_partitions(tastes.sparkSession))
+
+
+def _offers(tastes: DataFrame, pages: DataFrame, k: int, n_tasks: int) -> DataFrame:
     """Score each list far enough down to hold ``k`` products besides those the buyer has bought from it."""
     depth = F.col("n_bought") + k
     last_page = F.ceil(depth / _PAGE_SIZE) - 1
@@ -90,7 +103,7 @@ def _offers(tastes: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     run = F.sequence("first_page", F.least(F.col("first_page") + _PAGES_PER_RUN - 1, last_page))
     wanted = (
         tastes.withColumn("first_page", F.explode(F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_RUN))))
-        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "first_page")
+        .repartition(n_tasks, "user_id", "first_page")
         .withColumn("page", F.explode(run))
     )
     return (
