@@ -1,8 +1,9 @@
 import json
 import math
+import re
 
 from tests import shop
-from tests.compare import rows_of, sql_rows
+from tests.compare import physical_plan, rows_of, sql_rows
 from tests.shop import line
 from tillroll.plans import live
 from tillroll.plans.inputs_sql import HISTORY
@@ -35,5 +36,15 @@ def test_a_stream_takes_the_files_in_order_and_a_rerun_doubles_nothing(spark, tm
     assert taken == list(range(1, 12))
 
 
+def test_ordered_lines_and_their_twins_are_numbered_without_another_shuffle(strained):
+    spellings = ("2024-03-01 12:00:00", "2024-03-01 12:00:00 UTC")
+    rows = [line(user_id=f"u{number:02}", event_time=time) for number in range(30) for time in spellings]
+    messages = as_messages(shop.cleaned(strained, rows))
+    shuffled = re.findall(r"\) Exchange\n(Input.*)", physical_plan(messages))
+    assert not any("user_id" in columns for columns in shuffled)
+    expected = [(number + 1, f"u{number // 2:02}") for number in range(60)]
+    assert sorted(rows_of(messages.select("message_id", "user_id"))) == expected
+
+
 def test_an_empty_history_gives_an_empty_feed(spark, empty_tables):
     assert rows_of(live.replay_order_feed(spark, empty_tables)) == []

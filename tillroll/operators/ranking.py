@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, store
 
 
 def count_rows(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -36,6 +36,27 @@ def most_frequent(counts: DataFrame, group: Sequence[str], column: str, *extras:
     return counts.groupBy(*group).agg(winner.alias(column), F.max("n_rows").alias("n_votes"), *extras)
 
 
+def row_numbers(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 without gaps, as ``position``. Rows that tie get consecutive numbers in any order.
+
+    The rows are shuffled once, into ordered slices. Each slice is counted off where it lies and then shifted by the
+    sizes of the earlier ones.
+    """
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # Slice borders come from a sample, so they are frozen before the slices are read twice.
+    sliced = store(
+        ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}), "slices"
+    )
+    last_position = F.sum("_size").over(Window.orderBy("_slice"))
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last_serial"))
+        .select("_slice", (last_position - F.col("_last_serial")).alias("_shift"))
+    )
+    position = F.col("_serial") + F.col("_shift")
+    return sliced.join(F.broadcast(shifts), "_slice").select(*df.columns, position.alias("position"))
+
+
 def running_totals(
     df: DataFrame, order_by: Sequence[Column | str], weight: Column, group: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import format_event_time
-from tillroll.operators.ranking import count_rows, running_totals
+from tillroll.operators.ranking import row_numbers
 from tillroll.sources import files
 from tillroll.sources.tables import replace_table
 
@@ -17,8 +17,7 @@ _ORDER = ("event_time", "user_id", "order_id", "product_id", "price", "brand", "
 
 def as_messages(lines: DataFrame) -> DataFrame:
     """Give each line a ``message_id``, from 1 in order of time and then of its other values, and a JSON ``payload``."""
-    ranked = running_totals(count_rows(lines, *_ORDER), [F.asc_nulls_last(name) for name in _ORDER], F.col("n_rows"))
-    ids = F.sequence(F.col("before") + 1, F.col("before") + F.col("n_rows"))
+    ranked = row_numbers(lines.select(*_ORDER), [F.asc_nulls_last(name) for name in _ORDER])
     fields = F.struct(
         format_event_time(F.col("event_time")).alias("event_time"),
         "order_id",
@@ -29,7 +28,7 @@ def as_messages(lines: DataFrame) -> DataFrame:
         "user_id",
     )
     written = ranked.withColumn("payload", F.to_json(fields, {"ignoreNullFields": "false"}))
-    return written.select(F.explode(ids).alias("message_id"), "event_time", "user_id", "payload")
+    return written.select(F.col("position").alias("message_id"), "event_time", "user_id", "payload")
 
 
 def write_feed(messages: DataFrame, folder: str, messages_per_file: int = MESSAGES_PER_FILE) -> DataFrame:
@@ -40,7 +39,8 @@ def write_feed(messages: DataFrame, folder: str, messages_per_file: int = MESSAG
     spark = messages.sparkSession
     n_files = 1 + max(0, messages.count() - 1) // messages_per_file
     file_number = F.floor((F.col("message_id") - 1) / messages_per_file).cast("int")
-    stored = replace_table(messages.repartitionById(n_files, file_number).sortWithinPartitions("message_id"), folder)
+    in_files = messages.repartitionById(n_files, file_number).sortWithinPartitions("message_id")
+    stored = replace_table(in_files, folder, compression="zstd")
     first_second = int(time.time()) - n_files
     for number, name in enumerate(sorted(files.data_files(spark, folder), key=lambda name: (len(name), name))):
         system, location = files.resolve(spark, f"{folder}/{name}")

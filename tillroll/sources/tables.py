@@ -29,7 +29,7 @@ def parquet_row_id() -> Column:
     return F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Replace the unpartitioned Parquet table at ``path`` by ``rows``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
