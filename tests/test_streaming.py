@@ -135,6 +135,21 @@ def test_a_buyers_order_counts_once_and_each_line_at_its_highest_price(spark, tm
     assert job.users.read().count() == 2
 
 
+def test_the_history_is_never_cached_and_its_orders_reach_the_state_sorted_and_uncounted(spark, tmp_path, monkeypatch):
+    job = UserRfm(spark, str(tmp_path / "job"))
+    history = shop.frame(spark, [line(user_id=f"u{number % 7}", order_id=f"o{number}") for number in range(70)])
+    with monkeypatch.context() as patched:
+        patched.setattr(type(history), "persist", lambda *_: pytest.fail("The history was cached."))
+        job.start_from(history)
+    runs = [rows_of(spark.read.parquet(str(path))) for path in data_files(job.history_orders)]
+    assert sum(map(len, runs)) == 70 and all(run == sorted(run) for run in runs)
+    query = job.start(accepted_messages(feed_of(spark, tmp_path / "feed", message(1), message(2, order_id="new"))))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 0
+    kinds = job.result().groupBy("frequency", "monetary").count()
+    assert_same_rows(rows_of(kinds), [(10, 100.0, 6), (11, 110.0, 1)])
+
+
 def test_a_batch_writes_only_its_own_buyers_and_opens_only_its_own_days(spark, tmp_path):
     job = UserRfm(spark, str(tmp_path / "job"))
     history = [line(user_id=f"u{n}", event_time=f"2024-01-0{1 + n % 5} 12:00:00") for n in range(1000)]

@@ -27,6 +27,8 @@ _HISTORY_BATCH = -1
 _ORDER_KEY = ["user_id", "order_id"]
 _ORDERS = "user_id string, order_id string"
 _ORDERS_PER_STORE = 4_000_000
+# Counting the keys of the state, which only a progress report shows, costs a second lookup for each new one.
+_COUNT_KEYS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _TOTALS = "user_id string, first_date date, last_date date, frequency bigint, amount double"
 
 
@@ -59,10 +61,13 @@ class UserRfm(TableJob):
 
         def fill() -> None:
             lines = dated(clean_lines(history, keep=["raw_time"])).withColumn("batch_id", _batch(_HISTORY_BATCH))
-            with cached(lines.select(*self.ledger.schema.names)) as counted:
-                self.ledger.overwrite(counted)
-                self.users.overwrite(buyer_totals(counted).withColumn("batch_id", _batch(_HISTORY_BATCH)))
-                replace_table(drop_missing(counted, _ORDER_KEY).select(*_ORDER_KEY).distinct(), self.history_orders)
+            self.ledger.overwrite(lines)
+            # Read back by day, the history needs no cache, and most orders shrink to one row before they are shuffled.
+            counted = self.ledger.read()
+            self.users.overwrite(buyer_totals(counted).withColumn("batch_id", _batch(_HISTORY_BATCH)))
+            orders = drop_missing(counted, _ORDER_KEY).select(*_ORDER_KEY).distinct()
+            # The state takes keys in sorted runs faster than scattered ones.
+            replace_table(orders.sortWithinPartitions(*_ORDER_KEY), self.history_orders)
 
         self.prepare_once(fill)
 
@@ -70,7 +75,7 @@ class UserRfm(TableJob):
         """Every batch commits every store of the state, so there is one per core unless the history needs more."""
         needed = math.ceil(self._orders_of_history().count() / _ORDERS_PER_STORE)
         n_stores = max(needed, self.spark.sparkContext.defaultParallelism)
-        return super().state_settings() | {SHUFFLE_PARTITIONS_SETTING: n_stores}
+        return super().state_settings() | {SHUFFLE_PARTITIONS_SETTING: n_stores, _COUNT_KEYS_SETTING: "false"}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Send the raw rows to ``process``, and with them one row that ``opens_order`` for each order not yet known."""
