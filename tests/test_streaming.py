@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import shop
-from tests.compare import assert_matches_sql, assert_same_rows, check_all, rows_of, sql_rows, utc
+from tests.compare import assert_matches_sql, assert_same_rows, check_all, physical_plan, rows_of, sql_rows, utc
 from tests.faults import data_files, failing_writes
 from tests.shop import EDGE_EXPORT, HEADER, line, message
 from tillroll.plans import live, live_sql
@@ -150,6 +150,22 @@ def test_the_history_is_never_cached_and_its_orders_reach_the_state_sorted_and_u
     assert_same_rows(rows_of(kinds), [(10, 100.0, 6), (11, 110.0, 1)])
 
 
+def test_buyers_are_totalled_without_shuffling_the_orders_of_the_history_again(spark, tmp_path, monkeypatch):
+    job = UserRfm(spark, str(tmp_path / "job"))
+    bought = [("u1", "o1", 1), ("u1", "o1", 3), ("u1", "o2", 2), ("u1", None, 4), ("u2", None, 2), ("u3", "o1", 2)]
+    history = [line(user_id=user, order_id=order, event_time=f"2024-03-0{day} 12:00:00") for user, order, day in bought]
+    written = []
+    monkeypatch.setattr(job.users, "overwrite", written.append)
+    job.start_from(shop.frame(spark, history))
+    (totals,) = written
+    assert "order_id" not in physical_plan(totals)
+    assert sorted(rows_of(totals.drop("batch_id"))) == [
+        ("u1", date(2024, 3, 1), date(2024, 3, 4), 2, 40.0),
+        ("u2", date(2024, 3, 2), date(2024, 3, 2), 0, 10.0),
+        ("u3", date(2024, 3, 2), date(2024, 3, 2), 1, 10.0),
+    ]
+
+
 def test_a_batch_writes_only_its_own_buyers_and_opens_only_its_own_days(spark, tmp_path):
     job = UserRfm(spark, str(tmp_path / "job"))
     history = [line(user_id=f"u{n}", event_time=f"2024-01-0{1 + n % 5} 12:00:00") for n in range(1000)]

@@ -20,15 +20,20 @@ def _cents(amount: Column | str) -> Column:
     return F.round(amount, 2)
 
 
-def buyer_totals(lines: DataFrame) -> DataFrame:
-    """Give each buyer of a dated line their first and last date, distinct orders and unrounded ``amount``."""
+def buyer_totals(lines: DataFrame, per_order: bool = False) -> DataFrame:
+    """Give each buyer of a dated line their first and last date, distinct orders and unrounded ``amount``.
+
+    With ``per_order`` a buyer gets a row for each ``order_id``, null included; ``merge_totals`` adds those up.
+    """
+    key = ["user_id", "order_id"] if per_order else ["user_id"]
+    n_orders = F.isnotnull("order_id").cast("long") if per_order else F.count_distinct("order_id")
     return (
         dated(lines)
-        .groupBy("user_id")
+        .groupBy(*key)
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.count_distinct("order_id").alias("frequency"),
+            n_orders.alias("frequency"),
             F.sum("total_amount").alias("amount"),
         )
     )

@@ -63,11 +63,10 @@ class UserRfm(TableJob):
             lines = dated(clean_lines(history, keep=["raw_time"])).withColumn("batch_id", _batch(_HISTORY_BATCH))
             self.ledger.overwrite(lines)
             # Read back by day, the history needs no cache, and most orders shrink to one row before they are shuffled.
-            counted = self.ledger.read()
-            self.users.overwrite(buyer_totals(counted).withColumn("batch_id", _batch(_HISTORY_BATCH)))
-            orders = drop_missing(counted, _ORDER_KEY).select(*_ORDER_KEY).distinct()
+            orders = buyer_totals(self.ledger.read(), per_order=True)
             # The state takes keys in sorted runs faster than scattered ones.
-            replace_table(orders.sortWithinPartitions(*_ORDER_KEY), self.history_orders)
+            stored = replace_table(orders.sortWithinPartitions(*_ORDER_KEY), self.history_orders)
+            self.users.overwrite(merge_totals(stored).withColumn("batch_id", _batch(_HISTORY_BATCH)))
 
         self.prepare_once(fill)
 
@@ -81,7 +80,7 @@ class UserRfm(TableJob):
         """Send the raw rows to ``process``, and with them one row that ``opens_order`` for each order not yet known."""
         arriving = drop_missing(dated(add_time_columns(valid_rows(stream))), _ORDER_KEY)
         # The first batch reads the orders of the history into the state.
-        earlier = stream.sparkSession.readStream.schema(_ORDERS).parquet(self.history_orders)
+        earlier = drop_missing(stream.sparkSession.readStream.schema(_ORDERS).parquet(self.history_orders), _ORDER_KEY)
         orders = earlier.select(*_ORDER_KEY, F.lit(False).alias("opens_order")).union(
             arriving.select(*_ORDER_KEY, F.lit(True))
         )
