@@ -17,6 +17,7 @@ from tillroll.operators.customers import buyer_totals, merge_totals, rfm_from_to
 from tillroll.operators.joins import join_on_key
 from tillroll.schema import LINE_KEY
 from tillroll.session import SHUFFLE_PARTITIONS_SETTING
+from tillroll.sources import files
 from tillroll.sources.feed import accepted_messages
 from tillroll.sources.partitioned import Partition
 from tillroll.sources.tables import replace_table
@@ -72,9 +73,13 @@ class UserRfm(TableJob):
 
     def state_settings(self) -> dict[str, object]:
         """Every batch commits every store of the state, so there is one per core unless the history needs more."""
+        settings = super().state_settings() | {_COUNT_KEYS_SETTING: "false"}
+        if files.glob(self.spark, f"{self.folder}/checkpoint/offsets/[0-9]*"):
+            # A resumed query takes the number of stores from its checkpoint.
+            return settings
         needed = math.ceil(self._orders_of_history().count() / _ORDERS_PER_STORE)
         n_stores = max(needed, self.spark.sparkContext.defaultParallelism)
-        return super().state_settings() | {SHUFFLE_PARTITIONS_SETTING: n_stores, _COUNT_KEYS_SETTING: "false"}
+        return settings | {SHUFFLE_PARTITIONS_SETTING: n_stores}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Send the raw rows to ``process``, and with them one row that ``opens_order`` for each order not yet known."""
