@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tillroll.operators.joins import BROADCAST_LIMIT_SETTING, lookup, total_bytes
+from tillroll.operators.joins import BROADCAST_LIMIT_SETTING, lookup, lookup_by_id, total_bytes
 from tillroll.operators.ranking import running_totals, top_values
 from tillroll.session import setting
 
@@ -44,6 +44,17 @@ def test_broadcast_and_salted_lookups_agree(spark, strained, hot_key, how, unmat
         assert Counter(value for _, _, value in rows_of(joined)) == {10: 1500, 20: 1, **unmatched}
 
 
+@pytest.mark.parametrize("how, unmatched", [("left", [(4, 5, None), (5, None, None)]), ("inner", [])])
+def test_a_lookup_by_id_matches_every_id_but_null(spark, strained, how, unmatched):
+    least, greatest = -(2**63), 2**63 - 1
+    for session, join in ((spark, "BroadcastHashJoin"), (strained, "SortMergeJoin")):
+        rows = session.createDataFrame(enumerate([least, 0, 0, greatest, 5, None]), "position long, id long")
+        table = session.createDataFrame([(least, 1), (0, 2), (greatest, 3), (None, 4)], "id long, value long")
+        joined = lookup_by_id(rows, table, "id", how)
+        assert join in physical_plan(joined)
+        assert sorted(rows_of(joined)) == [(0, least, 1), (1, 0, 2), (2, 0, 2), (3, greatest, 3), *unmatched]
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
     session = spark.newSession()

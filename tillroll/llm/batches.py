@@ -1,6 +1,7 @@
 """Moving between Arrow batches and flat numpy arrays inside a task, in portions of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,26 @@ def text_portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> It
             yield texts[rows]
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task over batches hand freed memory back to the system, before it starts and once it has ended.
+
+    Spark keeps a Python worker for later tasks. Arrow and the C library each hold on to what was freed through them,
+    and neither can use the other's, so the peaks of different steps would otherwise add up.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        release()
+        yield from task(batches)
+        release()
+
+    return run
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Return where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import offsets
 from tillroll.llm.components import connected_components
 from tillroll.llm.terms import Words
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup_by_id
 from tillroll.workspace import materialize
 
 _SHINGLE_WORDS = 3
@@ -52,16 +52,16 @@ def copy_groups(rows: DataFrame) -> DataFrame:
     placed = nodes.select("node", F.explode(F.array(*bands)).alias("band"))
     firsts = placed.groupBy("band").agg(F.min("node").alias("parent"), F.count("*").alias("n_nodes"))
     firsts = materialize(firsts.where(F.col("n_nodes") > 1).drop("n_nodes"))
-    pairs = materialize(lookup(placed, firsts, ["band"], "inner").select("node", "parent").distinct())
+    pairs = materialize(lookup_by_id(placed, firsts, "band", "inner").select("node", "parent").distinct())
     parents = materialize(nodes.toDF("parent", "other").join(pairs.select("parent").distinct(), "parent"))
     positions = F.sequence(F.lit(1), F.lit(_HASHES))
     n_equal = F.size(F.filter(positions, lambda at: F.substring("sketch", at, 1) == F.substring("other", at, 1)))
-    links = lookup(pairs.join(nodes, "node"), parents, ["parent"], "inner").where(n_equal >= _MIN_EQUAL_HASHES)
-    grouped = lookup(rows.drop("sketch"), materialize(connected_components(links)), ["node"])
+    links = lookup_by_id(pairs.join(nodes, "node"), parents, "parent", "inner").where(n_equal >= _MIN_EQUAL_HASHES)
+    grouped = lookup_by_id(rows.drop("sketch"), materialize(connected_components(links)), "node")
     return grouped.withColumn("group", F.coalesce("component", "node")).drop("component", "node")
 
 
 def with_weights(rows: DataFrame) -> DataFrame:
     """Add a ``weight`` that sums to one over the rows of each ``group``. The rows are read more than once."""
     shares = rows.groupBy("group").agg((1 / F.count("*")).alias("weight"))
-    return lookup(rows, materialize(shares.where(F.col("weight") < 1)), ["group"]).fillna({"weight": 1.0})
+    return lookup_by_id(rows, materialize(shares.where(F.col("weight") < 1)), "group").fillna({"weight": 1.0})

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import offsets, text_portions
+from tillroll.llm.batches import offsets, releasing_memory, text_portions
 from tillroll.llm.frames import own_part, whole_text
 from tillroll.llm.text_encoders import ID_BYTES, TextEncoder, WordEncoder, id_bytes
 
@@ -70,6 +70,7 @@ def cut_into_pieces(
     step = piece_tokens * ID_BYTES
 
     @F.arrow_udf("array<binary>")
+    @releasing_memory
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(definition) if by_word else TextEncoder(definition)
         for texts in text_portions(batches):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import impact_search, token_counts, warc
+from tillroll.llm.batches import PORTION_BYTES
 from tillroll.llm.byte_bpe import BytePairCodec
 from tillroll.llm.embedding_dedup import near_duplicate_vectors
 from tillroll.llm.packing import Capacity, cut_into_pieces, pack_pieces
@@ -51,10 +52,10 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     """Ready a scan for costly work on each row: spread it if it has few partitions, and keep its batches small.
 
     Spark hands Python 64 MB at a time, and both sides hold several copies. Unless the session has its own limit, it
-    gets a lower one.
+    gets the size of the portions that a task works on.
     """
     spark = rows.sparkSession
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(PORTION_BYTES)))
     n_cores = spark.sparkContext.defaultParallelism
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import PORTION_BYTES, all_bytes, offsets, portions
+from tillroll.llm.batches import PORTION_BYTES, all_bytes, offsets, portions, releasing_memory
 from tillroll.operators.joins import lookup
 from tillroll.workspace import materialize
 
@@ -125,6 +125,7 @@ def _each_term(word: str) -> Column:
     return F.explode(F.array(word, *stems))
 
 
+@releasing_memory
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by a row for each of its words."""
     for batch in batches:
@@ -134,6 +135,7 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows].drop_columns("text").take(text).append_column("word", words.distinct.take(word))
 
 
+@releasing_memory
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum for each word the ``toxic`` and the ``clean`` weight of the texts that hold it."""
     for batch in batches:

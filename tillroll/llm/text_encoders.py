@@ -4,7 +4,9 @@ import os
 import re
 import string
 import struct
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -51,7 +53,8 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._tokenize = self._tokenizer.model.tokenize
-        self._known: dict[str, bytes] = {}
+        # As Python objects, the remembered words would take several times the room.
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         spelling = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
         letters = [letter for letter in _LETTERS if self._pieces(f"a{letter}a") == [f"a{spelling[letter]}a"]]
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -63,20 +66,36 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
-        words, known = split.flatten().dictionary_encode(), self._known.get
-        ids = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        of_texts = as_lists(pa.array(ids, pa.binary()).take(words.indices), split.value_lengths().to_numpy())
-        return pc.binary_join(of_texts, b"").to_pylist()
-
-    def _encode_word(self, word: str) -> bytes:
-        if self._is_plain(word):
-            ids = id_bytes([token.id for token in self._tokenize(word.translate(self._spelling))])
-        elif self._is_plain(stem := word.rstrip(self._marks)):
-            ids = b"".join([self._known.get(part) or self._encode_word(part) for part in (stem, word[len(stem) :])])
-        else:
-            ids = self._encode_text(word)
-        if len(self._known) < _KNOWN_WORDS and len(word) <= _LONGEST_KNOWN_WORD:
-            self._known[word] = ids
+        words = split.flatten().dictionary_encode()
+        ids = self._recall(words.dictionary)
+        ids = pc.replace_with_mask(ids, ids.is_null(), self._learn(words.dictionary.filter(ids.is_null())))
+        return pc.binary_join(as_lists(ids.take(words.indices), split.value_lengths().to_numpy()), b"").to_pylist()
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """Return the remembered ids of distinct words, and null for a new one."""
+        found = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return self._known["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks()
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct new words, and remember as many as there is room for."""
+        stems = pc.ascii_rtrim(words, self._marks).dictionary_encode()
+        of_stems = self._recall(stems.dictionary).take(stems.indices)
+        encode_marks = cache(self._encode_text)
+
+        def encode_word(word: str, of_stem: bytes | None) -> bytes:
+            if not self._is_plain(stem := word.rstrip(self._marks)):
+                return self._encode_text(word)
+            of_stem = of_stem or id_bytes([token.id for token in self._tokenize(stem.translate(self._spelling))])
+            return of_stem + encode_marks(word[len(stem) :])
+
+        columns = (column.to_numpy(zero_copy_only=False) for column in (words, of_stems))
+        ids = pa.array(list(map(encode_word, *columns)), pa.binary())
+        if room := _KNOWN_WORDS - len(self._known):
+            short = pa.table([words, ids], schema=self._known.schema)
+            short = short.filter(pc.less_equal(pc.utf8_length(words), _LONGEST_KNOWN_WORD))
+            self._known = pa.concat_tables([self._known, short[:room]]).combine_chunks()
         return ids
 
     def _pieces(self, text: str) -> list[str]:

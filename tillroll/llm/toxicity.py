@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import as_lists, flatten, text_portions
+from tillroll.llm.batches import as_lists, flatten, releasing_memory, text_portions
 from tillroll.llm.copies import copy_groups, sketches, with_weights
 from tillroll.llm.frames import is_drawn, whole_text
 from tillroll.llm.label_model import LabelModel
 from tillroll.llm.term_classifier import TermClassifier, TermCounts, count_terms
 from tillroll.llm.terms import decisive_terms
 from tillroll.llm.voters import MAX_VOTERS, UNLISTED, Panel
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup_by_id
 from tillroll.workspace import materialize, store
 
 _MINED_LEXICONS = 6
@@ -85,7 +85,7 @@ def fit_toxicity(
     if labels is not None:
         given = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") > 0).alias("toxic"))
         given = materialize(given.dropna().groupBy("id").agg(F.avg(F.col("toxic").cast("double")).alias("toxic")))
-        known = store(_weighted_texts(texts, lookup(groups, given, ["id"], "inner")), "labelled-texts")
+        known = store(_weighted_texts(texts, lookup_by_id(groups, given, "id", "inner")), "labelled-texts")
         panel = _with_mined_lexicons(panel, decisive_terms(known, per_text=1))
     label_model = _fit_label_model(texts, groups, known, panel)
 
@@ -103,6 +103,7 @@ def fit_toxicity(
 
 
 def _over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+    @releasing_memory
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(function, text_portions(batches))
 
@@ -113,7 +114,7 @@ def _over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text
 def _weighted_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """Give the ``chosen`` keys their ``text``, and a ``weight`` by the size of their ``group`` among the chosen."""
     weights = materialize(with_weights(chosen.drop("id")).distinct())
-    return lookup(texts.select("key", "text"), weights, ["key"], "inner")
+    return lookup_by_id(texts.select("key", "text"), weights, "key", "inner")
 
 
 def _with_mined_lexicons(panel: Panel, terms: list[str]) -> Panel:
@@ -132,7 +133,7 @@ def _fit_label_model(texts: DataFrame, groups: DataFrame, known: DataFrame | Non
 
     pattern = _over_texts(vote_pattern, "long", "text")
     copies = materialize(with_weights(groups).where(F.col("weight") < 1).select("key", "weight").distinct())
-    voted = lookup(texts.select("key", pattern.alias("pattern")), copies, ["key"]).fillna({"weight": 1.0})
+    voted = lookup_by_id(texts.select("key", pattern.alias("pattern")), copies, "key").fillna({"weight": 1.0})
     seen = voted.select("pattern", "weight", F.lit(0.0), F.lit(0.0)).toDF("pattern", "all", "clean", "toxic")
     if known is not None:
         weight, toxic = F.col("weight"), F.col("toxic")

@@ -36,6 +36,18 @@ def lookup(
     return salted_join(rows, table, key, how)
 
 
+def lookup_by_id(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Like ``lookup``, but on one column, in which null matches nothing.
+
+    With an integer key, the broadcast then takes only the room of its rows. Where nulls are equal, even a tiny table
+    takes a whole memory page, of up to 64 MB, on every executor, and stays there long after its join.
+    """
+    if fits_broadcast(table):
+        other = f"_right_{key}"
+        return rows.join(F.broadcast(table.withColumnRenamed(key, other)), F.col(key) == F.col(other), how).drop(other)
+    return salted_join(rows, table.where(F.col(key).isNotNull()), [key], how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by a shuffle that spreads the hot keys of ``rows`` over many partitions. Finding them reads ``rows``."""
     n_salts = salts_per_key(rows, key)
