@@ -1,5 +1,7 @@
 """Moving between Arrow batches and flat numpy arrays inside a task, in portions of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 from itertools import pairwise
@@ -34,7 +36,8 @@ def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator
 
     def release() -> None:
         pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
 
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
